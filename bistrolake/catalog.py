@@ -21,14 +21,15 @@ from bistrolake.plans import (
     quality,
     refresh,
     search,
+    steps,
 )
 from bistrolake.streaming import feeds, marts, responses
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(refresh, collection, maintenance, quality, cities, search, market, history),
-    *(geography, matching, estimates, models, marts, responses, feeds),
+    refresh, collection, maintenance, quality, cities, search, market, history,
+    geography, matching, estimates, models, marts, responses, feeds, steps,
 )
 
 
@@ -46,17 +47,18 @@ def jobs() -> dict[str, Job]:
 @cache
 def sql_sources() -> dict[str, str]:
     """The text of each `.sql` file beside the jobs, by name."""
-    folders = [resources.files(f"bistrolake.{package}") / "sql" for package in ("plans", "streaming")]
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for folder in folders
-        for file in folder.iterdir()
+        for package in ("bistrolake.plans", "bistrolake.streaming")
+        for file in resources.files(package).joinpath("sql").iterdir()
     }
 
 
 def defining_sql(name: str) -> str:
-    """One DuckDB statement over the input tables that gives the rows of a job by brute force.
+    """One DuckDB statement over the input tables that gives the rows of a job by brute force."""
+    return expand_sql(sql_sources()[name])
 
-    Within a file, `{{other}}` stands for the file of that name, in parentheses.
-    """
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({defining_sql(part[1])})", sql_sources()[name])
+
+def expand_sql(sql: str) -> str:
+    """Replace each `{{name}}` by the SQL file of that name, in parentheses."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({defining_sql(part[1])})", sql)

@@ -17,7 +17,7 @@ from bistrolake.sources.warehouse import Warehouse
 CHECKS_FAILED = 1
 
 # Options of `run` that are handed to the job if it has a parameter of that name.
-_JOB_OPTIONS = ("target", "csv_dir", "redo")
+_JOB_OPTIONS = ("target", "redo")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = catalog.jobs()[args.job]
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
     for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+        parser.error(f"{args.job} takes no --{name}")
     result = job(spark or build_session(), args.source, **options)
     _deliver(result, args)
     is_report = {"check_name", "status"} <= set(result.columns)
@@ -89,9 +89,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[result], help="run a job; exit 1 if a check fails")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
-    run.add_argument("--source", required=True, help="folder of the input tables")
+    run.add_argument("--source", required=True, help="folder that the job reads")
     run.add_argument("--target", help="warehouse folder, for jobs that publish tables")
-    run.add_argument("--csv-dir", help="folder of the CSV files, for load_city_lookups")
     run.add_argument(
         "--redo",
         action="append",

@@ -15,7 +15,8 @@ from bistrolake.functions.json_text import parse_json
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Every field is read as text, because the source sometimes quotes numbers and flags.
-_BLOCKS = "array<struct<open:array<struct<day:string,start:string,end:string,is_overnight:string>>>>"
+_ENTRY = "struct<day:string,start:string,end:string,is_overnight:string>"
+_BLOCKS = f"array<struct<open:array<{_ENTRY}>>>"
 
 
 def hour_blocks(business_hours: Column) -> Column:

@@ -1,10 +1,10 @@
 """Reading JSON text that may be cut off, malformed or of an unexpected shape."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import evaluate_once
+
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -12,11 +12,6 @@ _STRICT_SYNTAX = {
 }
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Give `use` a costly value that it can mention many times without recomputing it."""
-    return F.transform(F.array(value), lambda item: use(item))[0]
-
-
 def parse_json(text: Column, data_type: str) -> Column:
     """Read well-formed JSON as `data_type`, and anything else as null.
 

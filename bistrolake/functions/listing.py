@@ -52,8 +52,3 @@ def popularity_key() -> Column:
 def category_titles(categories: Column) -> Column:
     """The title of each element of a JSON array, in order; empty if there is no such array."""
     return F.coalesce(parse_json(categories, "array<struct<title:string>>")["title"], F.array())
-
-
-def distinct_values(values: Column) -> Column:
-    """An array as a set: sorted, without nulls or repeats, and empty instead of null."""
-    return F.sort_array(F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None))))

@@ -59,6 +59,4 @@ def name_words(name: Column) -> Column:
 
 def character_grams(text: Column, width: int) -> Column:
     """The distinct substrings of `width` code points; none if the text is shorter."""
-    starts = F.sequence(F.lit(1), F.length(text) - (width - 1))
-    grams = F.transform(starts, lambda start: F.substr(text, start, F.lit(width)))
-    return F.when(F.length(text) >= width, F.array_distinct(grams)).otherwise(F.array())
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))

@@ -6,8 +6,9 @@ Both functions return `labels`, what a listing states, and `predicted`, which ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.hours import usable_periods
-from bistrolake.functions.listing import distinct_values, price_tier
+from bistrolake.functions.listing import price_tier
 from bistrolake.functions.text import name_words
 from bistrolake.learning.naive_bayes import predict_out_of_fold
 
@@ -21,7 +22,8 @@ def predict_price_tiers(listings: DataFrame) -> DataFrame:
         _feature("opens", F.floor(first_opening / 3600)),
     )
     labels = F.array_compact(F.array(price_tier(F.col("price"))))
-    return predict_out_of_fold(listings.select("id", features.alias("features"), labels.alias("labels")))
+    examples = listings.select("id", features.alias("features"), labels.alias("labels"))
+    return predict_out_of_fold(examples)
 
 
 def predict_categories(listings: DataFrame) -> DataFrame:

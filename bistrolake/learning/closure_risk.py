@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.learning.folds import fold_of_listing
 from bistrolake.operators.curation import keep_operating
-from bistrolake.operators.history import quarter_rows
+from bistrolake.operators.history import quarter_rows, quarters_of_listing
+from bistrolake.primitives.parallel import map_concurrently
 from bistrolake.sources.scratch import materialize
 
 N_FOLDS = 3
@@ -49,13 +50,13 @@ def closure_risk(raw: DataFrame) -> DataFrame:
         return model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
 
     columns = ("id", "quarter_start", "closed_next", "risk")
-    scored = (score(fold).select(*columns) for fold in range(N_FOLDS))
-    return materialize(reduce(DataFrame.unionByName, scored))
+    scored = map_concurrently(raw.sparkSession, score, range(N_FOLDS))
+    return materialize(reduce(DataFrame.unionByName, (fold.select(*columns) for fold in scored)))
 
 
 def risk_quality(risks: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve and the calibration of `closure_risk` on its labelled rows."""
-    labelled = risks.where("closed_next IS NOT NULL").selectExpr("risk", "double(closed_next) AS label")
+    labelled = risks.selectExpr("risk", "double(closed_next) AS label").where("label IS NOT NULL")
     figures = labelled.selectExpr(
         "count(*) AS n_labelled", "avg(label) AS closed_share", "avg(risk) AS mean_risk"
     ).first()
@@ -66,7 +67,7 @@ def risk_quality(risks: DataFrame) -> dict[str, float | None]:
 
 def _examples(raw: DataFrame) -> DataFrame:
     """Features from a listing's quarters so far, and the label from its next one."""
-    in_order = Window.partitionBy("id").orderBy("quarter_start")
+    in_order = quarters_of_listing()
     context = {
         "earlier_review_count": F.lag("review_count").over(in_order),
         "has_been_closed": F.bool_or("is_closed").over(in_order),

@@ -57,7 +57,8 @@ def opening_patterns(listings: DataFrame, k: int = 8) -> tuple[DataFrame, DataFr
         .groupBy("cluster_no")
         .agg(F.expr("map_from_entries(collect_list(struct(hour, n))) AS n_open"))
         .join(sizes, "cluster_no")
-        .selectExpr("cluster_no", "n_listings", f"transform({each_hour}, {share_open}) AS mean_pattern")
+        .withColumn("mean_pattern", F.expr(f"transform({each_hour}, {share_open})"))
+        .drop("n_open")
     )
     # The distance from a week without hours, corrected for each hour that is open.
     distance = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.learning.folds import fold_of_listing
 from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.parallel import spread
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
 N_FOLDS = 5
@@ -23,15 +24,15 @@ def predict_out_of_fold(examples: DataFrame) -> DataFrame:
     """
     folded = materialize(examples.withColumn("fold", fold_of_listing(N_FOLDS)))
     model = materialize_as_table(_train(_occurrences(folded)))
-    # Scoring multiplies the rows by the labels, so they are grouped by listing beforehand.
-    best = (
-        skew_join(_occurrences(folded.repartition("id")), model, ["fold", "feature"])
-        .groupBy("id", "label")
-        .agg(F.expr("round(sum(evidence), 9) AS score"))
-        .groupBy("id")
-        .agg(F.expr("min_by(label, struct(-score, label)) AS predicted"))
+    add = "(a, b) -> map_zip_with(a, b, (label, x, y) -> coalesce(x, 0) + coalesce(y, 0))"
+    scores = f"aggregate(slice(evidence, 2, size(evidence)), get(evidence, 0), {add})"
+    ranked = f"transform(map_entries({scores}), entry -> struct(-entry.value, entry.key AS label))"
+    return materialize(
+        skew_join(_occurrences(spread(folded, "id")), model, ["fold", "feature"], "left")
+        .groupBy("id", "labels")
+        .agg(F.expr("collect_list(evidence) AS evidence"))
+        .selectExpr("id", "labels", f"array_min({ranked}).label AS predicted")
     )
-    return materialize(folded.join(best, "id", "left").drop("fold", "features"))
 
 
 def hit_rates(predictions: DataFrame) -> dict[str, float | None]:
@@ -53,7 +54,10 @@ def _occurrences(examples: DataFrame) -> DataFrame:
 
 
 def _train(occurrences: DataFrame) -> DataFrame:
-    """Per fold, feature and label, the log `evidence` according to all other folds."""
+    """Per fold and feature, a map from label to log `evidence`, according to the other folds.
+
+    Evidence is kept in whole millionths, so that sums do not depend on their order.
+    """
     elsewhere = ", ".join(f"count_if(fold != {fold})" for fold in range(N_FOLDS))
     counts = (
         occurrences.selectExpr("fold", "feature", "explode(labels) AS label")
@@ -64,5 +68,9 @@ def _train(occurrences: DataFrame) -> DataFrame:
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("fold"))
     priors = counts.where("feature = ''").select("fold", "label", share.alias("prior"))
-    evidence = f"IF(feature = '', ln(prior), log1p(n / ({SMOOTHING} * prior))) AS evidence"
-    return skew_join(counts, priors, ["fold", "label"]).selectExpr("fold", "feature", "label", evidence)
+    evidence = f"bigint(1e6 * IF(feature = '', ln(prior), log1p(n / ({SMOOTHING} * prior))))"
+    return (
+        skew_join(counts, priors, ["fold", "label"])
+        .groupBy("fold", "feature")
+        .agg(F.expr(f"map_from_entries(collect_list(struct(label, {evidence}))) AS evidence"))
+    )

@@ -15,10 +15,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.functions.hours import open_full_hours, week_spans
-from bistrolake.functions.listing import distinct_values, price_tier
+from bistrolake.functions.arrays import distinct_values
+from bistrolake.functions.hours import period_covers, usable_periods
+from bistrolake.functions.listing import price_tier
 from bistrolake.functions.text import fold_name
-from bistrolake.primitives.grid import Grid, GridIndex, place_queries, place_targets
+from bistrolake.primitives.grid import CellLimits, Grid, GridIndex, place_queries, place_targets
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.scratch import materialize
@@ -27,19 +28,20 @@ STYLE_DIMENSIONS = 4
 
 _USUAL_TIER = 2
 _TOP_SCORE = 60
-_HOURS_PER_DAY_PART = 3
-_CELL_ROWS = 200
+_TELLING_HOURS = (1, 4, 8, 10, 13, 16, 19, 21, 23)
+_CELL_LIMITS = CellLimits(crowded=100, refined=48)
 
 
 def restaurant_profiles(listings: DataFrame) -> DataFrame:
     """Per listing, its `traits` and its `style`. The styles have a total variance of at most 1."""
     described = materialize(
-        listings.withColumn("open_hours", open_full_hours(week_spans(F.col("business_hours"))))
+        listings.withColumn("periods", usable_periods(F.col("business_hours")))
         .withColumn("titles", F.array_compact("category_titles"))
         .select("id", _traits().alias("traits"), array_to_vector(_measures()).alias("measures"))
     )
     if described.limit(2).count() < 2:
-        return described.selectExpr("id", "traits", f"array_repeat(0D, {STYLE_DIMENSIONS}) AS style")
+        origin = F.array_repeat(F.lit(0.0), STYLE_DIMENSIONS)
+        return described.select("id", "traits", origin.alias("style"))
     variances = described.agg(Summarizer.variance(F.col("measures"))).first()[0].toArray()
     blocks = np.split(variances, [1, 2])
     scales = [(len(blocks) * max(block.sum(), 1e-6)) ** -0.5 for block in blocks for _ in block]
@@ -49,30 +51,34 @@ def restaurant_profiles(listings: DataFrame) -> DataFrame:
     return model.transform(scaled).select("id", "traits", vector_to_array("style").alias("style"))
 
 
-def most_similar(profiles: DataFrame, k: int = 5, cell_rows: int = _CELL_ROWS) -> DataFrame:
+def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIMITS) -> DataFrame:
     """For each profile exactly the `k` least unlike, with a `similarity` from 0 to 1.
 
     Within a trait only style matters, so the best overall are among the nearest of some trait.
     """
-    entries = materialize(profiles.selectExpr("id", "style", "inline(traits)"))
-    trait = ["shared", "trait"]
-    n_listings, longest = entries.selectExpr(
-        "count(DISTINCT id)", "sqrt(max(aggregate(style, 0D, (total, x) -> total + x * x)))"
+    profiles = materialize(profiles)
+    n_listings, longest = profiles.selectExpr(
+        "count(*)", "sqrt(max(aggregate(style, 0D, (total, x) -> total + x * x)))"
     ).first()
+    entries = profiles.selectExpr("id", "style", "inline(traits)")
+    # All styles are within reach of each other, and are moved to the middle of one top cell.
     reach = 2 * (longest or 1.0)
-    grid = Grid.for_reach(STYLE_DIMENSIONS, reach, by=trait)
-    axes = [F.col("style")[axis] for axis in range(STYLE_DIMENSIONS)]
-    contenders = top_per_group(entries, [*trait, "style"], ["id"], k + 1)
-    targets = place_targets(contenders.selectExpr("id AS similar_id", "style", *trait), axes)
-    queries = place_queries(entries, axes, F.lit(reach)).drop("style")
-    index = GridIndex(targets.drop("style"), grid, cell_rows, fanout=2)
-    candidates = index.nearest_candidates(queries, ["id", *trait], k + 1).where("id != similar_id")
-    gaps = candidates.select("id", "similar_id", *trait, grid.gap().alias("gap"))
-    nearest = top_per_group(gaps, ["id", *trait], ["gap", "similar_id"], k)
+    grid = Grid(STYLE_DIMENSIONS, side=4 * reach, by=("trait",))
+    axes = [F.col("style")[axis] + grid.side / 2 for axis in range(STYLE_DIMENSIONS)]
+    contenders = top_per_group(entries, ["trait", "style"], ["id"], k + 1)
+    targets = place_targets(contenders.selectExpr("id AS similar_id", "trait", "style"), axes)
+    queries = place_queries(entries, axes, F.lit(reach)).drop("style", "shared")
+    gaps = (
+        GridIndex(targets.drop("style"), grid, limits)
+        .nearest_candidates(queries, ["id", "trait"], k + 1)
+        .where("id != similar_id")
+        .select("id", "similar_id", "trait", grid.gap().alias("gap"))
+    )
+    nearest = top_per_group(gaps, ["id", "trait"], ["gap", "similar_id"], k)
 
     commonness = f"ln(count(*) / 2) / {math.log(max(n_listings, 2))}D AS commonness"
     pairs = (
-        skew_join(nearest, entries.groupBy(*trait).agg(F.expr(commonness)), trait)
+        skew_join(nearest, entries.groupBy("trait", "shared").agg(F.expr(commonness)), ["trait"])
         .groupBy("id", "similar_id")
         .agg(F.expr("min(struct(commonness + gap AS unlikeness, shared)) AS best"))
     )
@@ -82,21 +88,30 @@ def most_similar(profiles: DataFrame, k: int = 5, cell_rows: int = _CELL_ROWS) -
 
 
 def _traits() -> Column:
-    """Listings without categories share the empty set of them, so each has some trait."""
+    """What is `shared`, and a hash of the `trait`. Having no categories is a trait as well."""
     values = {
         "name": F.nullif(fold_name(F.col("name")), F.lit("")),
-        "categories": F.to_json(distinct_values(F.col("titles"))),
+        "categories": distinct_values(F.col("titles")),
         "main_category": F.get("titles", 0),
     }
-    traits = [F.struct(F.lit(kind).alias("shared"), v.alias("trait")) for kind, v in values.items()]
-    return F.filter(F.array(*traits), lambda entry: entry["trait"].isNotNull())
+
+    def trait(shared: Column, value: Column) -> Column:
+        entry = F.struct(shared.alias("shared"), F.xxhash64(shared, value).alias("trait"))
+        return F.when(value.isNotNull(), entry)
+
+    return F.array_compact(F.array(*(trait(F.lit(kind), value) for kind, value in values.items())))
 
 
 def _measures() -> Column:
-    """Price tier, popularity, and the open hours in each part of weekdays and of weekends."""
-    tier = F.coalesce(price_tier(F.col("price")), F.lit(_USUAL_TIER)).cast("double")
+    """Price tier, popularity, and on how many days it is open at some telling times of day."""
+    tier = F.coalesce(price_tier(F.col("price")), F.lit(_USUAL_TIER))
     score = F.expr(f"least(greatest(popularity_score, 0D), {_TOP_SCORE}D)")
-    parts = 24 // _HOURS_PER_DAY_PART
-    part_of_hour = f"hour % 24 DIV {_HOURS_PER_DAY_PART} + IF(hour >= 5 * 24, {parts}, 0)"
-    open_in_part = f"part -> double(size(filter(open_hours, hour -> {part_of_hour} = part)))"
-    return F.concat(F.array(tier, score), F.expr(f"transform(sequence(0, {2 * parts - 1}), {open_in_part})"))
+
+    def days_open(at_time: Column) -> Column:
+        covering = F.filter(
+            "periods", lambda p: period_covers(p.start_time, p.end_time, p.is_overnight, at_time)
+        )
+        return F.size(F.array_distinct(covering["day_of_week"])).cast("double")
+
+    times = F.array(*(F.lit(hour * 3600) for hour in _TELLING_HOURS))
+    return F.concat(F.array(tier, score), F.transform(times, days_open))

@@ -58,7 +58,9 @@ def _steps(raw: DataFrame) -> DataFrame:
         quarter_rows(raw)
         .where("review_count >= 0")
         .selectExpr(
-            "id", "year(quarter_start) * 4 + quarter(quarter_start) AS quarter", "review_count AS count"
+            "id",
+            "year(quarter_start) * 4 + quarter(quarter_start) AS quarter",
+            "review_count AS count",
         )
     )
     in_order = Window.partitionBy("id").orderBy("quarter")

@@ -52,7 +52,7 @@ def search_cells(anchors: DataFrame) -> DataFrame:
     )
     ends = map(F.col, ("anchor_latitude", "anchor_longitude", "latitude", "longitude"))
     return subdivide_cells(centres).select(
-        *("anchor_id", "quadrant", "area_id", "latitude", "longitude", "radius_m"),
+        "anchor_id", "quadrant", "area_id", "latitude", "longitude", "radius_m",
         haversine_m(*ends).alias("anchor_distance_m"),
     )
 
@@ -84,8 +84,8 @@ def next_collection(anchors: DataFrame, replayed: DataFrame, term: str = SEARCH_
     area_caps = skew_join(last_runs, run_caps, ["run_id"])
     cells = skew_join(search_cells(anchors), area_caps, ["area_id"], "left")
     return page_requests(cells, term).selectExpr(
-        *("anchor_id", "quadrant", "page_offset", "latitude", "longitude", "radius_m"),
-        *("term", "page_size", "coalesce(page_offset > last_cap, false) AS beyond_last_cap"),
+        "anchor_id", "quadrant", "page_offset", "latitude", "longitude", "radius_m",
+        "term", "page_size", "coalesce(page_offset > last_cap, false) AS beyond_last_cap",
     )
 
 

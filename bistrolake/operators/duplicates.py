@@ -14,10 +14,10 @@ from bistrolake.functions.text import fold_name
 from bistrolake.operators.curation import keep_located
 from bistrolake.primitives import nearby
 from bistrolake.primitives.components import with_component
-from bistrolake.primitives.grid import CELL_ROWS
+from bistrolake.primitives.grid import Grid
 from bistrolake.primitives.joins import salted_join, skew_join
 from bistrolake.primitives.nearby import POINT
-from bistrolake.primitives.signatures import MAX_WIDTH, explode_signatures, with_rarest_grams
+from bistrolake.primitives.signatures import edit_signatures, fingerprint, gram_hashes
 from bistrolake.sources.scratch import materialize
 
 _GRAM_LENGTH = 2
@@ -34,7 +34,7 @@ class DuplicateRule:
 
     max_distance_m: float = 100.0
     max_edits: int = 2
-    cell_rows: int = CELL_ROWS
+    cell_rows: int = 1500
 
     @property
     def spot_diameter_m(self) -> float:
@@ -72,7 +72,9 @@ def duplicate_groups(listings: DataFrame, rule: DuplicateRule = DEFAULT_RULE) ->
     linked = with_component(members, "spot", _linked_spots(members, rule))
     grouped = materialize(
         listings.join(linked.select("id", "component"), "id", "left").selectExpr(
-            "id", "review_count", "struct(component, IF(component IS NULL, id, NULL) AS id) AS group"
+            "id",
+            "review_count",
+            "struct(component, IF(component IS NULL, id, NULL) AS lone_id) AS group",
         )
     )
     groups = grouped.groupBy("group").agg(
@@ -80,7 +82,8 @@ def duplicate_groups(listings: DataFrame, rule: DuplicateRule = DEFAULT_RULE) ->
         F.expr("count(*) AS group_size"),
         F.expr("min_by(id, struct(review_count IS NULL, ~review_count, id)) AS survivor_id"),
     )
-    return skew_join(grouped, groups, ["group"]).select("id", "group_id", "group_size", "survivor_id")
+    described = skew_join(grouped, groups, ["group"])
+    return described.select("id", "group_id", "group_size", "survivor_id")
 
 
 def _spot_members(listings: DataFrame, rule: DuplicateRule) -> DataFrame:
@@ -94,44 +97,41 @@ def _matching_spots(members: DataFrame, rule: DuplicateRule) -> DataFrame:
     spots = materialize(
         members.groupBy("spot", "folded")
         .agg(F.expr("min(struct(latitude, longitude)) AS point"))
-        .select("spot", "folded", "point.*")
+        .withColumn("grams", gram_hashes(F.col("folded"), _GRAM_LENGTH))
+        .select("spot", "folded", fingerprint("grams"), "point.*")
     )
     reach_m = rule.max_distance_m + 2 * rule.spot_diameter_m
     grid = nearby.surface_grid(reach_m)
-    probes = grid.probe(nearby.as_queries(spots.withColumnRenamed("spot", "a"), F.lit(reach_m)))
-    filed = grid.file(nearby.as_targets(spots.withColumnRenamed("spot", "b")))
-
-    keys = grid.keys
-    crowded = filed.groupBy(*keys).count().where(f"count > {rule.cell_rows}").select(*keys)
-    if not crowded.isEmpty():
-        probes, filed = _sign_in_crowded_cells(probes, filed, materialize(crowded), rule)
-        keys = [*keys, "signature"]
-    edits = F.levenshtein("folded", "other_folded", rule.max_edits).alias("edit_distance")
+    asking = nearby.as_queries(spots.toDF("a", "name_a", "bits_a", *POINT), F.lit(reach_m))
+    probes = grid.probe(asking)
+    filed = grid.file(nearby.as_targets(spots.toDF("b", "name_b", "bits_b", *POINT)))
+
+    # One edit removes, and adds, at most as many grams as a gram has characters.
+    could_match = f"bit_count(bits_a ^ bits_b) <= {2 * _GRAM_LENGTH * rule.max_edits} AND a <= b"
+    edits = F.levenshtein("name_a", "name_b", rule.max_edits)
     return (
-        skew_join(probes, filed.withColumnRenamed("folded", "other_folded"), keys)
-        .where(F.expr("a <= b") & (grid.gap() <= F.col("_radius")))
-        .select("a", "b", edits, nearby.distance_to_target().alias("distance_m"))
-        .where("edit_distance >= 0")
+        _meet(probes, filed, grid, rule)
+        .where(F.expr(could_match) & (grid.gap() <= F.col("_radius")) & (edits >= 0))
+        .withColumns({"edit_distance": edits, "distance_m": nearby.distance_to_target()})
+        .select("a", "b", "edit_distance", "distance_m")
         .distinct()
     )
 
 
-def _sign_in_crowded_cells(
-    probes: DataFrame, filed: DataFrame, crowded: DataFrame, rule: DuplicateRule
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a `signature`: those of their name in crowded cells, and 0 elsewhere."""
-    names = skew_join(probes, crowded, crowded.columns, "left_semi").select("folded").distinct()
-    # One edit destroys at most as many grams as a gram has characters.
-    slack = F.lit(rule.max_edits * _GRAM_LENGTH)
-    grams = materialize(with_rarest_grams(names, "folded", _GRAM_LENGTH).drop("fingerprint"))
+def _meet(probes: DataFrame, filed: DataFrame, grid: Grid, rule: DuplicateRule) -> DataFrame:
+    """Pair spots by cell, and in crowded cells also by a signature of their names."""
+    crowded = grid.crowded_cells(filed, rule.cell_rows)
+    if crowded is None:
+        return skew_join(probes, filed, grid.keys)
 
-    def sign(side: DataFrame) -> DataFrame:
-        inside = skew_join(side, crowded, crowded.columns, "left_semi")
-        outside = skew_join(side, crowded, crowded.columns, "left_anti")
-        signed = explode_signatures(skew_join(inside, grams, ["folded"]), slack, F.lit(MAX_WIDTH))
-        return signed.unionByName(outside.selectExpr("*", "0L AS signature"))
+    def signed(side: DataFrame, name: str) -> DataFrame:
+        signature = F.explode(edit_signatures(F.col(name), rule.max_edits))
+        return skew_join(side, crowded, grid.keys, "left_semi").withColumn("signature", signature)
 
-    return sign(probes), sign(filed)
+    roomy = skew_join(probes, skew_join(filed, crowded, grid.keys, "left_anti"), grid.keys)
+    keys = [*grid.keys, "signature"]
+    by_name = skew_join(signed(probes, "name_a"), signed(filed, "name_b"), keys)
+    return roomy.unionByName(by_name.drop("signature"))
 
 
 def _linked_spots(members: DataFrame, rule: DuplicateRule) -> DataFrame:

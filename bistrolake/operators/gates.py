@@ -12,8 +12,8 @@ from bistrolake.operators.quality import TableChecks
 from bistrolake.sources.schemas import RAW_LISTINGS
 
 PROFILED_COLUMNS = (
-    *("id", "name", "rating", "review_count", "price", "is_closed"),
-    *("address1", "city", "zip_code", "categories", "business_hours"),
+    "id", "name", "rating", "review_count", "price", "is_closed",
+    "address1", "city", "zip_code", "categories", "business_hours",
 )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bistrolake.functions.dates import utc_date, utc_quarter
@@ -36,6 +36,11 @@ def quarter_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(with_quarter(_stamped(raw)), ["id", "quarter_start"], SNAPSHOT_ORDER)
 
 
+def quarters_of_listing() -> WindowSpec:
+    """The `quarter_rows` of each listing, oldest first."""
+    return Window.partitionBy("id").orderBy("quarter_start")
+
+
 def compact_history(raw: DataFrame) -> DataFrame:
     """Like `quarter_rows`, with unstamped rows as one more quarter and the `n_rows` replaced."""
     return (
@@ -65,8 +70,8 @@ def listing_versions(raw: DataFrame) -> DataFrame:
             F.expr(f"count_if({is_own}) AS n_snapshots"),
         )
         .selectExpr(
-            *("id", "version_no", "first.ingestion_timestamp AS valid_from", "valid_to"),
-            *("n_snapshots", "first.values.*"),
+            "id", "version_no", "first.ingestion_timestamp AS valid_from", "valid_to",
+            "n_snapshots", "first.values.*",
         )
     )
 
@@ -74,14 +79,14 @@ def listing_versions(raw: DataFrame) -> DataFrame:
 def listing_at_request_time(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """An as-of join: each request beside the snapshot of its listing that was current then."""
     shown = "struct(ingestion_timestamp AS snapshot_at, rating, review_count, price, is_closed)"
-    snapshots = _stamped(raw).selectExpr(
-        "id", "ingestion_timestamp AS moment", "ingest_seq", f"{shown} AS snapshot"
+    snapshots = _one_per_moment(raw).selectExpr(
+        "id", "ingestion_timestamp AS moment", f"{shown} AS snapshot"
     )
     asked = requests.distinct().selectExpr(
         "coalesce(listing_id, '') AS id", "requested_at AS moment", "request_id", "listing_id"
     )
     # Snapshots have no request id and so come first among the events of one moment.
-    order = ["id", "moment", F.asc_nulls_first("request_id"), "ingest_seq"]
+    order = ["id", "moment", F.asc_nulls_first("request_id")]
     events = slice_in_order(snapshots.unionByName(asked, allowMissingColumns=True), order)
     return (
         with_previous(events, "current", F.col("snapshot"), ["id"])
@@ -115,8 +120,7 @@ def closure_changes(raw: DataFrame) -> DataFrame:
 
 def openings_and_closures(raw: DataFrame) -> DataFrame:
     """Per quarter and cleaned city, the listings seen, new, newly closed and reopened."""
-    in_order = Window.partitionBy("id").orderBy("quarter_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = quarters_of_listing().rowsBetween(Window.unboundedPreceding, -1)
     counts = {
         "n_seen": "count(*)",
         "n_new": "count_if(n_earlier = 0)",
@@ -165,15 +169,15 @@ def popularity_movers(raw: DataFrame, top: int = 100) -> DataFrame:
     gains = (
         quarter_rows(raw)
         .withColumn("popularity_score", score)
-        .withColumn("before", F.lag(standing).over(Window.partitionBy("id").orderBy("quarter_start")))
+        .withColumn("before", F.lag(standing).over(quarters_of_listing()))
         .transform(keep_operating)
         .where("add_months(before.quarter_start, 3) = quarter_start")
         .withColumn("score_gain", F.expr("round(popularity_score - before.popularity_score, 3)"))
         .where("score_gain > 0")
     )
     return top_per_group(gains, ["quarter_start"], [F.desc("score_gain"), "id"], top).selectExpr(
-        *("quarter_start", "place", "id", "name", "before.popularity_score AS previous_score"),
-        *("popularity_score", "score_gain", "review_count - before.review_count AS new_reviews"),
+        "quarter_start", "place", "id", "name", "before.popularity_score AS previous_score",
+        "popularity_score", "score_gain", "review_count - before.review_count AS new_reviews",
     )
 
 

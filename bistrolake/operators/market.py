@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.functions.listing import distinct_values, popularity_key, popularity_order
+from bistrolake.functions.arrays import distinct_values
+from bistrolake.functions.listing import popularity_key, popularity_order
 from bistrolake.functions.text import fold_name
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ranking import top_per_group
@@ -28,7 +29,8 @@ def city_price_summary(restaurants: DataFrame) -> DataFrame:
     """
     score = "popularity_score"
     levels = [["city", "price"], ["city"], ["price"], []]
-    level_name = "elt(1 + 2 * grouping(city) + grouping(price), 'city_price', 'city', 'price', 'all')"
+    level = "1 + 2 * grouping(city) + grouping(price)"
+    level_name = f"elt({level}, 'city_price', 'city', 'price', 'all')"
     histograms = restaurants.groupingSets(
         [[*level, score] for level in levels], "city", "price", score
     ).agg(
@@ -38,7 +40,9 @@ def city_price_summary(restaurants: DataFrame) -> DataFrame:
         F.expr("sum(rating) AS rating_sum"),
         F.expr("count(rating) AS n_rated"),
     )
-    empty_total = restaurants.sparkSession.sql("SELECT 'all' AS grouped_by, 0L AS n, 0L AS n_delivering")
+    empty_total = restaurants.sparkSession.sql(
+        "SELECT 'all' AS grouped_by, 0L AS n, 0L AS n_delivering"
+    )
     return (
         histograms.unionByName(empty_total, allowMissingColumns=True)
         .groupBy("grouped_by", "city", "price")
@@ -75,7 +79,8 @@ def chain_summary(restaurants: DataFrame, min_branches: int = 3) -> DataFrame:
 
     One pass totals each chain per spelling and per city; the second combines those subtotals.
     """
-    branches = restaurants.withColumn("chain_key", fold_name(F.col("name"))).where("chain_key != ''")
+    folded = restaurants.withColumn("chain_key", fold_name(F.col("name")))
+    branches = folded.where("chain_key != ''")
     subtotals = branches.groupingSets(
         [["chain_key", "name"], ["chain_key", "city"]], "chain_key", "name", "city"
     ).agg(

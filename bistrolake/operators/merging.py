@@ -39,8 +39,8 @@ def dimension_actions(judged: DataFrame, before: DataFrame, after: DataFrame) ->
         .join(before.selectExpr("id", "true AS was_listed").distinct(), "id", "left")
         .join(after.groupBy("id").agg(F.expr(f"min({values}) AS now")), "id", "left")
         .selectExpr(
-            *("id", action, "now.name", "now.city", "now.rating"),
-            *("now.popularity_score", "now.ingestion_timestamp"),
+            "id", action, "now.name", "now.city", "now.rating",
+            "now.popularity_score", "now.ingestion_timestamp",
         )
     )
 
@@ -70,7 +70,8 @@ def orphaned_hours(dimension: DataFrame, hours: DataFrame) -> DataFrame:
 
 def hours_mismatches(dimension: DataFrame, hours: DataFrame) -> DataFrame:
     """`orphaned_hours`, and the restaurants that state periods but have no hours rows."""
-    without_hours = dimension.join(hours.selectExpr("restaurant_id AS id").distinct(), "id", "left_anti")
+    with_hours = hours.selectExpr("restaurant_id AS id").distinct()
+    without_hours = dimension.join(with_hours, "id", "left_anti")
     missing = _count_rows(build_hours(without_hours), "missing_hours")
     return orphaned_hours(dimension, hours).unionByName(missing)
 

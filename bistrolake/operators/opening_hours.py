@@ -86,9 +86,9 @@ def weekly_minutes(listings: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "id",
-            "CAST(total AS int) AS open_minutes",
-            "CAST(IF(ends_meet, n - 1, n) AS int) AS n_stretches",
-            "CAST(IF(ends_meet, greatest(longest, at_the_ends), longest) AS int) AS longest_minutes",
+            "int(total) AS open_minutes",
+            "int(IF(ends_meet, n - 1, n)) AS n_stretches",
+            "int(IF(ends_meet, greatest(longest, at_the_ends), longest)) AS longest_minutes",
         )
     )
 
@@ -100,6 +100,7 @@ def audit_hours(listings: DataFrame) -> DataFrame:
     readable = F.when(is_usable(period), F.struct(week_span(period).alias("span"), is_overnight))
     # With the right flag a period lasts at least a minute and at most a day.
     is_sound = "readable.span.closes - readable.span.opens BETWEEN 1 AND 24 * 60"
+    sound_spans = f"collect_list(IF({is_sound}, readable.span, NULL))"
     return (
         explode_periods(listings)
         .groupBy("id", readable.alias("readable"))
@@ -110,7 +111,7 @@ def audit_hours(listings: DataFrame) -> DataFrame:
             F.expr("sum(IF(readable IS NULL, count, 0)) AS n_unreadable"),
             F.expr("sum(IF(readable IS NULL, 0, count - 1)) AS n_repeated"),
             F.expr(f"count_if(NOT ({is_sound})) AS n_misflagged"),
-            _count_overlaps(f"collect_list(IF({is_sound}, readable.span, NULL))").alias("n_overlaps"),
+            _count_overlaps(sound_spans).alias("n_overlaps"),
         )
         .where("n_unreadable + n_repeated + n_misflagged + n_overlaps > 0")
     )
@@ -130,7 +131,7 @@ def _count_overlaps(spans: str) -> Column:
     events = f"""
         sort_array(flatten(transform({spans}, span -> array(
             struct(span.opens AS minute, 1 AS step),
-            struct(IF(span.closes > {week}, span.closes - {week}, span.closes) AS minute, -1 AS step)
+            struct(span.closes - IF(span.closes > {week}, {week}, 0) AS minute, -1 AS step)
         ))))
     """
     return F.expr(f"""

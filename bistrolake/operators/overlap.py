@@ -29,8 +29,8 @@ def run_overlap(cells: DataFrame) -> DataFrame:
         judge_runs(cells)
         .join(distinct, "run_id", "left")
         .selectExpr(
-            *("run_id", "n_cells", "n_fetched", "coalesce(n_distinct, 0) AS n_distinct"),
-            *("n_without_id", "final_cap", "verdict"),
+            "run_id", "n_cells", "n_fetched", "coalesce(n_distinct, 0) AS n_distinct",
+            "n_without_id", "final_cap", "verdict",
         )
     )
 
@@ -50,9 +50,9 @@ def overlapping_cells(cells: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_shared"))
         .selectExpr(
             "run_id",
-            *("a.anchor_id AS anchor_a", "a.quadrant AS quadrant_a"),
-            *("b.anchor_id AS anchor_b", "b.quadrant AS quadrant_b"),
-            *("n_shared", "n_shared / (n_a + n_b - n_shared) AS jaccard"),
+            "a.anchor_id AS anchor_a", "a.quadrant AS quadrant_a",
+            "b.anchor_id AS anchor_b", "b.quadrant AS quadrant_b",
+            "n_shared", "n_shared / (n_a + n_b - n_shared) AS jaccard",
         )
     )
 
@@ -80,8 +80,8 @@ def covering_cells(cells: DataFrame, final_cells: int = FINAL_CELLS) -> DataFram
     sliced = slice_in_order(picks, ["run_id", F.desc("n_added"), "cell"])
     sliced = with_total_before(sliced, "picks_before", F.lit(1), by=["run_id"])
     return with_total_before(sliced, "ids_before", F.col("n_added"), by=["run_id"]).selectExpr(
-        *("run_id", "CAST(picks_before + 1 AS int) AS pick_no", "cell.*"),
-        *("n_added", "ids_before + n_added AS n_covered"),
+        "run_id", "CAST(picks_before + 1 AS int) AS pick_no", "cell.*",
+        "n_added", "ids_before + n_added AS n_covered",
     )
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import evaluate_once
 from bistrolake.functions.json_text import nested_to_json, parse_json
 from bistrolake.sources.schemas import (
     ADDRESS,
@@ -23,8 +24,8 @@ HTTP_THROTTLED = 429
 
 # The part of the payload that `typed_listings` shows.
 TYPED_PAYLOAD = payload_fields(
-    *("id", "name", "rating", "review_count", "price", "is_closed", "coordinates", "location"),
-    *("transactions", "categories", "url", "phone", "distance"),
+    "id", "name", "rating", "review_count", "price", "is_closed", "coordinates", "location",
+    "transactions", "categories", "url", "phone", "distance",
 )
 
 
@@ -33,9 +34,10 @@ def body_listings(element_type: str) -> Column:
 
     Null if the body is no well-formed JSON object; empty if it is one without such an array.
     """
-    parsed = F.array(parse_json(F.col("body"), f"struct<businesses:array<{element_type}>>"))
-    listed = F.transform(F.array_compact(parsed), lambda body: F.coalesce(body.businesses, F.array()))
-    return F.get(listed, 0)
+    parsed = parse_json(F.col("body"), f"struct<businesses:array<{element_type}>>")
+    return evaluate_once(
+        parsed, lambda body: F.when(body.isNotNull(), F.coalesce(body["businesses"], F.array()))
+    )
 
 
 def parse_responses(pages: DataFrame, fields: Fields) -> DataFrame:
@@ -64,10 +66,10 @@ def explode_listings(responses: DataFrame) -> DataFrame:
 def typed_listings(responses: DataFrame) -> DataFrame:
     """One typed row per listing of responses that were parsed with `TYPED_PAYLOAD`."""
     paths = (
-        *("id", "name", "rating", "review_count", "price", "is_closed"),
-        *("coordinates.latitude", "coordinates.longitude"),
-        *("location.city", "location.display_address"),
-        *("transactions", "categories", "url", "phone", "distance"),
+        "id", "name", "rating", "review_count", "price", "is_closed",
+        "coordinates.latitude", "coordinates.longitude",
+        "location.city", "location.display_address",
+        "transactions", "categories", "url", "phone", "distance",
     )
     return explode_listings(responses).select(
         "response_id", "page_pos", "run_id", "fetched_at", *(f"listing.{path}" for path in paths)
@@ -106,9 +108,12 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     responses = pages.where(f"http_status = {HTTP_OK}").dropDuplicates(["response_id"])
     listing = F.explode(body_listings("map<string,variant>")).alias("listing")
     json_type = """
-        CASE left(coalesce(to_json(value), 'null'), 1)
-            WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+        CASE substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'VOID' THEN 'null'
             ELSE 'number'
         END AS json_type
     """

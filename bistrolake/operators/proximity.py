@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.dates import minute_of_week
 from bistrolake.functions.hours import span_covers, week_spans
-from bistrolake.functions.listing import distinct_values, popularity_key
+from bistrolake.functions.listing import popularity_key
 from bistrolake.operators.curation import keep_located
 from bistrolake.primitives.components import with_component
+from bistrolake.primitives.grid import CellLimits
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.nearby import POINT, SurfaceIndex, best_within, block_of, nearest
 from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.scratch import materialize
 
+# Every rival also searches, so cells count as crowded sooner than usual.
+_RIVAL_CELLS = CellLimits(crowded=500, refined=48)
+
 
 def nearest_competitors(listings: DataFrame, k: int = 5, reach_m: float = 1000.0) -> DataFrame:
     """The `k` nearest other restaurants within reach that share a category.
@@ -24,7 +29,14 @@ def nearest_competitors(listings: DataFrame, k: int = 5, reach_m: float = 1000.0
     entries = materialize(keep_located(listings).select("id", *POINT, title))
     rivals = entries.withColumnRenamed("id", "rival_id")
     found = nearest(
-        entries, rivals, query_id="id", target_id="rival_id", k=k + 1, reach_m=reach_m, by=["title"]
+        entries,
+        rivals,
+        query_id="id",
+        target_id="rival_id",
+        k=k + 1,
+        reach_m=reach_m,
+        by=["title"],
+        limits=_RIVAL_CELLS,
     )
     shared = (
         found.where("id != rival_id")
@@ -70,9 +82,8 @@ def open_alternatives(
     spans = week_spans(F.col("business_hours")).alias("spans")
     places = materialize(keep_located(listings).select("id", "popularity_score", *POINT, spans))
     is_open = F.exists("spans", lambda span: span_covers(span, F.col("minute")))
-    asked = requests.distinct().select(
-        "request_id", F.expr("listing_id AS id"), minute_of_week(F.col("requested_at")).alias("minute")
-    )
+    minute = minute_of_week(F.col("requested_at")).alias("minute")
+    asked = requests.distinct().select("request_id", F.expr("listing_id AS id"), minute)
     occasion = [*POINT, "minute"]
     let_down = materialize(
         skew_join(asked, places, ["id"]).where(~is_open).select("request_id", *occasion)
@@ -83,13 +94,16 @@ def open_alternatives(
         reach_m=reach_m,
         eligible=is_open,
         sort_key=popularity_key(),
+        keep=["id", "popularity_score"],
         k=k,
     )
     offers = skew_join(let_down, alternatives, occasion)
     return offers.select("request_id", "place", "id", "popularity_score", "distance_m")
 
 
-def restaurant_districts(listings: DataFrame, reach_m: float = 150.0, min_near: int = 5) -> DataFrame:
+def restaurant_districts(
+    listings: DataFrame, reach_m: float = 150.0, min_near: int = 5
+) -> DataFrame:
     """Dense districts by DBSCAN: each located listing as `core`, `border` or `noise`.
 
     Listings at one point are handled as one site. The core sites of a small block are all

@@ -102,7 +102,8 @@ class TableChecks:
         results = []
         for check in self.checks:
             passes = check.observed > 0 if check.needs_some else check.observed == 0
-            status = F.when(passes, "pass").otherwise("warn" if check.severity == "warn" else "fail")
+            otherwise = "warn" if check.severity == "warn" else "fail"
+            status = F.when(passes, "pass").otherwise(otherwise)
             observed = check.observed.cast("double").alias("observed")
             results.append(F.struct(*self._labels(check), observed, status.alias("status")))
         return self._prepared().agg(F.array(*results).alias("rows")).select(F.inline("rows"))

@@ -32,7 +32,8 @@ def saved_search_results(dimension: DataFrame, searches: DataFrame) -> DataFrame
     """The full ranked result of every search."""
     columns = ["id", "name", "city", "popularity_score"]
     found = _match(materialize(_profiles(dimension, columns)), _filters(searches))
-    ranked = number_rows(found.select("search_id", *columns), result_order(), "row_pos", ["search_id"])
+    found = found.select("search_id", *columns)
+    ranked = number_rows(found, result_order(), "row_pos", by=["search_id"])
     return ranked.select("search_id", "row_pos", *columns)
 
 
@@ -56,11 +57,12 @@ def saved_search_facet_counts(dimension: DataFrame, searches: DataFrame) -> Data
         )
     )
     facets = ", ".join(f"'{facet}'" for facet in _CHOICES)
+    without_lifted = f"transform(wanted, (tags, i) -> IF(i = lifted, {_ANY}, tags))"
     relaxed = (
         _filters(searches)
         .selectExpr("*", f"posexplode(array({facets})) AS (lifted, counted_facet)")
         .withColumn("selected", F.expr("wanted[lifted]"))
-        .withColumn("wanted", F.expr(f"transform(wanted, (tags, i) -> IF(i = lifted, {_ANY}, tags))"))
+        .withColumn("wanted", F.expr(without_lifted))
     )
     return (
         _match(restaurants, relaxed)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.display import (
     format_mean,
     label_transaction,
@@ -12,15 +13,15 @@ from bistrolake.functions.display import (
     result_subtitle,
 )
 from bistrolake.functions.hours import covers_moment, day_number, is_usable
-from bistrolake.functions.listing import distinct_values, popularity_order
+from bistrolake.functions.listing import popularity_order
 from bistrolake.primitives.ordered import number_rows
 
 # The time that is asked for when only a day was chosen: 19:00, in seconds since midnight.
 DEFAULT_TIME = 19 * 3600
 
 RESULT_COLUMNS = (
-    *("id", "name", "city", "category_titles", "transactions"),
-    *("price", "rating", "review_count", "popularity_score", "zip_code"),
+    "id", "name", "city", "category_titles", "transactions",
+    "price", "rating", "review_count", "popularity_score", "zip_code",
 )
 
 # Each filter of the page, with the array of values that a dimension row has for it.

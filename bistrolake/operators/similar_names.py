@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.functions.text import character_grams, fold_name
-from bistrolake.primitives.joins import salted_join
-from bistrolake.primitives.signatures import explode_signatures, with_rarest_grams
+from bistrolake.functions.text import fold_name
+from bistrolake.primitives.joins import salted_join, skew_join
+from bistrolake.primitives.parallel import spread
+from bistrolake.primitives.signatures import (
+    explode_prefix_signatures,
+    fingerprint,
+    with_rarest_grams,
+)
 from bistrolake.sources.scratch import materialize
 
 _GRAM_LENGTH = 3
@@ -18,22 +23,21 @@ def similar_names(listings: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     Names meet on combinations of their rarest trigrams. Their sizes and fingerprints then rule
     out nearly every false candidate before any sets are compared.
     """
-    names = listings.select(fold_name(F.col("name")).alias("name")).distinct()
-    names = with_rarest_grams(names.where(f"length(name) >= {_GRAM_LENGTH}"), "name", _GRAM_LENGTH)
-    names = materialize(names).selectExpr(
-        "grams", "struct(size(grams) AS n, name, fingerprint) AS entry"
-    )
+    names = listings.select(fold_name(F.col("name")).alias("name"))
+    gram_sets = materialize(spread(with_rarest_grams(names, "name", _GRAM_LENGTH), "name"))
+    entry = F.struct(F.size("grams").alias("n"), "name", fingerprint("grams").alias("bits"))
+    entries = gram_sets.select("grams", entry.alias("entry"))
     # Bounds come from a slightly lower threshold, so that rounding cannot tighten them.
     threshold = min_jaccard - 1e-9
     differing_share = (1 - threshold) / (1 + threshold)
 
     # The smaller name of a pair sets the width, and shares more of its trigrams than the larger.
-    smaller = explode_signatures(
-        names, F.expr(f"floor(entry.n * {differing_share}D)"), F.expr(_width("entry.n"))
+    smaller = explode_prefix_signatures(
+        entries, F.expr(f"floor(entry.n * {differing_share}D)"), F.expr(_width("entry.n"))
     ).selectExpr("signature", "entry AS small")
     widths = f"sequence({_width('entry.n')}, {_width(f'ceil(entry.n * {threshold}D)')})"
-    larger = explode_signatures(
-        names.selectExpr("*", f"explode({widths}) AS width"),
+    larger = explode_prefix_signatures(
+        entries.selectExpr("*", f"explode({widths}) AS width"),
         F.expr(f"floor(entry.n * {1 - threshold}D)"),
         F.col("width"),
     ).selectExpr("signature", "entry AS large")
@@ -41,7 +45,7 @@ def similar_names(listings: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     candidates = (
         salted_join(smaller, larger, ["signature"], ["small.name"], _ROWS_PER_SALT)
         .where(f"""
-            bit_count(small.fingerprint ^ large.fingerprint) <= (small.n + large.n) * {differing_share}D
+            bit_count(small.bits ^ large.bits) <= (small.n + large.n) * {differing_share}D
             AND small.n >= large.n * {threshold}D AND small < large
         """)
         .selectExpr(
@@ -49,9 +53,12 @@ def similar_names(listings: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
         )
         .distinct()
     )
-    a, b = (character_grams(F.col(name), _GRAM_LENGTH) for name in ("name_a", "name_b"))
-    jaccard = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return candidates.withColumn("jaccard", jaccard).where(F.col("jaccard") >= min_jaccard)
+    for side in "ab":
+        grams = gram_sets.selectExpr(f"name AS name_{side}", f"grams AS {side}")
+        candidates = skew_join(candidates, grams, [f"name_{side}"])
+    shared = "size(array_intersect(a, b))"
+    jaccard = f"{shared} / (size(a) + size(b) - {shared}) AS jaccard"
+    return candidates.selectExpr("name_a", "name_b", jaccard).where(f"jaccard >= {min_jaccard}D")
 
 
 def _width(n_grams: str) -> str:

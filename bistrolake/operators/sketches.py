@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bistrolake.functions.listing import distinct_values
+from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.text import clean_city
 from bistrolake.operators.history import with_quarter
 

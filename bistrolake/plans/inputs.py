@@ -1,12 +1,13 @@
-"""The input tables of a folder and the layers that follow from them, all lazy."""
+"""The input tables of a folder and the layers that follow from them."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bistrolake.operators import curation
+from bistrolake.operators import curation, extraction, paging
 from bistrolake.sources.readers import read_input
+from bistrolake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -71,5 +72,13 @@ class Inputs:
         """One scored row per listing in business, without any work on its city."""
         return curation.current_listings(self.raw)
 
+    @cached_property
+    def unloaded(self) -> DataFrame:
+        """The raw rows that loading the response log would add to the history."""
+        cells = paging.replay_paging(self.pages)
+        accepted = materialize(paging.judge_runs(cells).where("verdict = 'accepted'"))
+        first_seq = extraction.next_ingest_seq(self.raw)
+        return extraction.raw_rows(self.pages, cells, accepted, first_seq)
+
     def _read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)

@@ -9,10 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bistrolake.operators import curation, extraction, history, merging, paging
-from bistrolake.operators.payloads import combine_batches
+from bistrolake.operators import curation, history, merging
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
+from bistrolake.primitives.parallel import map_concurrently
 from bistrolake.sources.schemas import DIMENSION
 from bistrolake.sources.scratch import materialize, materialize_as_table
 from bistrolake.sources.sinks import commit_folder, is_committed, read_committed
@@ -40,25 +40,19 @@ def merge_opening_hours(spark: SparkSession, data_dir: str, target: str | None =
     newest = _judged_arrivals(inputs).where("is_newest")
     key = "restaurant_id"
     before = table.read().join(newest.selectExpr(f"id AS {key}"), key, "left_semi")
-    after = materialize(curation.build_hours(curation.dimension_from_newest(newest, inputs.aliases)))
+    restaurants = curation.dimension_from_newest(newest, inputs.aliases)
+    after = materialize(curation.build_hours(restaurants))
     changed = materialize(merging.hours_differences(before, after))
     table.upsert(after.join(changed, key, "left_semi"), remove=changed)
     return changed
 
 
-def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Repair an hours table that is older than the dimension, and return what was wrong.
+def reconcile_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Repair the hours table of a warehouse from its dimension, and return what was wrong.
 
-    That state is left by a refresh that stopped between its two writes. On a target without
-    marts the job rehearses it: the dimension gets the new runs and the hours table does not.
+    A refresh that stops between its two mart writes leaves new restaurants beside old hours.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    if not warehouse.hours.exists():
-        stages.publish_hours(warehouse, inputs.dimension)
-    if not warehouse.dimension.exists():
-        grown = combine_batches(inputs.raw, _unloaded_rows(inputs))
-        stages.publish_dimension(warehouse, grown, inputs.aliases)
-
+    warehouse = Warehouse.open(spark, warehouse_dir)
     dimension = warehouse.dimension.read()
     problems = materialize(merging.hours_mismatches(dimension, warehouse.hours.read()))
     repaired = stages.publish_hours(warehouse, dimension)
@@ -72,8 +66,8 @@ def compact_raw_history(spark: SparkSession, data_dir: str, target: str | None =
     compacted = history.compact_history(Inputs(spark, data_dir).raw)
     stored = Warehouse.open(spark, target).publish("compacted_raw", compacted, ["quarter_start"])
     return stored.select(
-        *("id", "quarter_start", "ingest_seq", "ingestion_timestamp"),
-        *("rating", "review_count", "is_closed", "n_rows"),
+        "id", "quarter_start", "ingest_seq", "ingestion_timestamp",
+        "rating", "review_count", "is_closed", "n_rows",
     )
 
 
@@ -82,7 +76,7 @@ def quarterly_backfill(
 ) -> DataFrame:
     """Store the dimension as of the end of each quarter, and report each city over time.
 
-    Quarters are committed one by one. Finished ones are skipped unless they are listed in `redo`,
+    Each quarter is committed alone. Finished ones are skipped unless they are listed in `redo`,
     so a stopped backfill continues where it was.
     """
     inputs = Inputs(spark, data_dir)
@@ -91,19 +85,15 @@ def quarterly_backfill(
     pending = [day for day in folders if day in redo or not is_committed(spark, folders[day])]
     if pending:
         intervals = materialize_as_table(history.dimension_intervals(inputs.raw, inputs.aliases))
-        for day in pending:
+
+        def write_quarter(day: date) -> None:
             commit_folder(history.dimension_as_of(intervals, day), folders[day])
+
+        map_concurrently(spark, write_quarter, pending)
     stored = read_committed(spark, table, {**DIMENSION, "quarter_start": "date"})
     return history.city_figures_by_quarter(stored)
 
 
-def _unloaded_rows(inputs: Inputs) -> DataFrame:
-    """The rows that loading the response log would add to the history."""
-    cells = paging.replay_paging(inputs.pages)
-    accepted = materialize(paging.judge_runs(cells).where("verdict = 'accepted'"))
-    return extraction.raw_rows(inputs.pages, cells, accepted, extraction.next_ingest_seq(inputs.raw))
-
-
 def _judged_arrivals(inputs: Inputs) -> DataFrame:
-    arrivals = materialize_as_table(curation.newest_snapshots(_unloaded_rows(inputs)))
+    arrivals = materialize_as_table(curation.newest_snapshots(inputs.unloaded))
     return merging.judge_arrivals(arrivals, inputs.raw)

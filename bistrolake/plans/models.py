@@ -1,4 +1,4 @@
-"""Jobs that learn from the listings. Predictions are out of sample, and their quality is reported."""
+"""Jobs that learn from the listings. Predictions are out of sample and report their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bistrolake.operators import gates, opening_hours
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
+from bistrolake.primitives.parallel import spread_small_scan
 from bistrolake.sources.warehouse import Warehouse
 
 
@@ -36,7 +37,8 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str, target: str | None =
     One pass writes both, as `screened/destination=raw` and `screened/destination=quarantine`.
     """
     destination = "IF(size(faults) = 0, 'raw', 'quarantine') AS destination"
-    screened = gates.with_faults(Inputs(spark, data_dir).raw).selectExpr("*", destination)
+    raw = spread_small_scan(Inputs(spark, data_dir).raw)
+    screened = gates.with_faults(raw).selectExpr("*", destination)
     stored = Warehouse.open(spark, target).publish("screened", screened, ["destination"])
     quarantine = stored.where("destination = 'quarantine'")
     return quarantine.groupBy("ingest_seq", "id", "faults").agg(F.expr("count(*) AS n_copies"))

@@ -51,19 +51,10 @@ def load_raw_listings(spark: SparkSession, data_dir: str, target: str | None = N
     return skew_join(warehouse.raw.read(), accepted, ["run_id"], "left_semi")
 
 
-def load_city_lookups(
-    spark: SparkSession, data_dir: str, target: str | None = None, csv_dir: str | None = None
-) -> DataFrame:
-    """Replace both city lookups from CSV and count the rows that they then hold.
-
-    `csv_dir` holds `city_aliases.csv` and `known_cities.csv`. Without it, both are first
-    exported from the input tables.
-    """
-    warehouse = Warehouse.open(spark, target)
-    if csv_dir is None:
-        inputs, csv_dir = Inputs(spark, data_dir), warehouse.path("exported_lookups")
-        seeds.write_lookups(inputs.aliases, inputs.known_cities, csv_dir)
-    aliases, known_cities = stages.replace_lookups(warehouse, *seeds.load_lookups(spark, csv_dir))
+def load_city_lookups(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
+    """Replace both lookups from `city_aliases.csv` and `known_cities.csv`, and count their rows."""
+    lookups = seeds.load_lookups(spark, csv_dir)
+    aliases, known_cities = stages.replace_lookups(Warehouse.open(spark, target), *lookups)
     entries = aliases.selectExpr("'city_aliases' AS lookup", "raw_city AS city", "canonical_city")
     entries = entries.union(known_cities.selectExpr("'known_cities'", "city", "NULL"))
     return entries.groupBy(*entries.columns).agg(F.expr("count(*) AS n_rows"))

@@ -1,5 +1,5 @@
 WITH stated AS (
-    SELECT id, count(*) AS n_periods FROM {{listing_periods}} GROUP BY id
+    SELECT id, count(*) AS n_periods FROM {{period_fields}} GROUP BY id
 ), readable AS MATERIALIZED (
     SELECT
         *,

@@ -1,21 +1,2 @@
-WITH spellings AS (
-    SELECT city AS city_raw, count(*) AS n_rows FROM raw_listings WHERE city IS NOT NULL GROUP BY ALL
-), steps AS (
-    SELECT
-        *,
-        regexp_replace(city_raw, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed,
-        regexp_replace(trimmed, '\s*\([^)]*\)$', '') AS no_note,
-        regexp_replace(no_note, ',\s*$', '') AS no_comma,
-        regexp_replace(no_comma, '\s+[cC][aA]$', '') AS no_state,
-        regexp_replace(no_state, '\s+', ' ', 'g') AS spaced,
-        regexp_replace(spaced, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS bare
-    FROM spellings
-)
-SELECT
-    city_raw,
-    coalesce(array_to_string([
-        CASE WHEN i = 1 OR contains(' (/.,&-', bare[i - 1]) THEN upper(bare[i]) ELSE lower(bare[i]) END
-        FOR i IN range(1, length(bare) + 1)
-    ], ''), '') AS city,
-    n_rows
-FROM steps
+WITH cleaned AS MATERIALIZED (SELECT given, result AS text, n_rows FROM {{clean_place_name}})
+SELECT given AS city_raw, {{title_cased_text}} AS city, n_rows FROM cleaned WHERE given IS NOT NULL

@@ -2,5 +2,5 @@ SELECT
     *,
     {{score_of_row}} AS popularity_score,
     list_distinct({{titles_of_row}}) AS titles
-FROM {{newest_snapshots}}
+FROM {{latest_per_key}}
 WHERE NOT is_closed

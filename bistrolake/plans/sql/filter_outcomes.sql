@@ -15,7 +15,8 @@ SELECT
         if(len(search.categories) > 0
             AND list_has_any(search.categories, category_titles) IS NOT TRUE, 'category', NULL),
         if(len(search.transactions) > 0
-            AND list_has_any(search.transactions, place.transactions) IS NOT TRUE, 'transaction', NULL)
+            AND list_has_any(search.transactions, place.transactions) IS NOT TRUE,
+            'transaction', NULL)
     ]) AS failed_facets
 FROM saved_searches AS search
 CROSS JOIN {{build_dimension}} AS place

@@ -2,7 +2,7 @@ WITH grown AS MATERIALIZED {{grown_history}},
 merged AS (
     WITH raw_listings AS (SELECT * FROM grown)
     SELECT listed.*, newest.run_id IS NOT NULL AS is_fresh
-    FROM {{restaurants}} AS listed JOIN {{newest_snapshots}} AS newest USING (id)
+    FROM {{restaurants}} AS listed JOIN {{latest_per_key}} AS newest USING (id)
 )
 SELECT
     loaded.id,

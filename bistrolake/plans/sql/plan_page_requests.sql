@@ -12,4 +12,6 @@ SELECT
     'restaurants' AS term,
     50 AS page_size,
     coalesce(page_offset > cap, false) AS beyond_last_cap
-FROM {{plan_search_cells}} LEFT JOIN caps USING (area_id), range(0, 1000, 50) AS offsets (page_offset)
+FROM {{plan_search_cells}}
+LEFT JOIN caps USING (area_id)
+CROSS JOIN range(0, 1000, 50) AS offsets (page_offset)

@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT
         *,
         [
-            text IS NOT NULL AND coalesce(json_type(try_cast(text AS JSON)), '') NOT IN ('ARRAY', 'NULL')
+            text IS NOT NULL
+                AND coalesce(json_type(try_cast(text AS JSON)), '') NOT IN ('ARRAY', 'NULL')
             FOR text IN [categories, business_hours]
         ] AS bad_json
     FROM raw_listings
@@ -13,7 +14,8 @@ SELECT
     list_filter([
         if(rating < 0 OR rating > 5 OR isnan(rating), 'rating', NULL),
         if(review_count < 0, 'review_count', NULL),
-        if(latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180, 'coordinates', NULL),
+        if(abs(latitude) > 90 OR abs(longitude) > 180 OR isnan(latitude) OR isnan(longitude),
+            'coordinates', NULL),
         if(ingestion_timestamp IS NULL, 'ingestion_timestamp', NULL),
         if(bad_json[1], 'categories', NULL),
         if(bad_json[2], 'business_hours', NULL)

@@ -13,7 +13,7 @@ WITH RECURSIVE near AS MATERIALIZED (
 SELECT
     id,
     n_near,
-    CASE WHEN n_near >= 5 THEN 'core' WHEN count(district) > 0 THEN 'border' ELSE 'noise' END AS kind,
+    if(n_near >= 5, 'core', if(count(district) > 0, 'border', 'noise')) AS kind,
     min(district) AS district_id
 FROM near LEFT JOIN cores USING (other_id)
 GROUP BY id, n_near

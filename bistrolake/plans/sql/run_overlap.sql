@@ -14,6 +14,6 @@ SELECT
     count(DISTINCT id) AS n_distinct,
     count(page_pos) - count(id) AS n_without_id,
     final_cap,
-    CASE WHEN failed THEN 'failed' WHEN n_without_id > 0 THEN 'rejected' ELSE 'accepted' END AS verdict
+    if(failed, 'failed', if(n_without_id > 0, 'rejected', 'accepted')) AS verdict
 FROM runs LEFT JOIN {{kept_listings}} USING (run_id)
 GROUP BY run_id, n_cells, final_cap, failed

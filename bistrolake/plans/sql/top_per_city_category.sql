@@ -1,7 +1,9 @@
 SELECT
     city,
     category,
-    row_number() OVER (PARTITION BY city, category ORDER BY popularity_score DESC, id)::INT AS place,
+    row_number() OVER (
+        PARTITION BY city, category ORDER BY popularity_score DESC, id
+    )::INT AS place,
     id, name, price, popularity_score,
     count(*) OVER (PARTITION BY city, category) AS n_competing
 FROM (SELECT *, unnest(list_distinct(category_titles)) AS category FROM {{restaurants}})

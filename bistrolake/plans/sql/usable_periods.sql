@@ -1,3 +1,3 @@
 SELECT * REPLACE (coalesce(is_overnight, false) AS is_overnight)
-FROM {{listing_periods}}
+FROM {{period_fields}}
 WHERE day_of_week BETWEEN 0 AND 6 AND start_time IS NOT NULL AND end_time IS NOT NULL

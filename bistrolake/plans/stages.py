@@ -39,7 +39,10 @@ def replace_lookups(
     warehouse: Warehouse, aliases: DataFrame, known_cities: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Replace both city lookups and return them as stored."""
-    return warehouse.publish("city_aliases", aliases), warehouse.publish("known_cities", known_cities)
+    return (
+        warehouse.publish("city_aliases", aliases),
+        warehouse.publish("known_cities", known_cities),
+    )
 
 
 def publish_staged(raw: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
     labels = edges.coalesce(1).mapInArrow(label_components, "node string, component string")
     for leaders in reversed(passes):
-        labelled = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        of_leaders = labels.withColumnRenamed("node", "leader")
+        labelled = skew_join(leaders, of_leaders, ["leader"], "left")
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 

@@ -8,22 +8,40 @@ the answer and not the square of the density. The two sides may share no column
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.parallel import spread
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
-# A cell with more targets than this is crowded.
-CELL_ROWS = 1500
 # Added to every bound, so that rounding never prunes a true match.
 SLACK = 1e-6
 
 _CELL_SIDE_PER_REACH = 3
+# A power of two, so that floating-point division nests the cells exactly.
+_FANOUT = 4
 _SMALLEST_SIDE = 1e-4
-_FEW_CELLS = 64
+_FEW_CELLS = 32
+
+
+@dataclass(frozen=True)
+class CellLimits:
+    """A cell with more than `crowded` targets is broken into parts of `refined` targets.
+
+    The limits affect speed only. Rankings sort what they meet and want small parts; for counting,
+    larger parts are cheaper than further steps.
+    """
+
+    crowded: int
+    refined: int
+
+
+FOR_RANKING = CellLimits(crowded=1500, refined=48)
+FOR_COUNTING = CellLimits(crowded=3000, refined=500)
 
 
 @dataclass(frozen=True)
@@ -60,6 +78,11 @@ class Grid:
             probes = probes.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS _i{axis}")
         return probes.selectExpr(*queries.columns, f"xxhash64({self._each('_i#', ', ')}) AS _cell")
 
+    def crowded_cells(self, targets: DataFrame, max_rows: int) -> DataFrame | None:
+        """The `keys` of the cells with more than `max_rows` targets, if there are any."""
+        cells = self.file(targets).groupBy(*self.keys).count().where(f"count > {max_rows}")
+        return None if cells.isEmpty() else materialize_as_table(cells.drop("count"))
+
     def occupancy(self, targets: DataFrame) -> tuple[int, int]:
         """The number of occupied cells, and of targets in the fullest."""
         cells = self.file(targets).groupBy(*self.keys).count()
@@ -100,67 +123,68 @@ def place_queries(queries: DataFrame, axes: Sequence[Column], radius: Column) ->
     return queries.withColumns({**position, "_radius": radius + SLACK})
 
 
+def is_clearly_within(distance: Column) -> Column:
+    """Whether a distance is within the radius of a query, however it was rounded."""
+    return distance < F.col("_radius") - 2 * SLACK
+
+
 class GridIndex:
-    """Placed targets and the nested grids that separate them. It can be searched many times."""
+    """Placed targets, with nested grids for those in crowded cells. It can be searched often."""
 
-    def __init__(
-        self, targets: DataFrame, grid: Grid, cell_rows: int = CELL_ROWS, fanout: int = 4
-    ) -> None:
-        """`fanout` divides the cell side at each step. As a power of two it nests cells exactly."""
-        self.targets = materialize(targets)
+    def __init__(self, targets: DataFrame, grid: Grid, limits: CellLimits) -> None:
         self.grid = grid
+        # Spark may broadcast either side of a join, so both are spread over all tasks.
+        self._roomy = materialize(spread(targets))
+        self._crowded: DataFrame | None = None
         self._levels = [grid]
-        n_cells, fullest = grid.occupancy(self.targets)
-        cell_counts = [n_cells]
-        while fullest > cell_rows and grid.side > _SMALLEST_SIDE:
-            grid = replace(grid, side=grid.side / fanout)
-            n_cells, fullest = grid.occupancy(self.targets)
-            if len(cell_counts) > 1 and n_cells - cell_counts[-2] <= _FEW_CELLS:
-                # The level in between separates next to nothing and is not worth a join.
-                del self._levels[-1], cell_counts[-1]
-            self._levels.append(grid)
-            cell_counts.append(n_cells)
+        crowded_cells = grid.crowded_cells(self._roomy, limits.crowded)
+        if crowded_cells is not None:
+            filed = grid.file(self._roomy)
+            self._roomy = skew_join(filed, crowded_cells, grid.keys, "left_anti")
+            self._crowded = materialize(skew_join(filed, crowded_cells, grid.keys, "left_semi"))
+            self._levels = _nested_grids(self._crowded, grid, limits.refined)
 
     def pairs(self, queries: DataFrame) -> DataFrame:
         """Each placed query beside each target within its radius."""
-        frontier = self.grid.probe(queries)
+        probes = frontier = self.grid.probe(queries)
         for coarse, fine in pairwise(self._levels):
-            frontier = self._descend(frontier, coarse, fine).select(*frontier.columns)
-        return self._meet(frontier)
+            frontier = self._descend(frontier, coarse, fine).select(*probes.columns)
+        return self._meet(probes, frontier)
 
     def nearest_candidates(self, queries: DataFrame, key: Sequence[str], k: int) -> DataFrame:
         """A part of `pairs` that holds the `k` nearest targets of each query, ties included."""
-        of_query = Window.partitionBy(*key)
-        enough = F.sum("_weight").over(of_query.orderBy("_far")) >= k
-        sure_radius = F.min(F.when(F.col("_enough"), F.col("_far"))).over(of_query) + SLACK
-        frontier = self.grid.probe(queries)
+        outwards = Window.partitionBy(*key).orderBy("_far")
+        holds_enough = F.when(F.sum("_weight").over(outwards) >= k, F.col("_far") + SLACK)
+        whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        probes = frontier = self.grid.probe(spread(queries, *key))
         for coarse, fine in pairwise(self._levels):
             frontier = (
                 self._descend(frontier, coarse, fine)
-                .withColumn("_enough", enough)
-                .withColumn("_radius", F.least("_radius", sure_radius))
+                .withColumn("_enough", holds_enough)
+                .withColumn("_radius", F.least("_radius", F.min("_enough").over(whole)))
                 .where("_near <= _radius")
-                .select(*frontier.columns)
+                .select(*probes.columns)
             )
-        return self._meet(frontier)
+        return self._meet(probes, frontier)
 
     def total_weight(
-        self, queries: DataFrame, key: Sequence[str], is_match: Column, labels: Sequence[str] = ()
+        self, queries: DataFrame, key: Sequence[str], on_rim: Column, labels: Sequence[str] = ()
     ) -> DataFrame:
-        """Per query and value of the targets' `labels`, the `total` of the matching `weight`.
+        """Per query and value of the targets' `labels`, the `total` of the `weight` in its radius.
 
-        Boxes wholly within the radius count unopened. `is_match` decides on the other targets.
+        Boxes wholly inside count unopened. `on_rim` decides on targets too close to call.
         """
-        frontier, known, parts = self.grid.probe(queries), [], []
+        probes = frontier = self.grid.probe(spread(queries, *key))
+        known_labels, inside = (), []
         for coarse, fine in pairwise(self._levels):
-            boxes = self._descend(frontier, coarse, fine, F.sum("weight"), labels, known)
-            boxes = materialize_as_table(boxes.drop("_box", "_near"))
-            is_inside = f"_far < _radius - {2 * SLACK}"
-            parts.append(boxes.where(is_inside).select(*key, *labels, "_weight"))
-            frontier, known = boxes.where(f"NOT {is_inside}").drop("_weight", "_far"), labels
-        weights = self._meet(frontier, known).where(is_match).select(*key, *labels, "weight")
-        for part in parts:
-            weights = weights.union(part)
+            boxes = self._descend(frontier, coarse, fine, "sum(weight)", labels, known_labels)
+            boxes = materialize(spread(boxes.drop("_box", "_near"), *key))
+            is_inside = is_clearly_within(F.col("_far"))
+            inside.append(boxes.where(is_inside).select(*key, *labels, "_weight"))
+            frontier, known_labels = boxes.where(~is_inside).drop("_weight", "_far"), labels
+        met = self._meet(probes, frontier, known_labels)
+        weights = met.where(is_clearly_within(self.grid.gap()) | on_rim)
+        weights = reduce(DataFrame.union, inside, weights.select(*key, *labels, "weight"))
         return weights.groupBy(*key, *labels).agg(F.sum("weight").alias("total"))
 
     def _descend(
@@ -168,22 +192,42 @@ class GridIndex:
         frontier: DataFrame,
         coarse: Grid,
         fine: Grid,
-        weight: Column | None = None,
+        weight: str = "count(*)",
         labels: Sequence[str] = (),
         known_labels: Sequence[str] = (),
     ) -> DataFrame:
         """Replace each coarse cell of a query by those of its fine cells that are within reach."""
-        weight = F.count("*") if weight is None else weight
         boxes = (
-            coarse.file(self.targets)
+            coarse.file(self._crowded)
             .groupBy(*coarse.keys, *labels, fine.cell().alias("_child"))
-            .agg(fine.box(), weight.alias("_weight"))
+            .agg(fine.box(), F.expr(f"{weight} AS _weight"))
         )
         bounds = {"_cell": F.col("_child"), "_near": fine.near_side(), "_far": fine.far_side()}
-        met = skew_join(frontier, boxes, [*coarse.keys, *known_labels])
+        met = skew_join(frontier, spread(boxes), [*coarse.keys, *known_labels])
         return met.withColumns(bounds).drop("_child").where("_near <= _radius")
 
-    def _meet(self, frontier: DataFrame, known_labels: Sequence[str] = ()) -> DataFrame:
-        leaves = self._levels[-1]
-        met = skew_join(frontier, leaves.file(self.targets), [*leaves.keys, *known_labels])
-        return met.where(leaves.gap() <= F.col("_radius"))
+    def _meet(
+        self, probes: DataFrame, frontier: DataFrame, known_labels: Sequence[str] = ()
+    ) -> DataFrame:
+        """Pair `probes` with the targets of roomy cells, and `frontier` with the finest cells."""
+        met = skew_join(probes, self.grid.file(self._roomy), self.grid.keys)
+        if self._crowded is not None:
+            finest = self._levels[-1].file(self._crowded)
+            met = met.unionByName(skew_join(frontier, finest, [*self.grid.keys, *known_labels]))
+        return met.where(self.grid.gap() <= F.col("_radius"))
+
+
+def _nested_grids(targets: DataFrame, grid: Grid, max_rows: int) -> list[Grid]:
+    """Ever finer grids, from `grid` down to one with at most `max_rows` targets in any cell."""
+    levels, cell_counts = [grid], [grid.occupancy(targets)[0]]
+    while grid.side > _SMALLEST_SIDE:
+        grid = replace(grid, side=grid.side / _FANOUT)
+        n_cells, fullest = grid.occupancy(targets)
+        if len(levels) > 1 and n_cells - cell_counts[-2] <= _FEW_CELLS:
+            # The level in between separates next to nothing and is not worth a join.
+            del levels[-1], cell_counts[-1]
+        levels.append(grid)
+        cell_counts.append(n_cells)
+        if fullest <= max_rows:
+            break
+    return levels

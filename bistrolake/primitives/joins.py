@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 MAX_SALTED_KEYS = 1000
 
 
-def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a table with few rows per key, such that Spark can split a hot key.
 
     There is no hint: Spark broadcasts `few` if it is under the size threshold, and otherwise

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.primitives.in_task import solve_kmeans
 from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.parallel import spread
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
 # About this many points of a group are used to find its starting centres.
@@ -43,6 +44,7 @@ def cluster_groups(
     centres = (
         skew_join(points.select("group", "vector", "weight"), large, ["group"], "left")
         .where("pmod(xxhash64(vector), coalesce(n_parts, 1)) = 0")
+        .transform(spread, "group")
         .groupBy("group")
         .applyInArrow(
             lambda table: solve_kmeans(table, k, restarts),
@@ -103,7 +105,9 @@ def _average_clusters(
         F.sqrt(squared_distance(F.col("vector"), former_centre)).alias("former_distance"),
     )
     # Rounding hides the order of summation, which would otherwise decide exact ties.
-    mean = ", ".join(f"round(sum(weight * vector[{i}]) / sum(weight), 10)" for i in range(dimensions))
+    mean = ", ".join(
+        f"round(sum(weight * vector[{axis}]) / sum(weight), 10)" for axis in range(dimensions)
+    )
     is_misplaced = f"former_distance - sqrt(nearest.squared) > {tolerance}"
     clusters = assigned.groupBy("group", "nearest.number").agg(
         F.expr(f"array({mean}) AS mean"),

@@ -10,9 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.functions.geo import EARTH_RADIUS_M, cartesian_m, chord_m, haversine_m
-from bistrolake.primitives.grid import CELL_ROWS, Grid, GridIndex, place_queries, place_targets
-from bistrolake.primitives.joins import salted_join, skew_join
+from bistrolake.primitives.grid import (
+    FOR_COUNTING,
+    FOR_RANKING,
+    CellLimits,
+    Grid,
+    GridIndex,
+    is_clearly_within,
+    place_queries,
+    place_targets,
+)
+from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ordered import number_rows
+from bistrolake.primitives.parallel import spread
 from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
@@ -20,6 +30,7 @@ POINT = ("latitude", "longitude")
 # More than half of the way around the Earth.
 ANY_DISTANCE_M = 4 * EARTH_RADIUS_M
 
+_TARGET_POINT = ("_target_latitude", "_target_longitude")
 _TIER_GROWTH = 8
 
 
@@ -31,7 +42,7 @@ def surface_grid(reach_m: float, by: Sequence[str] = ()) -> Grid:
 def as_targets(points: DataFrame) -> DataFrame:
     """Place points as targets, setting their coordinates aside for `distance_to_target`."""
     placed = place_targets(points, cartesian_m(*map(F.col, POINT)))
-    return placed.withColumnsRenamed({name: f"_target_{name}" for name in POINT})
+    return placed.withColumnsRenamed(dict(zip(POINT, _TARGET_POINT, strict=True)))
 
 
 def as_queries(points: DataFrame, radius_m: Column) -> DataFrame:
@@ -41,7 +52,7 @@ def as_queries(points: DataFrame, radius_m: Column) -> DataFrame:
 
 def distance_to_target() -> Column:
     """Metres between a query and the target beside it."""
-    return haversine_m(*map(F.col, (*POINT, "_target_latitude", "_target_longitude")))
+    return haversine_m(*map(F.col, (*POINT, *_TARGET_POINT)))
 
 
 def block_of(diameter_m: float) -> Column:
@@ -54,9 +65,13 @@ class SurfaceIndex:
     """Targets prepared for searches whose radius is at most `reach_m`."""
 
     def __init__(
-        self, targets: DataFrame, reach_m: float, by: Sequence[str] = (), cell_rows: int = CELL_ROWS
+        self,
+        targets: DataFrame,
+        reach_m: float,
+        by: Sequence[str] = (),
+        limits: CellLimits = FOR_COUNTING,
     ) -> None:
-        self._index = GridIndex(as_targets(targets), surface_grid(reach_m, by), cell_rows)
+        self._index = GridIndex(as_targets(targets), surface_grid(reach_m, by), limits)
         self._target_columns = [name for name in targets.columns if name not in (*POINT, *by)]
         self._distance = distance_to_target()
 
@@ -96,14 +111,14 @@ def nearest(
     k: int,
     reach_m: float,
     by: Sequence[str] = (),
-    cell_rows: int = CELL_ROWS,
+    limits: CellLimits = FOR_RANKING,
 ) -> DataFrame:
     """The `k` nearest targets of each query with the same `by` values, numbered by `place`.
 
     Equal distances go to the least `target_id`, so of the targets at one point only `k` can win.
     """
     contenders = top_per_group(targets, [*by, *POINT], [target_id], k).drop("place")
-    index = SurfaceIndex(contenders, reach_m, by, cell_rows)
+    index = SurfaceIndex(contenders, reach_m, by, limits)
     candidates = index.nearest_candidates(queries, F.lit(reach_m), [query_id, *by], k)
     return top_per_group(candidates, [query_id, *by], ["distance_m", target_id], k)
 
@@ -115,46 +130,55 @@ def best_within(
     reach_m: float,
     eligible: Column,
     sort_key: Column,
+    keep: Sequence[str],
     k: int,
-    cell_rows: int = CELL_ROWS,
+    limits: CellLimits = FOR_RANKING,
 ) -> DataFrame:
     """For each distinct query, the `k` eligible targets in reach with the least unique `sort_key`.
 
-    Crowded cells are read best first, in tiers of growing size. A query leaves a cell as soon as
-    nothing left in it could improve its answer.
+    `keep` names the target columns to return. Crowded cells are read best first, in tiers of
+    growing size, and a query leaves a cell as soon as nothing left in it could improve its answer.
     """
     grid, key = surface_grid(reach_m), queries.columns
-    columns = [*key, *(name for name in targets.columns if name not in POINT), "distance_m"]
-    filed = materialize(grid.file(as_targets(targets.withColumn("_sort_key", sort_key))))
-    probes = grid.probe(as_queries(queries, F.lit(reach_m)))
-
-    def matches(met: DataFrame) -> DataFrame:
-        near = met.where((grid.gap() <= F.col("_radius")) & eligible)
-        measured = near.withColumn("distance_m", distance_to_target())
-        return measured.where(F.col("distance_m") <= reach_m).select(*columns, "_sort_key")
-
-    def keep_best(found: DataFrame) -> DataFrame:
+    filed = materialize(grid.file(as_targets(spread(targets).withColumn("_sort_key", sort_key))))
+    probes = grid.probe(as_queries(spread(queries, *key), F.lit(reach_m)))
+    distance = distance_to_target()
+    in_reach = is_clearly_within(grid.gap()) | (distance <= reach_m)
+
+    def best_of(cells: DataFrame, tier: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+        met = skew_join(cells, tier, grid.keys).where(grid.gap() <= F.col("_radius"))
+        found = met.where(in_reach & eligible).select(*key, *keep, *_TARGET_POINT, "_sort_key")
+        if so_far is not None:
+            found = found.unionByName(so_far.drop("place"))
         return top_per_group(found, key, ["_sort_key"], k)
 
-    _, fullest = grid.occupancy(filed)
-    if fullest <= cell_rows:
-        return keep_best(matches(skew_join(probes, filed, grid.keys))).drop("_sort_key")
-
-    waiting = materialize_as_table(number_rows(filed, ["_sort_key"], "_rank", by=grid.keys))
-    tier_end, best = cell_rows, None
-    while best is None or not probes.isEmpty():
-        tier, waiting = waiting.where(f"_rank < {tier_end}"), waiting.where(f"_rank >= {tier_end}")
-        found = matches(salted_join(probes, tier, grid.keys, key, rows_per_salt=10_000))
-        found = found if best is None else found.unionByName(best.drop("place"))
-        best = materialize_as_table(keep_best(found))
-        unread = waiting.groupBy(*grid.keys).agg(grid.box(), F.min("_sort_key").alias("_next"))
-        bars = best.where(f"place = {k}").selectExpr(*key, "_sort_key AS _bar")
-        probes = materialize_as_table(
-            skew_join(probes, unread, grid.keys)
-            .where(grid.near_side() <= F.col("_radius"))
-            .join(bars, key, "left")
-            .where("_bar IS NULL OR _next < _bar")
-            .select(*probes.columns)
-        )
-        tier_end *= _TIER_GROWTH
-    return best.drop("_sort_key")
+    crowded = grid.crowded_cells(filed, limits.crowded)
+    if crowded is None:
+        best = best_of(probes, filed)
+    else:
+        best = best_of(probes, skew_join(filed, crowded, grid.keys, "left_anti"))
+        probes, waiting = (skew_join(df, crowded, grid.keys, "left_semi") for df in (probes, filed))
+        waiting = materialize_as_table(number_rows(waiting, ["_sort_key"], "_rank", by=grid.keys))
+        tier_end = limits.refined
+        while not probes.isEmpty():
+            tier = spread(waiting.where(f"_rank < {tier_end}"))
+            waiting = waiting.where(f"_rank >= {tier_end}")
+            best = materialize_as_table(best_of(spread(probes, *key), tier, best))
+            bars = best.where(f"place = {k}").selectExpr(*key, "_sort_key AS _bar")
+            probes = materialize_as_table(_still_promising(probes, waiting, bars, grid))
+            tier_end *= _TIER_GROWTH
+    return best.select(*key, "place", *keep, distance.alias("distance_m"))
+
+
+def _still_promising(
+    probes: DataFrame, waiting: DataFrame, bars: DataFrame, grid: Grid
+) -> DataFrame:
+    """The probes whose cell may hold a waiting target in reach that beats the query's `_bar`."""
+    unread = waiting.groupBy(*grid.keys).agg(grid.box(), F.min("_sort_key").alias("_next"))
+    return (
+        skew_join(probes, unread, grid.keys)
+        .where(grid.near_side() <= F.col("_radius"))
+        .join(bars, bars.drop("_bar").columns, "left")
+        .where("_bar IS NULL OR _next < _bar")
+        .select(*probes.columns)
+    )

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from bistrolake.sources.scratch import materialize
 
-SLICE_COLUMNS = ("_slice", "_position")
-
 
 def slice_in_order(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into slices for the `with_` functions of this module.

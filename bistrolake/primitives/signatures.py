@@ -1,49 +1,75 @@
-"""Join keys for similar texts, by prefix filtering on their rarest character grams.
+"""Join keys for similar texts: similar ones always share a key, and others hardly ever."""
 
-Sort the grams of every text by how rare they are. If at most `slack` grams of a text are missing
-from a partner, the first `width` grams that they share lie among its first `slack + width`. So
-two similar texts always have a combination of `width` early grams in common, and dissimilar ones
-hardly ever (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
-"""
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bistrolake.functions.arrays import evaluate_once
 from bistrolake.functions.text import character_grams
 from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.parallel import spread
 
-MAX_WIDTH = 3
+_MAX_WIDTH = 3
 
 
-def with_rarest_grams(texts: DataFrame, text: str, gram_length: int) -> DataFrame:
-    """For distinct texts: the text, its `grams` from rare to common, and their `fingerprint`.
+def gram_hashes(text: Column, gram_length: int) -> Column:
+    """The distinct substrings of that length, each as a 64-bit hash."""
+    return F.transform(character_grams(text, gram_length), lambda gram: F.xxhash64(gram))
+
+
+def fingerprint(grams: str) -> Column:
+    """64 bits for an array of `gram_hashes`, each of which flips one.
+
+    Two fingerprints therefore differ in no more bits than their texts differ in grams.
+    """
+    return F.expr(f"aggregate({grams}, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))")
+
+
+def edit_signatures(text: Column, max_edits: int) -> Column:
+    """An array of keys, one of which a text shares with every text within `max_edits`.
 
-    Each gram flips one bit of the fingerprint, so two fingerprints differ in no more bits than
-    the texts differ in grams.
+    Characters fall into classes by code point. An edit involves at most two classes, and without
+    all classes involved the two texts are equal. Each key is what some two classes leave.
     """
-    grams = F.explode_outer(character_grams(F.col(text), gram_length))
-    occurrences = texts.select(text, grams.alias("gram"))
+    n_classes = 2 * max_edits + 2
+    masks = [2**one + 2**other for one, other in combinations(range(n_classes), 2)]
+
+    def keys(codes: Column) -> Column:
+        def key(mask: Column) -> Column:
+            return F.xxhash64(mask, F.filter(codes, lambda c: F.getbit(mask, c % n_classes) == 1))
+
+        return F.transform(F.array(*map(F.lit, masks)), key)
+
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    return evaluate_once(F.transform(characters, lambda character: F.ascii(character)), keys)
+
+
+def with_rarest_grams(texts: DataFrame, text: str, gram_length: int) -> DataFrame:
+    """Each distinct text that has any, with its `gram_hashes` from rare to common as `grams`."""
+    gram = F.explode(gram_hashes(F.col(text), gram_length)).alias("gram")
+    occurrences = spread(texts.select(text).distinct()).select(text, gram)
     frequencies = occurrences.groupBy("gram").count()
     return (
         skew_join(occurrences, frequencies, ["gram"], "left")
         .groupBy(text)
-        .agg(
-            F.expr("array_compact(sort_array(collect_list(struct(count, gram))).gram) AS grams"),
-            F.expr("bit_xor(shiftleft(1L, hash(gram) & 63)) AS fingerprint"),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
     )
 
 
-def explode_signatures(texts: DataFrame, slack: Column, width: Column) -> DataFrame:
-    """One row per text of `with_rarest_grams` and `signature` of up to `MAX_WIDTH` grams.
+def explode_prefix_signatures(texts: DataFrame, slack: Column, width: Column) -> DataFrame:
+    """One row per text of `with_rarest_grams` and `signature` of `width` grams, at most three.
 
-    Positions past the last gram add nothing to the hash, so short texts meet on fewer grams.
+    If at most `slack` grams of a text are missing from a partner, the first `width` grams that
+    they share lie among its first `slack + width`, so every combination of those is a signature
+    (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
     """
     chosen = texts.withColumns({"_slack": slack, "_width": width, "_at0": F.lit(-1)})
-    for step in range(1, MAX_WIDTH + 1):
-        later = f"sequence(_at{step - 1} + 1, CAST(_slack AS int) + {step - 1})"
+    for step in range(1, _MAX_WIDTH + 1):
+        later = f"sequence(_at{step - 1} + 1, int(_slack) + {step - 1})"
         choices = f"IF(_width >= {step}, {later}, array(NULL))"
         chosen = chosen.selectExpr("*", f"explode({choices}) AS _at{step}")
-    picked = ", ".join(f"get(grams, _at{step})" for step in range(1, MAX_WIDTH + 1))
+    # A position past the last gram adds nothing to the hash, so short texts meet on fewer grams.
+    picked = ", ".join(f"get(grams, _at{step})" for step in range(1, _MAX_WIDTH + 1))
     kept = [column for column in texts.columns if column != "grams"]
     return chosen.selectExpr(*kept, f"xxhash64({picked}) AS signature")

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.sources import files
-from bistrolake.sources.schemas import INPUT_TABLES, RAW_LISTINGS, ddl
+from bistrolake.sources.schemas import INPUT_TABLES, ddl
 
 # Bounds a micro-batch, so that a long backlog is committed in steps and a stop loses little work.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
-def scan_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read listing snapshots from any Parquet file or folder."""
-    return spark.read.schema(ddl(RAW_LISTINGS)).parquet(path).select(*RAW_LISTINGS)
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")

@@ -41,6 +41,13 @@ RAW_LISTINGS: Fields = {
 # Stored raw rows also say where they came from. Both columns are null for imported history.
 LOADED_LISTINGS: Fields = {"run_id": "bigint", "fetch_order": "bigint", **RAW_LISTINGS}
 
+# A listing taken straight from its response, which identifies it in place of a sequence number.
+LANDED_LISTINGS: Fields = {
+    "response_id": "bigint",
+    "page_pos": "int",
+    **{name: kind for name, kind in RAW_LISTINGS.items() if name != "ingest_seq"},
+}
+
 SEARCH_PAGES: Fields = {
     "response_id": "bigint",
     "run_id": "bigint",

@@ -16,7 +16,7 @@ from bistrolake.sources.sinks import publish_table
 
 logger = logging.getLogger(__name__)
 
-_RUN_LOG: Fields = {"run_id": "bigint", "verdict": "string", "cause": "string", "n_fetched": "bigint"}
+_RUN_LOG = {"run_id": "bigint", "verdict": "string", "cause": "string", "n_fetched": "bigint"}
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,9 @@ _REVIEW_QUEUE = {
     "first_seen": "timestamp",
     "last_seen": "timestamp",
 }
-_CLOSURE_FLAGS = {name: RAW_LISTINGS[name] for name in ("id", *curation.SNAPSHOT_ORDER, "is_closed")}
+_CLOSURE_FLAGS = {
+    name: RAW_LISTINGS[name] for name in ("id", *curation.SNAPSHOT_ORDER, "is_closed")
+}
 _CLOSURE_FEED = {
     "id": "string",
     "changed_at": "timestamp",

@@ -39,7 +39,8 @@ def stream_hours_upsert(spark: SparkSession, data_dir: str, target: str | None =
     warehouse, aliases = Warehouse.open(spark, target), read_input(spark, data_dir, "city_aliases")
 
     def apply(newest: DataFrame, _: int) -> None:
-        warehouse.hours.upsert(curation.build_hours(_operating(newest, aliases)), remove=newest)
+        periods = curation.build_hours(_operating(newest, aliases))
+        warehouse.hours.upsert(periods, remove=newest.selectExpr("id AS restaurant_id"))
 
     snapshots = _newest_snapshots(spark, data_dir, "id", "is_closed", "city", "business_hours")
     run_stream(warehouse, "opening_hours", snapshots, apply)

@@ -7,17 +7,12 @@ from bistrolake.functions.dates import utc_hour
 from bistrolake.operators import gates, payloads
 from bistrolake.operators.payloads import HTTP_OFFSET_REFUSED, HTTP_OK, HTTP_THROTTLED
 from bistrolake.sources.readers import stream_input
-from bistrolake.sources.schemas import LOADED_PAYLOAD, RAW_LISTINGS, payload_fields
+from bistrolake.sources.schemas import LANDED_LISTINGS, LOADED_PAYLOAD, payload_fields
 from bistrolake.sources.sinks import commit_folder, read_committed
 from bistrolake.sources.warehouse import Warehouse
 from bistrolake.streaming.runner import first_arrivals, keep_aggregate, run_stream
 
-_LANDED = {
-    "response_id": "bigint",
-    "page_pos": "int",
-    "destination": "string",
-    **{name: kind for name, kind in RAW_LISTINGS.items() if name != "ingest_seq"},
-}
+_LANDED = {"response_id": "bigint", "page_pos": "int", "destination": "string", **LANDED_LISTINGS}
 _DESTINATIONS = ("raw", "quarantine")
 
 
@@ -29,8 +24,9 @@ def stream_land_pages(spark: SparkSession, data_dir: str, target: str | None = N
     destination = F.when(is_faulty, "quarantine").otherwise("raw")
 
     def land(responses: DataFrame, batch_no: int) -> None:
-        listings = payloads.snapshots_of(responses).withColumn("destination", destination)
-        parts = {name: listings.where(destination == name).select(*_LANDED) for name in _DESTINATIONS}
+        flat = payloads.snapshots_of(responses)
+        listings = flat.withColumn("destination", destination).select(*_LANDED)
+        parts = {name: listings.where(F.col("destination") == name) for name in _DESTINATIONS}
         parts["unreadable"] = payloads.unreadable_responses(responses)
         for name, rows in parts.items():
             commit_folder(rows, f"{tables[name]}/batch={batch_no}")
@@ -64,13 +60,14 @@ def stream_request_health(
     pages = stream_input(spark, data_dir, "search_pages")
     responses = pages.select("response_id", "fetched_at", "http_status", "attempt")
     expected = {"n_ok": HTTP_OK, "n_refused": HTTP_OFFSET_REFUSED, "n_throttled": HTTP_THROTTLED}
+    status = F.col("http_status")
     windows = (
         first_arrivals(responses, "response_id")
         .groupBy(F.window("fetched_at", "10 minutes", "5 minutes").start.alias("window_start"))
         .agg(
             F.expr("count(*) AS n_responses"),
-            *(F.expr(f"count_if(http_status = {code}) AS {name}") for name, code in expected.items()),
-            F.expr(f"count(*) - count_if(http_status IN {tuple(expected.values())}) AS n_failed"),
+            *(F.count_if(status == code).alias(name) for name, code in expected.items()),
+            F.count_if(status.isNull() | ~status.isin(*expected.values())).alias("n_failed"),
             F.expr("count_if(attempt > 1) AS n_retries"),
         )
     )

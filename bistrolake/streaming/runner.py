@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bistrolake.primitives.in_task import first_of_each_key
+from bistrolake.primitives.parallel import SHUFFLE_PARTITIONS, partition_count
 from bistrolake.sources.keyed_table import KeyedTable
 from bistrolake.sources.warehouse import Warehouse
 
@@ -27,19 +29,30 @@ def run_stream(warehouse: Warehouse, name: str, changes: DataFrame, handle: Batc
         finally:
             batch.unpersist()
 
-    query = (
+    writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .foreachBatch(handle_cached)
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start(warehouse.spark, writer)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream keeps its first number of state partitions for life, so it never gets a default."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, partition_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, key: str) -> DataFrame:
     """Mirror a streaming aggregate in a stored table, rewriting only the groups that changed."""
     table = warehouse.keyed_table(name, dict(aggregate.dtypes), [key])
