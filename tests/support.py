@@ -1,23 +1,58 @@
-"""Comparing results, and running the defining SQL of a job in DuckDB."""
+"""Helpers for running jobs and comparing their results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.sources.schemas import INPUT_TABLES
 
+# Nothing is broadcast unasked or merged into one partition, as with tables of real size.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with its own views and these settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan with which a result was computed."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def read_report(target: Path | str, name: str) -> dict:
+    """The figures that a job reported to its warehouse."""
+    return json.loads(Path(target, "reports", f"{name}.json").read_text())
+
+
+def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The haversine distance between two points."""
+    north, east = (math.sin(math.radians(end - start) / 2) ** 2 for start, end in zip(a, b))
+    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    return 2 * 6_371_000 * math.asin(min(1, math.sqrt(north + narrowing * east)))
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
