@@ -30,8 +30,9 @@ def label_transactions(codes: Column, labels: Mapping[str, str] = TRANSACTION_LA
 
 def format_mean(mean: Column, decimals: int) -> Column:
     """A mean with a fixed number of decimals, or a dash if there is none."""
-    pattern = F.lit("0." + "0" * decimals)
-    return F.coalesce(F.call_function("format_number", mean, pattern), F.lit(NO_VALUE))
+    # The inner rounding keeps the order of summation from deciding which way a half goes.
+    rounded = F.round(F.round(mean, 10), decimals)
+    return F.when(mean.isNull(), NO_VALUE).otherwise(F.format_string(f"%.{decimals}f", rounded))
 
 
 def result_subtitle(n_matches: Column, n_total: Column) -> Column:

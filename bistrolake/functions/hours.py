@@ -14,20 +14,34 @@ from bistrolake.functions.json_text import parse_json
 # Weekday names by number, from 0.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# Every field is read as text, because the source sometimes quotes numbers and flags.
-_ENTRY = "struct<day:string,start:string,end:string,is_overnight:string>"
-_BLOCKS = f"array<struct<open:array<{_ENTRY}>>>"
+_BLOCKS = "array<struct<open:array<struct<day:{},start:string,end:string,is_overnight:{}>>>>"
 
 
 def hour_blocks(business_hours: Column) -> Column:
     """The blocks of an hours text, each with its `open` array; null if it is no JSON array."""
-    return parse_json(business_hours, _BLOCKS)
+    return parse_json(business_hours, _BLOCKS.format("bigint", "boolean"), _unquoted_blocks)
+
+
+def _unquoted_blocks(variant: Column) -> Column:
+    """The source sometimes quotes days and flags. Such blocks are read as text and then typed."""
+
+    def unquoted(entry: Column) -> Column:
+        day, flag = entry["day"], F.lower(entry["is_overnight"])
+        day = F.when(day.rlike(r"^-?[0-9]+\z"), day.try_cast("bigint"))
+        flag = F.when(flag.isin("true", "false"), flag == "true")
+        return entry.withField("day", day).withField("is_overnight", flag)
+
+    blocks = variant.try_cast(_BLOCKS.format("string", "string"))
+    return F.transform(
+        blocks, lambda block: block.withField("open", F.transform(block["open"], unquoted))
+    )
 
 
 def parse_hhmm(text: Column) -> Column:
     """`1730` as seconds since midnight; null unless it is four digits from 0000 to 2359."""
-    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (1, 3))
-    return F.when(text.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), hours * 3600 + minutes * 60)
+    digits = text.try_cast("int")
+    seconds = (digits / 100).cast("int") * 3600 + digits % 100 * 60
+    return F.when(text.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), seconds)
 
 
 def day_name(day_of_week: Column) -> Column:
@@ -43,13 +57,12 @@ def day_number(name: Column) -> Column:
 
 
 def period_fields(entry: Column) -> Column:
-    """Type one element of an `open` array as a period. An unreadable field becomes null."""
-    day, flag = entry["day"], entry["is_overnight"]
+    """One element of an `open` array as a period. An unreadable field is null."""
     return F.struct(
-        F.when(day.rlike(r"^-?[0-9]+\z"), day.try_cast("bigint")).alias("day_of_week"),
+        entry["day"].alias("day_of_week"),
         parse_hhmm(entry["start"]).alias("start_time"),
         parse_hhmm(entry["end"]).alias("end_time"),
-        F.when(flag.rlike(r"(?i)^(true|false)\z"), flag.try_cast("boolean")).alias("is_overnight"),
+        entry["is_overnight"].alias("is_overnight"),
     )
 
 

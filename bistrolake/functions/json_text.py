@@ -1,5 +1,7 @@
 """Reading JSON text that may be cut off, malformed or of an unexpected shape."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,27 +14,26 @@ _STRICT_SYNTAX = {
 }
 
 
-def parse_json(text: Column, data_type: str) -> Column:
+def parse_json(
+    text: Column, data_type: str, from_variant: Callable[[Column], Column] | None = None
+) -> Column:
     """Read well-formed JSON as `data_type`, and anything else as null.
 
     A part of another shape becomes null alone and its siblings survive. Spark's readers ignore
     whatever follows the first value, so the text is enclosed in an object whose last field is
-    reached only if the text ended properly. The fast typed reader is tried first, and the slower
-    variant reader only on text that did not fit.
+    reached only if the text ended properly. The fast typed reader is tried first. Text that does
+    not fit it is read as a variant and converted by `from_variant`, or else by a cast.
     """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
-    fields = f"value:{data_type},ended:boolean"
-
-    def value_of(parsed: Column) -> Column:
-        return F.when(parsed["ended"], parsed["value"])
+    convert = from_variant or (lambda variant: variant.try_cast(data_type))
+    loose = F.try_parse_json(enclosed).try_cast("struct<value:variant,ended:boolean>")
+    retried = evaluate_once(loose, lambda parsed: F.when(parsed["ended"], convert(parsed["value"])))
 
     def typed_or_retried(parsed: Column) -> Column:
-        retried = F.try_variant_get(F.try_parse_json(enclosed), "$", f"struct<{fields}>")
-        fits = parsed["problem"].isNull()
-        return F.when(fits, value_of(parsed)).otherwise(evaluate_once(retried, value_of))
+        return F.when(parsed["problem"].isNotNull(), retried).when(parsed["ended"], parsed["value"])
 
-    typed = F.from_json(enclosed, f"struct<{fields},problem:string>", _STRICT_SYNTAX)
-    return evaluate_once(typed, typed_or_retried)
+    schema = f"struct<value:{data_type},ended:boolean,problem:string>"
+    return evaluate_once(F.from_json(enclosed, schema, _STRICT_SYNTAX), typed_or_retried)
 
 
 def is_json_array_or_null(text: Column) -> Column:

@@ -9,9 +9,6 @@ popularity and opening hours, after these three were scaled to vary equally.
 import math
 
 import numpy as np
-from pyspark.ml.feature import PCA, ElementwiseProduct
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +26,8 @@ STYLE_DIMENSIONS = 4
 _USUAL_TIER = 2
 _TOP_SCORE = 60
 _TELLING_HOURS = (1, 4, 8, 10, 13, 16, 19, 21, 23)
-_CELL_LIMITS = CellLimits(crowded=100, refined=48)
+_N_MEASURES = 2 + len(_TELLING_HOURS)
+_CELL_LIMITS = CellLimits(crowded=150, refined=48)
 
 
 def restaurant_profiles(listings: DataFrame) -> DataFrame:
@@ -37,18 +35,13 @@ def restaurant_profiles(listings: DataFrame) -> DataFrame:
     described = materialize(
         listings.withColumn("periods", usable_periods(F.col("business_hours")))
         .withColumn("titles", F.array_compact("category_titles"))
-        .select("id", _traits().alias("traits"), array_to_vector(_measures()).alias("measures"))
+        .select("id", _traits().alias("traits"), _measures().alias("measures"))
     )
-    if described.limit(2).count() < 2:
-        origin = F.array_repeat(F.lit(0.0), STYLE_DIMENSIONS)
-        return described.select("id", "traits", origin.alias("style"))
-    variances = described.agg(Summarizer.variance(F.col("measures"))).first()[0].toArray()
-    blocks = np.split(variances, [1, 2])
-    scales = [(len(blocks) * max(block.sum(), 1e-6)) ** -0.5 for block in blocks for _ in block]
-    scaler = ElementwiseProduct(scalingVec=scales, inputCol="measures", outputCol="scaled")
-    scaled = scaler.transform(described)
-    model = PCA(k=STYLE_DIMENSIONS, inputCol="scaled", outputCol="style").fit(scaled)
-    return model.transform(scaled).select("id", "traits", vector_to_array("style").alias("style"))
+    style = ", ".join(
+        " + ".join(f"{weight!r}D * measures[{i}]" for i, weight in enumerate(axis))
+        for axis in _style_axes(_covariance(described)).tolist()
+    )
+    return described.selectExpr("id", "traits", f"array({style}) AS style")
 
 
 def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIMITS) -> DataFrame:
@@ -87,6 +80,29 @@ def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIM
     )
 
 
+def _covariance(described: DataFrame) -> np.ndarray:
+    """The covariance matrix of the measures, from one pass that averages their products."""
+    first, second = np.triu_indices(_N_MEASURES)
+    means = ", ".join(f"avg(measures[{i}])" for i in range(_N_MEASURES))
+    products = ", ".join(
+        f"try_divide(sum(measures[{i}] * measures[{j}]), count(*))"
+        for i, j in zip(first, second, strict=True)
+    )
+    averages = described.selectExpr(f"array({means})", f"array({products})").first()
+    means, products = (np.array([value or 0.0 for value in values]) for values in averages)
+    moments = np.zeros((_N_MEASURES, _N_MEASURES))
+    moments[first, second] = moments[second, first] = products
+    return moments - np.outer(means, means)
+
+
+def _style_axes(covariance: np.ndarray) -> np.ndarray:
+    """The leading principal components, after price, popularity and hours got equal variance."""
+    blocks = np.split(covariance.diagonal(), [1, 2])
+    scales = [(len(blocks) * max(block.sum(), 1e-6)) ** -0.5 for block in blocks for _ in block]
+    _, components = np.linalg.eigh(covariance * np.outer(scales, scales))
+    return components.T[-STYLE_DIMENSIONS:] * scales
+
+
 def _traits() -> Column:
     """What is `shared`, and a hash of the `trait`. Having no categories is a trait as well."""
     values = {

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistrolake.operators.paging import CELL
-from bistrolake.operators.payloads import explode_listings, parse_responses, snapshots_of
+from bistrolake.operators.payloads import (
+    explode_listings,
+    parse_responses,
+    served_responses,
+    snapshots_of,
+)
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ordered import slice_in_order, with_total_before
 from bistrolake.sources.schemas import LOADED_LISTINGS, LOADED_PAYLOAD
@@ -29,10 +34,8 @@ def raw_rows(pages: DataFrame, cells: DataFrame, runs: DataFrame, first_seq: int
     Numbers are worked out on page summaries, so the bodies are shuffled once and never sorted.
     """
     numbered = with_total_before(_pages_in_order(cells, runs), "earlier", F.col("n_listings"))
-    bodies = pages.select("response_id", "fetched_at", "http_status", "body")
-    kept = bodies.dropDuplicates(["response_id"]).join(
-        numbered.select("response_id", "run_id", "earlier_in_run", "earlier"), "response_id"
-    )
+    offsets = numbered.select("response_id", "earlier_in_run", "earlier")
+    kept = served_responses(pages).dropDuplicates(["response_id"]).join(offsets, "response_id")
     numbers = {
         "fetch_order": F.expr("earlier_in_run + page_pos"),
         "ingest_seq": F.expr(f"earlier + page_pos + {first_seq}"),

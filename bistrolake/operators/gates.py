@@ -76,7 +76,7 @@ def fault_counts(listings: Column) -> list[Column]:
     ]
 
 
-def judge_fetches(counts: DataFrame, by: str) -> DataFrame:
+def assess_fetches(counts: DataFrame, by: str) -> DataFrame:
     """Add up `fault_counts` per group and apply the raw gate to each group on its own."""
     names = ("n_rows", "n_missing_id", "n_invalid_rating")
     passes = "n_rows > 0 AND n_missing_id = 0 AND n_invalid_rating = 0"

@@ -10,6 +10,7 @@ from bistrolake.functions.listing import popularity_score
 from bistrolake.functions.text import clean_city
 from bistrolake.operators.curation import SNAPSHOT_ORDER, dimension_from_newest, keep_operating
 from bistrolake.operators.search import average_scores
+from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ordered import slice_in_order, with_previous, with_total_before
 from bistrolake.primitives.ranking import latest_per_key, top_per_group
 
@@ -41,6 +42,11 @@ def quarters_of_listing() -> WindowSpec:
     return Window.partitionBy("id").orderBy("quarter_start")
 
 
+def in_time_order(snapshots: DataFrame) -> DataFrame:
+    """Each listing's snapshots by time, sliced so that a promoted one spreads over many tasks."""
+    return slice_in_order(snapshots, ["id", "ingestion_timestamp"])
+
+
 def compact_history(raw: DataFrame) -> DataFrame:
     """Like `quarter_rows`, with unstamped rows as one more quarter and the `n_rows` replaced."""
     return (
@@ -54,7 +60,7 @@ def compact_history(raw: DataFrame) -> DataFrame:
 def listing_versions(raw: DataFrame) -> DataFrame:
     """One row per listing and run of snapshots with equal values, with its validity interval."""
     values = F.struct(*VERSIONED_COLUMNS).alias("values")
-    timeline = _timeline(_one_per_moment(raw).select("id", "ingestion_timestamp", values))
+    timeline = in_time_order(_one_per_moment(raw).select("id", "ingestion_timestamp", values))
     is_start = F.expr("CAST(NOT values <=> previous AS int) AS is_start")
     flagged = with_previous(timeline, "previous", F.col("values"), ["id"]).select("*", is_start)
     counted = with_total_before(flagged.drop("previous"), "n_ended", F.col("is_start"), ["id"])
@@ -97,17 +103,29 @@ def listing_at_request_time(raw: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def closure_flags(raw: DataFrame) -> DataFrame:
-    """All that `closure_changes` needs of a history: one known flag per listing and moment."""
-    return _one_per_moment(raw.where("is_closed IS NOT NULL")).select(
-        "id", *SNAPSHOT_ORDER, "is_closed"
+    """The snapshots that say whether a listing was closed at a known time."""
+    return _stamped(raw).where("is_closed IS NOT NULL").select("id", *SNAPSHOT_ORDER, "is_closed")
+
+
+def flags_to_revisit(flags: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Of all stored flags, one per moment, those on which the newly stored `arrivals` bear.
+
+    These are a listing's flags from its earliest arrival on, which are `is_affected`, and the last
+    one before. The older past collapses into that one before the shuffle.
+    """
+    earliest = arrivals.groupBy("id").agg(F.expr("min(ingestion_timestamp) AS since"))
+    marked = skew_join(flags, earliest, ["id"]).selectExpr(
+        *flags.columns, "IF(ingestion_timestamp >= since, ingestion_timestamp, NULL) AS moment"
     )
+    winners = latest_per_key(marked, ["id", "moment"], SNAPSHOT_ORDER)
+    return winners.selectExpr(*flags.columns, "moment IS NOT NULL AS is_affected")
 
 
-def closure_changes(raw: DataFrame) -> DataFrame:
-    """Every snapshot at which a listing `closed` or `reopened`."""
+def closure_changes(flags: DataFrame) -> DataFrame:
+    """When each listing `closed` or `reopened`, from one flag per moment, `in_time_order`."""
     state = F.struct("ingestion_timestamp", "is_closed")
     return (
-        with_previous(_timeline(closure_flags(raw)), "previous", state, ["id"])
+        with_previous(flags, "previous", state, ["id"])
         .where("is_closed != previous.is_closed")
         .selectExpr(
             "id",
@@ -217,8 +235,3 @@ def _stamped(raw: DataFrame) -> DataFrame:
 
 def _one_per_moment(raw: DataFrame) -> DataFrame:
     return latest_per_key(_stamped(raw), ["id", "ingestion_timestamp"], ["ingest_seq"])
-
-
-def _timeline(snapshots: DataFrame) -> DataFrame:
-    """Snapshots in time order, sliced so that a promoted listing spreads over many tasks."""
-    return slice_in_order(snapshots, ["id", "ingestion_timestamp"])

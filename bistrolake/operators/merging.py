@@ -10,7 +10,7 @@ from bistrolake.sources.scratch import materialize
 _STAMP = f"struct({', '.join(SNAPSHOT_ORDER)})"
 
 
-def judge_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+def assess_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Add `is_newest` to stamped snapshots, one per listing: whether no stored row is newer.
 
     Closed listings have no row in the marts, so the history has to decide. Only its rows since
@@ -20,12 +20,12 @@ def judge_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     rivals = newest_snapshots(history.where(F.col("ingestion_timestamp") >= earliest))
     contested = arrivals.join(rivals.selectExpr("id", f"{_STAMP} AS stored"), "id")
     beaten = materialize(contested.where(f"stored > {_STAMP}").select("id", "stored"))
-    judged = arrivals.join(beaten, "id", "left")
-    return judged.selectExpr(*arrivals.columns, "stored IS NULL AS is_newest")
+    assessed = arrivals.join(beaten, "id", "left")
+    return assessed.selectExpr(*arrivals.columns, "stored IS NULL AS is_newest")
 
 
-def dimension_actions(judged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a merge did to each judged listing, beside the values that it has afterwards."""
+def dimension_actions(assessed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a merge did to each assessed listing, beside the values that it has afterwards."""
     values = "struct(city, name, rating, popularity_score, ingestion_timestamp)"
     action = """
         CASE WHEN was_listed IS NULL AND now IS NOT NULL THEN 'insert'
@@ -35,7 +35,7 @@ def dimension_actions(judged: DataFrame, before: DataFrame, after: DataFrame) ->
         END AS action
     """
     return (
-        judged.select("id", "is_newest")
+        assessed.select("id", "is_newest")
         .join(before.selectExpr("id", "true AS was_listed").distinct(), "id", "left")
         .join(after.groupBy("id").agg(F.expr(f"min({values}) AS now")), "id", "left")
         .selectExpr(

@@ -6,7 +6,7 @@ All functions take cells that were replayed with the `id` field.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.operators.paging import CELL, judge_runs, kept_listings
+from bistrolake.operators.paging import CELL, assess_runs, kept_listings
 from bistrolake.primitives.joins import salted_join, skew_join
 from bistrolake.primitives.ordered import slice_in_order, with_total_before
 from bistrolake.sources.scratch import materialize, materialize_as_table
@@ -26,7 +26,7 @@ def run_overlap(cells: DataFrame) -> DataFrame:
     """Per run: how much it fetched, how much of that was new, and whether it can be loaded."""
     distinct = ingest_overlap(kept_listings(cells)).drop("n_fetched")
     return (
-        judge_runs(cells)
+        assess_runs(cells)
         .join(distinct, "run_id", "left")
         .selectExpr(
             "run_id", "n_cells", "n_fetched", "coalesce(n_distinct, 0) AS n_distinct",

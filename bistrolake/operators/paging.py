@@ -125,7 +125,7 @@ def kept_listings(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*CELL, "inline(flatten(kept_pages.listings))")
 
 
-def judge_runs(cells: DataFrame) -> DataFrame:
+def assess_runs(cells: DataFrame) -> DataFrame:
     """Per run: its totals, its `verdict` and, unless that is `accepted`, the `cause`.
 
     A run has `failed` if a cell broke off, and is `rejected` if a listing lacks an id.

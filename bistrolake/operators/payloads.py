@@ -40,9 +40,14 @@ def body_listings(element_type: str) -> Column:
     )
 
 
+def served_responses(pages: DataFrame) -> DataFrame:
+    """The responses to requests that succeeded."""
+    return pages.where(f"http_status = {HTTP_OK}")
+
+
 def parse_responses(pages: DataFrame, fields: Fields) -> DataFrame:
-    """The successful responses, with `listings` in place of the body; null if it is unreadable."""
-    served = pages.where(f"http_status = {HTTP_OK}")
+    """The served responses, with `listings` in place of the body; null if it is unreadable."""
+    served = served_responses(pages)
     return served.withColumn("listings", body_listings(struct_type(fields))).drop("body")
 
 
@@ -105,7 +110,7 @@ def combine_batches(*batches: DataFrame) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that listings arrive with, and whether the key is loaded."""
-    responses = pages.where(f"http_status = {HTTP_OK}").dropDuplicates(["response_id"])
+    responses = served_responses(pages).dropDuplicates(["response_id"])
     listing = F.explode(body_listings("map<string,variant>")).alias("listing")
     json_type = """
         CASE substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)

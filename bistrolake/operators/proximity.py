@@ -139,5 +139,5 @@ def restaurant_districts(
              ELSE 'noise'
         END AS kind
     """
-    judged = counted.join(site_districts, list(POINT), "left")
-    return skew_join(points, judged, POINT).selectExpr("id", "n_near", kind, "district_id")
+    assessed = counted.join(site_districts, list(POINT), "left")
+    return skew_join(points, assessed, POINT).selectExpr("id", "n_near", kind, "district_id")

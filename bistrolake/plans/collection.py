@@ -1,4 +1,4 @@
-"""Jobs around a collection: planning it, and reading and judging its response log."""
+"""Jobs around a collection: planning it, and reading and assessing its response log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def fetched_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the raw gate to each run before loading; a bad run once loaded blocks every refresh."""
     replayed = paging.replay_paging(Inputs(spark, data_dir).pages, ["id", "rating"])
     counts = replayed.select("run_id", *gates.fault_counts(F.flatten("kept_pages.listings")))
-    return gates.judge_fetches(counts, by="run_id")
+    return gates.assess_fetches(counts, by="run_id")
 
 
 def overlapping_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ class Inputs:
     def unloaded(self) -> DataFrame:
         """The raw rows that loading the response log would add to the history."""
         cells = paging.replay_paging(self.pages)
-        accepted = materialize(paging.judge_runs(cells).where("verdict = 'accepted'"))
+        accepted = materialize(paging.assess_runs(cells).where("verdict = 'accepted'"))
         first_seq = extraction.next_ingest_seq(self.raw)
         return extraction.raw_rows(self.pages, cells, accepted, first_seq)
 

@@ -1,8 +1,4 @@
-"""Jobs that change stored tables between refreshes: merges, repairs, compaction and backfills.
-
-The merges take the input folder as the whole truth: its history, plus a response log that holds
-every run not yet in that history. A mart that the target lacks is first built from the history.
-"""
+"""Jobs that change stored tables between refreshes: merges, repairs, compaction and backfills."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -20,11 +16,15 @@ from bistrolake.sources.warehouse import Warehouse
 
 
 def merge_new_runs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Insert, update and delete the re-collected restaurants in the published dimension."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.open(spark, target).dimension
+    """Insert, update and delete the re-collected restaurants in the published dimension.
+
+    A target without a dimension first gets that of the history.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    table = warehouse.dimension
     if not table.exists():
         table.overwrite(inputs.dimension)
-    arrivals = _judged_arrivals(inputs)
+    arrivals = _assessed_arrivals(inputs, warehouse)
     before = table.read().join(arrivals, "id", "left_semi")
     newest = arrivals.where("is_newest")
     table.upsert(curation.dimension_from_newest(newest, inputs.aliases), remove=newest)
@@ -33,11 +33,15 @@ def merge_new_runs(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def merge_opening_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the periods of re-collected restaurants in the hours table where they changed."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.open(spark, target).hours
+    """Replace the periods of re-collected restaurants in the hours table where they changed.
+
+    A target without an hours table first gets that of the history.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    table = warehouse.hours
     if not table.exists():
         table.overwrite(curation.build_hours(inputs.dimension))
-    newest = _judged_arrivals(inputs).where("is_newest")
+    newest = _assessed_arrivals(inputs, warehouse).where("is_newest")
     key = "restaurant_id"
     before = table.read().join(newest.selectExpr(f"id AS {key}"), key, "left_semi")
     restaurants = curation.dimension_from_newest(newest, inputs.aliases)
@@ -94,6 +98,14 @@ def quarterly_backfill(
     return history.city_figures_by_quarter(stored)
 
 
-def _judged_arrivals(inputs: Inputs) -> DataFrame:
-    arrivals = materialize_as_table(curation.newest_snapshots(inputs.unloaded))
-    return merging.judge_arrivals(arrivals, inputs.raw)
+def _assessed_arrivals(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The newest logged snapshot of each listing, and whether it beats the history.
+
+    A warehouse with a raw table gets the new runs too, so that its next rebuild agrees.
+    """
+    if warehouse.raw.exists():
+        rows = stages.load_runs(warehouse, inputs.raw, inputs.pages)
+    else:
+        rows = inputs.unloaded
+    arrivals = materialize_as_table(curation.newest_snapshots(rows))
+    return merging.assess_arrivals(arrivals, stages.history_of(warehouse, inputs.raw))

@@ -12,7 +12,8 @@ from bistrolake.sources.warehouse import Warehouse
 
 def raw_quality_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the raw gate on the whole history and record the verdict; see `quality.has_passed`."""
-    report, _ = stages.check_raw(Warehouse.open(spark, target), Inputs(spark, data_dir).raw)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    report, _ = stages.check_raw(warehouse, stages.history_of(warehouse, inputs.raw))
     return report
 
 

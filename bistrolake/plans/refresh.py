@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bistrolake.operators import extraction, paging
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
-from bistrolake.primitives.joins import skew_join
 from bistrolake.sources import seeds
 from bistrolake.sources.warehouse import Warehouse
 
@@ -46,9 +45,8 @@ def extract_listings(spark: SparkSession, data_dir: str, target: str | None = No
 
 def load_raw_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append each accepted run to the raw table, once, and return the rows of those runs."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    accepted = stages.load_runs(warehouse, inputs.raw, inputs.pages)
-    return skew_join(warehouse.raw.read(), accepted, ["run_id"], "left_semi")
+    inputs = Inputs(spark, data_dir)
+    return stages.load_runs(Warehouse.open(spark, target), inputs.raw, inputs.pages)
 
 
 def load_city_lookups(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
@@ -73,22 +71,23 @@ def map_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the restaurants in business, with category titles and a popularity score."""
-    inputs = Inputs(spark, data_dir)
-    return stages.publish_dimension(Warehouse.open(spark, target), inputs.raw, inputs.aliases)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    raw = stages.history_of(warehouse, inputs.raw)
+    return stages.publish_dimension(warehouse, raw, inputs.aliases)
 
 
 def build_opening_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one row per restaurant and weekly opening period."""
-    return stages.publish_hours(Warehouse.open(spark, target), Inputs(spark, data_dir).dimension)
+    warehouse = Warehouse.open(spark, target)
+    published = warehouse.dimension
+    dimension = published.read() if published.exists() else Inputs(spark, data_dir).dimension
+    return stages.publish_hours(warehouse, dimension)
 
 
 def rebuild_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild both views and both marts without loading anything, and measure each layer.
-
-    The history is the raw table of the warehouse, or that of the input folder if it has none.
-    """
+    """Rebuild both views and both marts without loading anything, and measure each layer."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    raw = warehouse.raw.read() if warehouse.raw.exists() else inputs.raw
+    raw = stages.history_of(warehouse, inputs.raw)
     dimension, hours = stages.publish_marts(warehouse, raw, inputs.aliases)
     layers = [
         ("staged", "view", spark.table(stages.STAGED_VIEW), "id", "count(DISTINCT city)"),

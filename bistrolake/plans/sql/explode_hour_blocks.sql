@@ -1,10 +1,12 @@
 SELECT
     id,
     [
-        if(json_type(entry) = 'OBJECT', from_json(
-            entry,
-            '{"day": "VARCHAR", "start": "VARCHAR", "end": "VARCHAR", "is_overnight": "VARCHAR"}'
-        ), NULL)
+        if(json_type(entry) = 'OBJECT', {
+            'day': try_cast(nullif(regexp_extract(entry ->> 'day', '^-?\d+$'), '') AS BIGINT),
+            'start': entry ->> 'start',
+            'end': entry ->> 'end',
+            'is_overnight': (MAP {'true': true, 'false': false})[lower(entry ->> 'is_overnight')]
+        }, NULL)
         FOR entry IN from_json(block -> 'open', '["JSON"]')
     ] AS open
 FROM (

@@ -1,8 +1,8 @@
 SELECT
     *,
     n_matches || ' restaurants' AS subtitle,
-    coalesce(printf('%.2f', avg_rating), '–') AS rating_text,
-    coalesce(printf('%.1f', avg_popularity), '–') AS popularity_text
+    coalesce(round(avg_rating::DECIMAL(30, 10), 2)::VARCHAR, '–') AS rating_text,
+    coalesce(round(avg_popularity::DECIMAL(30, 10), 1)::VARCHAR, '–') AS popularity_text
 FROM (SELECT count(*) AS n_matches, count(*) AS n_total FROM {{build_dimension}}),
     {{average_scores}},
     {{distinct_cities}}

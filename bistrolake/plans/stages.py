@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from bistrolake.operators import curation, extraction, gates, paging, quality
+from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.scratch import materialize
 from bistrolake.sources.sinks import publish_view
 from bistrolake.sources.warehouse import Warehouse
@@ -12,14 +13,14 @@ MAPPED_VIEW = "mapped_listings"
 
 
 def record_runs(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
-    """Judge the runs of replayed cells, enter them in the run log and return them."""
-    runs = materialize(paging.judge_runs(cells))
+    """Assess the runs of replayed cells, enter them in the run log and return them."""
+    runs = materialize(paging.assess_runs(cells))
     warehouse.run_log.upsert(runs)
     return runs
 
 
 def load_runs(warehouse: Warehouse, history: DataFrame, pages: DataFrame) -> DataFrame:
-    """Append the accepted runs that the raw table lacks, and return all accepted runs.
+    """Append the accepted runs that the raw table lacks; return the rows of all accepted runs.
 
     A warehouse without a raw table first gets a copy of `history`.
     """
@@ -32,7 +33,12 @@ def load_runs(warehouse: Warehouse, history: DataFrame, pages: DataFrame) -> Dat
     if not pending.isEmpty():
         first_seq = extraction.next_ingest_seq(stored)
         warehouse.raw.append(extraction.raw_rows(pages, cells, pending, first_seq))
-    return accepted
+    return skew_join(warehouse.raw.read(), accepted, ["run_id"], "left_semi")
+
+
+def history_of(warehouse: Warehouse, imported: DataFrame) -> DataFrame:
+    """The raw table of a warehouse, or the history that it would start from if it has none."""
+    return warehouse.raw.read() if warehouse.raw.exists() else imported
 
 
 def replace_lookups(
@@ -81,7 +87,7 @@ def published_marts(
     """Both marts as stored. They are built only if the warehouse does not have them yet."""
     if warehouse.dimension.exists() and warehouse.hours.exists():
         return warehouse.dimension.read(), warehouse.hours.read()
-    return publish_marts(warehouse, raw, aliases)
+    return publish_marts(warehouse, history_of(warehouse, raw), aliases)
 
 
 def check_raw(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, bool]:

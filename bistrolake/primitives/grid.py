@@ -46,11 +46,16 @@ FOR_COUNTING = CellLimits(crowded=3000, refined=500)
 
 @dataclass(frozen=True)
 class Grid:
-    """Cubic cells of one size, kept apart for each value of the `by` columns."""
+    """Cubic cells of one size.
+
+    They are kept apart for each value of `by`, columns of both sides, and of `labels`, columns of
+    the targets alone.
+    """
 
     dimensions: int
     side: float
     by: tuple[str, ...] = ()
+    labels: tuple[str, ...] = ()
 
     @classmethod
     def for_reach(cls, dimensions: int, reach: float, by: Sequence[str] = ()) -> "Grid":
@@ -62,9 +67,9 @@ class Grid:
         """The columns on which queries and targets meet."""
         return [*self.by, "_cell"]
 
-    def cell(self) -> Column:
-        """The cell of a placed target."""
-        return F.expr(f"xxhash64({self._each(f'floor(_t# / {self.side!r}D)', ', ')})")
+    def cell(self, of_query: bool = False) -> Column:
+        """The cell in which a placed target, or a placed query, lies."""
+        return F.expr(self._cell_at(f"floor({'_q#' if of_query else '_t#'} / {self.side!r}D)"))
 
     def file(self, targets: DataFrame) -> DataFrame:
         """Placed targets with their cell."""
@@ -72,11 +77,11 @@ class Grid:
 
     def probe(self, queries: DataFrame) -> DataFrame:
         """One row per placed query and cell that its radius may touch."""
-        probes = queries
+        probes = queries.where("_radius >= 0")
         for axis in range(self.dimensions):
             ends = (f"floor((_q{axis} {sign} _radius) / {self.side!r}D)" for sign in "-+")
             probes = probes.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS _i{axis}")
-        return probes.selectExpr(*queries.columns, f"xxhash64({self._each('_i#', ', ')}) AS _cell")
+        return probes.selectExpr(*queries.columns, f"{self._cell_at('_i#')} AS _cell")
 
     def crowded_cells(self, targets: DataFrame, max_rows: int) -> DataFrame | None:
         """The `keys` of the cells with more than `max_rows` targets, if there are any."""
@@ -84,9 +89,11 @@ class Grid:
         return None if cells.isEmpty() else materialize_as_table(cells.drop("count"))
 
     def occupancy(self, targets: DataFrame) -> tuple[int, int]:
-        """The number of occupied cells, and of targets in the fullest."""
-        cells = self.file(targets).groupBy(*self.keys).count()
-        return tuple(cells.selectExpr("count(*)", "coalesce(max(count), 0)").first())
+        """The number of occupied cells, and of targets in the fullest that could be split."""
+        has_extent = self._each("min(_t#) < max(_t#)", " OR ")
+        n_separable = F.expr(f"IF({has_extent}, count(*), 0) AS n")
+        cells = self.file(targets).groupBy(*self.keys).agg(n_separable)
+        return tuple(cells.selectExpr("count(*)", "coalesce(max(n), 0)").first())
 
     def gap(self) -> Column:
         """The distance from a query to a target."""
@@ -104,6 +111,11 @@ class Grid:
         """The greatest distance from a query to any point of a box."""
         return self._length("greatest(_q# - _box.low#, _box.high# - _q#)")
 
+    def _cell_at(self, index: str) -> str:
+        """The key of a cell. It differs between grids, so their cells can share one join."""
+        parts = [f"{self.side!r}D", self._each(index, ", "), *self.labels]
+        return f"xxhash64({', '.join(parts)})"
+
     def _length(self, component: str) -> Column:
         return F.expr(f"sqrt({self._each(f'({component}) * ({component})', ' + ')})")
 
@@ -149,14 +161,14 @@ class GridIndex:
         probes = frontier = self.grid.probe(queries)
         for coarse, fine in pairwise(self._levels):
             frontier = self._descend(frontier, coarse, fine).select(*probes.columns)
-        return self._meet(probes, frontier)
+        return self._meet(probes, frontier, self._levels[-1])
 
     def nearest_candidates(self, queries: DataFrame, key: Sequence[str], k: int) -> DataFrame:
         """A part of `pairs` that holds the `k` nearest targets of each query, ties included."""
         outwards = Window.partitionBy(*key).orderBy("_far")
         holds_enough = F.when(F.sum("_weight").over(outwards) >= k, F.col("_far") + SLACK)
         whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        probes = frontier = self.grid.probe(spread(queries, *key))
+        probes = frontier = self.grid.probe(self._narrow_by_own_cells(spread(queries, *key), k))
         for coarse, fine in pairwise(self._levels):
             frontier = (
                 self._descend(frontier, coarse, fine)
@@ -165,7 +177,7 @@ class GridIndex:
                 .where("_near <= _radius")
                 .select(*probes.columns)
             )
-        return self._meet(probes, frontier)
+        return self._meet(probes, frontier, self._levels[-1])
 
     def total_weight(
         self, queries: DataFrame, key: Sequence[str], on_rim: Column, labels: Sequence[str] = ()
@@ -175,46 +187,49 @@ class GridIndex:
         Boxes wholly inside count unopened. `on_rim` decides on targets too close to call.
         """
         probes = frontier = self.grid.probe(spread(queries, *key))
-        known_labels, inside = (), []
-        for coarse, fine in pairwise(self._levels):
-            boxes = self._descend(frontier, coarse, fine, "sum(weight)", labels, known_labels)
+        levels = [self.grid, *(replace(grid, labels=tuple(labels)) for grid in self._levels[1:])]
+        is_inside, inside = is_clearly_within(F.col("_far")), []
+        for coarse, fine in pairwise(levels):
+            boxes = self._descend(frontier, coarse, fine, weight="sum(weight)")
             boxes = materialize(spread(boxes.drop("_box", "_near"), *key))
-            is_inside = is_clearly_within(F.col("_far"))
             inside.append(boxes.where(is_inside).select(*key, *labels, "_weight"))
-            frontier, known_labels = boxes.where(~is_inside).drop("_weight", "_far"), labels
-        met = self._meet(probes, frontier, known_labels)
+            frontier = boxes.where(~is_inside).select(*probes.columns)
+        met = self._meet(probes, frontier, levels[-1])
         weights = met.where(is_clearly_within(self.grid.gap()) | on_rim)
         weights = reduce(DataFrame.union, inside, weights.select(*key, *labels, "weight"))
         return weights.groupBy(*key, *labels).agg(F.sum("weight").alias("total"))
 
+    def _narrow_by_own_cells(self, queries: DataFrame, k: int) -> DataFrame:
+        """A query in a cell with `k` targets need not look beyond the far side of their box."""
+        radius = F.least("_radius", self.grid.far_side() + SLACK)
+        for grid in self._levels[1:]:
+            cells = grid.file(self._crowded).groupBy(*grid.keys)
+            boxes = cells.agg(grid.box(), F.expr("count(*) AS _weight")).where(f"_weight >= {k}")
+            filed = queries.withColumn("_cell", grid.cell(of_query=True))
+            met = skew_join(filed, boxes, grid.keys, "left")
+            queries = met.withColumn("_radius", radius).select(*queries.columns)
+        return queries
+
     def _descend(
-        self,
-        frontier: DataFrame,
-        coarse: Grid,
-        fine: Grid,
-        weight: str = "count(*)",
-        labels: Sequence[str] = (),
-        known_labels: Sequence[str] = (),
+        self, frontier: DataFrame, coarse: Grid, fine: Grid, weight: str = "count(*)"
     ) -> DataFrame:
         """Replace each coarse cell of a query by those of its fine cells that are within reach."""
         boxes = (
             coarse.file(self._crowded)
-            .groupBy(*coarse.keys, *labels, fine.cell().alias("_child"))
+            .groupBy(*coarse.keys, *fine.labels, fine.cell().alias("_child"))
             .agg(fine.box(), F.expr(f"{weight} AS _weight"))
         )
         bounds = {"_cell": F.col("_child"), "_near": fine.near_side(), "_far": fine.far_side()}
-        met = skew_join(frontier, spread(boxes), [*coarse.keys, *known_labels])
+        met = skew_join(frontier, spread(boxes), coarse.keys)
         return met.withColumns(bounds).drop("_child").where("_near <= _radius")
 
-    def _meet(
-        self, probes: DataFrame, frontier: DataFrame, known_labels: Sequence[str] = ()
-    ) -> DataFrame:
-        """Pair `probes` with the targets of roomy cells, and `frontier` with the finest cells."""
-        met = skew_join(probes, self.grid.file(self._roomy), self.grid.keys)
+    def _meet(self, probes: DataFrame, frontier: DataFrame, finest: Grid) -> DataFrame:
+        """Pair `probes` with the targets of roomy cells, and `frontier` with the `finest` cells."""
+        filed = self.grid.file(self._roomy)
         if self._crowded is not None:
-            finest = self._levels[-1].file(self._crowded)
-            met = met.unionByName(skew_join(frontier, finest, [*self.grid.keys, *known_labels]))
-        return met.where(self.grid.gap() <= F.col("_radius"))
+            probes = probes.unionByName(frontier)
+            filed = filed.unionByName(finest.file(self._crowded))
+        return skew_join(probes, filed, self.grid.keys).where(self.grid.gap() <= F.col("_radius"))
 
 
 def _nested_grids(targets: DataFrame, grid: Grid, max_rows: int) -> list[Grid]:

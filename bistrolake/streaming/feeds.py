@@ -7,9 +7,7 @@ from bistrolake.functions.dates import utc_date
 from bistrolake.functions.text import clean_city
 from bistrolake.operators import cities, curation, history
 from bistrolake.plans.inputs import Inputs
-from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.readers import stream_input
-from bistrolake.sources.schemas import RAW_LISTINGS
 from bistrolake.sources.scratch import materialize
 from bistrolake.sources.sinks import commit_folder, read_committed
 from bistrolake.sources.warehouse import Warehouse
@@ -21,9 +19,6 @@ _REVIEW_QUEUE = {
     "first_seen": "timestamp",
     "last_seen": "timestamp",
 }
-_CLOSURE_FLAGS = {
-    name: RAW_LISTINGS[name] for name in ("id", *curation.SNAPSHOT_ORDER, "is_closed")
-}
 _CLOSURE_FEED = {
     "id": "string",
     "changed_at": "timestamp",
@@ -84,22 +79,24 @@ def stream_closure_changes(
 ) -> DataFrame:
     """Keep a feed of closures and reopenings, corrected when late snapshots arrive.
 
-    A late row can land anywhere in a listing's past, so its whole past is needed. That is kept in
-    a table and not in stream state, where a promoted listing would be one enormous value.
+    A late row can land anywhere in a listing's past, so that past is kept in a table; in stream
+    state a promoted listing would be one enormous value. Each batch revises a listing's entries
+    only from its earliest new snapshot on.
     """
     warehouse = Warehouse.open(spark, target)
     flags_path = warehouse.path("closure_flags")
-    feed = warehouse.keyed_table("closure_changes", _CLOSURE_FEED, ["id"])
-
-    def revise(snapshots: DataFrame, batch_no: int) -> None:
-        commit_folder(history.closure_flags(snapshots), f"{flags_path}/batch={batch_no}")
-        touched = snapshots.select("id").distinct()
-        flags = read_committed(spark, flags_path, _CLOSURE_FLAGS)
-        changes = history.closure_changes(skew_join(flags, touched, ["id"], "left_semi"))
-        feed.upsert(changes, remove=touched)
-
-    arrivals = stream_input(spark, data_dir, "raw_listings").select(*_CLOSURE_FLAGS)
-    run_stream(warehouse, "closure_changes", arrivals, revise)
+    feed = warehouse.keyed_table("closure_changes", _CLOSURE_FEED, ["id", "changed_at"])
+    flags = history.closure_flags(stream_input(spark, data_dir, "raw_listings"))
+
+    def revise(arrivals: DataFrame, batch_no: int) -> None:
+        commit_folder(arrivals, f"{flags_path}/batch={batch_no}")
+        stored = read_committed(spark, flags_path, dict(flags.dtypes))
+        revisited = history.in_time_order(history.flags_to_revisit(stored, arrivals))
+        affected = revisited.where("is_affected")
+        moments = affected.withColumnRenamed("ingestion_timestamp", "changed_at")
+        feed.upsert(history.closure_changes(revisited), remove=moments)
+
+    run_stream(warehouse, "closure_changes", flags, revise)
     return rows_so_far(feed)
 
 

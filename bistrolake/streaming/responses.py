@@ -31,7 +31,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str, target: str | None = N
         for name, rows in parts.items():
             commit_folder(rows, f"{tables[name]}/batch={batch_no}")
 
-    served = stream_input(spark, data_dir, "search_pages").where(f"http_status = {HTTP_OK}")
+    served = payloads.served_responses(stream_input(spark, data_dir, "search_pages"))
     parsed = payloads.parse_responses(first_arrivals(served, "response_id"), LOADED_PAYLOAD)
     run_stream(warehouse, "landing", parsed, land)
     raw, quarantine = (read_committed(spark, tables[name], _LANDED) for name in _DESTINATIONS)
@@ -49,7 +49,7 @@ def stream_fetch_quality(
         *gates.fault_counts(F.col("listings")),
     )
     fresh = first_arrivals(counts, "response_id").where("n_rows > 0")
-    hourly = gates.judge_fetches(fresh, by="hour_start")
+    hourly = gates.assess_fetches(fresh, by="hour_start")
     return keep_aggregate(Warehouse.open(spark, target), "fetch_quality", hourly, "hour_start")
 
 

@@ -183,7 +183,7 @@ def _anchors() -> list[dict]:
         anchor(7, 90.0, 0.0, area_id=2),
         anchor(8, 0.0, 0.0, area_id=3, radius_m=600),
         anchor(9, 10.0, 200.0, area_id=3),
-        anchor(10, 38.801, -117.201, area_id=3, radius_m=-5),
+        anchor(10, 38.801, -117.201, area_id=3, radius_m=-9_000_000),
     ]
 
 

@@ -163,5 +163,5 @@ def test_labels_leave_other_codes_alone(check):
 
 
 def test_means_have_fixed_decimals_and_no_separators(check):
-    cases = [(4.0, "4.00"), (1234.567, "1234.57"), (None, "–")]
+    cases = [(4.0, "4.00"), (1234.567, "1234.57"), (3.7749999999999995, "3.78"), (None, "–")]
     check(lambda mean: display.format_mean(mean, 2), ["double"], cases)

@@ -6,11 +6,11 @@ import pytest
 
 from bistrolake.operators import curation, history
 from bistrolake.operators.payloads import combine_batches
-from bistrolake.plans import maintenance
+from bistrolake.plans import maintenance, refresh
 from bistrolake.plans.inputs import Inputs
 from bistrolake.sources.schemas import RAW_LISTINGS
 from bistrolake.sources.warehouse import Warehouse
-from tests.builders import add_file, hours, payload, response, snapshot, write_tables
+from tests.builders import add_file, at, hours, payload, response, snapshot, write_tables
 from tests.support import assert_rows, assert_same
 
 
@@ -78,6 +78,21 @@ def test_a_fetched_row_wins_a_tie_but_never_revives_a_listing_that_closed_later(
     assert_rows(actions.select("id", "action", "name"), expected)
 
 
+def test_merging_into_a_refreshed_warehouse_respects_and_extends_its_raw_table(spark, tmp_path):
+    closing = response([payload("a", is_closed=True)], fetched_at=at("2025-08-01"))
+    logged_late = response([payload("a"), payload("b")], run_id=2, fetched_at=at("2025-07-01"))
+    first, second = (
+        write_tables(tmp_path / name, raw_listings=[snapshot("a")], search_pages=[page])
+        for name, page in (("first", closing), ("second", logged_late))
+    )
+    warehouse = Warehouse.open(spark)
+    refresh.full_refresh(spark, first, warehouse.root)
+    actions = maintenance.merge_new_runs(spark, second, warehouse.root)
+    assert_rows(actions.select("id", "action"), [("a", "ignore"), ("b", "insert")])
+    merged = warehouse.dimension.read()
+    assert_same(refresh.build_dimension(spark, second, warehouse.root), merged)
+
+
 def test_compaction_changes_no_staged_row_and_has_nothing_left_to_remove(spark, awkward_dir):
     warehouse, inputs = Warehouse.open(spark), Inputs(spark, awkward_dir)
     maintenance.compact_raw_history(spark, awkward_dir, warehouse.root)
