@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake import catalog
 from bistrolake.functions.hours import DAY_NAMES
-from bistrolake.operators import quality, search
+from bistrolake.operators import maps, quality, search
 from bistrolake.session import build_session
 from bistrolake.sources.warehouse import Warehouse
 
@@ -61,8 +61,14 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> int:
         f"{figures.subtitle}; rating {figures.rating_text}; "
         f"popularity {figures.popularity_text}; cities {figures.n_cities}"
     )
-    limit = None if args.output else args.rows
-    _deliver(search.rank_by_popularity(search.result_table(found), limit), args)
+    if args.view == "markers":
+        result = maps.marker_labels(found)
+    elif args.view == "clusters":
+        result = maps.cluster_points(found)
+    else:
+        limit = None if args.output else args.rows
+        result = search.rank_by_popularity(search.result_table(found), limit)
+    _deliver(result, args)
     return 0
 
 
@@ -107,4 +113,5 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument(
         "--carry-overnight", action="store_true", help="count hours past midnight on the next day"
     )
+    find.add_argument("--view", choices=("table", "markers", "clusters"), default="table")
     return parser

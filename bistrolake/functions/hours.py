@@ -26,9 +26,9 @@ def _unquoted_blocks(variant: Column) -> Column:
     """The source sometimes quotes days and flags. Such blocks are read as text and then typed."""
 
     def unquoted(entry: Column) -> Column:
-        day, flag = entry["day"], F.lower(entry["is_overnight"])
+        day, flag = entry["day"], entry["is_overnight"]
         day = F.when(day.rlike(r"^-?[0-9]+\z"), day.try_cast("bigint"))
-        flag = F.when(flag.isin("true", "false"), flag == "true")
+        flag = F.when(flag.rlike(r"(?i)^(true|false)\z"), flag.try_cast("boolean"))
         return entry.withField("day", day).withField("is_overnight", flag)
 
     blocks = variant.try_cast(_BLOCKS.format("string", "string"))

@@ -1,6 +1,6 @@
 """The probability that a restaurant is closed by the next quarterly refresh."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bistrolake.learning.folds import fold_of_listing
 from bistrolake.operators.curation import keep_operating
 from bistrolake.operators.history import quarter_rows, quarters_of_listing
-from bistrolake.primitives.parallel import map_concurrently
+from bistrolake.primitives.parallel import run_concurrently
 from bistrolake.sources.scratch import materialize
 
 N_FOLDS = 3
@@ -50,7 +50,7 @@ def closure_risk(raw: DataFrame) -> DataFrame:
         return model.transform(held_out).withColumn("risk", vector_to_array("probability")[1])
 
     columns = ("id", "quarter_start", "closed_next", "risk")
-    scored = map_concurrently(raw.sparkSession, score, range(N_FOLDS))
+    scored = run_concurrently(raw.sparkSession, *(partial(score, fold) for fold in range(N_FOLDS)))
     return materialize(reduce(DataFrame.unionByName, (fold.select(*columns) for fold in scored)))
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.operators import curation, history, merging
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
-from bistrolake.primitives.parallel import map_concurrently
+from bistrolake.primitives.parallel import run_concurrently
 from bistrolake.sources.schemas import DIMENSION
 from bistrolake.sources.scratch import materialize, materialize_as_table
 from bistrolake.sources.sinks import commit_folder, is_committed, read_committed
@@ -89,11 +90,11 @@ def quarterly_backfill(
     pending = [day for day in folders if day in redo or not is_committed(spark, folders[day])]
     if pending:
         intervals = materialize_as_table(history.dimension_intervals(inputs.raw, inputs.aliases))
-
-        def write_quarter(day: date) -> None:
-            commit_folder(history.dimension_as_of(intervals, day), folders[day])
-
-        map_concurrently(spark, write_quarter, pending)
+        writes = (
+            partial(commit_folder, history.dimension_as_of(intervals, day), folders[day])
+            for day in pending
+        )
+        run_concurrently(spark, *writes)
     stored = read_committed(spark, table, {**DIMENSION, "quarter_start": "date"})
     return history.city_figures_by_quarter(stored)
 

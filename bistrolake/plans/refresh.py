@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistrolake.operators import extraction, paging
+from bistrolake.operators import extraction
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
 from bistrolake.sources import seeds
@@ -38,8 +38,8 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def extract_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List what each complete run fetched, in order, and log why the other runs failed."""
-    cells = paging.replay_paging(Inputs(spark, data_dir).pages, ["id", "name"])
-    runs = stages.record_runs(Warehouse.open(spark, target), cells)
+    pages = Inputs(spark, data_dir).pages
+    cells, runs = stages.record_runs(Warehouse.open(spark, target), pages, ["id", "name"])
     return extraction.extract_listings(cells, runs.where("verdict != 'failed'"))
 
 

@@ -1,9 +1,12 @@
 """The stages of a refresh, each acting on a warehouse. Every one can safely be run again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from bistrolake.operators import curation, extraction, gates, paging, quality
 from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.parallel import run_concurrently
 from bistrolake.sources.scratch import materialize
 from bistrolake.sources.sinks import publish_view
 from bistrolake.sources.warehouse import Warehouse
@@ -12,11 +15,14 @@ STAGED_VIEW = "staged_listings"
 MAPPED_VIEW = "mapped_listings"
 
 
-def record_runs(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
-    """Assess the runs of replayed cells, enter them in the run log and return them."""
+def record_runs(
+    warehouse: Warehouse, pages: DataFrame, fields: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Replay a response log and enter its runs in the run log. Returns the cells and the runs."""
+    cells = paging.replay_paging(pages, fields)
     runs = materialize(paging.assess_runs(cells))
     warehouse.run_log.upsert(runs)
-    return runs
+    return cells, runs
 
 
 def load_runs(warehouse: Warehouse, history: DataFrame, pages: DataFrame) -> DataFrame:
@@ -24,9 +30,12 @@ def load_runs(warehouse: Warehouse, history: DataFrame, pages: DataFrame) -> Dat
 
     A warehouse without a raw table first gets a copy of `history`.
     """
-    warehouse.raw.import_history(history)
-    cells = paging.replay_paging(pages)
-    accepted = record_runs(warehouse, cells).where("verdict = 'accepted'")
+    _, (cells, runs) = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.raw.import_history(history),
+        lambda: record_runs(warehouse, pages),
+    )
+    accepted = runs.where("verdict = 'accepted'")
     stored = warehouse.raw.read()
     loaded = stored.where("fetch_order = 0").select("run_id")
     pending = materialize(accepted.where("n_fetched > 0").join(loaded, "run_id", "left_anti"))

@@ -1,15 +1,12 @@
 """Keeping the cluster busy where Spark cannot see how much work there is."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MAX_CONCURRENT_JOBS = 4
@@ -34,10 +31,8 @@ def spread_small_scan(scan: DataFrame) -> DataFrame:
     return spread(scan) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

@@ -7,6 +7,7 @@ from bistrolake.functions.dates import utc_date
 from bistrolake.functions.text import clean_city
 from bistrolake.operators import cities, curation, history
 from bistrolake.plans.inputs import Inputs
+from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.readers import stream_input
 from bistrolake.sources.scratch import materialize
 from bistrolake.sources.sinks import commit_folder, read_committed
@@ -106,7 +107,7 @@ def stream_locate_demand(
     """Count locate requests and the restaurants asked for per day and city, as they arrive.
 
     The stream counts per day and listing. That makes the distinct count exact and leaves a much
-    requested listing one row a day. Each batch then totals again only the days that it spans.
+    requested listing one row a day. Each batch then totals again only the days that it touched.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
     known = materialize(inputs.restaurants.selectExpr("id AS listing_id", "true AS listed", "city"))
@@ -126,9 +127,10 @@ def stream_locate_demand(
         enriched = changed.join(known, "listing_id", "left")
         per_listing.upsert(enriched.selectExpr("*", "listed IS NOT NULL AS found"))
         first_day, last_day = changed.selectExpr("min(request_date)", "max(request_date)").first()
+        recent = per_listing.read().where(F.col("request_date").between(first_day, last_day))
+        days = changed.select("request_date").distinct()
         totals = (
-            per_listing.read()
-            .where(F.col("request_date").between(first_day, last_day))
+            skew_join(recent, days, ["request_date"], "left_semi")
             .groupBy("request_date", "found", "city")
             .agg(F.expr("sum(count) AS n_requests"), F.expr("count(listing_id) AS n_listings"))
         )

@@ -18,7 +18,7 @@ def test_rebuild_then_search(spark, tmp_path, capsys):
     raw = [
         snapshot("bar", categories=categories("Taprooms"), business_hours=late, review_count=90),
         snapshot("cafe", categories=categories("Cafés"), business_hours=late),
-        snapshot("shop", categories=categories("Cafés")),
+        snapshot("shop", categories=categories("Cafés"), latitude=1.0, longitude=2.0),
     ]
     source, target = write_tables(tmp_path, raw_listings=raw), str(tmp_path / "warehouse")
     assert main(["run", "rebuild_marts", "--source", source, "--target", target], spark) == 0
@@ -33,6 +33,10 @@ def test_rebuild_then_search(spark, tmp_path, capsys):
     assert "2 restaurants (of 3 total); rating 4.00" in capsys.readouterr().out
     assert_rows(spark.read.parquet(output).select("row_pos", "id"), [(0, "bar"), (1, "cafe")])
 
+    main(["search", "--target", target, "--category", "Cafés", "--view", "markers"], spark)
+    shown = capsys.readouterr().out
+    assert "Place shop" in shown and "Place cafe" not in shown
+
 
 def test_a_failed_check_sets_the_exit_status(spark, empty_dir):
     assert main(["run", "raw_quality_scan", "--source", empty_dir], spark) == CHECKS_FAILED
