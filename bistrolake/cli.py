@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, time
 
@@ -27,8 +28,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("bistrolake").setLevel(logging.INFO)
     if args.command == "list":
-        for name, job in catalog.jobs().items():
-            print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: job.__doc__.splitlines()[0] for name, job in catalog.jobs().items()}
+        sys.stdout.write("".join(f"{name:<28}{purpose}\n" for name, purpose in purposes.items()))
         return 0
     if args.command == "search":
         return _search(spark or build_session(), args)

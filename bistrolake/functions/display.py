@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bistrolake.functions.listing import is_finite
+
 # Transaction codes and the labels shown for them.
 TRANSACTION_LABELS = {
     "delivery": "Delivery",
@@ -32,7 +34,8 @@ def format_mean(mean: Column, decimals: int) -> Column:
     """A mean with a fixed number of decimals, or a dash if there is none."""
     # The inner rounding keeps the order of summation from deciding which way a half goes.
     rounded = F.round(F.round(mean, 10), decimals)
-    return F.when(mean.isNull(), NO_VALUE).otherwise(F.format_string(f"%.{decimals}f", rounded))
+    digits = F.format_string(f"%.{decimals}f", rounded)
+    return F.coalesce(_number_text(mean, digits), F.lit(NO_VALUE))
 
 
 def result_subtitle(n_matches: Column, n_total: Column) -> Column:
@@ -43,6 +46,13 @@ def result_subtitle(n_matches: Column, n_total: Column) -> Column:
 
 def rating_line(rating: Column, review_count: Column) -> Column:
     """`⭐ 4.5 (120 reviews)`, without the part whose value is missing."""
-    stars = F.concat(F.lit("⭐ "), F.call_function("format_number", rating, F.lit(_ALL_DECIMALS)))
+    digits = F.call_function("format_number", rating, F.lit(_ALL_DECIMALS))
+    stars = F.concat(F.lit("⭐ "), _number_text(rating, digits))
     reviews = F.concat(F.lit("("), review_count.cast("string"), F.lit(" reviews)"))
     return F.concat_ws(" ", stars, reviews)
+
+
+def _number_text(number: Column, digits: Column) -> Column:
+    """The `digits` of a finite number, else `nan`, `inf` or `-inf`; null stays null."""
+    word = F.when(F.isnan(number), "nan").when(number > 0, "inf").when(number < 0, "-inf")
+    return F.when(is_finite(number), digits).otherwise(word)

@@ -16,8 +16,8 @@ _DIALECT = {
 
 
 def write_seed(df: DataFrame, path: str) -> None:
-    """Export a lookup as CSV, for editing by hand."""
-    df.write.mode("overwrite").options(**_DIALECT, quoteAll=True).csv(path)
+    """Export a lookup as CSV, for editing by hand. An existing export is never replaced."""
+    df.write.options(**_DIALECT, quoteAll=True).csv(path)
 
 
 def load_seed(spark: SparkSession, path: str, fields: Fields) -> DataFrame:

@@ -4,6 +4,7 @@ Everything here is made up for the tests, and the broken texts are broken on pur
 """
 
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -34,11 +35,12 @@ ALIASES = (
 )
 
 
-def tables() -> dict[str, list[dict]]:
+def tables(seed: int = 11) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    draw = random.Random(11)
+    draw = random.Random(seed)
     ids = ["", "A", "a", "a ", *(f"r{number}" for number in range(260))]
     raw = [row for listing_id in ids for row in _history(draw, listing_id)]
+    raw += _extremes()
     requests = [_request(draw, number, raw) for number in range(400)]
     pages = [page for run_id in range(1, 13) for page in _run(draw, run_id, ids)]
     known = ["Quorvby Bay"] * 2 + ["West Velmica", "west velmica", "Élm-On/Sea", "Zed ", None]
@@ -61,8 +63,8 @@ def _with_repeats(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 def _point(draw: random.Random) -> tuple[float | None, float | None]:
     if draw.random() < 0.12:
-        nan = float("nan")
-        return draw.choice([(0.0, 0.0), (None, 3.0), (-117.2, 38.8), (nan, 1.0), (-60.0, 20.0)])
+        strays = [(0.0, 0.0), (None, 3.0), (-117.2, 38.8), (math.nan, 1.0), (-60.0, 20.0)]
+        return draw.choice(strays)
     latitude, longitude = draw.choices(CENTRES, weights=(6, 2, 1, 1))[0]
     if draw.random() < 0.15:
         return latitude, longitude
@@ -122,6 +124,17 @@ def _history(draw: random.Random, listing_id: str) -> list[dict]:
     ]
 
 
+def _extremes() -> list[dict]:
+    values = [
+        *({"rating": rating} for rating in (math.nan, math.inf, -3.0)),
+        *({"review_count": count} for count in (2**63 - 1, -(2**63))),
+        *({"longitude": longitude} for longitude in (math.inf, 180.0, -0.0, 1e300)),
+        {"ingestion_timestamp": at("1969-12-31T23:59:59.5")},
+    ]
+    place = {"city": "Extreme", "latitude": 10.0, "longitude": 10.0}
+    return [snapshot(f"x{number}", **(place | value)) for number, value in enumerate(values)]
+
+
 def _request(draw: random.Random, number: int, raw: list[dict]) -> dict:
     row = draw.choice(raw)
     moment = row["ingestion_timestamp"] or at("2024-01-01T01:00:59")

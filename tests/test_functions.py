@@ -150,6 +150,8 @@ def test_rating_line_uses_plain_decimals_and_skips_missing_parts(check):
         (4.35, None, "⭐ 4.35"),
         (0.00001, None, "⭐ 0.00001"),
         (1e7, None, "⭐ 10000000.0"),
+        (math.nan, None, "⭐ nan"),
+        (-math.inf, None, "⭐ -inf"),
         (None, -1, "(-1 reviews)"),
         (None, None, ""),
     ]

@@ -101,6 +101,17 @@ def test_forecast_of_odd_listings_ignores_the_target_quarter(spark, awkward_dir)
     assert_rows(review_forecast.forecast_reviews(tampered).drop("actual_count"), honest)
 
 
+def test_forecast_from_one_step_of_history_applies_the_general_rate(spark, tmp_path):
+    raw = [
+        snapshot(f"r{number}", stamp, review_count=999 + step * (99 + number))
+        for number in range(3)
+        for step, stamp in enumerate(["2024-01-01", "2024-04-01", "2024-07-01"])
+    ]
+    forecasts = models.forecast_review_counts(spark, write_tables(tmp_path, raw_listings=raw))
+    growth = [row.forecast / row.last_count for row in forecasts.collect()]
+    assert growth == pytest.approx([1.1] * 3, abs=0.001)
+
+
 def test_forecast_without_anything_to_learn_from_is_the_last_count(spark, tmp_path):
     raw = [snapshot("a", "2024-01-01"), snapshot("a", review_count=30), snapshot("only now")]
     raw += [snapshot("gone", "2024-01-01"), snapshot("gone", "2026-01-01", review_count=-1)]
