@@ -1,26 +1,22 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.primitives.in_task import label_components
 from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.scratch import materialize_as_table
 
-# A graph contracted to this many edges takes a task less than a second to finish.
-FINAL_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
-    """`(node, component)` for every node of the edges `(a, b)`, which are strings.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`(node, component)` for every node that the edges `(a, b)` join to another.
 
     A component is named after an arbitrary one of its nodes. Each pass merges every node into the
-    neighbour that wins a draw by hash. That shrinks even a long chain by a constant factor, and a
-    hub is just a key of a partial aggregate.
+    winner of a draw among all nodes within two steps, until no edge is left. One pass finishes a
+    star or a clique and shrinks a chain to a third. A hub is just a key of a partial aggregate.
     """
     passes = []
     edges = _simplify(edges)
-    while edges.count() > final_edges:
+    while not edges.isEmpty():
         leaders = _draw_leaders(edges, seed=len(passes))
         passes.append(leaders)
         for end, other in ("ab", "ba"):
@@ -28,7 +24,7 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
             edges = merged.selectExpr(f"leader AS {end}", other)
         edges = _simplify(edges)
 
-    labels = edges.coalesce(1).mapInArrow(label_components, "node string, component string")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         of_leaders = labels.withColumnRenamed("node", "leader")
         labelled = skew_join(leaders, of_leaders, ["leader"], "left")
@@ -49,9 +45,8 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ticket_a, ticket_b = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab")
-    return materialize_as_table(
-        edges.selectExpr(f"least({ticket_a}, {ticket_b}) AS ticket", "explode(array(a, b)) AS node")
-        .groupBy("node")
-        .agg(F.expr("min(ticket).node AS leader"))
-    )
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, via)")
+    tickets = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in arcs.columns)
+    within_one = arcs.groupBy("via").agg(F.expr(f"min(least({', '.join(tickets)})) AS ticket"))
+    within_two = skew_join(arcs, within_one, ["via"]).groupBy("node")
+    return materialize_as_table(within_two.agg(F.expr("min(ticket).node AS leader")))

@@ -23,23 +23,6 @@ def first_of_each_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[p
         yield batch.take(first_rows)
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges `(a, b)` between named nodes into `(node, component)` by union-find."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(n) for n in parent]})
-
-
 def solve_kmeans(table: pa.Table, k: int, restarts: int) -> pa.Table:
     """Turn the distinct weighted vectors of one group into `(group, centres)`."""
     points = np.stack(table["vector"].to_numpy())

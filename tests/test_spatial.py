@@ -109,8 +109,7 @@ def test_best_within_reads_on_until_enough_are_eligible(sides):
     assert_rows(found.select("query", "place", "target", "distance_m"), expected)
 
 
-@pytest.mark.parametrize("final_edges", [25, 10_000])
-def test_components_of_a_chain_a_hub_and_a_ring(spark, final_edges):
+def test_components_of_a_chain_a_hub_and_a_ring(spark):
     edges = [
         *((f"chain{n}", f"chain{n + 1}") for n in range(150)),
         *((f"hub{n}", "hub0") for n in range(100)),
@@ -118,7 +117,7 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, final_edges):
         ("pair0", "pair1"),
         (None, "pair0"),
     ]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), final_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
     shapes = labels.groupBy("component").agg(
         F.collect_set(F.regexp_replace("node", r"\d", "")), F.count("*")
     )
