@@ -47,7 +47,7 @@ def opening_patterns(listings: DataFrame, k: int = 8) -> tuple[DataFrame, DataFr
         "'week' AS group",
         f"transform({each_hour}, hour -> double(array_contains(open_hours, hour))) AS vector",
     )
-    clustered = materialize(cluster_groups(patterns, k, HOURS_PER_WEEK, restarts=5).drop("vector"))
+    clustered = materialize(cluster_groups(patterns, k, HOURS_PER_WEEK).drop("vector"))
     sizes = clustered.groupBy("cluster_no").agg(F.expr("sum(weight) AS n_listings"))
     share_open = "hour -> coalesce(try_element_at(n_open, hour), 0) / n_listings"
     clusters = materialize(

@@ -1,4 +1,4 @@
-"""The small helpers that run in Python workers, each on input of a bounded size.
+"""The one helper that runs in Python workers, on one batch of rows at a time.
 
 The module is shipped with the tasks, so executors need not have this package installed. It must
 therefore import nothing from the package.
@@ -13,59 +13,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_LLOYD_STEPS = 500
-
 
 def first_of_each_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Keep one row per value of a non-null integer key in each batch."""
     for batch in batches:
         _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
         yield batch.take(first_rows)
-
-
-def solve_kmeans(table: pa.Table, k: int, restarts: int) -> pa.Table:
-    """Turn the distinct weighted vectors of one group into `(group, centres)`."""
-    points = np.stack(table["vector"].to_numpy())
-    order = np.lexsort(points.T)
-    points, weights = points[order], table["weight"].to_numpy()[order].astype(float)
-    centres = points
-    if len(points) > k:
-        random = np.random.default_rng(0)
-        starts = (_spread_seeds(points, weights, k, random) for _ in range(restarts))
-        _, centres = min((_lloyd(points, weights, seeds) for seeds in starts), key=lambda r: r[0])
-    return pa.table({"group": table["group"][:1], "centres": [centres.tolist()]})
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None, :] - centres[None, :, :]
-    return np.einsum("pcd,pcd->pc", offsets, offsets)
-
-
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++: draw each seed in proportion to its squared distance from the earlier ones."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    while len(chosen) < k:
-        pull = weights * _squared_distances(points, points[chosen]).min(axis=1)
-        if not pull.any():
-            break
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-    return points[chosen]
-
-
-def _lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Alternate assigning and averaging until nothing moves; return the cost and the centres."""
-    labels = None
-    for _ in range(_MAX_LLOYD_STEPS):
-        distances = _squared_distances(points, centres)
-        if np.array_equal(distances.argmin(axis=1), labels):
-            break
-        labels = distances.argmin(axis=1)
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        # An empty cluster starts again at the point that is served worst.
-        members[~members.any(axis=1), distances.min(axis=1).argmax()] = 1
-        centres = members / members.sum(axis=1, keepdims=True) @ points
-    return float(weights @ distances.min(axis=1)), centres

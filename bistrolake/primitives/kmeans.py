@@ -1,122 +1,92 @@
 """Deterministic k-means for many groups at once, of any size.
 
 MLlib fits one model per call, and its seeds depend on how the rows happen to be partitioned.
+
+Every pass is one join and one partial aggregate over all points of the groups still moving. A group
+starts as a single cluster. While it has too few, each cluster draws a further centre from its own
+points, in proportion to their squared distance as in k-means++. The draws come from hashes.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bistrolake.primitives.in_task import solve_kmeans
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.parallel import spread
-from bistrolake.sources.scratch import materialize, materialize_as_table
-
-# About this many points of a group are used to find its starting centres.
-SEED_POINTS = 5000
+from bistrolake.sources.scratch import materialize_as_table
 
-_MAX_PASSES = 200
 _MISPLACED_SHARE = 0.009
+# Means are rounded to hide the order of summation. A centre ignores moves of that size.
+_DIGITS = 10
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """The squared Euclidean distance between two arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x - y), F.lit(0.0), lambda s, d: s + d * d)
-
-
-def cluster_groups(
-    points: DataFrame,
-    k: int,
-    dimensions: int,
-    tolerance: float = 0.0,
-    restarts: int = 1,
-    seed_points: int = SEED_POINTS,
-) -> DataFrame:
+def cluster_groups(points: DataFrame, k: int, dimensions: int, tolerance: float = 0.0) -> DataFrame:
     """Add `cluster_no` to distinct rows of a string `group`, a `vector` and its `weight`.
 
     Each group gets `k` non-empty clusters, or one per point if it has fewer. More than 99% of its
-    weight is then within `tolerance` of being nearest to the mean of its own cluster. Groups are
-    first solved on a bounded part of their points, chosen by hash. Where that part was not the
-    whole group, passes over all of its points refine the centres.
+    weight is then within `tolerance` of being nearest to the mean of its own cluster.
     """
-    points = materialize(points)
-    sizes = points.groupBy("group").agg(F.expr(f"ceil(count(*) / {seed_points}) AS n_parts"))
-    large = materialize(sizes.where("n_parts > 1"))
-    centres = (
-        skew_join(points.select("group", "vector", "weight"), large, ["group"], "left")
-        .where("pmod(xxhash64(vector), coalesce(n_parts, 1)) = 0")
-        .transform(spread, "group")
-        .groupBy("group")
-        .applyInArrow(
-            lambda table: solve_kmeans(table, k, restarts),
-            "group string, centres array<array<double>>",
-        )
-    )
-    if not large.isEmpty():
-        centres = materialize_as_table(centres)
-        rough = centres.join(large, "group", "left_semi")
-        refined = _refine(points, rough, k, dimensions, tolerance)
-        centres = centres.join(large, "group", "left_anti").unionByName(refined)
-    placed = skew_join(points, centres, ["group"])
-    return placed.select(*points.columns, _nearest("centres")["number"].alias("cluster_no"))
-
-
-def _nearest(centres: str) -> Column:
-    """The `squared` distance and the `number` of the centre nearest to `vector`."""
-
-    def measure(centre: Column, number: Column) -> Column:
-        squared = squared_distance(F.col("vector"), centre)
-        return F.struct(squared.alias("squared"), number.alias("number"))
-
-    return F.array_min(F.transform(centres, measure))
-
-
-def _refine(
-    points: DataFrame, centres: DataFrame, k: int, dimensions: int, tolerance: float
-) -> DataFrame:
-    """Run Lloyd's algorithm on all points until every group has settled."""
-    settled = centres.limit(0)
-    moving = centres.selectExpr("*", "CAST(NULL AS array<array<double>>) AS previous")
-    for _ in range(_MAX_PASSES):
-        step = moving.join(_average_clusters(points, moving, dimensions, tolerance), "group")
-        step = materialize_as_table(step)
+    points = materialize_as_table(points)
+    starts = points.groupBy("group").agg(F.expr("array(min(vector)) AS centres"))
+    moving, settled = starts.withColumn("previous", F.expr("IF(false, centres, NULL)")), []
+    for pass_no in count():
+        step = materialize_as_table(_average(points, moving, dimensions, tolerance, seed=pass_no))
         # `centres` are the means of the clusters around `previous`, so those are what was tested.
         is_settled = f"previous IS NOT NULL AND misplaced_share <= {_MISPLACED_SHARE}"
-        settled = settled.union(step.where(is_settled).select("group", "previous"))
+        settled.append(step.where(is_settled).selectExpr("group", "previous AS centres"))
+        is_complete = f"size(means) = size(centres) AND (size(means) = {k} OR size(drawn) = 0)"
         moving = step.where(f"NOT ({is_settled})").selectExpr(
             "group",
-            f"slice(concat(means, outliers), 1, {k}) AS centres",
-            f"IF(size(means) = {k}, centres, NULL) AS previous",
+            f"slice(concat(means, drawn), 1, {k}) AS centres",
+            f"IF({is_complete}, centres, NULL) AS previous",
         )
         if moving.isEmpty():
-            return settled
-    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes.")
+            break
+    placed = skew_join(points, reduce(DataFrame.union, settled), ["group"])
+    return placed.selectExpr(*points.columns, f"{_nearest('centres')}.number AS cluster_no")
+
+
+def _squared_distance(a: str, b: str) -> str:
+    return f"aggregate(zip_with({a}, {b}, (x, y) -> x - y), 0D, (total, d) -> total + d * d)"
 
 
-def _average_clusters(
-    points: DataFrame, moving: DataFrame, dimensions: int, tolerance: float
+def _nearest(centres: str) -> str:
+    """The `squared` distance and the `number` of the centre nearest to `vector`."""
+    measure = f"struct({_squared_distance('vector', 'centre')} AS squared, n AS number)"
+    return f"array_min(transform({centres}, (centre, n) -> {measure}))"
+
+
+def _average(
+    points: DataFrame, moving: DataFrame, dimensions: int, tolerance: float, seed: int
 ) -> DataFrame:
-    """Per group: the new `means`, `outliers` to restart empty clusters, and `misplaced_share`."""
-    former_centre = F.get("centres", _nearest("previous")["number"])
-    assigned = skew_join(points, moving, ["group"]).select(
+    """Add to each moving group its new `means`, the centres `drawn`, and `misplaced_share`."""
+    former_centre = f"get(centres, {_nearest('previous')}.number)"
+    assigned = skew_join(points, moving, ["group"]).selectExpr(
         "group",
         "vector",
         "weight",
-        _nearest("centres").alias("nearest"),
-        F.sqrt(squared_distance(F.col("vector"), former_centre)).alias("former_distance"),
-    )
-    # Rounding hides the order of summation, which would otherwise decide exact ties.
-    mean = ", ".join(
-        f"round(sum(weight * vector[{axis}]) / sum(weight), 10)" for axis in range(dimensions)
+        f"{_nearest('centres')} AS nearest",
+        f"sqrt({_squared_distance('vector', former_centre)}) AS former_distance",
     )
+    mean = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(dimensions))
+    # Of exponential waiting times, the shortest falls to each point in proportion to its rate.
+    uniform = f"(pmod(xxhash64({seed}, vector), {2**40}) + 1) / {2**40 + 1}"
+    waiting_time = f"try_divide(-ln({uniform}), weight * nearest.squared)"
     is_misplaced = f"former_distance - sqrt(nearest.squared) > {tolerance}"
     clusters = assigned.groupBy("group", "nearest.number").agg(
-        F.expr(f"array({mean}) AS mean"),
-        F.expr("max(struct(nearest.squared, vector)) AS outlier"),
-        F.expr(f"sum(IF({is_misplaced}, weight, 0)) AS misplaced"),
+        F.expr(f"array({mean}) AS sums"),
         F.expr("sum(weight) AS weight"),
+        F.expr(f"min(IF(nearest.squared > 0, struct({waiting_time}, vector), NULL)) AS draw"),
+        F.expr("count(*) AS n_points"),
+        F.expr(f"sum(IF({is_misplaced}, weight, 0)) AS misplaced"),
     )
-    return clusters.groupBy("group").agg(
-        F.expr("sort_array(collect_list(struct(number, mean))).mean AS means"),
-        F.expr("sort_array(collect_list(outlier), false).vector AS outliers"),
+    rounded = f"transform(sums, total -> round(total / weight, {_DIGITS}))"
+    groups = clusters.groupBy("group").agg(
+        F.expr(f"sort_array(collect_list(struct(number, {rounded} AS mean))) AS means"),
+        F.expr("sort_array(collect_list(IF(n_points > 1, draw, NULL))).vector AS drawn"),
         F.expr("sum(misplaced) / sum(weight) AS misplaced_share"),
     )
+    has_moved = f"{_squared_distance('c.mean', 'centres[c.number]')} > {dimensions}e-{2 * _DIGITS}"
+    means = F.expr(f"transform(means, c -> IF({has_moved}, c.mean, centres[c.number]))")
+    return groups.join(moving, "group").withColumn("means", means)
