@@ -14,14 +14,19 @@ from bistrolake.learning.naive_bayes import predict_out_of_fold
 
 
 def predict_price_tiers(listings: DataFrame) -> DataFrame:
-    """The tier from the main category, the services offered and the earliest opening hour."""
+    """The tier from all categories, the services offered and the earliest opening hour."""
     first_opening = F.array_min(usable_periods(F.col("business_hours"))["start_time"])
-    features = F.array(
-        _feature("category", F.get(F.array_compact("category_titles"), 0)),
+    # The first title says more about a place than the others, so it is counted apart.
+    categories = F.transform(
+        F.array_distinct(F.array_compact("category_titles")),
+        lambda title, place: _feature("category", F.concat_ws(":", place == 0, title)),
+    )
+    others = F.array(
         _feature("services", distinct_values(F.col("transactions"))),
         _feature("opens", F.floor(first_opening / 3600)),
     )
     labels = F.array_compact(F.array(price_tier(F.col("price"))))
+    features = F.concat(categories, others)
     examples = listings.select("id", features.alias("features"), labels.alias("labels"))
     return predict_out_of_fold(examples)
 

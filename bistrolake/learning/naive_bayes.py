@@ -23,16 +23,23 @@ def predict_out_of_fold(examples: DataFrame) -> DataFrame:
     Unlabelled rows have an empty array. The prediction is null only if no other fold has a label.
     """
     folded = materialize(examples.withColumn("fold", fold_of_listing(N_FOLDS)))
-    model = materialize_as_table(_train(_occurrences(folded)))
-    add = "(a, b) -> map_zip_with(a, b, (label, x, y) -> coalesce(x, 0) + coalesce(y, 0))"
-    scores = f"aggregate(slice(evidence, 2, size(evidence)), get(evidence, 0), {add})"
-    ranked = f"transform(map_entries({scores}), entry -> struct(-entry.value, entry.key AS label))"
-    return materialize(
-        skew_join(_occurrences(spread(folded, "id")), model, ["fold", "feature"], "left")
-        .groupBy("id", "labels")
+    # Every example has the empty feature, whose evidence is the prior.
+    occurrences = folded.selectExpr("*", "explode(array_append(features, '')) AS feature")
+    model = materialize_as_table(_train(occurrences))
+    priors = model.where("feature = ''").selectExpr("fold", "evidence AS prior")
+    priors = materialize_as_table(priors)
+    features = spread(folded, "id").selectExpr("id", "fold", "explode(features) AS feature")
+    evidence = (
+        skew_join(features, model, ["fold", "feature"])
+        .groupBy("id")
         .agg(F.expr("collect_list(evidence) AS evidence"))
-        .selectExpr("id", "labels", f"array_min({ranked}).label AS predicted")
     )
+    add = "(a, b) -> map_zip_with(a, b, (label, x, y) -> coalesce(x, 0) + coalesce(y, 0))"
+    scores = f"aggregate(coalesce(evidence, array()), prior, {add})"
+    ranked = f"transform(map_entries({scores}), entry -> struct(-entry.value, entry.key AS label))"
+    weighed = skew_join(spread(folded, "id").join(evidence, "id", "left"), priors, ["fold"], "left")
+    predicted = f"array_min({ranked}).label AS predicted"
+    return materialize(weighed.selectExpr("id", "labels", predicted))
 
 
 def hit_rates(predictions: DataFrame) -> dict[str, float | None]:
@@ -48,11 +55,6 @@ def hit_rates(predictions: DataFrame) -> dict[str, float | None]:
     return figures.first().asDict()
 
 
-def _occurrences(examples: DataFrame) -> DataFrame:
-    """One row per example and feature. Every example has the empty feature, for the prior."""
-    return examples.selectExpr("*", "explode(array_append(features, '')) AS feature")
-
-
 def _train(occurrences: DataFrame) -> DataFrame:
     """Per fold and feature, a map from label to log `evidence`, according to the other folds.
 

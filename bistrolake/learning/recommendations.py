@@ -1,9 +1,10 @@
 """Restaurants like a given one.
 
-Two restaurants are compared if they share a *trait*: their name, all their categories or their
-main category. How unlike they are is the sum of two learned parts. One is how common the rarest
-shared trait is. The other is their distance in a *style* space: the principal components of price,
-popularity and opening hours, after these three were scaled to vary equally.
+Two restaurants are compared if they share a *trait*: their name, all their categories or any one
+of them. How unlike they are is the sum of two learned parts. One is how common the rarest shared
+trait is. The other is their distance in a *style* space: the principal components of price,
+popularity and every hour of the day, after these three were scaled to vary equally. A restaurant
+whose traits are all too rare to fill its list is compared with everyone as well.
 """
 
 import math
@@ -14,19 +15,20 @@ from pyspark.sql import functions as F
 
 from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.hours import period_covers, usable_periods
-from bistrolake.functions.listing import price_tier
+from bistrolake.functions.listing import is_finite, price_tier
 from bistrolake.functions.text import fold_name
 from bistrolake.primitives.grid import CellLimits, Grid, GridIndex, place_queries, place_targets
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ranking import top_per_group
-from bistrolake.sources.scratch import materialize
+from bistrolake.sources.scratch import materialize, materialize_as_table
 
 STYLE_DIMENSIONS = 4
 
 _USUAL_TIER = 2
-_TOP_SCORE = 60
-_TELLING_HOURS = (1, 4, 8, 10, 13, 16, 19, 21, 23)
-_N_MEASURES = 2 + len(_TELLING_HOURS)
+# Scores count in proportion up to about this size, and by their logarithm far beyond it.
+_SCORE_SCALE = 30
+_HOURS_PER_DAY = 24
+_N_MEASURES = 2 + _HOURS_PER_DAY
 _CELL_LIMITS = CellLimits(crowded=150, refined=48)
 
 
@@ -53,14 +55,19 @@ def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIM
     n_listings, longest = profiles.selectExpr(
         "count(*)", "sqrt(max(aggregate(style, 0D, (total, x) -> total + x * x)))"
     ).first()
-    entries = profiles.selectExpr("id", "style", "inline(traits)")
+    stated = profiles.selectExpr("id", "style", "inline(traits)")
+    everyone = profiles.selectExpr("id", "style", "'nothing' AS shared", "0L AS trait")
+    entries = stated.union(everyone)
+    sizes = materialize_as_table(entries.groupBy("trait", "shared").count())
+    well_supplied = skew_join(stated, sizes.where(f"count > {k}"), ["trait"], "left_semi")
+    asking = materialize(stated.union(everyone.join(well_supplied, "id", "left_anti")))
     # All styles are within reach of each other, and are moved to the middle of one top cell.
     reach = 2 * (longest or 1.0)
     grid = Grid(STYLE_DIMENSIONS, side=4 * reach, by=("trait",))
     axes = [F.col("style")[axis] + grid.side / 2 for axis in range(STYLE_DIMENSIONS)]
     contenders = top_per_group(entries, ["trait", "style"], ["id"], k + 1)
     targets = place_targets(contenders.selectExpr("id AS similar_id", "trait", "style"), axes)
-    queries = place_queries(entries, axes, F.lit(reach)).drop("style", "shared")
+    queries = place_queries(asking, axes, F.lit(reach)).drop("style", "shared")
     gaps = (
         GridIndex(targets.drop("style"), grid, limits)
         .nearest_candidates(queries, ["id", "trait"], k + 1)
@@ -69,9 +76,9 @@ def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIM
     )
     nearest = top_per_group(gaps, ["id", "trait"], ["gap", "similar_id"], k)
 
-    commonness = f"ln(count(*) / 2) / {math.log(max(n_listings, 2))}D AS commonness"
+    commonness = f"ln(count / 2) / {math.log(max(n_listings, 2))}D AS commonness"
     pairs = (
-        skew_join(nearest, entries.groupBy("trait", "shared").agg(F.expr(commonness)), ["trait"])
+        skew_join(nearest, sizes.selectExpr("trait", "shared", commonness), ["trait"])
         .groupBy("id", "similar_id")
         .agg(F.expr("min(struct(commonness + gap AS unlikeness, shared)) AS best"))
     )
@@ -82,16 +89,12 @@ def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIM
 
 def _covariance(described: DataFrame) -> np.ndarray:
     """The covariance matrix of the measures, from one pass that averages their products."""
-    first, second = np.triu_indices(_N_MEASURES)
-    means = ", ".join(f"avg(measures[{i}])" for i in range(_N_MEASURES))
-    products = ", ".join(
-        f"try_divide(sum(measures[{i}] * measures[{j}]), count(*))"
-        for i, j in zip(first, second, strict=True)
-    )
-    averages = described.selectExpr(f"array({means})", f"array({products})").first()
-    means, products = (np.array([value or 0.0 for value in values]) for values in averages)
-    moments = np.zeros((_N_MEASURES, _N_MEASURES))
-    moments[first, second] = moments[second, first] = products
+    products = ", ".join(f"avg(own * measures[{other}])" for other in range(_N_MEASURES))
+    each = described.selectExpr("measures", "posexplode(measures) AS (number, own)")
+    averages = each.groupBy("number").agg(F.avg("own"), F.expr(f"array({products})"))
+    means, moments = np.zeros(_N_MEASURES), np.zeros((_N_MEASURES, _N_MEASURES))
+    for number, mean, row in averages.collect():
+        means[number], moments[number] = mean, row
     return moments - np.outer(means, means)
 
 
@@ -108,20 +111,23 @@ def _traits() -> Column:
     values = {
         "name": F.nullif(fold_name(F.col("name")), F.lit("")),
         "categories": distinct_values(F.col("titles")),
-        "main_category": F.get("titles", 0),
     }
 
     def trait(shared: Column, value: Column) -> Column:
         entry = F.struct(shared.alias("shared"), F.xxhash64(shared, value).alias("trait"))
         return F.when(value.isNotNull(), entry)
 
-    return F.array_compact(F.array(*(trait(F.lit(kind), value) for kind, value in values.items())))
+    wholes = F.array(*(trait(F.lit(kind), value) for kind, value in values.items()))
+    titles = F.transform(values["categories"], lambda title: trait(F.lit("category"), title))
+    return F.array_compact(F.concat(wholes, titles))
 
 
 def _measures() -> Column:
-    """Price tier, popularity, and on how many days it is open at some telling times of day."""
+    """Price tier, popularity, and on how many days it is open at each full hour."""
     tier = F.coalesce(price_tier(F.col("price")), F.lit(_USUAL_TIER))
-    score = F.expr(f"least(greatest(popularity_score, 0D), {_TOP_SCORE}D)")
+    score = F.col("popularity_score")
+    damped = F.signum(score) * F.log1p(F.abs(score) / _SCORE_SCALE)
+    score = F.when(is_finite(score), damped).otherwise(0.0)
 
     def days_open(at_time: Column) -> Column:
         covering = F.filter(
@@ -129,5 +135,5 @@ def _measures() -> Column:
         )
         return F.size(F.array_distinct(covering["day_of_week"])).cast("double")
 
-    times = F.array(*(F.lit(hour * 3600) for hour in _TELLING_HOURS))
+    times = F.expr(f"sequence(0, {_HOURS_PER_DAY - 1} * 3600, 3600)")
     return F.concat(F.array(tier, score), F.transform(times, days_open))

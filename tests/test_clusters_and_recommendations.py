@@ -13,6 +13,7 @@ from bistrolake.plans import models
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.grid import CellLimits
 from bistrolake.primitives.kmeans import cluster_groups
+from tests.builders import categories, hours, snapshot, write_tables
 from tests.support import assert_rows, assert_same, run_sql
 
 
@@ -25,14 +26,15 @@ def assert_settled(points, labels, k, tolerance):
     assert (excess <= tolerance).sum() >= math.floor(0.99 * len(points))
 
 
-def test_a_group_larger_than_its_seed_sample_is_refined_on_all_points(spark):
+def test_groups_of_every_size_settle_even_with_points_a_hair_apart(spark):
     points = spark.range(900).selectExpr(
         "CASE WHEN id < 2 THEN 'tiny' WHEN id < 40 THEN 'small' ELSE 'large' END AS group",
         "array(id % 3 * 4 + sin(id), IF(id = 899, 4000, cos(id * 7))) AS vector",
         "1L AS weight",
     )
-    clustered = cluster_groups(points, 4, 2, tolerance=1e-4, seed_points=50).toPandas()
-    assert len(clustered) == 900
+    close = spark.range(6).selectExpr("'close'", "array(1D, id * 1e-13)", "1L")
+    clustered = cluster_groups(points.union(close), 4, 2, tolerance=1e-4).toPandas()
+    assert len(clustered) == 906
     for _, group in clustered.groupby("group"):
         assert_settled(np.stack(group.vector), group.cluster_no.to_numpy(), 4, 1e-4)
 
@@ -85,24 +87,39 @@ def test_recommendations_are_exactly_the_least_unlike(spark, awkward_dir):
     sizes = Counter(trait for profile in everyone for trait in profile.traits)
 
     def unlikeness(a, b):
-        rarest = min(sizes[trait] for trait in set(a.traits) & set(b.traits))
+        rarest = min(map(sizes.get, set(a.traits) & set(b.traits)), default=len(everyone))
         return math.log(rarest / 2, len(everyone)) + math.dist(a.style, b.style)
 
     expected = []
     for own in everyone:
         others = [one for one in everyone if one != own and set(own.traits) & set(one.traits)]
+        if max(map(sizes.get, own.traits)) <= 5:
+            others = [one for one in everyone if one != own]
         best = sorted(unlikeness(own, other) for other in others)[:5]
         expected += [(own.id, place, math.exp(-value)) for place, value in enumerate(best, start=1)]
     found = recommendations.most_similar(profiles, limits=CellLimits(crowded=10, refined=8))
     assert_rows(found.select("id", "place", "similarity"), expected)
 
 
+def test_every_title_and_every_hour_counts_and_every_list_is_full(spark, tmp_path):
+    def place(name, *titles, opens="1100"):
+        periods = hours((0, opens, "1200"))
+        return snapshot(name, categories=categories(*titles), business_hours=periods)
+
+    raw = [place("a", "A", "Shared"), place("b", "B", "Shared"), place("c", "C"), place("d", "D")]
+    raw += [place(name, name.upper(), opens="1130") for name in "efg"]
+    found = models.similar_restaurants(spark, write_tables(tmp_path, raw_listings=raw)).collect()
+    assert Counter(row.id for row in found) == dict.fromkeys("abcdefg", 5)
+    firsts = {row.id: (row.similar_id, row.shared) for row in found if row.place == 1}
+    assert firsts["b"] == ("a", "category") and firsts["g"] == ("e", "nothing")
+
+
 def test_recommendations_resemble_the_selected_restaurant(spark, sample_dir):
     listings = {row.id: row for row in Inputs(spark, sample_dir).listings.collect()}
     found = models.similar_restaurants(spark, sample_dir).collect()
     pairs = [(listings[row.id], listings[row.similar_id]) for row in found]
     at_random = list(zip(listings.values(), list(listings.values())[1:]))
-    assert len({own.id for own, _ in pairs}) > 0.98 * len(listings)
+    assert Counter(own.id for own, _ in pairs) == dict.fromkeys(listings, 5)
 
     def score_gap(a, b):
         return abs((a.popularity_score or 0) - (b.popularity_score or 0))

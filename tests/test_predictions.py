@@ -12,7 +12,7 @@ from bistrolake.learning import attributes, closure_risk, naive_bayes, review_fo
 from bistrolake.learning.folds import fold_of_listing
 from bistrolake.plans import models
 from bistrolake.plans.inputs import Inputs
-from tests.builders import at, snapshot, write_tables
+from tests.builders import at, categories, snapshot, write_tables
 from tests.support import assert_rows, assert_same, read_report, rows
 
 
@@ -26,6 +26,15 @@ def test_price_tiers_beat_the_commonest_tier(spark, sample_dir, tmp_path):
     assert read_report(tmp_path, "price_tier_accuracy") == pytest.approx(figures)
 
 
+def test_a_later_title_can_decide_the_price_tier(spark, tmp_path):
+    raw = [
+        snapshot(str(n), categories=categories("Food", kind), price=price)
+        for n, (kind, price) in enumerate([("Stalls", "$"), ("Tasting Menus", "$$$$")] * 60)
+    ]
+    tiers = models.predict_price_tier(spark, write_tables(tmp_path, raw_listings=raw))
+    assert tiers.where("known_tier = predicted_tier").count() == len(raw)
+
+
 def test_categories_beat_the_commonest_title(spark, sample_dir, tmp_path):
     suggestions = models.suggest_categories(spark, sample_dir, str(tmp_path)).collect()
     labelled = [row for row in suggestions if row.known_titles]
