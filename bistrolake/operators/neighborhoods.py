@@ -16,13 +16,13 @@ from bistrolake.operators.cells import (
 from bistrolake.operators.curation import keep_located
 from bistrolake.operators.paging import PAGE_SIZE
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.nearby import ANY_DISTANCE_M, POINT, SurfaceIndex, nearest
+from bistrolake.primitives.nearby import POINT, CircleIndex, nearest_anywhere
 from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
 CIRCLE = (*POINT, "radius_m")
 
-# Nearly every restaurant has an anchor this close. Only the others are searched for worldwide.
+# Nearly every restaurant has an anchor this close. Only the others are searched for further off.
 _USUAL_ANCHOR_DISTANCE_M = 10_000.0
 
 
@@ -35,11 +35,14 @@ def nearest_anchor(listings: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each located listing beside its nearest anchor, however far away."""
     targets = keep_located(anchors).selectExpr("anchor_id", "name AS anchor_name", *CIRCLE)
     points = materialize(keep_located(listings).select("id", *POINT))
-    roles = {"query_id": "id", "target_id": "anchor_id", "k": 1}
-    close = materialize(nearest(points, targets, reach_m=_USUAL_ANCHOR_DISTANCE_M, **roles))
-    remote = points.join(close, "id", "left_anti")
-    distant = nearest(remote, targets, reach_m=ANY_DISTANCE_M, **roles)
-    return close.unionByName(remote.select("id").join(distant, "id", "left")).selectExpr(
+    found = nearest_anywhere(
+        points,
+        targets,
+        query_id="id",
+        target_id="anchor_id",
+        usual_reach_m=_USUAL_ANCHOR_DISTANCE_M,
+    )
+    return points.select("id").join(found, "id", "left").selectExpr(
         "id", "anchor_id", "anchor_name", "distance_m", "distance_m <= radius_m AS is_inside"
     )
 
@@ -53,8 +56,7 @@ def neighborhood_leaders(listings: DataFrame, anchors: DataFrame, top: int = 10)
     located_anchors = keep_located(anchors).select("anchor_id", *CIRCLE)
     circles = located_anchors.select(*CIRCLE).distinct()
     targets = keep_located(listings).select(*shown, *POINT)
-    index = SurfaceIndex(targets, _greatest(located_anchors, "radius_m"))
-    members = index.within(circles, F.col("radius_m"))
+    members = CircleIndex(targets).within(circles, F.col("radius_m"))
     sizes = members.groupBy(*CIRCLE).agg(F.expr("count(*) AS n_within"))
     leaders = top_per_group(members, CIRCLE, popularity_order(), top).join(sizes, list(CIRCLE))
     return skew_join(located_anchors, leaders, CIRCLE).select(
@@ -86,7 +88,7 @@ def coverage_gaps(listings: DataFrame, anchors: DataFrame) -> DataFrame:
         "n_beyond": "in_own_cell AND NOT is_inside",
     }
     counts = (
-        SurfaceIndex(sites, _greatest(footprints, "reach_m"))
+        CircleIndex(sites)
         .within(footprints, F.col("reach_m"))
         .withColumns({"is_inside": F.expr("distance_m <= radius_m"), "in_own_cell": in_cell})
         .withColumn("in_any_cell", F.bool_or("in_own_cell").over(Window.partitionBy("site")))
@@ -101,7 +103,7 @@ def split_dense_cells(
 ) -> DataFrame:
     """Subdivide search cells until each holds few enough restaurants or is too small to split."""
     cells = search_cells(anchors).selectExpr("anchor_id", "string(quadrant) AS cell_path", *CIRCLE)
-    index = SurfaceIndex(weighted_sites(listings), _greatest(cells, "radius_m"))
+    index = CircleIndex(weighted_sites(listings))
     is_split = f"n_listings > {max_listings} AND radius_m >= {min_radius_m} AND {IS_OFF_THE_POLES}"
     depths = []
     while not depths or not cells.isEmpty():
@@ -116,7 +118,3 @@ def split_dense_cells(
             "anchor_id", "concat(cell_path, string(quadrant)) AS cell_path", *CIRCLE
         )
     return reduce(DataFrame.unionByName, depths)
-
-
-def _greatest(df: DataFrame, column: str) -> float:
-    return df.selectExpr(f"coalesce(double(max({column})), 0D)").first()[0]

@@ -4,7 +4,8 @@ Queries and targets both have `latitude` and `longitude`. Results keep those of
 `distance_m`. The grid proposes candidates; the haversine distance decides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ ANY_DISTANCE_M = 4 * EARTH_RADIUS_M
 
 _TARGET_POINT = ("_target_latitude", "_target_longitude")
 _TIER_GROWTH = 8
+# Circles up to this radius share one grid. Each further class spans a factor of four.
+_SMALLEST_CLASS_M = 1000
+_RADIUS_CLASS_FACTOR = 4
+_REACH_GROWTH = 16
+# From far away most targets of a cell cannot be the nearest, so even small cells are pruned.
+_FOR_DISTANT = CellLimits(crowded=16, refined=16)
 
 
 def surface_grid(reach_m: float, by: Sequence[str] = ()) -> Grid:
@@ -102,6 +109,59 @@ class SurfaceIndex:
         return measured.where(F.col("distance_m") <= radius_m)
 
 
+class CircleIndex:
+    """Targets prepared for circles of any size.
+
+    Circles are divided into classes of similar radius, each with a grid to suit it. So one huge
+    circle does not coarsen the grid of the others.
+    """
+
+    def __init__(self, targets: DataFrame) -> None:
+        self._targets = materialize(targets)
+        self._indexes: dict[int, tuple[float, SurfaceIndex]] = {}
+
+    def within(self, circles: DataFrame, radius_m: Column) -> DataFrame:
+        """See `SurfaceIndex.within`."""
+        classes = self._by_class(circles, radius_m)
+        return reduce(DataFrame.union, (index.within(own, radius_m) for own, index in classes))
+
+    def total_within(self, circles: DataFrame, radius_m: Column) -> DataFrame:
+        """See `SurfaceIndex.total_within`."""
+        classes = self._by_class(circles, radius_m)
+        totals = (index.total_within(own, radius_m) for own, index in classes)
+        return reduce(DataFrame.union, totals)
+
+    def _by_class(
+        self, circles: DataFrame, radius_m: Column
+    ) -> Iterator[tuple[DataFrame, SurfaceIndex]]:
+        capped = F.least(radius_m, F.lit(ANY_DISTANCE_M))
+        relative = F.greatest(capped / _SMALLEST_CLASS_M, F.lit(1))
+        size_class = F.ceil(F.log(float(_RADIUS_CLASS_FACTOR), relative))
+        reaches = circles.groupBy(size_class).agg(F.max(radius_m).cast("double")).collect()
+        for number, reach_m in reaches or [(0, 0.0)]:
+            if number not in self._indexes or self._indexes[number][0] < reach_m:
+                self._indexes[number] = reach_m, SurfaceIndex(self._targets, reach_m)
+            yield circles.where(size_class == number), self._indexes[number][1]
+
+
+def nearest_anywhere(
+    queries: DataFrame, targets: DataFrame, *, query_id: str, target_id: str, usual_reach_m: float
+) -> DataFrame:
+    """The nearest target of each query, however far away; nothing if there are no targets.
+
+    The reach is widened in steps, each time for just the queries that are still unanswered.
+    """
+    found, reach_m, limits = [], usual_reach_m, FOR_RANKING
+    while True:
+        roles = {"query_id": query_id, "target_id": target_id, "k": 1}
+        in_reach = nearest(queries, targets, reach_m=reach_m, limits=limits, **roles)
+        found.append(materialize(in_reach))
+        queries = materialize_as_table(queries.join(found[-1], query_id, "left_anti"))
+        if reach_m >= ANY_DISTANCE_M or queries.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        reach_m, limits = reach_m * _REACH_GROWTH, _FOR_DISTANT
+
+
 def nearest(
     queries: DataFrame,
     targets: DataFrame,

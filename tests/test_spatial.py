@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from bistrolake import catalog
 from bistrolake.operators import duplicates
 from bistrolake.plans.inputs import Inputs
-from bistrolake.primitives import nearby
+from bistrolake.primitives import grid, nearby
 from bistrolake.primitives.components import connected_components
 from bistrolake.primitives.grid import CellLimits
-from tests.builders import snapshot, write_tables
+from tests.builders import anchor, snapshot, write_tables
 from tests.support import assert_matches_sql, assert_rows, metres
 
 TIGHT = CellLimits(crowded=30, refined=20)
@@ -109,6 +109,45 @@ def test_best_within_reads_on_until_enough_are_eligible(sides):
     assert_rows(found.select("query", "place", "target", "distance_m"), expected)
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """The pairs that the grid joins directly, before any distance is measured."""
+    met, join = [], grid.skew_join
+
+    def recording(many, few, keys, how="inner"):
+        joined = join(many, few, keys, how)
+        if {"_q0", "_t0"} <= set(joined.columns):
+            met.append(joined)
+        return joined
+
+    monkeypatch.setattr(grid, "skew_join", recording)
+    return met
+
+
+@pytest.mark.parametrize("name", ["coverage_gaps", "neighborhood_leaders", "split_dense_cells"])
+def test_one_huge_circle_adds_no_candidates_to_the_others(spark, tmp_path, meetings, name):
+    places = [(40 + n / 10, -100.0) for n in range(40)]
+    raw = [snapshot(str(lat), latitude=lat + 0.01, longitude=lng) for lat, lng in places]
+    anchors = [anchor(n, *place) for n, place in enumerate(places)]
+    counts = []
+    for huge in ([], [anchor(99, 42.0, -100.0, radius_m=900_000)]):
+        data_dir = write_tables(tmp_path / str(len(huge)), raw_listings=raw, anchors=anchors + huge)
+        meetings.clear()
+        found = catalog.jobs()[name](spark, data_dir)
+        assert_matches_sql(found, catalog.defining_sql(name), data_dir)
+        counts.append(sum(pairs.where("radius_m <= 3000").count() for pairs in meetings))
+    assert 0 < counts[0] == counts[1] < len(places) ** 2 / 2
+
+
+def test_a_remote_listing_meets_few_anchors(spark, tmp_path, meetings):
+    anchors = [anchor(n, 40 + n // 25 / 10, -100 + n % 25 / 10) for n in range(500)]
+    raw = [snapshot(str(lat), latitude=lat, longitude=lng) for lat, lng in [(30, -90), (39.7, -99)]]
+    data_dir = write_tables(tmp_path, raw_listings=raw, anchors=anchors)
+    found = catalog.jobs()["nearest_anchor"](spark, data_dir)
+    assert_matches_sql(found, catalog.defining_sql("nearest_anchor"), data_dir)
+    assert 0 < sum(pairs.count() for pairs in meetings) < len(anchors) / 5
+
+
 def test_components_of_a_chain_a_hub_and_a_ring(spark):
     edges = [
         *((f"chain{n}", f"chain{n + 1}") for n in range(150)),
