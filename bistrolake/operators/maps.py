@@ -11,6 +11,7 @@ from bistrolake.functions.listing import popularity_key
 from bistrolake.primitives.joins import salted_join
 
 GRID_LEVELS = (0, 2, 4, 6, 8, 10)
+REQUESTS_PER_SALT = 50_000
 
 
 def mappable_listings(listings: DataFrame) -> DataFrame:
@@ -18,9 +19,10 @@ def mappable_listings(listings: DataFrame) -> DataFrame:
     return listings.dropna(subset=["latitude", "longitude"])
 
 
-def marker_labels(dimension: DataFrame) -> DataFrame:
+def marker_labels(dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Position, tooltip and popup lines of each mappable row, as plain text without markup."""
     return mappable_listings(dimension).select(
+        *keep,
         "id",
         "latitude",
         "longitude",
@@ -71,5 +73,5 @@ def locate_listings(restaurants: DataFrame, requests: DataFrame) -> DataFrame:
     shown = ["name", "city", "latitude", "longitude"]
     known = restaurants.selectExpr("id AS listing_id", "true AS found", *shown)
     asked = requests.select("request_id", "listing_id").distinct()
-    located = salted_join(asked, known, ["listing_id"], ["request_id"], 50_000, how="left")
+    located = salted_join(asked, known, ["listing_id"], ["request_id"], REQUESTS_PER_SALT, "left")
     return located.selectExpr("request_id", "listing_id", "found IS NOT NULL AS found", *shown)

@@ -8,9 +8,10 @@ from bistrolake.functions.dates import minute_of_week
 from bistrolake.functions.hours import span_covers, week_spans
 from bistrolake.functions.listing import popularity_key
 from bistrolake.operators.curation import keep_located
+from bistrolake.operators.maps import REQUESTS_PER_SALT
 from bistrolake.primitives.components import with_component
 from bistrolake.primitives.grid import CellLimits
-from bistrolake.primitives.joins import skew_join
+from bistrolake.primitives.joins import salted_join, skew_join
 from bistrolake.primitives.nearby import POINT, SurfaceIndex, best_within, block_of, nearest
 from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.scratch import materialize
@@ -85,9 +86,8 @@ def open_alternatives(
     minute = minute_of_week(F.col("requested_at")).alias("minute")
     asked = requests.distinct().select("request_id", F.expr("listing_id AS id"), minute)
     occasion = [*POINT, "minute"]
-    let_down = materialize(
-        skew_join(asked, places, ["id"]).where(~is_open).select("request_id", *occasion)
-    )
+    named = salted_join(asked, places, ["id"], ["request_id"], REQUESTS_PER_SALT)
+    let_down = materialize(named.where(~is_open).select("request_id", *occasion))
     alternatives = best_within(
         let_down.select(*occasion).distinct(),
         places.where("size(spans) > 0"),

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Any key outside the heaviest thousand holds less than a thousandth of the rows.
-MAX_SALTED_KEYS = 1000
+from bistrolake.sources.scratch import materialize_as_table
 
 
 def skew_join(
@@ -41,18 +40,18 @@ def salted_join(
     and its rows in `other` are repeated for each share. Unlike `skew_join` this also balances a
     key that is small in bytes but has many partners. `many` is read twice.
     """
-    hot_keys = F.broadcast(
+    # As a table their size is known, so Spark broadcasts the hot keys only while they are few.
+    hot_keys = materialize_as_table(
         many.groupBy(*keys)
         .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
         .select(F.struct(*keys).alias("_hot_key"), "_salts")
     )
 
     def with_salt(df: DataFrame, salt: str) -> DataFrame:
         # Structs compare null fields as equal, so a flood of null keys is dealt out too.
-        counted = df.withColumn("_hot_key", F.struct(*keys)).join(hot_keys, "_hot_key", "left")
+        keyed = df.withColumn("_hot_key", F.struct(*keys))
+        counted = skew_join(keyed, hot_keys, ["_hot_key"], "left")
         return counted.selectExpr(*df.columns, f"{salt} AS _salt")
 
     left = with_salt(many, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")

@@ -64,6 +64,13 @@ def test_skew_join_refuses_keys_that_would_hash_differently(spark):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_salted_join_deals_out_every_one_of_many_hot_keys(shuffling_spark):
+    events = shuffling_spark.range(1500 * 60).selectExpr("id % 1500 AS key", "id")
+    salted = salted_join(events, events.select("key").distinct(), ["key"], ["id"], rows_per_salt=1)
+    tasks = salted.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_deals_out_hot_keys(shuffling_spark, how):
     events = skewed_events(shuffling_spark).withColumn("key", F.expr("IF(key > 60, NULL, key)"))
