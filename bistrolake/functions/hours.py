@@ -14,26 +14,31 @@ from bistrolake.functions.json_text import parse_json
 # Weekday names by number, from 0.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_BLOCKS = "array<struct<open:array<struct<day:{},start:string,end:string,is_overnight:{}>>>>"
+_ENTRY_FIELDS = ("day", "start", "end", "is_overnight")
+_BLOCKS = "array<struct<open:array<struct<day:{0},start:{0},end:{0},is_overnight:{0}>>>>"
 
 
 def hour_blocks(business_hours: Column) -> Column:
-    """The blocks of an hours text, each with its `open` array; null if it is no JSON array."""
-    return parse_json(business_hours, _BLOCKS.format("bigint", "boolean"), _unquoted_blocks)
+    """The blocks of an hours text, each with its `open` array; null if it is no JSON array.
 
+    The source sometimes quotes days and flags, so every field is read as text.
+    """
+    return parse_json(business_hours, _BLOCKS.format("string"), _blocks_of_variant)
+
+
+def _blocks_of_variant(variant: Column) -> Column:
+    """A variant prints `3.0` as `3`. So that it cannot pass for an integer, it is left out."""
 
-def _unquoted_blocks(variant: Column) -> Column:
-    """The source sometimes quotes days and flags. Such blocks are read as text and then typed."""
+    def as_text(value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).startswith("DECIMAL"), value.try_cast("string"))
 
-    def unquoted(entry: Column) -> Column:
-        day, flag = entry["day"], entry["is_overnight"]
-        day = F.when(day.rlike(r"^-?[0-9]+\z"), day.try_cast("bigint"))
-        flag = F.when(flag.rlike(r"(?i)^(true|false)\z"), flag.try_cast("boolean"))
-        return entry.withField("day", day).withField("is_overnight", flag)
+    def spelt_out(entry: Column) -> Column:
+        fields = (as_text(entry[name]).alias(name) for name in _ENTRY_FIELDS)
+        return F.when(entry.isNotNull(), F.struct(*fields))
 
-    blocks = variant.try_cast(_BLOCKS.format("string", "string"))
     return F.transform(
-        blocks, lambda block: block.withField("open", F.transform(block["open"], unquoted))
+        variant.try_cast(_BLOCKS.format("variant")),
+        lambda block: block.withField("open", F.transform(block["open"], spelt_out)),
     )
 
 
@@ -58,11 +63,12 @@ def day_number(name: Column) -> Column:
 
 def period_fields(entry: Column) -> Column:
     """One element of an `open` array as a period. An unreadable field is null."""
+    day, flag = entry["day"], entry["is_overnight"]
     return F.struct(
-        entry["day"].alias("day_of_week"),
+        F.when(day.rlike(r"^-?[0-9]+\z"), day.try_cast("bigint")).alias("day_of_week"),
         parse_hhmm(entry["start"]).alias("start_time"),
         parse_hhmm(entry["end"]).alias("end_time"),
-        entry["is_overnight"].alias("is_overnight"),
+        F.when(flag.rlike(r"(?i)^(true|false)\z"), flag.try_cast("boolean")).alias("is_overnight"),
     )
 
 

@@ -1,5 +1,6 @@
 """Reading JSON text that may be cut off, malformed or of an unexpected shape."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ _STRICT_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
 }
+# A variant lists its keys in alphabetical order, in which this one must also follow "value".
+_SEAL = f"z{uuid.uuid4().hex[:12]}"
 
 
 def parse_json(
@@ -20,19 +23,22 @@ def parse_json(
     """Read well-formed JSON as `data_type`, and anything else as null.
 
     A part of another shape becomes null alone and its siblings survive. Spark's readers ignore
-    whatever follows the first value, so the text is enclosed in an object whose last field is
-    reached only if the text ended properly. The fast typed reader is tried first. Text that does
-    not fit it is read as a variant and converted by `from_variant`, or else by a cast.
+    whatever follows the first value, so the text is enclosed in an object and counts only if the
+    very next key is one that it cannot have guessed. The fast typed reader is tried first. Text
+    that does not fit it is read as a variant and converted by `from_variant`, or else by a cast.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     convert = from_variant or (lambda variant: variant.try_cast(data_type))
-    loose = F.try_parse_json(enclosed).try_cast("struct<value:variant,ended:boolean>")
-    retried = evaluate_once(loose, lambda parsed: F.when(parsed["ended"], convert(parsed["value"])))
+    loose = F.try_variant_get(F.try_parse_json(enclosed), f"$.{_SEAL}", "map<string,variant>")
+
+    def unsealed(entries: Column) -> Column:
+        return F.when(F.map_keys(entries) == F.expr(f"array('value', '{_SEAL}')"), entries["value"])
 
     def typed_or_retried(parsed: Column) -> Column:
-        return F.when(parsed["problem"].isNotNull(), retried).when(parsed["ended"], parsed["value"])
+        retried = convert(evaluate_once(loose, unsealed))
+        return F.when(parsed["problem"].isNotNull(), retried).otherwise(unsealed(parsed[_SEAL]))
 
-    schema = f"struct<value:{data_type},ended:boolean,problem:string>"
+    schema = f"struct<{_SEAL}:map<string,{data_type}>,problem:string>"
     return evaluate_once(F.from_json(enclosed, schema, _STRICT_SYNTAX), typed_or_retried)
 
 

@@ -2,10 +2,10 @@ SELECT
     id,
     [
         if(json_type(entry) = 'OBJECT', {
-            'day': try_cast(nullif(regexp_extract(entry ->> 'day', '^-?\d+$'), '') AS BIGINT),
+            'day': entry ->> 'day',
             'start': entry ->> 'start',
             'end': entry ->> 'end',
-            'is_overnight': (MAP {'true': true, 'false': false})[lower(entry ->> 'is_overnight')]
+            'is_overnight': entry ->> 'is_overnight'
         }, NULL)
         FOR entry IN from_json(block -> 'open', '["JSON"]')
     ] AS open

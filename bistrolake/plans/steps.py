@@ -143,7 +143,7 @@ def with_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_hour_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each block of those texts with its periods, whose times are still text."""
+    """Each block of those texts with its periods, whose fields are still text."""
     return curation.explode_hour_blocks(with_hours(spark, data_dir))
 
 

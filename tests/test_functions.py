@@ -85,6 +85,32 @@ def test_titles_come_only_from_well_formed_arrays(check):
     check(listing.category_titles, ["string"], cases)
 
 
+@pytest.mark.parametrize("suffix", [',"x":1', ',"value":[]', '],"x":[1', '},"x":{"y":1', "}}"])
+def test_nothing_may_follow_the_first_value(check, suffix):
+    for array in ('[{"title": "A"}]', '[{"title": "A"}, 3]'):
+        check(listing.category_titles, ["string"], [(array + suffix, [])])
+        check(json_text.is_json_array_or_null, ["string"], [(array + suffix, False)])
+    check(hours.usable_periods, ["string"], [(builders.hours((0, "1100", "1400")) + suffix, [])])
+
+
+@pytest.mark.parametrize("sibling", ["", ", 7"])
+def test_period_fields_read_alike_whatever_stands_beside_them(check, sibling):
+    def day_and_start(business_hours):
+        period = hours.period_fields(hours.hour_blocks(business_hours)[0]["open"][0])
+        return F.array(period["day_of_week"], period["start_time"])
+
+    entries = [
+        ('"day": 3.0, "start": "1100"', [None, 39_600]),
+        ('"day": 3, "start": 1100.0', [3, None]),
+        ('"day": "3", "start": 1100.0', [3, None]),
+        ('"day": "3", "start": 1100', [3, 39_600]),
+        ('"day": 3e0, "start": "1100"', [None, 39_600]),
+    ]
+    cases = [(f'[{{"open": [{{{entry}}}{sibling}]}}]', expected) for entry, expected in entries]
+    repeated_key = ('[{"open": [{"day": "3", "start": "1100", "x": 1, "x": 2}]}]', [3, 39_600])
+    check(day_and_start, ["string"], [*cases, repeated_key])
+
+
 def test_json_arrays_and_null_are_told_from_other_text(check):
     sound = [None, "null", " null\n", "[]", '[1, "a", {"b": [2]}]']
     faulty = ["", "NULL", "{}", '"[]"', "[1,]", "[] []", "[NaN]", "[", '["\\x"]']
