@@ -1,4 +1,4 @@
-"""Declared data-quality checks. All checks of a table are answered by one aggregation."""
+"""Declared data-quality checks. Those on single rows of a table share one aggregation."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,13 +16,14 @@ class Check:
 
     `prepare` adds any columns that the rule needs, without adding or dropping rows. `offends`
     marks the rows that break it. `observed` is the aggregate reported, which must be zero unless
-    the rule `needs_some`.
+    the rule `needs_some`. A rule with `prepare` instead has a function that counts on the bare
+    table, so that only the search for offenders pays for the preparation.
     """
 
     name: str
     column: str
     offends: Column
-    observed: Column
+    observed: Column | Callable[[DataFrame], Column]
     severity: str = "error"
     needs_some: bool = False
     prepare: Callable[[DataFrame], DataFrame] | None = None
@@ -52,31 +53,41 @@ def check_invalid_percent(column: str, low: float, high: float) -> Check:
 def check_accepted_values(column: str, values: Sequence[object]) -> Check:
     """Every value is null or listed. Observes the distinct other values."""
     offends = ~F.col(column).isin(*values)
-    return Check("accepted_values", column, offends, _count_values(column, offends))
+    others = F.count_distinct(F.when(offends, F.col(column)))
+    return Check("accepted_values", column, offends, others)
 
 
 def check_unique(column: str) -> Check:
     """No value repeats. Observes the values that do."""
     flag = f"_{column}_repeats"
 
+    def repeated(df: DataFrame) -> DataFrame:
+        return _value_counts(df, column).where("count > 1")
+
+    def observe(df: DataFrame) -> Column:
+        return repeated(df).selectExpr("count(*)").scalar()
+
     def prepare(df: DataFrame) -> DataFrame:
-        return _flag_members(df, df.groupBy(column).count().where("count > 1"), column, flag)
+        return _flag_members(df, repeated(df), column, flag)
 
-    offends = F.isnotnull(flag)
-    return Check("unique", column, offends, _count_values(column, offends), prepare=prepare)
+    return Check("unique", column, F.isnotnull(flag), observe, prepare=prepare)
 
 
 def check_foreign_key(
     column: str, parent: DataFrame, key: str, name: str = "foreign_key", severity: str = "error"
 ) -> Check:
     """Every value is null or a `key` of `parent`. Observes the rows with another value."""
-    flag = f"_{column}_{name}"
+    flag, keys = f"_{column}_{name}", parent.selectExpr(f"{key} AS {column}")
+
+    def observe(df: DataFrame) -> Column:
+        strangers = _value_counts(df, column).join(keys, column, "left_anti")
+        return strangers.selectExpr("coalesce(sum(count), 0)").scalar()
 
     def prepare(df: DataFrame) -> DataFrame:
-        return _flag_members(df, parent.selectExpr(f"{key} AS {column}").distinct(), column, flag)
+        return _flag_members(df, keys.distinct(), column, flag)
 
     offends = F.isnotnull(column) & F.isnull(flag)
-    return Check(name, column, offends, F.count_if(offends), severity, prepare=prepare)
+    return Check(name, column, offends, observe, severity, prepare=prepare)
 
 
 def check_known_values(column: str, known: DataFrame) -> Check:
@@ -99,14 +110,16 @@ class TableChecks:
 
     def report(self) -> DataFrame:
         """One row per check, with what it `observed` and a `status` of pass, warn or fail."""
-        results = []
+        measures, results = [], []
         for check in self.checks:
-            passes = check.observed > 0 if check.needs_some else check.observed == 0
+            observed = check.observed(self.table) if check.prepare else check.observed
+            measures.append(observed.cast("double").alias(f"observed_{len(results)}"))
+            observed = F.col(f"observed_{len(results)}")
+            passes = observed > 0 if check.needs_some else observed == 0
             otherwise = "warn" if check.severity == "warn" else "fail"
-            status = F.when(passes, "pass").otherwise(otherwise)
-            observed = check.observed.cast("double").alias("observed")
-            results.append(F.struct(*self._labels(check), observed, status.alias("status")))
-        return self._prepared().agg(F.array(*results).alias("rows")).select(F.inline("rows"))
+            status = F.when(passes, "pass").otherwise(otherwise).alias("status")
+            results.append(F.struct(*self._labels(check), observed.alias("observed"), status))
+        return self.table.agg(*measures).select(F.inline(F.array(*results)))
 
     def offenders(self, key: str) -> DataFrame:
         """Per check and value of `key`, which is returned as `id`, the rows that offend."""
@@ -137,8 +150,8 @@ def has_passed(report: DataFrame) -> bool:
     return report.where("status = 'fail'").isEmpty()
 
 
-def _count_values(column: str, offends: Column) -> Column:
-    return F.count_distinct(F.when(offends, F.col(column)))
+def _value_counts(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.isnotnull(column)).groupBy(column).count()
 
 
 def _flag_members(df: DataFrame, values: DataFrame, column: str, flag: str) -> DataFrame:
