@@ -18,7 +18,7 @@ from bistrolake.sources.warehouse import Warehouse
 CHECKS_FAILED = 1
 
 # Options of `run` that are handed to the job if it has a parameter of that name.
-_JOB_OPTIONS = ("target", "redo")
+_JOB_OPTIONS = ("target", "csv_dir", "redo", "term", "skip_refresh")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -36,8 +36,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     job = catalog.jobs()[args.job]
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{args.job} takes no --{name}")
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    for name in options.keys() - {parameter.name for parameter in parameters}:
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+    for parameter in parameters:
+        if parameter.default is parameter.empty and parameter.name not in options:
+            parser.error(f"{args.job} needs --{parameter.name.replace('_', '-')}")
     result = job(spark or build_session(), args.source, **options)
     _deliver(result, args)
     is_report = {"check_name", "status"} <= set(result.columns)
@@ -62,10 +66,14 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> int:
         f"{figures.subtitle}; rating {figures.rating_text}; "
         f"popularity {figures.popularity_text}; cities {figures.n_cities}"
     )
-    if args.view == "markers":
+    if args.locate:
+        result = maps.marker_labels(search.lookup_listing(dimension, args.locate))
+    elif args.view == "markers":
         result = maps.marker_labels(found)
     elif args.view == "clusters":
         result = maps.cluster_points(found)
+    elif args.view == "facets":
+        result = search.facet_options(dimension)
     else:
         limit = None if args.output else args.rows
         result = search.rank_by_popularity(search.result_table(found), limit)
@@ -98,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help="folder that the job reads")
     run.add_argument("--target", help="warehouse folder, for jobs that publish tables")
+    run.add_argument("--csv-dir", help="folder of the hand-kept lookups, for apply_lookup_edits")
+    run.add_argument("--term", help="what to search for, for plan_page_requests")
+    run.add_argument(
+        "--skip-refresh", action="store_true", help="use the marts as they are, for serve_dashboard"
+    )
     run.add_argument(
         "--redo",
         action="append",
@@ -114,5 +127,6 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument(
         "--carry-overnight", action="store_true", help="count hours past midnight on the next day"
     )
-    find.add_argument("--view", choices=("table", "markers", "clusters"), default="table")
+    find.add_argument("--view", choices=("table", "markers", "clusters", "facets"), default="table")
+    find.add_argument("--locate", metavar="ID", help="show this restaurant, whatever the filters")
     return parser

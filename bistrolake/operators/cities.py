@@ -66,6 +66,28 @@ def suggest_aliases(review: DataFrame, known_cities: DataFrame, max_edits: int =
     return closest.select("raw_city", "n_listings", "canonical_city", "edit_distance", "n_tied")
 
 
+def sure_aliases(dimension: DataFrame, aliases: DataFrame, known_cities: DataFrame) -> DataFrame:
+    """New alias rows for the unrecognised cities that have one closest match, within one edit."""
+    suggested = suggest_aliases(unknown_city_review(dimension, known_cities), known_cities, 1)
+    sure = suggested.where("n_tied = 1").select("raw_city", "canonical_city")
+    return sure.join(aliases, "raw_city", "left_anti")
+
+
+def edit_effects(
+    before: DataFrame, after: DataFrame, added: DataFrame, known_cities: DataFrame
+) -> DataFrame:
+    """Per city of two dimensions: its rows in each, the alias `added` for it, and if it warns."""
+    sides = before.selectExpr("city", "false AS is_after").union(after.selectExpr("city", "true"))
+    return (
+        sides.groupBy("city")
+        .agg(F.expr("count_if(NOT is_after) AS n_before"), F.expr("count_if(is_after) AS n_after"))
+        .join(added.toDF("city", "mapped_to"), "city", "left")
+        .join(known_cities.selectExpr("city", "true AS is_known").distinct(), "city", "left")
+        .withColumn("still_warns", F.expr("n_after > 0 AND city IS NOT NULL AND is_known IS NULL"))
+        .drop("is_known")
+    )
+
+
 def audit_aliases(aliases: DataFrame, known_cities: DataFrame, staged: DataFrame) -> DataFrame:
     """Per alias key: whether it repeats, conflicts, chains or leads astray, and how it is used."""
     keys = aliases.selectExpr("raw_city AS canonical_city", "true AS is_key").distinct()

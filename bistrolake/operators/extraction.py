@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from bistrolake.operators.paging import CELL
 from bistrolake.operators.payloads import (
     explode_listings,
-    parse_responses,
+    parse_bodies,
     served_responses,
     snapshots_of,
 )
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ordered import slice_in_order, with_total_before
-from bistrolake.sources.schemas import LOADED_LISTINGS, LOADED_PAYLOAD
+from bistrolake.primitives.parallel import spread
+from bistrolake.sources.schemas import LANDED_LISTINGS, LOADED_LISTINGS, LOADED_PAYLOAD
 
 
 def extract_listings(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """The listings of `runs` in `fetch_order`, with the payload fields that `cells` carry."""
-    return explode_listings(_pages_in_order(cells, runs)).selectExpr(
+    offsets = _pages_in_order(cells, runs).select("response_id", "earlier_in_run")
+    pages = cells.selectExpr(*CELL, "inline(kept_pages)").join(offsets, "response_id")
+    return explode_listings(pages).selectExpr(
         "run_id",
         "earlier_in_run + page_pos AS fetch_order",
         "anchor_id",
@@ -31,19 +34,33 @@ def extract_listings(cells: DataFrame, runs: DataFrame) -> DataFrame:
 def raw_rows(pages: DataFrame, cells: DataFrame, runs: DataFrame, first_seq: int) -> DataFrame:
     """The listings of `runs` as raw rows, with `ingest_seq` counting up from `first_seq`.
 
-    Numbers are worked out on page summaries, so the bodies are shuffled once and never sorted.
+    Numbers are worked out on page summaries, so the bodies are shuffled once. Only those of kept
+    responses that were logged more than once are sorted, to drop their copies.
     """
     numbered = with_total_before(_pages_in_order(cells, runs), "earlier", F.col("n_listings"))
     offsets = numbered.select("response_id", "earlier_in_run", "earlier")
-    kept = served_responses(pages).dropDuplicates(["response_id"]).join(offsets, "response_id")
+    served = served_responses(pages)
+    wanted = offsets.join(served.groupBy("response_id").count(), "response_id")
+    logged = spread(served, "response_id").join(wanted.hint("shuffle_hash"), "response_id")
+    once_each = logged.where("count > 1").dropDuplicates(["response_id"])
+    kept = logged.where("count = 1").union(once_each)
     numbers = {
         "fetch_order": F.expr("earlier_in_run + page_pos"),
         "ingest_seq": F.expr(f"earlier + page_pos + {first_seq}"),
     }
-    snapshots = snapshots_of(parse_responses(kept, LOADED_PAYLOAD))
+    snapshots = snapshots_of(parse_bodies(kept, LOADED_PAYLOAD))
     return snapshots.withColumns(numbers).select(*LOADED_LISTINGS)
 
 
+def landed_rows(responses: DataFrame, first_seq: int) -> DataFrame:
+    """All listings of distinct parsed responses, with `ingest_seq` counting up from `first_seq`."""
+    sizes = responses.selectExpr("response_id", "size(listings) AS n").where("n > 0")
+    offsets = with_total_before(slice_in_order(sizes, ["response_id"]), "earlier", F.col("n"))
+    placed = responses.join(offsets.select("response_id", "earlier"), "response_id")
+    snapshots = snapshots_of(placed)
+    return snapshots.selectExpr(*LANDED_LISTINGS, f"earlier + page_pos + {first_seq} AS ingest_seq")
+
+
 def next_ingest_seq(raw: DataFrame) -> int:
     """The first sequence number above all those of a raw history."""
     return raw.selectExpr("coalesce(max(ingest_seq) + 1, 0)").first()[0]
@@ -53,5 +70,5 @@ def _pages_in_order(cells: DataFrame, runs: DataFrame) -> DataFrame:
     """The kept pages of `runs`, each with the number of listings `earlier_in_run`."""
     wanted = skew_join(cells, runs.select("run_id"), ["run_id"], "left_semi")
     kept = wanted.selectExpr(*CELL, "inline(kept_pages)").where("n_listings > 0")
-    sliced = slice_in_order(kept, [*CELL, "page_offset"])
+    sliced = slice_in_order(kept.drop("listings"), [*CELL, "page_offset"])
     return with_total_before(sliced, "earlier_in_run", F.col("n_listings"), by=["run_id"])

@@ -1,6 +1,7 @@
 """The raw history over time: quarters, versions, closures and the state at a past moment."""
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -199,10 +200,20 @@ def popularity_movers(raw: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
-def stamped_quarters(raw: DataFrame) -> list[date]:
-    """The first day of each quarter in which anything was loaded, in order."""
-    quarters = with_quarter(_stamped(raw)).select("quarter_start").distinct()
-    return sorted(row.quarter_start for row in quarters.collect())
+def quarter_fingerprints(raw: DataFrame, aliases: DataFrame) -> dict[date, str]:
+    """Per quarter in which anything was loaded, a text that changes whenever its dimension may.
+
+    It sums hashes of the aliases and of all snapshots up to the end of the quarter.
+    """
+
+    def total_hash(*columns: str) -> Column:
+        return F.expr(f"coalesce(sum(decimal(0) + xxhash64({', '.join(columns)})), 0)")
+
+    per_quarter = with_quarter(_stamped(raw)).groupBy("quarter_start")
+    hashes = dict(sorted(per_quarter.agg(total_hash("id", *SNAPSHOT_ORDER)).collect()))
+    (of_aliases,) = aliases.select(total_hash("to_json(struct(raw_city, canonical_city))")).first()
+    so_far = accumulate(map(int, hashes.values()))
+    return {day: f"{of_aliases}/{total}" for day, total in zip(hashes, so_far, strict=True)}
 
 
 def dimension_intervals(raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -10,22 +10,25 @@ from bistrolake.sources.scratch import materialize
 _STAMP = f"struct({', '.join(SNAPSHOT_ORDER)})"
 
 
-def assess_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `is_newest` to stamped snapshots, one per listing: whether no stored row is newer.
+def unbeaten_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """Of snapshots, one per listing, those than which no stored row is newer.
 
     Closed listings have no row in the marts, so the history has to decide. Only its rows since
     the earliest arrival can win, which lets the scan skip all older files.
     """
-    earliest = arrivals.agg(F.min("ingestion_timestamp")).scalar()
-    rivals = newest_snapshots(history.where(F.col("ingestion_timestamp") >= earliest))
-    contested = arrivals.join(rivals.selectExpr("id", f"{_STAMP} AS stored"), "id")
-    beaten = materialize(contested.where(f"stored > {_STAMP}").select("id", "stored"))
-    assessed = arrivals.join(beaten, "id", "left")
-    return assessed.selectExpr(*arrivals.columns, "stored IS NULL AS is_newest")
+    is_stamped = "count(ingestion_timestamp) = count(*)"
+    (earliest,) = arrivals.selectExpr(
+        f"IF({is_stamped}, unix_micros(min(ingestion_timestamp)), NULL)"
+    ).first()
+    if earliest is not None:
+        history = history.where(f"ingestion_timestamp >= timestamp_micros({earliest})")
+    rivals = newest_snapshots(history).selectExpr("id", f"{_STAMP} AS stored")
+    beaten = materialize(arrivals.join(rivals, "id").where(f"stored > {_STAMP}").select("id"))
+    return arrivals.join(beaten, "id", "left_anti")
 
 
 def dimension_actions(assessed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a merge did to each assessed listing, beside the values that it has afterwards."""
+    """What a merge did to each `(id, is_newest)`, beside the values that it has afterwards."""
     values = "struct(city, name, rating, popularity_score, ingestion_timestamp)"
     action = """
         CASE WHEN was_listed IS NULL AND now IS NOT NULL THEN 'insert'
@@ -62,6 +65,23 @@ def hours_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def listing_footprints(raw: DataFrame, dimension: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per listing: its rows in the raw table and both marts, and its values in the dimension."""
+    values = "min(struct(city, name, popularity_score, ingestion_timestamp)) AS now"
+    periods = hours.groupBy(F.expr("restaurant_id AS id")).agg(F.expr("count(*) AS n_periods"))
+    return (
+        raw.groupBy("id")
+        .agg(F.expr("count(*) AS n_snapshots"), F.expr("count(response_id) AS n_landed"))
+        .join(dimension.groupBy("id").agg(F.expr("count(*) AS n"), F.expr(values)), "id", "left")
+        .join(periods, "id", "left")
+        .selectExpr(
+            "id", "n_snapshots", "n_landed",
+            "coalesce(n, 0) AS n_dimension", "coalesce(n_periods, 0) AS n_periods",
+            "now.name", "now.city", "now.popularity_score", "now.ingestion_timestamp",
+        )
+    )
+
+
 def orphaned_hours(dimension: DataFrame, hours: DataFrame) -> DataFrame:
     """The restaurants that have hours rows but no dimension row."""
     stored = _count_rows(hours, "orphan_hours")

@@ -128,7 +128,8 @@ def kept_listings(cells: DataFrame) -> DataFrame:
 def assess_runs(cells: DataFrame) -> DataFrame:
     """Per run: its totals, its `verdict` and, unless that is `accepted`, the `cause`.
 
-    A run has `failed` if a cell broke off, and is `rejected` if a listing lacks an id.
+    A run has `failed` if a cell broke off, and is `rejected` if a listing lacks an id. One that has
+    rows to load has a `version`, which changes with the responses that they come from.
     """
     first_break = f"min(IF({IS_BROKEN}, struct(anchor_id, quadrant, n_pages, outcome), NULL))"
     runs = cells.groupBy("run_id").agg(
@@ -137,6 +138,8 @@ def assess_runs(cells: DataFrame) -> DataFrame:
         F.expr("sum(n_without_id) AS n_without_id"),
         F.expr(f"least({MAX_OFFSET}L, min(found_cap)) AS final_cap"),
         F.expr(f"{first_break} AS broke"),
+        F.expr("bit_xor(IF(n_listings > 0, xxhash64(kept_pages.response_id), NULL)) AS sources"),
+        F.expr("min(array_min(kept_pages.response_id)) AS first_response"),
     )
     verdict = """
         CASE WHEN broke IS NOT NULL THEN 'failed'
@@ -151,4 +154,5 @@ def assess_runs(cells: DataFrame) -> DataFrame:
              WHEN n_without_id > 0 THEN format_string('listings without id: %d', n_without_id)
         END AS cause
     """
-    return runs.selectExpr("*", verdict, cause).drop("broke")
+    version = "IF(broke IS NULL AND n_without_id = 0, sources, NULL) AS version"
+    return runs.selectExpr("*", verdict, cause, version).drop("broke", "sources")

@@ -45,10 +45,14 @@ def served_responses(pages: DataFrame) -> DataFrame:
     return pages.where(f"http_status = {HTTP_OK}")
 
 
+def parse_bodies(responses: DataFrame, fields: Fields) -> DataFrame:
+    """Put `listings` in place of each body; null if it is unreadable."""
+    return responses.withColumn("listings", body_listings(struct_type(fields))).drop("body")
+
+
 def parse_responses(pages: DataFrame, fields: Fields) -> DataFrame:
-    """The served responses, with `listings` in place of the body; null if it is unreadable."""
-    served = served_responses(pages)
-    return served.withColumn("listings", body_listings(struct_type(fields))).drop("body")
+    """`parse_bodies` of the served responses."""
+    return parse_bodies(served_responses(pages), fields)
 
 
 def read_search_pages(pages: DataFrame, fields: Fields = TYPED_PAYLOAD) -> DataFrame:

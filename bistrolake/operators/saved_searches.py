@@ -10,18 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bistrolake.functions.hours import covers_moment, day_number, usable_periods
+from bistrolake.functions.hours import covers_moment, day_number, is_usable, usable_periods
 from bistrolake.operators.search import (
     DEFAULT_TIME,
+    average_scores,
+    distinct_cities,
     facet_tags,
     format_kpis,
     headline_figures,
+    match_counts,
     result_order,
     row_tags,
 )
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.ordered import number_rows
-from bistrolake.sources.scratch import materialize
+from bistrolake.primitives.ordered import number_rows, number_selections, slice_in_order
+from bistrolake.sources.scratch import materialize, materialize_as_table
 
 # The column of a saved search that holds its choice for each facet, most selective first.
 _CHOICES = {"city": "cities", "category": "categories", "transaction": "transactions"}
@@ -31,10 +34,45 @@ _ANY = "array(named_struct('facet', 'any', 'facet_value', ''))"
 def saved_search_results(dimension: DataFrame, searches: DataFrame) -> DataFrame:
     """The full ranked result of every search."""
     columns = ["id", "name", "city", "popularity_score"]
-    found = _match(materialize(_profiles(dimension, columns)), _filters(searches))
-    found = found.select("search_id", *columns)
-    ranked = number_rows(found, result_order(), "row_pos", by=["search_id"])
-    return ranked.select("search_id", "row_pos", *columns)
+    return _ranked_matches(_profiles(dimension, columns), searches, columns)
+
+
+def whole_results(dimension: DataFrame, hours: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every search's matches as whole dimension rows with `row_pos`, open as `hours` says."""
+    columns = dimension.drop("categories", "business_hours").columns
+    period = F.struct("day_of_week", "start_time", "end_time", "is_overnight")
+    periods = hours.where(is_usable(period)).groupBy(F.expr("restaurant_id AS id"))
+    listed = dimension.join(periods.agg(F.collect_set(period).alias("listed")), "id", "left")
+    profiles = _profiles(listed, columns, periods=F.col("listed"))
+    return materialize_as_table(_ranked_matches(profiles, searches, columns))
+
+
+def page_figures(
+    found: DataFrame,
+    dimension: DataFrame,
+    searches: DataFrame,
+    markers: DataFrame,
+    choices: DataFrame,
+) -> DataFrame:
+    """Per search, from its `whole_results`: the headline figures and the restaurant picked."""
+    with_empty = found.unionByName(searches.select("search_id"), allowMissingColumns=True)
+    figures = with_empty.groupBy("search_id").agg(
+        *match_counts(dimension),
+        *average_scores(),
+        distinct_cities(),
+        F.expr("min(IF(row_pos = 0, id, NULL)) AS top_id"),
+        F.expr("max(ingestion_timestamp) AS newest_at"),
+    )
+    rows = searches.selectExpr("search_id", "selected_row AS row_pos")
+    picked = found.join(rows, rows.columns).select("search_id", "id")
+    located = dimension.join(picked, "id").select("search_id", "id", "latitude", "longitude")
+    return (
+        figures.join(markers.groupBy("search_id").count(), "search_id", "left")
+        .join(located.distinct(), "search_id", "left")
+        .withColumnsRenamed({"count": "n_markers", "id": "selected_id"})
+        .fillna({"n_markers": 0})
+        .withColumn("n_choices", choices.groupBy().count().scalar())
+    )
 
 
 def saved_search_kpis(dimension: DataFrame, searches: DataFrame) -> DataFrame:
@@ -104,13 +142,21 @@ def selected_listings(dimension: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _ranked_matches(profiles: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The profiles are put in order once; each search then only counts its way through them."""
+    found = _match(slice_in_order(materialize(profiles), result_order()), _filters(searches))
+    found = found.select("search_id", "_slice", "_position", *columns)
+    numbered = number_selections(found, "row_pos", ["search_id"])
+    return numbered.select("search_id", "row_pos", *columns)
+
+
+def _profiles(
+    dimension: DataFrame, columns: Sequence[str], periods: Column | None = None
+) -> DataFrame:
     """What searches look at in a dimension row, its `tags` and `periods`, beside `columns`."""
-    return dimension.select(
-        *columns,
-        F.concat(row_tags(), F.expr(_ANY)).alias("tags"),
-        usable_periods(F.col("business_hours")).alias("periods"),
-    )
+    periods = usable_periods(F.col("business_hours")) if periods is None else periods
+    tags = F.concat(row_tags(), F.expr(_ANY))
+    return dimension.select(*columns, tags.alias("tags"), periods.alias("periods"))
 
 
 def _filters(searches: DataFrame) -> DataFrame:

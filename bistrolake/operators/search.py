@@ -93,9 +93,9 @@ def result_order() -> list[Column]:
     return [*popularity_order(), F.asc("city")]
 
 
-def result_table(found: DataFrame) -> DataFrame:
-    """The columns that the page shows, with transaction codes turned into labels."""
-    shown = found.selectExpr(*RESULT_COLUMNS)
+def result_table(found: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns to `keep` and those that the page shows, with transaction codes as labels."""
+    shown = found.selectExpr(*keep, *RESULT_COLUMNS)
     return shown.withColumn("transactions", label_transactions(F.col("transactions")))
 
 
@@ -108,7 +108,7 @@ def rank_by_popularity(found: DataFrame, limit: int | None = None) -> DataFrame:
 
 def listing_at_position(found: DataFrame, position: int) -> DataFrame:
     """The row at a position of the ranked result, counted from 0; none if it is out of range."""
-    return rank_by_popularity(found, limit=max(position + 1, 0)).where(f"row_pos = {position}")
+    return rank_by_popularity(found).where(f"row_pos = try_cast('{position:d}' AS bigint)")
 
 
 def lookup_listing(dimension: DataFrame, listing_id: Column | str) -> DataFrame:

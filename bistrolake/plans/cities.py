@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.operators import cities, proximity
+from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
+from bistrolake.sources import seeds
+from bistrolake.sources.scratch import materialize
+from bistrolake.sources.warehouse import Warehouse
 
 
 def clean_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,27 @@ def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.suggest_aliases(review, Inputs(spark, data_dir).known_cities)
 
 
+def apply_lookup_edits(
+    spark: SparkSession, data_dir: str, csv_dir: str, target: str | None = None
+) -> DataFrame:
+    """Add the sure alias suggestions to the hand-kept file, then rebuild and test both marts.
+
+    Returns each city with its rows before and after. A city that is an alias key is never added, so
+    the job can be run again after a stop. Later jobs on the warehouse keep using the files.
+    """
+    warehouse = Warehouse.open(spark, target)
+    raw = stages.history_of(warehouse, Inputs(spark, data_dir))
+    aliases, known_cities = stages.load_hand_kept(warehouse, csv_dir)
+    before, _ = stages.publish_marts(warehouse, raw, aliases)
+    added = materialize(cities.sure_aliases(before, aliases, known_cities))
+    seeds.add_to_seed(added.orderBy("raw_city"), f"{csv_dir}/{seeds.ALIAS_FILE}")
+
+    aliases, known_cities = stages.load_hand_kept(warehouse, csv_dir)
+    after, _ = stages.publish_marts(warehouse, raw, aliases)
+    stages.check_marts(warehouse, known_cities)
+    return materialize(cities.edit_effects(before, after, added, known_cities))
+
+
 def audit_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find alias keys that repeat listings, conflict, chain, lead astray or are unused."""
     inputs = Inputs(spark, data_dir)

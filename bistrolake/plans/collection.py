@@ -14,10 +14,12 @@ def plan_search_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.number_cells(cells.search_cells(Inputs(spark, data_dir).anchors))
 
 
-def plan_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_page_requests(
+    spark: SparkSession, data_dir: str, term: str = cells.SEARCH_TERM
+) -> DataFrame:
     """List the page requests of the next collection and mark those likely to be refused."""
     inputs = Inputs(spark, data_dir)
-    return cells.next_collection(inputs.anchors, paging.replay_paging(inputs.pages))
+    return cells.next_collection(inputs.anchors, paging.replay_paging(inputs.pages), term)
 
 
 def parse_search_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

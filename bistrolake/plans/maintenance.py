@@ -1,18 +1,20 @@
 """Jobs that change stored tables between refreshes: merges, repairs, compaction and backfills."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bistrolake.operators import curation, history, merging
+from bistrolake.operators import curation, gaps, history, merging
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.parallel import run_concurrently
+from bistrolake.sources import files
+from bistrolake.sources.keyed_table import KeyedTable
 from bistrolake.sources.schemas import DIMENSION
 from bistrolake.sources.scratch import materialize, materialize_as_table
-from bistrolake.sources.sinks import commit_folder, is_committed, read_committed
+from bistrolake.sources.sinks import commit_folder, committed_notes, read_committed
 from bistrolake.sources.warehouse import Warehouse
 
 
@@ -22,15 +24,21 @@ def merge_new_runs(spark: SparkSession, data_dir: str, target: str | None = None
     A target without a dimension first gets that of the history.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    table = warehouse.dimension
-    if not table.exists():
-        table.overwrite(inputs.dimension)
-    arrivals = _assessed_arrivals(inputs, warehouse)
-    before = table.read().join(arrivals, "id", "left_semi")
-    newest = arrivals.where("is_newest")
-    table.upsert(curation.dimension_from_newest(newest, inputs.aliases), remove=newest)
-    after = table.read().join(arrivals, "id", "left_semi")
-    return merging.dimension_actions(arrivals, before, after)
+    table, (aliases, _) = warehouse.dimension, stages.lookups_of(warehouse, inputs)
+
+    def rebuild(raw: DataFrame) -> DataFrame:
+        return curation.dimension_from_raw(raw, aliases)
+
+    collected = _load_for(table, rebuild, inputs, warehouse)
+    newest, replaced = stages.unmerged_changes(warehouse, table, also=collected)
+    ids = collected.select("id").distinct()
+    before = table.read().join(ids, "id", "left_semi")
+    table.upsert(curation.dimension_from_newest(newest, aliases), remove=replaced)
+    warehouse.mark_merged(table, warehouse.raw.n_loads())
+
+    winners = newest.join(collected, ["run_id", "fetch_order"], "left_semi")
+    assessed = ids.join(winners.selectExpr("id", "true AS is_newest"), "id", "left")
+    return merging.dimension_actions(assessed, before, table.read().join(ids, "id", "left_semi"))
 
 
 def merge_opening_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -39,16 +47,19 @@ def merge_opening_hours(spark: SparkSession, data_dir: str, target: str | None =
     A target without an hours table first gets that of the history.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    table = warehouse.hours
-    if not table.exists():
-        table.overwrite(curation.build_hours(inputs.dimension))
-    newest = _assessed_arrivals(inputs, warehouse).where("is_newest")
+    table, (aliases, _) = warehouse.hours, stages.lookups_of(warehouse, inputs)
+
+    def rebuild(raw: DataFrame) -> DataFrame:
+        return curation.build_hours(curation.dimension_from_raw(raw, aliases))
+
+    _load_for(table, rebuild, inputs, warehouse)
+    newest, replaced = stages.unmerged_changes(warehouse, table)
     key = "restaurant_id"
-    before = table.read().join(newest.selectExpr(f"id AS {key}"), key, "left_semi")
-    restaurants = curation.dimension_from_newest(newest, inputs.aliases)
-    after = materialize(curation.build_hours(restaurants))
+    before = table.read().join(replaced.toDF(key), key, "left_semi")
+    after = materialize(curation.build_hours(curation.dimension_from_newest(newest, aliases)))
     changed = materialize(merging.hours_differences(before, after))
     table.upsert(after.join(changed, key, "left_semi"), remove=changed)
+    warehouse.mark_merged(table, warehouse.raw.n_loads())
     return changed
 
 
@@ -68,45 +79,69 @@ def reconcile_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def compact_raw_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a copy of the history with one snapshot per listing and quarter; marts stay equal."""
-    compacted = history.compact_history(Inputs(spark, data_dir).raw)
-    stored = Warehouse.open(spark, target).publish("compacted_raw", compacted, ["quarter_start"])
+    warehouse = Warehouse.open(spark, target)
+    compacted = history.compact_history(stages.history_of(warehouse, Inputs(spark, data_dir)))
+    stored = warehouse.publish("compacted_raw", compacted, ["quarter_start"])
     return stored.select(
         "id", "quarter_start", "ingest_seq", "ingestion_timestamp",
         "rating", "review_count", "is_closed", "n_rows",
     )
 
 
+def fill_gaps_from_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish each listing's newest snapshot with its gaps filled from the last known values.
+
+    They go to `completed_listings`; the raw history stays as it is.
+    """
+    warehouse = Warehouse.open(spark, target)
+    raw = stages.history_of(warehouse, Inputs(spark, data_dir))
+    return warehouse.publish("completed_listings", gaps.fill_gaps(raw))
+
+
 def quarterly_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, redo: Sequence[date] = ()
 ) -> DataFrame:
     """Store the dimension as of the end of each quarter, and report each city over time.
 
-    Each quarter is committed alone. Finished ones are skipped unless they are listed in `redo`,
-    so a stopped backfill continues where it was.
+    Each quarter is committed alone, with a fingerprint of the rows and aliases behind it. It is
+    rebuilt only if these have changed or it is listed in `redo`, so a stopped backfill continues
+    where it was and a late row redoes just the quarters from its own on.
     """
-    inputs = Inputs(spark, data_dir)
-    table = Warehouse.open(spark, target).path("restaurants_by_quarter")
-    folders = {day: f"{table}/quarter_start={day}" for day in history.stamped_quarters(inputs.raw)}
-    pending = [day for day in folders if day in redo or not is_committed(spark, folders[day])]
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    raw, (aliases, _) = stages.history_of(warehouse, inputs), stages.lookups_of(warehouse, inputs)
+    table = warehouse.path("restaurants_by_quarter")
+    built_from = {
+        date.fromisoformat(folder.removeprefix("quarter_start=")): files.read_text(spark, note)
+        for folder, note in committed_notes(spark, table, "inputs").items()
+    }
+    present = history.quarter_fingerprints(raw, aliases)
+    pending = [day for day in present if day in redo or built_from.get(day) != present[day]]
     if pending:
-        intervals = materialize_as_table(history.dimension_intervals(inputs.raw, inputs.aliases))
-        writes = (
-            partial(commit_folder, history.dimension_as_of(intervals, day), folders[day])
-            for day in pending
-        )
-        run_concurrently(spark, *writes)
+        intervals = materialize_as_table(history.dimension_intervals(raw, aliases))
+
+        def rebuild(day: date) -> None:
+            rows = history.dimension_as_of(intervals, day)
+            commit_folder(rows, f"{table}/quarter_start={day}", {"inputs": present[day]})
+
+        run_concurrently(spark, *(partial(rebuild, day) for day in pending))
     stored = read_committed(spark, table, {**DIMENSION, "quarter_start": "date"})
-    return history.city_figures_by_quarter(stored)
+    return history.city_figures_by_quarter(stored.where(stored.quarter_start.isin(*present)))
 
 
-def _assessed_arrivals(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The newest logged snapshot of each listing, and whether it beats the history.
+def _load_for(
+    mart: KeyedTable,
+    rebuild: Callable[[DataFrame], DataFrame],
+    inputs: Inputs,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """Start a missing mart from the history, then load the logged runs and return their rows.
 
-    A warehouse with a raw table gets the new runs too, so that its next rebuild agrees.
+    The raw table thereby remembers every merged snapshot, also of listings that have closed.
     """
-    if warehouse.raw.exists():
-        rows = stages.load_runs(warehouse, inputs.raw, inputs.pages)
-    else:
-        rows = inputs.unloaded
-    arrivals = materialize_as_table(curation.newest_snapshots(rows))
-    return merging.assess_arrivals(arrivals, stages.history_of(warehouse, inputs.raw))
+    if not mart.exists():
+        warehouse.raw.import_history(inputs.raw)
+        mart.overwrite(rebuild(warehouse.raw.read()))
+        warehouse.mark_merged(mart, warehouse.raw.n_loads())
+    return stages.load_runs(warehouse, inputs.raw, inputs.pages)

@@ -7,42 +7,48 @@ from bistrolake.operators import gates, opening_hours
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.parallel import spread_small_scan
+from bistrolake.sources.schemas import STORED_LISTINGS
+from bistrolake.sources.scratch import materialize_as_table
 from bistrolake.sources.warehouse import Warehouse
 
 
 def raw_quality_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the raw gate on the whole history and record the verdict; see `quality.has_passed`."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    report, _ = stages.check_raw(warehouse, stages.history_of(warehouse, inputs.raw))
+    report, _ = stages.check_raw(warehouse, stages.history_of(warehouse, inputs))
     return report
 
 
 def mart_quality_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test the published marts and record the verdict; see `quality.has_passed`."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    stages.published_marts(warehouse, inputs.raw, inputs.aliases)
-    report, _ = stages.check_marts(warehouse, inputs.known_cities)
+    stages.published_marts(warehouse, inputs)
+    _, known_cities = stages.lookups_of(warehouse, inputs)
+    report, _ = stages.check_marts(warehouse, known_cities)
     return report
 
 
 def mart_test_failures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Name the restaurants that make a test of the published marts fail or warn."""
-    inputs = Inputs(spark, data_dir)
-    marts = stages.published_marts(Warehouse.open(spark, target), inputs.raw, inputs.aliases)
-    return gates.mart_offenders(*marts, inputs.known_cities)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    marts = stages.published_marts(warehouse, inputs)
+    _, known_cities = stages.lookups_of(warehouse, inputs)
+    return gates.mart_offenders(*marts, known_cities)
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Split the history into a sound raw table and a quarantine, and list the quarantined rows.
+    """Move the faulty rows of the raw table to its quarantine, and list all quarantined rows.
 
-    One pass writes both, as `screened/destination=raw` and `screened/destination=quarantine`.
+    The sound rows become the raw table, so a blocked gate opens at the next refresh, which does
+    not load the faulty ones again.
     """
-    destination = "IF(size(faults) = 0, 'raw', 'quarantine') AS destination"
-    raw = spread_small_scan(Inputs(spark, data_dir).raw)
-    screened = gates.with_faults(raw).selectExpr("*", destination)
-    stored = Warehouse.open(spark, target).publish("screened", screened, ["destination"])
-    quarantine = stored.where("destination = 'quarantine'")
-    return quarantine.groupBy("ingest_seq", "id", "faults").agg(F.expr("count(*) AS n_copies"))
+    raw = Warehouse.open(spark, target).raw
+    raw.import_history(Inputs(spark, data_dir).raw)
+    screened = materialize_as_table(gates.with_faults(spread_small_scan(raw.read(STORED_LISTINGS))))
+    if not screened.where("size(faults) > 0").isEmpty():
+        raw.set_aside(screened)
+    copies = raw.quarantined().groupBy("ingest_seq", "id", "faults")
+    return copies.agg(F.expr("count(*) AS n_copies"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

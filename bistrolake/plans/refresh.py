@@ -5,10 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistrolake.operators import extraction
+from bistrolake.operators import curation, extraction
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
-from bistrolake.sources import seeds
 from bistrolake.sources.warehouse import Warehouse
 
 
@@ -28,7 +27,7 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
         warehouse.report("refresh", outcome="failed", last_stage="raw_checks")
         return raw_report
 
-    aliases, known_cities = stages.replace_lookups(warehouse, inputs.aliases, inputs.known_cities)
+    aliases, known_cities = stages.reload_lookups(warehouse, inputs)
     stages.publish_marts(warehouse, raw, aliases)
     mart_report, marts_passed = stages.check_marts(warehouse, known_cities)
     outcome = "succeeded" if marts_passed else "failed"
@@ -50,9 +49,11 @@ def load_raw_listings(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def load_city_lookups(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
-    """Replace both lookups from `city_aliases.csv` and `known_cities.csv`, and count their rows."""
-    lookups = seeds.load_lookups(spark, csv_dir)
-    aliases, known_cities = stages.replace_lookups(Warehouse.open(spark, target), *lookups)
+    """Replace both lookups from `city_aliases.csv` and `known_cities.csv`, and count their rows.
+
+    Every later job on the warehouse takes its lookups from these files, hand edits included.
+    """
+    aliases, known_cities = stages.load_hand_kept(Warehouse.open(spark, target), csv_dir)
     entries = aliases.selectExpr("'city_aliases' AS lookup", "raw_city AS city", "canonical_city")
     entries = entries.union(known_cities.selectExpr("'known_cities'", "city", "NULL"))
     return entries.groupBy(*entries.columns).agg(F.expr("count(*) AS n_rows"))
@@ -72,23 +73,25 @@ def map_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the restaurants in business, with category titles and a popularity score."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    raw = stages.history_of(warehouse, inputs.raw)
-    return stages.publish_dimension(warehouse, raw, inputs.aliases)
+    aliases, _ = stages.lookups_of(warehouse, inputs)
+    return stages.publish_dimension(warehouse, stages.history_of(warehouse, inputs), aliases)
 
 
 def build_opening_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one row per restaurant and weekly opening period."""
-    warehouse = Warehouse.open(spark, target)
-    published = warehouse.dimension
-    dimension = published.read() if published.exists() else Inputs(spark, data_dir).dimension
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    if warehouse.dimension.exists():
+        return stages.publish_hours(warehouse, warehouse.dimension.read())
+    aliases, _ = stages.lookups_of(warehouse, inputs)
+    dimension = curation.dimension_from_raw(stages.history_of(warehouse, inputs), aliases)
     return stages.publish_hours(warehouse, dimension)
 
 
 def rebuild_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild both views and both marts without loading anything, and measure each layer."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    raw = stages.history_of(warehouse, inputs.raw)
-    dimension, hours = stages.publish_marts(warehouse, raw, inputs.aliases)
+    raw, (aliases, _) = stages.history_of(warehouse, inputs), stages.lookups_of(warehouse, inputs)
+    dimension, hours = stages.publish_marts(warehouse, raw, aliases)
     layers = [
         ("staged", "view", spark.table(stages.STAGED_VIEW), "id", "count(DISTINCT city)"),
         ("mapped", "view", spark.table(stages.MAPPED_VIEW), "id", "count(DISTINCT city)"),

@@ -1,12 +1,20 @@
-"""Jobs behind the search page and its map."""
+"""Jobs behind the search page and its map.
+
+With a `target` they read the marts published there. Without one they derive what they need from
+the history in the input folder.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.operators import maps, saved_searches, search
 from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
+from bistrolake.plans.refresh import full_refresh
+from bistrolake.primitives.parallel import run_concurrently
+from bistrolake.primitives.ranking import top_per_group
 from bistrolake.sources.warehouse import Warehouse
 
 # The selection that is searched for when none is given.
@@ -16,71 +24,117 @@ FEATURED_TRANSACTIONS = ("delivery",)
 FEATURED_DAY = "Monday"
 
 
+def serve_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None, skip_refresh: bool = False
+) -> DataFrame:
+    """Refresh the warehouse, then deliver the whole search page for every saved search.
+
+    The tables `choices`, `results`, `markers` and `figures` are published under `page`, and the
+    last is returned. If the raw gate stops the refresh, the earlier marts are served.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    stages.published_marts(warehouse, inputs)
+    if not skip_refresh:
+        full_refresh(spark, data_dir, warehouse.root)
+    dimension, hours = warehouse.dimension.read(), warehouse.hours.read()
+    found = saved_searches.whole_results(dimension, hours, inputs.searches)
+    tables = {
+        "choices": search.facet_options(dimension),
+        "results": search.result_table(found, keep=["search_id", "row_pos"]),
+        "markers": maps.marker_labels(found, keep=["search_id"]),
+    }
+    writes = (partial(warehouse.publish, f"page/{name}", rows) for name, rows in tables.items())
+    choices, _, markers = run_concurrently(spark, *writes)
+    figures = saved_searches.page_figures(found, dimension, inputs.searches, markers, choices)
+    return warehouse.publish("page/figures", figures)
+
+
 def search_restaurants(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cities: Sequence[str] | None = FEATURED_CITIES,
-    categories: Sequence[str] | None = FEATURED_CATEGORIES,
-    transactions: Sequence[str] | None = FEATURED_TRANSACTIONS,
-    day: str | None = FEATURED_DAY,
+    cities: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    transactions: Sequence[str] | None = None,
+    day: str | None = None,
     at_time: int | None = None,
 ) -> DataFrame:
     """Answer one search on the published marts with its ranked result table.
 
-    A filter that is `None` or empty is switched off. The time defaults to 19:00.
+    A filter that is left out or empty is off; if all are left out, the featured search applies.
+    The time defaults to 19:00.
     """
-    inputs = Inputs(spark, data_dir)
-    marts = stages.published_marts(Warehouse.open(spark, target), inputs.raw, inputs.aliases)
-    found = search.search(*marts, cities, categories, transactions, day, at_time)
-    return search.rank_by_popularity(search.result_table(found))
+    filters = cities, categories, transactions, day
+    if all(choice is None for choice in filters):
+        filters = FEATURED_CITIES, FEATURED_CATEGORIES, FEATURED_TRANSACTIONS, FEATURED_DAY
+    marts = stages.published_marts(Warehouse.open(spark, target), Inputs(spark, data_dir))
+    return search.rank_by_popularity(search.result_table(search.search(*marts, *filters, at_time)))
 
 
-def rank_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_by_popularity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rank the whole dimension, as the result table looks without filters."""
-    return search.rank_by_popularity(search.result_table(Inputs(spark, data_dir).dimension))
+    dimension = _dimension(Inputs(spark, data_dir), target)
+    return search.rank_by_popularity(search.result_table(dimension))
 
 
-def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_options(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List the sorted choices of the city, category and transaction filters."""
-    return search.facet_options(Inputs(spark, data_dir).dimension)
+    return search.facet_options(_dimension(Inputs(spark, data_dir), target))
 
 
-def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_search_results(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rank all matches of every saved search."""
     inputs = Inputs(spark, data_dir)
-    return saved_searches.saved_search_results(inputs.dimension, inputs.searches)
+    return saved_searches.saved_search_results(_dimension(inputs, target), inputs.searches)
 
 
-def saved_search_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_search_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compute and format the headline figures of every saved search."""
     inputs = Inputs(spark, data_dir)
-    return saved_searches.saved_search_kpis(inputs.dimension, inputs.searches)
+    return saved_searches.saved_search_kpis(_dimension(inputs, target), inputs.searches)
 
 
-def saved_search_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_search_facet_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Count for every saved search the restaurants that each other filter choice would give."""
     inputs = Inputs(spark, data_dir)
-    return saved_searches.saved_search_facet_counts(inputs.dimension, inputs.searches)
+    return saved_searches.saved_search_facet_counts(_dimension(inputs, target), inputs.searches)
 
 
-def selected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find the restaurant, and its position, in the row picked from each saved search."""
     inputs = Inputs(spark, data_dir)
-    return saved_searches.selected_listings(inputs.dimension, inputs.searches)
+    return saved_searches.selected_listings(_dimension(inputs, target), inputs.searches)
 
 
-def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def locate_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Look up the restaurant of each locate request, whatever the filters were."""
     inputs = Inputs(spark, data_dir)
-    return maps.locate_listings(inputs.restaurants, inputs.requests)
+    restaurants = _restaurants(inputs, target) if target else inputs.restaurants
+    return maps.locate_listings(restaurants, inputs.requests)
 
 
-def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_markers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give each restaurant with coordinates its marker position and texts."""
-    return maps.marker_labels(Inputs(spark, data_dir).dimension)
+    return maps.marker_labels(_dimension(Inputs(spark, data_dir), target))
 
 
-def map_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Group markers into grid squares for six zoom levels."""
-    return maps.cluster_points(Inputs(spark, data_dir).listings)
+    inputs = Inputs(spark, data_dir)
+    return maps.cluster_points(_restaurants(inputs, target) if target else inputs.listings)
+
+
+def _dimension(inputs: Inputs, target: str | None) -> DataFrame:
+    if not target:
+        return inputs.dimension
+    dimension, _ = stages.published_marts(Warehouse.open(inputs.spark, target), inputs)
+    return dimension
+
+
+def _restaurants(inputs: Inputs, target: str) -> DataFrame:
+    """The published dimension with one row per listing: the one with the least city."""
+    return top_per_group(_dimension(inputs, target), ["id"], ["city"], 1).drop("place")

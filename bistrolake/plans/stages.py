@@ -4,16 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bistrolake.operators import curation, extraction, gates, paging, quality
+from bistrolake.operators import curation, extraction, gates, merging, paging, quality
+from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.parallel import run_concurrently
-from bistrolake.sources.scratch import materialize
+from bistrolake.sources import files, seeds
+from bistrolake.sources.keyed_table import KeyedTable
+from bistrolake.sources.scratch import materialize, materialize_as_table
 from bistrolake.sources.sinks import publish_view
 from bistrolake.sources.warehouse import Warehouse
 
 STAGED_VIEW = "staged_listings"
 MAPPED_VIEW = "mapped_listings"
 
+# The city aliases and the known cities.
+Lookups = tuple[DataFrame, DataFrame]
+
+_LOOKUP_FOLDER = "lookup_folder"
+
 
 def record_runs(
     warehouse: Warehouse, pages: DataFrame, fields: Sequence[str] = ()
@@ -26,38 +34,74 @@ def record_runs(
 
 
 def load_runs(warehouse: Warehouse, history: DataFrame, pages: DataFrame) -> DataFrame:
-    """Append the accepted runs that the raw table lacks; return the rows of all accepted runs.
+    """Bring the raw table up to date with both inputs; return the rows of the accepted runs.
 
-    A warehouse without a raw table first gets a copy of `history`.
+    Responses can be logged days late. If they change a run that is already loaded, one commit
+    replaces its rows by the new ones, or by none if the run is no longer accepted.
     """
-    _, (cells, runs) = run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.raw.import_history(history),
-        lambda: record_runs(warehouse, pages),
+    raw = warehouse.raw
+
+    def import_history() -> int:
+        raw.import_history(history)
+        return raw.next_ingest_seq()
+
+    first_seq, (cells, runs) = run_concurrently(
+        warehouse.spark, import_history, lambda: record_runs(warehouse, pages)
     )
-    accepted = runs.where("verdict = 'accepted'")
-    stored = warehouse.raw.read()
-    loaded = stored.where("fetch_order = 0").select("run_id")
-    pending = materialize(accepted.where("n_fetched > 0").join(loaded, "run_id", "left_anti"))
+    pending, replacing = runs.where("version IS NOT NULL"), False
+    if raw.has_runs():
+        stored = raw.runs().selectExpr("run_id", "struct(version, first_response) AS stored")
+        compared = runs.join(stored, "run_id", "left")
+        pending = materialize(compared.where("version IS DISTINCT FROM stored.version"))
+        superseded = pending.where("stored.version IS NOT NULL")
+        if replacing := not superseded.isEmpty():
+            _require_whole_runs(superseded, pages)
     if not pending.isEmpty():
-        first_seq = extraction.next_ingest_seq(stored)
-        warehouse.raw.append(extraction.raw_rows(pages, cells, pending, first_seq))
-    return skew_join(warehouse.raw.read(), accepted, ["run_id"], "left_semi")
+        rows = extraction.raw_rows(pages, cells, pending.where("version IS NOT NULL"), first_seq)
+        raw.append_runs(rows, pending, replacing)
+    return skew_join(raw.read(), runs.where("verdict = 'accepted'"), ["run_id"], "left_semi")
 
 
-def history_of(warehouse: Warehouse, imported: DataFrame) -> DataFrame:
-    """The raw table of a warehouse, or the history that it would start from if it has none."""
-    return warehouse.raw.read() if warehouse.raw.exists() else imported
+def _require_whole_runs(superseded: DataFrame, pages: DataFrame) -> None:
+    """Replacing a run from a log that holds only its late responses would lose the early ones."""
+    early = superseded.selectExpr("run_id", "stored.first_response AS response_id")
+    if lost := early.join(pages, "response_id", "left_anti").first():
+        raise ValueError(
+            f"Run {lost.run_id} has changed, but the log lacks responses that it was loaded from."
+        )
 
 
-def replace_lookups(
-    warehouse: Warehouse, aliases: DataFrame, known_cities: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Replace both city lookups and return them as stored."""
-    return (
-        warehouse.publish("city_aliases", aliases),
-        warehouse.publish("known_cities", known_cities),
+def history_of(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The raw table of a warehouse, with any history of the input folder that it lacks."""
+    return warehouse.raw.with_history(inputs.raw)
+
+
+def lookups_of(warehouse: Warehouse, inputs: Inputs) -> Lookups:
+    """The warehouse's hand-kept lookups, freshly loaded; if it has none, those of the inputs."""
+    csv_dir = warehouse.recall(_LOOKUP_FOLDER)
+    return load_hand_kept(warehouse, csv_dir) if csv_dir else (inputs.aliases, inputs.known_cities)
+
+
+def load_hand_kept(warehouse: Warehouse, csv_dir: str) -> Lookups:
+    """Replace both lookups from CSV files, from which this warehouse takes them from now on."""
+    stored = _replace_lookups(warehouse, *seeds.load_lookups(warehouse.spark, csv_dir))
+    warehouse.remember(_LOOKUP_FOLDER, files.full_path(warehouse.spark, csv_dir))
+    return stored
+
+
+def reload_lookups(warehouse: Warehouse, inputs: Inputs) -> Lookups:
+    """Replace both stored lookups by `lookups_of`, and return them as stored."""
+    lookups = lookups_of(warehouse, inputs)
+    return lookups if warehouse.recall(_LOOKUP_FOLDER) else _replace_lookups(warehouse, *lookups)
+
+
+def _replace_lookups(warehouse: Warehouse, aliases: DataFrame, known_cities: DataFrame) -> Lookups:
+    aliases, known_cities = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish("city_aliases", aliases),
+        lambda: warehouse.publish("known_cities", known_cities),
     )
+    return aliases, known_cities
 
 
 def publish_staged(raw: DataFrame) -> DataFrame:
@@ -71,14 +115,16 @@ def publish_mapped(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def publish_dimension(warehouse: Warehouse, raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rebuild the dimension on top of both views and return it as stored."""
+    """Rebuild the dimension from the whole history, on top of both views; return it as stored."""
     warehouse.dimension.overwrite(curation.build_dimension(publish_mapped(raw, aliases)))
+    warehouse.mark_merged(warehouse.dimension, warehouse.raw.n_loads())
     return warehouse.dimension.read()
 
 
 def publish_hours(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:
     """Rebuild the hours table and return it as stored."""
     warehouse.hours.overwrite(curation.build_hours(dimension))
+    warehouse.mark_merged(warehouse.hours, warehouse.loads_merged(warehouse.dimension))
     return warehouse.hours.read()
 
 
@@ -90,13 +136,48 @@ def publish_marts(
     return dimension, publish_hours(warehouse, dimension)
 
 
-def published_marts(
-    warehouse: Warehouse, raw: DataFrame, aliases: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def published_marts(warehouse: Warehouse, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Both marts as stored. They are built only if the warehouse does not have them yet."""
     if warehouse.dimension.exists() and warehouse.hours.exists():
         return warehouse.dimension.read(), warehouse.hours.read()
-    return publish_marts(warehouse, history_of(warehouse, raw), aliases)
+    aliases, _ = lookups_of(warehouse, inputs)
+    return publish_marts(warehouse, history_of(warehouse, inputs), aliases)
+
+
+def unmerged_changes(
+    warehouse: Warehouse, mart: KeyedTable, also: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """What the loads that a mart has not seen, and the stored rows `also`, change in it.
+
+    Returns the snapshots that have become the newest of their listings, and the `id` of each
+    listing whose rows are to be replaced, which includes those left without any snapshot.
+    """
+    since = warehouse.loads_merged(mart)
+    history, arrivals = warehouse.raw.read(), warehouse.raw.read(since=since)
+    if also is not None:
+        arrivals = arrivals.unionByName(also)
+    withdrawn = warehouse.raw.withdrawn_since(since)
+    if withdrawn is not None:
+        remaining = skew_join(history, withdrawn.distinct(), ["id"], "left_semi")
+        arrivals = arrivals.unionByName(remaining)
+    arrivals = materialize_as_table(curation.newest_snapshots(arrivals))
+    newest = merging.unbeaten_arrivals(arrivals, history)
+    replaced = newest.select("id")
+    return newest, replaced if withdrawn is None else replaced.union(withdrawn)
+
+
+def merge_into_marts(warehouse: Warehouse, aliases: DataFrame) -> None:
+    """Apply to both marts, which must exist, the loads that they have not seen."""
+    marts, n_loads = (warehouse.dimension, warehouse.hours), warehouse.raw.n_loads()
+    hindmost = min(marts, key=warehouse.loads_merged)
+    if warehouse.loads_merged(hindmost) == n_loads:
+        return
+    newest, replaced = unmerged_changes(warehouse, hindmost)
+    restaurants = materialize(curation.dimension_from_newest(newest, aliases))
+    warehouse.dimension.upsert(restaurants, remove=replaced)
+    warehouse.hours.upsert(curation.build_hours(restaurants), remove=replaced.toDF("restaurant_id"))
+    for mart in marts:
+        warehouse.mark_merged(mart, n_loads)
 
 
 def check_raw(warehouse: Warehouse, raw: DataFrame) -> tuple[DataFrame, bool]:

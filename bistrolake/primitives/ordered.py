@@ -43,6 +43,19 @@ def number_rows(
     return shifted.select(F.expr(f"_position + _shift AS {name}"), *df.columns)
 
 
+def number_selections(selected: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Number from 0 the rows that each group selected from one sliced table, in that table's order.
+
+    `selected` is read twice, once for its counts alone.
+    """
+    rows_before = F.coalesce(F.sum("count").over(_earlier(by, "_slice")), F.lit(0))
+    part = [*by, "_slice"]
+    shifts = selected.groupBy(*part).count().select(*part, rows_before.alias("_shift"))
+    in_slice = F.row_number().over(Window.partitionBy(*part).orderBy("_position"))
+    numbered = selected.withColumn("_in_slice", in_slice).join(shifts, part)
+    return numbered.select(F.expr(f"_shift + _in_slice - 1 AS {name}"), *selected.columns)
+
+
 def with_total_before(
     sliced: DataFrame, name: str, amount: Column, by: Sequence[str] = ()
 ) -> DataFrame:

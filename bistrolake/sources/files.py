@@ -2,6 +2,8 @@
 
 import json
 import re
+import uuid
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -36,14 +38,43 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, which means the same from any working folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small file."""
+    """Create or replace a small file. A stop leaves the old text or the new, never a part.
+
+    A local file gets no checksum beside it, so that it can still be read after an edit by hand.
+    """
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    if is_local := file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    _, draft = _resolve(spark, f"{location.getParent()}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft if text else location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    if text and not (is_local and file_system.rename(draft, location)):
+        # Other file systems replace a file only when told to.
+        hadoop, gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bistrolake.sources import files
@@ -25,26 +25,36 @@ class KeyedTable:
     Full copies alternate between two folders and are marked once complete, so readers keep the
     previous version while the next is written. A change writes only the keys it touches: listing
     ids are random, so rewriting their files would mean rewriting the table. One writer at a time.
+
+    With `n_buckets`, the full copy is divided into folders by a hash of the first key.
     """
 
     spark: SparkSession
     path: str
     fields: Fields
     keys: Sequence[str]
+    n_buckets: int = 0
 
     def exists(self) -> bool:
         """Whether a complete version was ever written."""
         return self._version() > 0
 
-    def read(self) -> DataFrame:
-        """The present rows."""
-        folder = self._present_folder()
-        rows = self.spark.read.schema(ddl(self.fields)).parquet(folder)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The present rows, or just those in the buckets into which the rows `near` would fall."""
+        folder, wanted = self._present_folder(), None
+        paths = [folder]
+        if near is not None:
+            wanted = {row[0] for row in near.select(self._bucket()).distinct().collect()}
+            filled = files.find(self.spark, folder, "bucket=*")
+            paths = [path for path in filled if int(path.rpartition("=")[2]) in wanted]
+        rows = self.spark.read.schema(ddl(self.fields)).parquet(*paths).drop("bucket")
         change_folders = committed_folders(self.spark, f"{folder}/_changes")
         if not change_folders:
             return rows
         reader = self.spark.read.schema(ddl({**self.fields, **_CHANGE_FIELDS}))
         changes = reader.parquet(*change_folders)
+        if wanted is not None:
+            changes = changes.where(self._bucket().isin(wanted))
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("change_no")))
         changed = changes.withColumn("age", age).where("age = 1 AND NOT is_removal")
         same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
@@ -58,7 +68,11 @@ class KeyedTable:
         """Replace the whole table. `rows` may be computed from its present version."""
         version = self._version() + 1
         folder = self._folder(version)
-        rows.select(*self.fields).write.mode("overwrite").parquet(folder)
+        writer = rows.select(*self.fields).write
+        if self.n_buckets:
+            divided = rows.select(*self.fields, self._bucket().alias("bucket"))
+            writer = divided.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         files.write_text(self.spark, f"{folder}/{_VERSION_MARKER}{version}")
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
@@ -83,6 +97,9 @@ class KeyedTable:
         """Fold all changes into a new full copy."""
         self.overwrite(self.read())
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), self.n_buckets)
+
     def _has_many_changes(self) -> bool:
         folder = self._present_folder()
         count = len(committed_folders(self.spark, f"{folder}/_changes"))

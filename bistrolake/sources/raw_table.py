@@ -1,45 +1,157 @@
-"""The append-only table of listing snapshots."""
+"""The table of listing snapshots that history files, collection runs and streams all load into."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistrolake.sources.schemas import LOADED_LISTINGS, RAW_LISTINGS
-from bistrolake.sources.sinks import commit_folder, committed_folders, read_committed
+from bistrolake.primitives.joins import skew_join
+from bistrolake.sources import files
+from bistrolake.sources.schemas import LOADED_LISTINGS, RAW_LISTINGS, STORED_LISTINGS, Fields, ddl
+from bistrolake.sources.sinks import commit_folder, committed_folders, committed_notes
+
+_RUNS = {"run_id": "bigint", "version": "bigint", "first_response": "bigint", "load": "int"}
+_QUARANTINED = {**RAW_LISTINGS, "faults": "array<string>"}
 
 
 @dataclass(frozen=True)
 class RawTable:
     """One Parquet folder per load. Readers see committed loads only, so a load is all or nothing.
 
-    Rows carry the id of their collection run. The table is thereby its own record of what has
-    been loaded, and no separate ledger can fall out of step with it. One writer at a time.
+    Notes that are committed with a load say where its rows came from, so nothing is loaded twice,
+    and which earlier rows it replaces. No stored file is ever changed. One writer at a time.
     """
 
     spark: SparkSession
     path: str
 
-    def exists(self) -> bool:
-        """Whether anything was committed yet."""
-        return bool(self._loads())
+    def n_loads(self) -> int:
+        """The number of loads committed, which is also the number that the next one gets."""
+        return len(committed_folders(self.spark, self.path))
+
+    def read(self, fields: Fields = LOADED_LISTINGS, since: int = 0) -> DataFrame:
+        """The present rows of all loads, or of those from number `since` on."""
+        first = max([since, *self._notes("quarantine")])
+        rows = self._loaded(range(first, self.n_loads()))
+        if max(self._notes("replaces_runs"), default=0) > first:
+            latest = self.runs().selectExpr("run_id", "load AS latest")
+            rows = skew_join(rows, latest, ["run_id"], "left").where("load >= coalesce(latest, 0)")
+        return rows.selectExpr(*fields)
+
+    def withdrawn_since(self, since: int) -> DataFrame | None:
+        """The rows that the loads from number `since` on took away, if they took any."""
+        withdrawn = None
+        if max(self._notes("quarantine"), default=-1) >= since:
+            withdrawn = self.quarantined(since).select("id")
+        if max(self._notes("replaces_runs"), default=-1) >= since:
+            redone = self.runs().where(f"load >= {since}")
+            replaced = self._loaded(range(since)).join(redone, "run_id", "left_semi").select("id")
+            withdrawn = replaced if withdrawn is None else withdrawn.union(replaced)
+        return withdrawn
+
+    def runs(self) -> DataFrame:
+        """Each run ever loaded, with the `version` and `first_response` of its last `load`."""
+        last = F.expr("max_by(struct(version, first_response, load), load) AS last")
+        ledger = self._read_notes("runs", _RUNS)
+        return ledger.groupBy("run_id").agg(last).select("run_id", "last.*")
+
+    def next_ingest_seq(self) -> int:
+        """A number above every `ingest_seq` ever stored, also in rows that were withdrawn since.
+
+        A micro-batch notes the number that it started from, so older loads need not be read.
+        """
+        floors = self._notes("first_seq")
+        since = max(floors, default=0)
+        floor = int(files.read_text(self.spark, floors[since])) if floors else 0
+        recent = self._loaded(range(since, self.n_loads()))
+        return recent.selectExpr(f"greatest(max(ingest_seq) + 1, {floor})").first()[0]
+
+    def has_runs(self) -> bool:
+        """Whether any run was ever loaded."""
+        return bool(self._notes("runs"))
+
+    def quarantined(self, since: int = 0) -> DataFrame:
+        """The rows that were set aside, with their `faults`."""
+        return self._read_notes("quarantine", _QUARANTINED, since)
 
-    def read(self) -> DataFrame:
-        """The whole history."""
-        return read_committed(self.spark, self.path, LOADED_LISTINGS)
+    def with_history(self, history: DataFrame) -> DataFrame:
+        """The raw columns as they would be after `import_history`."""
+        if not self.n_loads():
+            return history
+        stored, (unseen, _) = self.read(RAW_LISTINGS), self._unseen(history)
+        return stored if unseen is None else stored.unionByName(unseen)
 
     def import_history(self, history: DataFrame) -> None:
-        """Start the table as a copy of earlier snapshots, unless it has been started already."""
-        if not self.exists():
-            self._commit(history.select(*RAW_LISTINGS))
+        """Copy those files of a Parquet table of earlier snapshots that were not copied before."""
+        unseen, note = self._unseen(history)
+        if unseen is not None:
+            self._commit(unseen, note)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, notes: Mapping[str, DataFrame | str] | None = None) -> None:
         """Add rows as they are. A row without an id fails the load and nothing is added."""
         required_id = F.coalesce("id", F.raise_error("A raw listing must have an id."))
-        self._commit(rows.withColumn("id", required_id).select(*LOADED_LISTINGS))
+        self._commit(rows.withColumn("id", required_id), notes or {})
+
+    def append_runs(self, rows: DataFrame, runs: DataFrame, replacing: bool) -> None:
+        """Add the rows of `runs`. If some were loaded before, say that they are `replacing`."""
+        ledger = runs.withColumn("load", F.lit(self.n_loads())).select(*_RUNS)
+        self.append(rows, {"runs": ledger, **({"replaces_runs": ""} if replacing else {})})
+
+    def append_batch(self, rows: DataFrame, batch_no: int, first_seq: int) -> None:
+        """Add a micro-batch numbered from `first_seq`, unless an attempt before a stop has."""
+        if not self._notes(f"batch-{batch_no}"):
+            self.append(rows, {f"batch-{batch_no}": "", "first_seq": str(first_seq)})
+
+    def set_aside(self, screened: DataFrame) -> None:
+        """Start afresh from the present rows without `faults`, and quarantine the others.
+
+        The notes on where they all came from remain, so later loads do not bring them back.
+        """
+        faulty = screened.where("size(faults) > 0")
+        self._commit(screened.where("size(faults) = 0"), {"quarantine": faulty})
+
+    def _unseen(self, history: DataFrame) -> tuple[DataFrame | None, dict[str, str]]:
+        """The rows of files not imported yet, if any, and the note that records these files.
+
+        A file is known by its name and size, so the input folder may move. If it has been replaced
+        under the same name, only its new rows count.
+        """
+        notes = [files.read_text(self.spark, path) for path in self._notes("files").values()]
+        known = {(name, size) for note in notes for name, size in json.loads(note)}
+        found = {
+            path: (path.rpartition("/")[2], files.size_in_bytes(self.spark, path))
+            for path in map(unquote, history.inputFiles())
+        }
+        new = {path: identity for path, identity in found.items() if identity not in known}
+        note = {"files": json.dumps(list(new.values()))}
+        if not notes:
+            return history.select(*RAW_LISTINGS), note
+        if not new:
+            return None, note
+        rows = self.spark.read.schema(ddl(RAW_LISTINGS)).parquet(*map(files.escape_glob, new))
+        if dict(known).keys() & dict(new.values()).keys():
+            rows = rows.join(self._loaded(list(self._notes("files"))), "ingest_seq", "left_anti")
+        return rows, note
+
+    def _commit(self, rows: DataFrame, notes: Mapping[str, DataFrame | str]) -> None:
+        stored = rows.selectExpr(*(name for name in STORED_LISTINGS if name in rows.columns))
+        commit_folder(stored, f"{self.path}/load={self.n_loads()}", notes)
+
+    def _loaded(self, numbers: range | list[int]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**STORED_LISTINGS, "load": "int"}))
+        if numbers:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/load={number}" for number in numbers))
 
-    def _commit(self, rows: DataFrame) -> None:
-        commit_folder(rows, f"{self.path}/load={len(self._loads())}")
+    def _notes(self, name: str) -> dict[int, str]:
+        """The path of this note by the number of each load that has it."""
+        found = committed_notes(self.spark, self.path, name)
+        return {int(folder.rpartition("=")[2]): note for folder, note in found.items()}
 
-    def _loads(self) -> list[str]:
-        return committed_folders(self.spark, self.path)
+    def _read_notes(self, name: str, fields: Fields, since: int = 0) -> DataFrame:
+        paths = [path for number, path in self._notes(name).items() if number >= since]
+        reader = self.spark.read.schema(ddl(fields)).option("recursiveFileLookup", True)
+        return reader.parquet(*paths)

@@ -41,6 +41,9 @@ RAW_LISTINGS: Fields = {
 # Stored raw rows also say where they came from. Both columns are null for imported history.
 LOADED_LISTINGS: Fields = {"run_id": "bigint", "fetch_order": "bigint", **RAW_LISTINGS}
 
+# Rows that a stream landed name their response instead.
+STORED_LISTINGS: Fields = {**LOADED_LISTINGS, "response_id": "bigint", "page_pos": "int"}
+
 # A listing taken straight from its response, which identifies it in place of a sequence number.
 LANDED_LISTINGS: Fields = {
     "response_id": "bigint",

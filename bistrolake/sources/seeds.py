@@ -1,10 +1,19 @@
 """Hand-kept CSV lookups."""
 
+import csv
+import io
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistrolake.sources import files
 from bistrolake.sources.schemas import CITY_ALIASES, KNOWN_CITIES, Fields, ddl
 
+ALIAS_FILE = "city_aliases.csv"
+KNOWN_CITY_FILE = "known_cities.csv"
+MAX_SEED_ROWS = 1_000_000
+
 # RFC 4180 with a header. Outer white space is data, because lookups compare exactly.
 _DIALECT = {
     "header": True,
@@ -16,8 +25,30 @@ _DIALECT = {
 
 
 def write_seed(df: DataFrame, path: str) -> None:
-    """Export a lookup as CSV, for editing by hand. An existing export is never replaced."""
-    df.write.options(**_DIALECT, quoteAll=True).csv(path)
+    """Export a lookup as one CSV file, for editing by hand. An existing one is never replaced."""
+    if files.exists(df.sparkSession, path):
+        raise FileExistsError(f"{path} already exists.")
+    files.write_text(df.sparkSession, path, ",".join(df.columns) + "\n" + _as_lines(df, "\n"))
+
+
+def add_to_seed(df: DataFrame, path: str) -> None:
+    """Add rows to the end of a CSV file, or as one more file to a folder of them."""
+    spark = df.sparkSession
+    if files.is_folder(spark, path):
+        write_seed(df, f"{path}/added-{uuid.uuid4().hex}.csv")
+        return
+    text = files.read_text(spark, path) or ",".join(df.columns)
+    line_end = "\r\n" if text.partition("\n")[0].endswith("\r") else "\n"
+    if lines := _as_lines(df, line_end):
+        files.write_text(spark, path, text + ("" if text.endswith("\n") else line_end) + lines)
+
+
+def _as_lines(df: DataFrame, line_end: str) -> str:
+    rows, text = df.limit(MAX_SEED_ROWS + 1).collect(), io.StringIO()
+    if len(rows) > MAX_SEED_ROWS:
+        raise ValueError(f"Over {MAX_SEED_ROWS} rows cannot be kept by hand; use an input table.")
+    csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows(rows)
+    return text.getvalue()
 
 
 def load_seed(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
@@ -28,13 +59,13 @@ def load_seed(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
 
 def write_lookups(aliases: DataFrame, known_cities: DataFrame, csv_dir: str) -> None:
     """Export both city lookups in the layout that `load_lookups` reads."""
-    write_seed(aliases, f"{csv_dir}/city_aliases.csv")
-    write_seed(known_cities, f"{csv_dir}/known_cities.csv")
+    write_seed(aliases, f"{csv_dir}/{ALIAS_FILE}")
+    write_seed(known_cities, f"{csv_dir}/{KNOWN_CITY_FILE}")
 
 
 def load_lookups(spark: SparkSession, csv_dir: str) -> tuple[DataFrame, DataFrame]:
     """The city aliases and the known cities of a folder."""
     return (
-        load_seed(spark, f"{csv_dir}/city_aliases.csv", CITY_ALIASES),
-        load_seed(spark, f"{csv_dir}/known_cities.csv", KNOWN_CITIES),
+        load_seed(spark, f"{csv_dir}/{ALIAS_FILE}", CITY_ALIASES),
+        load_seed(spark, f"{csv_dir}/{KNOWN_CITY_FILE}", KNOWN_CITIES),
     )

@@ -1,6 +1,6 @@
 """Publishing results as views, as tables and as folders that appear whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from bistrolake.sources import files
 from bistrolake.sources.schemas import Fields, ddl
 
 _COMMITTED = "_COMMITTED"
+_NOTES = "_notes"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -24,15 +25,28 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*df.columns) if partition_by else stored
 
 
-def commit_folder(df: DataFrame, folder: str) -> None:
-    """Write a folder and then mark it, replacing whatever an interrupted attempt left there."""
+def commit_folder(
+    df: DataFrame, folder: str, notes: Mapping[str, DataFrame | str] | None = None
+) -> None:
+    """Write a folder and then mark it, replacing whatever an interrupted attempt left there.
+
+    `notes` are tables or texts about the rows. They are committed with them, but not read as rows.
+    """
     df.write.mode("overwrite").parquet(folder)
+    for name, note in (notes or {}).items():
+        if isinstance(note, str):
+            files.write_text(df.sparkSession, f"{folder}/{_NOTES}/{name}", note)
+        else:
+            note.write.parquet(f"{folder}/{_NOTES}/{name}")
     files.write_text(df.sparkSession, f"{folder}/{_COMMITTED}")
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether `commit_folder` finished writing this folder."""
-    return files.exists(spark, f"{folder}/{_COMMITTED}")
+def committed_notes(spark: SparkSession, parent: str, name: str) -> dict[str, str]:
+    """Where a note is, by the name of each of the `committed_folders` that has it."""
+    notes = files.find(spark, parent, f"*/{_NOTES}/{name}")
+    committed = set(committed_folders(spark, parent)) if notes else set()
+    folders = {note.removesuffix(f"/{_NOTES}/{name}"): note for note in notes}
+    return {folder.rpartition("/")[2]: folders[folder] for folder in folders.keys() & committed}
 
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:

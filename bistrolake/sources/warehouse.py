@@ -1,6 +1,7 @@
 """Where jobs keep what they publish."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -55,9 +56,28 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
-    def keyed_table(self, name: str, fields: Fields, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, fields: Fields, keys: Sequence[str], n_buckets: int = 0
+    ) -> KeyedTable:
         """A table that is changed key by key."""
-        return KeyedTable(self.spark, self.path(name), fields, keys)
+        return KeyedTable(self.spark, self.path(name), fields, keys, n_buckets)
+
+    def recall(self, name: str) -> str | None:
+        """A text that was last stored by `remember`, if any."""
+        path = self.path(f"settings/{name}")
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
+
+    def remember(self, name: str, text: str) -> None:
+        """Keep a short text for later jobs."""
+        files.write_text(self.spark, self.path(f"settings/{name}"), text)
+
+    def loads_merged(self, mart: KeyedTable) -> int:
+        """How many loads of the raw table a mart is known to reflect."""
+        return int(self.recall(f"loads_in_{posixpath.basename(mart.path)}") or 0)
+
+    def mark_merged(self, mart: KeyedTable, n_loads: int) -> None:
+        """Record `loads_merged`. A stop before this only makes the next merge repeat some work."""
+        self.remember(f"loads_in_{posixpath.basename(mart.path)}", str(n_loads))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a plain Parquet table and return what it then holds."""

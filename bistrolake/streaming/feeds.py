@@ -10,9 +10,8 @@ from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.readers import stream_input
 from bistrolake.sources.scratch import materialize
-from bistrolake.sources.sinks import commit_folder, read_committed
 from bistrolake.sources.warehouse import Warehouse
-from bistrolake.streaming.runner import first_arrivals, rows_so_far, run_stream
+from bistrolake.streaming.runner import ID_BUCKETS, first_arrivals, rows_so_far, run_stream
 
 _REVIEW_QUEUE = {
     "city": "string",
@@ -81,17 +80,18 @@ def stream_closure_changes(
     """Keep a feed of closures and reopenings, corrected when late snapshots arrive.
 
     A late row can land anywhere in a listing's past, so that past is kept in a table; in stream
-    state a promoted listing would be one enormous value. Each batch revises a listing's entries
-    only from its earliest new snapshot on.
+    state a promoted listing would be one enormous value. Each batch reads only the buckets of its
+    listings, and revises a listing's entries only from its earliest new snapshot on.
     """
     warehouse = Warehouse.open(spark, target)
-    flags_path = warehouse.path("closure_flags")
     feed = warehouse.keyed_table("closure_changes", _CLOSURE_FEED, ["id", "changed_at"])
     flags = history.closure_flags(stream_input(spark, data_dir, "raw_listings"))
+    keys = ["id", "ingest_seq"]
+    past = warehouse.keyed_table("closure_flags", dict(flags.dtypes), keys, ID_BUCKETS)
 
-    def revise(arrivals: DataFrame, batch_no: int) -> None:
-        commit_folder(arrivals, f"{flags_path}/batch={batch_no}")
-        stored = read_committed(spark, flags_path, dict(flags.dtypes))
+    def revise(arrivals: DataFrame, _: int) -> None:
+        past.upsert(arrivals.distinct())
+        stored = past.read(near=arrivals)
         revisited = history.in_time_order(history.flags_to_revisit(stored, arrivals))
         affected = revisited.where("is_affected")
         moments = affected.withColumnRenamed("ingestion_timestamp", "changed_at")

@@ -4,28 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake.functions.listing import popularity_score
-from bistrolake.operators import curation
+from bistrolake.operators import city_totals, curation
 from bistrolake.operators.history import newest_of
-from bistrolake.operators.search import average_scores
-from bistrolake.sources.readers import read_input, stream_input
+from bistrolake.plans import stages
+from bistrolake.plans.inputs import Inputs
+from bistrolake.sources.readers import stream_input
 from bistrolake.sources.schemas import DIMENSION, RAW_LISTINGS
 from bistrolake.sources.warehouse import Warehouse
-from bistrolake.streaming.runner import rows_so_far, run_stream
+from bistrolake.streaming.runner import ID_BUCKETS, rows_so_far, run_stream
 
 _CONTRIBUTIONS = {name: DIMENSION[name] for name in ("id", "city", "rating", "popularity_score")}
-_CITY_FIGURES = {
-    "city": "string",
-    "n_restaurants": "bigint",
-    "avg_rating": "double",
-    "avg_popularity": "double",
-}
 
 
 def stream_dimension_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Insert, update and delete restaurants in the dimension as their snapshots arrive."""
-    warehouse, aliases = Warehouse.open(spark, target), read_input(spark, data_dir, "city_aliases")
+    warehouse, aliases = _open(spark, data_dir, target)
 
     def apply(newest: DataFrame, _: int) -> None:
         warehouse.dimension.upsert(curation.dimension_from_newest(newest, aliases), remove=newest)
@@ -36,7 +31,7 @@ def stream_dimension_upsert(
 
 def stream_hours_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace or remove all opening periods of a restaurant as its snapshots arrive."""
-    warehouse, aliases = Warehouse.open(spark, target), read_input(spark, data_dir, "city_aliases")
+    warehouse, aliases = _open(spark, data_dir, target)
 
     def apply(newest: DataFrame, _: int) -> None:
         periods = curation.build_hours(_operating(newest, aliases))
@@ -48,23 +43,41 @@ def stream_hours_upsert(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def stream_city_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep each city's restaurant count and mean scores current as snapshots arrive."""
-    warehouse, aliases = Warehouse.open(spark, target), read_input(spark, data_dir, "city_aliases")
-    contributions = warehouse.keyed_table("city_contributions", _CONTRIBUTIONS, ["id"])
-    figures = warehouse.keyed_table("city_figures", _CITY_FIGURES, ["city"])
+    """Keep each city's restaurant count and mean scores current as snapshots arrive.
+
+    A batch takes back what its listings contributed before, reading only their buckets, and adds
+    what they contribute now. No other restaurant is looked at.
+    """
+    warehouse, aliases = _open(spark, data_dir, target)
+    contributions = warehouse.keyed_table("city_contributions", _CONTRIBUTIONS, ["id"], ID_BUCKETS)
+    stamped_totals = {**city_totals.TOTALS, "batch": "bigint"}
+    totals = warehouse.keyed_table("city_totals", stamped_totals, ["city"])
+    figures = warehouse.keyed_table("city_figures", city_totals.FIGURES, ["city"])
     score = popularity_score(F.col("rating"), F.col("review_count"))
 
-    def apply(newest: DataFrame, _: int) -> None:
+    def apply(newest: DataFrame, batch_no: int) -> None:
         scored = _operating(newest, aliases).withColumn("popularity_score", score)
+        # The totals are stored first and name their batch, so a repeated one is not added twice.
+        so_far = rows_so_far(totals)
+        if so_far.where(f"batch = {batch_no}").isEmpty():
+            former = rows_so_far(contributions, near=newest).join(newest, "id", "left_semi")
+            revised = city_totals.revise(so_far, added=scored, withdrawn=former)
+            totals.overwrite(revised.selectExpr("*", f"{batch_no}L AS batch"))
         contributions.upsert(scored, remove=newest)
-        per_city = contributions.read().groupBy("city")
-        figures.overwrite(per_city.agg(F.expr("count(*) AS n_restaurants"), *average_scores()))
+        figures.overwrite(city_totals.figures(totals.read()))
 
     columns = ("id", "is_closed", "city", "rating", "review_count")
     run_stream(warehouse, "city_figures", _newest_snapshots(spark, data_dir, *columns), apply)
     return rows_so_far(figures)
 
 
+def _open(spark: SparkSession, data_dir: str, target: str | None) -> tuple[Warehouse, DataFrame]:
+    """The warehouse and its city aliases."""
+    warehouse = Warehouse.open(spark, target)
+    aliases, _ = stages.lookups_of(warehouse, Inputs(spark, data_dir))
+    return warehouse, aliases
+
+
 def _newest_snapshots(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """For each listing in a batch, its newest snapshot so far, which need not be in that batch.
 

@@ -1,41 +1,85 @@
 """Landing and watching search responses as the collectors log them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistrolake.functions.dates import utc_hour
-from bistrolake.operators import gates, payloads
+from bistrolake.operators import extraction, gates, merging, payloads
 from bistrolake.operators.payloads import HTTP_OFFSET_REFUSED, HTTP_OK, HTTP_THROTTLED
+from bistrolake.plans import stages
+from bistrolake.plans.inputs import Inputs
 from bistrolake.sources.readers import stream_input
-from bistrolake.sources.schemas import LANDED_LISTINGS, LOADED_PAYLOAD, payload_fields
+from bistrolake.sources.schemas import (
+    LANDED_LISTINGS,
+    LOADED_PAYLOAD,
+    STORED_LISTINGS,
+    payload_fields,
+)
 from bistrolake.sources.sinks import commit_folder, read_committed
 from bistrolake.sources.warehouse import Warehouse
 from bistrolake.streaming.runner import first_arrivals, keep_aggregate, run_stream
 
-_LANDED = {"response_id": "bigint", "page_pos": "int", "destination": "string", **LANDED_LISTINGS}
-_DESTINATIONS = ("raw", "quarantine")
-
 
 def stream_land_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append arriving listings to a raw table, diverting those that would fail the raw gate."""
+    """Append arriving listings to the raw table, diverting those that would fail the raw gate.
+
+    It is the table that batch loads use, so the next rebuild or merge brings them to the marts.
+    """
     warehouse = Warehouse.open(spark, target)
-    tables = {name: warehouse.path(f"landed_{name}") for name in (*_DESTINATIONS, "unreadable")}
+    _land_responses(warehouse, data_dir, then=lambda: None)
+    tables = {
+        "raw": warehouse.raw.read(LANDED_LISTINGS).where("response_id IS NOT NULL"),
+        "quarantine": read_committed(spark, warehouse.path("landed_quarantine"), LANDED_LISTINGS),
+    }
+    response_id, page_pos, *listing = LANDED_LISTINGS
+    raw, quarantine = (
+        rows.selectExpr(response_id, page_pos, f"'{name}' AS destination", *listing)
+        for name, rows in tables.items()
+    )
+    return raw.union(quarantine)
+
+
+def stream_pages_to_marts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land arriving listings in the raw table and merge each batch into both marts.
+
+    The warehouse first gets the history and its marts if it lacks them. It always ends as a
+    rebuild would leave it. Returns what the stored tables hold for each listing.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
+    warehouse.raw.import_history(inputs.raw)
+    stages.published_marts(warehouse, inputs)
+    aliases, _ = stages.lookups_of(warehouse, inputs)
+    merge = partial(stages.merge_into_marts, warehouse, aliases)
+    merge()
+    _land_responses(warehouse, data_dir, then=merge)
+    stored = warehouse.raw.read(STORED_LISTINGS), warehouse.dimension.read(), warehouse.hours.read()
+    return merging.listing_footprints(*stored)
+
+
+def _land_responses(warehouse: Warehouse, data_dir: str, then: Callable[[], None]) -> None:
+    """Store the listings and the unreadable responses of each batch, `then` do something more."""
     is_faulty = gates.would_fail_raw_gate(F.col("id"), F.col("rating"))
-    destination = F.when(is_faulty, "quarantine").otherwise("raw")
 
     def land(responses: DataFrame, batch_no: int) -> None:
-        flat = payloads.snapshots_of(responses)
-        listings = flat.withColumn("destination", destination).select(*_LANDED)
-        parts = {name: listings.where(F.col("destination") == name) for name in _DESTINATIONS}
-        parts["unreadable"] = payloads.unreadable_responses(responses)
-        for name, rows in parts.items():
-            commit_folder(rows, f"{tables[name]}/batch={batch_no}")
-
-    served = payloads.served_responses(stream_input(spark, data_dir, "search_pages"))
-    parsed = payloads.parse_responses(first_arrivals(served, "response_id"), LOADED_PAYLOAD)
+        first_seq = warehouse.raw.next_ingest_seq()
+        rows = extraction.landed_rows(responses, first_seq)
+        diverted = {
+            "landed_quarantine": rows.where(is_faulty).drop("ingest_seq"),
+            "landed_unreadable": payloads.unreadable_responses(responses),
+        }
+        for name, part in diverted.items():
+            commit_folder(part, f"{warehouse.path(name)}/batch={batch_no}")
+        warehouse.raw.append_batch(rows.where(~is_faulty), batch_no, first_seq)
+        then()
+
+    served = payloads.served_responses(stream_input(warehouse.spark, data_dir, "search_pages"))
+    parsed = payloads.parse_responses(served.dropDuplicates(["response_id"]), LOADED_PAYLOAD)
     run_stream(warehouse, "landing", parsed, land)
-    raw, quarantine = (read_committed(spark, tables[name], _LANDED) for name in _DESTINATIONS)
-    return raw.unionByName(quarantine)
 
 
 def stream_fetch_quality(

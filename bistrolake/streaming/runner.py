@@ -13,6 +13,9 @@ from bistrolake.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# What a stream keeps per listing is divided into this many buckets, of which a batch reads its own.
+ID_BUCKETS = 64
+
 
 def run_stream(warehouse: Warehouse, name: str, changes: DataFrame, handle: BatchHandler) -> None:
     """Pass each micro-batch of new or updated rows to `handle`, until the input is used up.
@@ -60,9 +63,9 @@ def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, key: s
     return rows_so_far(table)
 
 
-def rows_so_far(table: KeyedTable) -> DataFrame:
-    """What a stream has stored. Before its first file arrives that is nothing."""
-    return table.read() if table.exists() else table.no_rows()
+def rows_so_far(table: KeyedTable, near: DataFrame | None = None) -> DataFrame:
+    """What a stream has stored; see `KeyedTable.read`. Before its first file that is nothing."""
+    return table.read(near) if table.exists() else table.no_rows()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

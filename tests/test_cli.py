@@ -3,7 +3,7 @@
 import pytest
 
 from bistrolake.cli import CHECKS_FAILED, main
-from tests.builders import categories, hours, snapshot, write_tables
+from tests.builders import anchor, categories, hours, snapshot, write_tables
 from tests.support import assert_rows
 
 
@@ -37,6 +37,18 @@ def test_rebuild_then_search(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "Place shop" in shown and "Place cafe" not in shown
 
+    main(["search", "--target", target, "--city", "Nowhere", "--locate", "shop"], spark)
+    assert "Place shop" in capsys.readouterr().out
+    main(["search", "--target", target, "--category", "Cafés", "--view", "facets"], spark)
+    assert "Taprooms" in capsys.readouterr().out
+
+
+def test_requests_are_planned_for_the_term_given(spark, tmp_path):
+    source, output = write_tables(tmp_path, anchors=[anchor(1, 10.0, 20.0)]), f"{tmp_path}/planned"
+    options = ["--source", source, "--term", "bakeries", "--output", output]
+    main(["run", "plan_page_requests", *options], spark)
+    assert_rows(spark.read.parquet(output).groupBy("term").count(), [("bakeries", 80)])
+
 
 def test_a_failed_check_sets_the_exit_status(spark, empty_dir):
     assert main(["run", "raw_quality_scan", "--source", empty_dir], spark) == CHECKS_FAILED
@@ -44,5 +56,8 @@ def test_a_failed_check_sets_the_exit_status(spark, empty_dir):
 
 def test_an_option_that_the_job_lacks_is_refused(spark, empty_dir, capsys):
     with pytest.raises(SystemExit):
-        main(["run", "map_markers", "--source", empty_dir, "--target", "anywhere"], spark)
+        main(["run", "cell_yield", "--source", empty_dir, "--target", "anywhere"], spark)
     assert "takes no --target" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["run", "apply_lookup_edits", "--source", empty_dir], spark)
+    assert "needs --csv-dir" in capsys.readouterr().err

@@ -14,7 +14,8 @@ DEFINED = [name for name in JOBS if name in catalog.sql_sources()]
 WHOLE_JOBS = [
     name
     for name, job in JOBS.items()
-    if job.__module__ != steps.__name__ and "data_dir" in inspect.signature(job).parameters
+    if job.__module__ != steps.__name__
+    if inspect.signature(job).parameters.keys() & {"data_dir", "csv_dir"} == {"data_dir"}
 ]
 
 

@@ -1,5 +1,6 @@
 """Merges, repairs, compaction and backfills leave the tables that a full rebuild would."""
 
+import json
 from datetime import date
 
 import pytest
@@ -10,10 +11,22 @@ from bistrolake.plans import maintenance, refresh
 from bistrolake.plans.inputs import Inputs
 from bistrolake.sources.schemas import RAW_LISTINGS
 from bistrolake.sources.warehouse import Warehouse
-from tests.builders import add_file, at, hours, payload, response, snapshot, write_tables
+from tests.builders import (
+    add_file,
+    at,
+    categories,
+    hours,
+    payload,
+    response,
+    snapshot,
+    write_tables,
+)
 from tests.support import assert_rows, assert_same
 
 
+LUNCH = hours((0, "1100", "1400"))
+
+
 def stating(hours_by_id):
     return [snapshot(listing, business_hours=text) for listing, text in hours_by_id.items()]
 
@@ -93,6 +106,43 @@ def test_merging_into_a_refreshed_warehouse_respects_and_extends_its_raw_table(s
     assert_same(refresh.build_dimension(spark, second, warehouse.root), merged)
 
 
+def merge_both(spark, data_dir, warehouse):
+    """Merge a log into both marts, and return the names that they then hold."""
+    maintenance.merge_new_runs(spark, data_dir, warehouse.root)
+    maintenance.merge_opening_hours(spark, data_dir, warehouse.root)
+    assert_same(warehouse.hours.read(), curation.build_hours(warehouse.dimension.read()))
+    return {row.id: row.name for row in warehouse.dimension.read().collect()}
+
+
+@pytest.mark.parametrize("order", [list, reversed])
+def test_two_logs_merged_in_either_order_never_revive_a_closed_restaurant(spark, tmp_path, order):
+    listed = [payload(name, business_hours=json.loads(LUNCH)) for name in "ab"]
+    logs = [
+        response([payload("a", is_closed=True)], fetched_at=at("2025-07-20")),
+        response(listed, run_id=2, fetched_at=at("2025-07-01")),
+    ]
+    warehouse, raw = Warehouse.open(spark), stating({"a": LUNCH})
+    for number, page in enumerate(order(logs)):
+        data_dir = write_tables(tmp_path / str(number), raw_listings=raw, search_pages=[page])
+        merged = merge_both(spark, data_dir, warehouse)
+    assert merged == {"b": "Fetched b"}
+
+
+def test_merging_follows_late_history_and_runs_that_lose_rows(spark, tmp_path):
+    listed = [payload(name, business_hours=json.loads(LUNCH)) for name in ("old", "gone", "stays")]
+    pages = [response(listed)]
+    data_dir = write_tables(tmp_path, raw_listings=[snapshot("old")], search_pages=pages)
+    warehouse = Warehouse.open(spark)
+    assert len(merge_both(spark, data_dir, warehouse)) == 3
+
+    add_file(data_dir, "search_pages", [response(listed[2:], attempt=2)])
+    add_file(data_dir, "raw_listings", [snapshot(name, None) for name in ("late", "stays")])
+    expected = {"old": "Place old", "stays": "Fetched stays", "late": "Place late"}
+    assert merge_both(spark, data_dir, warehouse) == expected
+    compacted = maintenance.compact_raw_history(spark, data_dir, warehouse.root)
+    assert_rows(compacted.select("id"), [("old",), ("late",), ("stays",), ("stays",)])
+
+
 def test_compaction_changes_no_staged_row_and_has_nothing_left_to_remove(spark, awkward_dir):
     warehouse, inputs = Warehouse.open(spark), Inputs(spark, awkward_dir)
     maintenance.compact_raw_history(spark, awkward_dir, warehouse.root)
@@ -102,25 +152,49 @@ def test_compaction_changes_no_staged_row_and_has_nothing_left_to_remove(spark,
     assert history.compact_history(compacted).count() == compacted.count() < inputs.raw.count()
 
 
-def test_backfill_resumes_and_redoes_only_the_quarter_asked_for(spark, tmp_path, monkeypatch):
+def test_backfill_resumes_and_redoes_just_the_quarters_whose_inputs_changed(
+    spark, tmp_path, monkeypatch
+):
     first, second = date(2024, 1, 1), date(2024, 7, 1)
     raw = [snapshot("a", "2024-02-01"), snapshot("b", "2024-08-01")]
     data_dir, target = write_tables(tmp_path, raw_listings=raw), Warehouse.open(spark).root
-    commit_folder = maintenance.commit_folder
+    commit_folder, stops, written = maintenance.commit_folder, [second], []
 
-    def stop_in_second_quarter(rows, folder):
-        if folder.endswith(str(second)):
+    def watched(rows, folder, notes):
+        day = date.fromisoformat(folder.rpartition("=")[2])
+        if day in stops:
             rows.write.parquet(folder)
-            raise InterruptedError
-        commit_folder(rows, folder)
+            raise InterruptedError(stops.pop())
+        commit_folder(rows, folder, notes)
+        written.append(day)
 
-    def counts(**options):
+    def assert_backfill(rebuilt, expected, **options):
+        written.clear()
         figures = maintenance.quarterly_backfill(spark, data_dir, target, **options)
-        return figures.select("quarter_start", "n_restaurants", "n_carried")
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(maintenance, "commit_folder", stop_in_second_quarter)
-        counts()
-    assert_rows(counts(), [(first, 1, 0), (second, 2, 1)])
+        assert_rows(figures.select("quarter_start", "city", "n_restaurants", "n_carried"), expected)
+        assert sorted(written) == rebuilt
+
+    monkeypatch.setattr(maintenance, "commit_folder", watched)
+    with pytest.raises(InterruptedError):
+        maintenance.quarterly_backfill(spark, data_dir, target)
+    assert_backfill([second], [(first, "Marlow", 1, 0), (second, "Marlow", 2, 1)])
+    assert_backfill([first], [(first, "Marlow", 1, 0), (second, "Marlow", 2, 1)], redo=[first])
     add_file(data_dir, "raw_listings", [snapshot("late", "2024-03-01")])
-    assert_rows(counts(redo=[second]), [(first, 1, 0), (second, 3, 2)])
+    assert_backfill([first, second], [(first, "Marlow", 2, 0), (second, "Marlow", 3, 2)])
+    add_file(data_dir, "raw_listings", [snapshot("later", "2024-09-01")])
+    assert_backfill([second], [(first, "Marlow", 2, 0), (second, "Marlow", 4, 2)])
+    add_file(data_dir, "city_aliases", [{"raw_city": "Marlow", "canonical_city": "Elm"}])
+    assert_backfill([first, second], [(first, "Elm", 2, 0), (second, "Elm", 4, 2)])
+
+
+def test_gaps_are_filled_field_by_field_from_the_last_row_that_has_them(spark, tmp_path):
+    raw = [
+        snapshot("a", None, price="$", latitude=1.0, longitude=2.0, categories=categories("Old")),
+        snapshot("a", "2024-01-01", latitude=3.0, address1="1 Elm Row", is_closed=True),
+        *[snapshot("a", "2025-01-01", name="", city=None, address1="?", categories="[]")] * 2,
+    ]
+    completed = maintenance.fill_gaps_from_history(spark, write_tables(tmp_path, raw_listings=raw))
+    shown = "name", "price", "categories", "latitude", "address1", "is_closed", "filled"
+    filled = ["price", "categories", "coordinates", "location"]
+    expected = ("", "$", categories("Old"), 1.0, "1 Elm Row", False, filled)
+    assert_rows(completed.select(*shown), [expected])

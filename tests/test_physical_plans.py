@@ -31,6 +31,15 @@ def test_periods_are_parsed_once_and_never_shuffled(inputs, operator):
     assert plan.count("from_json") == 1
 
 
+def test_loading_sorts_only_the_bodies_of_repeated_responses(shuffling_spark, awkward_dir):
+    plan = final_plan(Inputs(shuffling_spark, awkward_dir).unloaded)
+    sorts_bodies = r"SortAggregate\(key=\[response_id[^\n]*body"
+    logged_once, repeated = re.split(sorts_bodies, plan, maxsplit=1)
+    assert re.search(r"count#\d+L = 1", logged_once) and re.search(r"count#\d+L > 1", repeated)
+    assert "ShuffledHashJoin [response_id" in logged_once
+    assert len(re.findall(r"FileScan parquet \[[^\]]*body", plan)) == 1
+
+
 def test_search_filters_reach_the_scans_and_hours_are_read_only_for_a_day(inputs):
     marts = stages.publish_marts(Warehouse.open(inputs.spark), inputs.raw, inputs.aliases)
     plan = final_plan(search.search(*marts, cities=["Quorvby Bay"], day="Monday"))

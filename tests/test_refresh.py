@@ -1,13 +1,15 @@
 """What the refresh leaves in a warehouse: after success, after failed checks and after stops."""
 
 import json
+from functools import partial
 
 import pytest
 
 from bistrolake.operators.quality import has_passed
-from bistrolake.plans import quality, refresh, stages
+from bistrolake.plans import cities, quality, refresh, stages
 from bistrolake.plans.inputs import Inputs
 from bistrolake.sources import files, seeds
+from bistrolake.sources.schemas import RAW_LISTINGS
 from bistrolake.sources.warehouse import Warehouse
 from tests.builders import add_file, hours, payload, response, snapshot, write_tables
 from tests.support import assert_rows, assert_same, read_report
@@ -144,9 +146,73 @@ def test_quarantine_splits_the_history_exactly_and_reopens_the_gate(spark, tmp_p
 
     listed = quality.quarantine_raw_rows(spark, data_dir, warehouse.root)
     assert_rows(listed.drop("ingest_seq"), [("3", ["rating"], 2), ("4", ["rating"], 2)])
-    sound, faulty = (
-        spark.read.parquet(warehouse.path(f"screened/destination={name}")).drop("faults")
-        for name in ("raw", "quarantine")
-    )
+    sound, faulty = warehouse.raw.read(RAW_LISTINGS), warehouse.raw.quarantined().drop("faults")
     assert_same(sound.union(faulty), spark.read.parquet(f"{data_dir}/raw_listings.parquet"))
     assert stages.check_raw(warehouse, sound)[1]
+
+
+def test_quarantine_unblocks_a_refresh_which_does_not_reload_the_row(spark, data_dir, warehouse):
+    fetched = [payload("inflated", rating=7.5), payload("sound")]
+    add_file(data_dir, "search_pages", [response(fetched, run_id=4)])
+    assert not has_passed(refresh.full_refresh(spark, data_dir, warehouse.root))
+    for _ in range(2):
+        listed = quality.quarantine_raw_rows(spark, data_dir, warehouse.root)
+        assert_rows(listed.drop("ingest_seq"), [("inflated", ["rating"], 1)])
+    assert has_passed(refresh.full_refresh(spark, data_dir, warehouse.root))
+    assert_rows(warehouse.dimension.read().select("id"), [("stays",), ("opens",), ("sound",)])
+
+
+def test_late_responses_and_history_leave_what_a_fresh_load_would(spark, data_dir, warehouse):
+    add_file(data_dir, "search_pages", [response(2, run_id=run) for run in (4, 5, 6)])
+    untouched = refresh.load_raw_listings(spark, data_dir, warehouse.root).where("run_id = 6")
+    late = [
+        response(4, run_id=1, quadrant=1),
+        response(1, run_id=2, quadrant=1, attempt=2),
+        response(3, run_id=4, attempt=2),
+        response(run_id=5, quadrant=1, http_status=500),
+    ]
+    add_file(data_dir, "search_pages", late)
+    add_file(data_dir, "raw_listings", [snapshot("late")] * 2)
+
+    fresh = Warehouse.open(spark)
+    for target in (fresh, warehouse, warehouse):
+        refresh.load_raw_listings(spark, data_dir, target.root)
+    stored = warehouse.raw.read()
+    assert_same(stored.drop("ingest_seq"), fresh.raw.read().drop("ingest_seq"))
+    assert_same(stored.where("run_id = 6"), untouched)
+    counts = [(1, 6), (2, 2), (4, 3), (6, 2)]
+    assert_rows(stored.groupBy("run_id").count(), [(None, 4), *counts])
+    assert_rows(warehouse.run_log.read().where("cause IS NULL")["run_id", "n_fetched"], counts)
+
+
+def test_a_log_with_only_the_late_part_of_a_run_is_refused(spark, data_dir, warehouse, tmp_path):
+    refresh.load_raw_listings(spark, data_dir, warehouse.root)
+    late_part = write_tables(tmp_path / "late", search_pages=[response(4, run_id=1, quadrant=1)])
+    with pytest.raises(ValueError, match="Run 1 has changed"):
+        refresh.load_raw_listings(spark, late_part, warehouse.root)
+    assert warehouse.raw.read().where("run_id = 1").count() == 2
+
+
+def test_edited_lookup_files_reach_the_marts_and_stay(spark, data_dir, warehouse, tmp_path):
+    add_file(data_dir, "raw_listings", [snapshot("typo", city="Marlo")])
+    alias_file, inputs = tmp_path / "csv" / seeds.ALIAS_FILE, Inputs(spark, data_dir)
+    seeds.write_lookups(inputs.aliases, inputs.known_cities, str(alias_file.parent))
+    csv_dir = str(alias_file.parent)
+    upkeep = partial(cities.apply_lookup_edits, spark, data_dir, csv_dir, warehouse.root)
+    assert_rows(
+        upkeep(),
+        [
+            ("Marlo", 1, 0, "Marlow", False),
+            ("Marlow", 1, 2, None, False),
+            ("Odd", 1, 1, None, True),
+        ],
+    )
+    assert read_report(warehouse.root, "mart_checks") == {"verdict": "passed"}
+    upkeep()
+    assert alias_file.read_text() == 'raw_city,canonical_city\n"Marlo","Marlow"\n'
+
+    alias_file.write_text(alias_file.read_text() + "Odd,Marlow")
+    refresh.rebuild_marts(spark, data_dir, warehouse.root)
+    assert_rows(warehouse.dimension.read().groupBy("city").count(), [("Marlow", 3)])
+    report = refresh.full_refresh(spark, data_dir, warehouse.root)
+    assert_rows(report.groupBy("status").count(), [("pass", 14)])

@@ -1,5 +1,6 @@
 """Stored tables: round trips, and what readers see after a write that did not finish."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -78,11 +79,24 @@ def test_one_row_without_id_keeps_a_whole_load_out_of_the_raw_table(spark, tmp_p
     assert_rows(raw.read().select("id", "run_id"), [("old", None), ("new", 1)])
 
 
+def test_history_is_imported_once_also_if_it_moves_or_a_file_grows(spark, tmp_path):
+    raw, rows = Warehouse.open(spark).raw, [snapshot("first"), snapshot("second")]
+    for folder, n_rows in (("old place", 1), ("new place", 1), ("grown", 2)):
+        data_dir = write_tables(tmp_path / folder, raw_listings=rows[:n_rows])
+        (file,) = Path(data_dir, "raw_listings.parquet").iterdir()
+        file.rename(file.with_name("history.parquet"))
+        raw.import_history(read_input(spark, data_dir, "raw_listings"))
+        assert raw.read().count() == n_rows
+
+
 def test_hand_written_csv(spark, tmp_path):
     lines = ["raw_city,canonical_city", 'W Marlow,"Marlow, ""West"""', " padded ,", ",", ""]
     (tmp_path / "aliases.csv").write_bytes("\r\n".join(lines).encode())
     loaded = seeds.load_seed(spark, str(tmp_path / "aliases.csv"), CITY_ALIASES)
-    assert_rows(loaded, [("W Marlow", 'Marlow, "West"'), (" padded ", None)])
+    expected = [("W Marlow", 'Marlow, "West"'), (" padded ", None)]
+    assert_rows(loaded, expected)
+    seeds.add_to_seed(loaded, str(tmp_path / "aliases.csv"))
+    assert_rows(seeds.load_seed(spark, str(tmp_path / "aliases.csv"), CITY_ALIASES), expected * 2)
 
 
 def test_scratch_paths_lie_in_the_configured_shared_folder(spark):

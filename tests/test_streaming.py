@@ -1,13 +1,18 @@
 """Streams give the batch answer however the rows arrive and wherever they are stopped."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bistrolake import catalog
+from bistrolake.plans import refresh
 from bistrolake.sources import files
-from bistrolake.streaming import feeds, marts
-from tests.builders import add_file, at, snapshot, write_tables
-from tests.support import assert_matches_sql, assert_rows, session_with
+from bistrolake.sources.warehouse import Warehouse
+from bistrolake.streaming import feeds, marts, responses
+from tests.builders import add_file, at, hours, payload, response, snapshot, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows, session_with
 
 STREAMED_TABLE = {
     "stream_dimension_upsert": "raw_listings",
@@ -31,8 +36,8 @@ def session(spark):
 def test_shuffled_arrivals_with_a_stop_in_mid_batch(
     session, awkward_tables, tmp_path, monkeypatch, name, table
 ):
-    job, rows, target = catalog.jobs()[name], awkward_tables[table], str(tmp_path / "warehouse")
-    data_dir = write_tables(tmp_path / "input", **{**awkward_tables, table: rows[0::3]})
+    job, given, target = catalog.jobs()[name], awkward_tables[table], str(tmp_path / "warehouse")
+    data_dir = write_tables(tmp_path / "input", **{**awkward_tables, table: given[0::3]})
     job(session, data_dir, target)
 
     write_text = files.write_text
@@ -41,12 +46,12 @@ def test_shuffled_arrivals_with_a_stop_in_mid_batch(
         write_text(*arguments)
         raise InterruptedError("stopped")
 
-    add_file(data_dir, table, rows[1::3])
+    add_file(data_dir, table, given[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(files, "write_text", stop_after_commit)
         job(session, data_dir, target)
 
-    add_file(data_dir, table, rows[2::3] + rows[:40])
+    add_file(data_dir, table, given[2::3] + given[:40])
     assert_matches_sql(job(session, data_dir, target), catalog.defining_sql(name), data_dir)
 
 
@@ -70,3 +75,52 @@ def test_a_city_disappears_when_its_last_restaurant_moves_away(session, tmp_path
     later = [snapshot(name, "2025-06-01", city="New", rating=3.0, review_count=0) for name in "ab"]
     add_file(data_dir, "raw_listings", [*later, snapshot("a", "2020-01-01", city="Older")])
     assert_rows(marts.stream_city_kpis(session, data_dir, target), [("New", 2, 3.0, 0.0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_city_kpis", "city_contributions"), ("stream_closure_changes", "closure_flags")],
+)
+def test_a_one_row_batch_reads_only_its_own_bucket(session, tmp_path, name, table):
+    job, target = catalog.jobs()[name], tmp_path / "warehouse"
+    data_dir = write_tables(tmp_path, raw_listings=[snapshot(str(n)) for n in range(300)])
+    job(session, data_dir, str(target))
+
+    buckets = list(target.glob(f"{table}/*/bucket=*"))
+    others = [bucket for bucket in buckets if "7" not in pq.read_table(bucket)["id"].to_pylist()]
+    assert len(others) == len(buckets) - 1 > 30
+    for file in (file for bucket in others for file in bucket.glob("*.parquet")):
+        # Damage made up for this test: any read of such a file fails.
+        file.write_bytes(b"unreadable")
+    add_file(data_dir, "raw_listings", [snapshot("7", "2025-06-01", is_closed=True)])
+    assert_matches_sql(job(session, data_dir, str(target)), catalog.defining_sql(name), data_dir)
+
+
+def test_streamed_listings_reach_the_marts_across_stops(session, tmp_path, monkeypatch):
+    lunch = json.loads(hours((0, "1100", "1400")))
+    data_dir = write_tables(
+        tmp_path,
+        raw_listings=[snapshot("stays"), snapshot("closes")],
+        search_pages=[response([payload("closes", is_closed=True), payload("bad", rating=9.0)])],
+    )
+    warehouse, write_text = Warehouse.open(session, str(tmp_path / "warehouse")), files.write_text
+    responses.stream_land_pages(session, data_dir, warehouse.root)
+    assert_rows(refresh.build_dimension(session, data_dir, warehouse.root)[["id"]], [("stays",)])
+
+    def stop_between_the_marts(spark, path, text=""):
+        if "opening_hours" in path and "_changes" in path:
+            raise InterruptedError("stopped")
+        write_text(spark, path, text)
+
+    older = [payload(name, business_hours=lunch) for name in ("closes", "opens")]
+    add_file(data_dir, "search_pages", [response(older, fetched_at=at("2025-06-01"))] * 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(files, "write_text", stop_between_the_marts)
+        responses.stream_pages_to_marts(session, data_dir, warehouse.root)
+    result = responses.stream_pages_to_marts(session, data_dir, warehouse.root)
+    assert_matches_sql(result, catalog.defining_sql("stream_pages_to_marts"), data_dir)
+
+    streamed = rows(warehouse.dimension.read()), rows(warehouse.hours.read())
+    assert [row[0] for row in streamed[1]] == ["opens"]
+    refresh.rebuild_marts(session, data_dir, warehouse.root)
+    assert (rows(warehouse.dimension.read()), rows(warehouse.hours.read())) == streamed
