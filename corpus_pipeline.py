@@ -1,4 +1,4 @@
-"""From raw documents to a tokenised training mixture. `bistrolake.llm.stages` describes each step."""
+"""From raw documents to a tokenised training mixture; see `bistrolake.llm.stages` for each step."""
 
 from pyspark.sql import DataFrame, SparkSession
 
