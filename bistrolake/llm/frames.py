@@ -20,7 +20,7 @@ IDENTITY = ["doc_order", "text_hash"]
 def store(df: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it.
 
-    No later step can need them, yet they would fill the executors' disks until a garbage collection.
+    No later step can need them, yet they would fill the executors' disks until garbage collection.
     """
     settings = df.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
@@ -58,7 +58,7 @@ def unpacked(df: DataFrame, *names: str) -> DataFrame:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """`packed` documents with the `IDENTITY` columns, which are never null and sort null ids last."""
+    """`packed` documents with the `IDENTITY` columns, which are never null. Null ids sort last."""
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return packed(docs, doc_order=doc_order, text_hash=F.xxhash64("text"))
 

@@ -57,7 +57,8 @@ def source_mixture(
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that are at most one edit away from an earlier line."""
-    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -150,7 +150,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_rows(lang: str, size: int, features: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     n_rows = len(features)
-    columns = [pa.repeat(lang, n_rows), np.full(n_rows, size, np.int32), features, counts.astype(int)]
+    sizes = np.full(n_rows, size, np.int32)
+    columns = [pa.repeat(lang, n_rows), sizes, features, counts.astype(int)]
     return pa.record_batch(columns, ["lang", "gram_size", "feature", "n"])
 
 
@@ -186,9 +187,10 @@ class _Scorer:
         n_docs = languages["n_docs"].to_numpy()
         self._names = languages["lang"].to_pylist()
         self._log_priors = np.log10(n_docs / n_docs.sum())[:, None]
-        sizes = sorted(set(features["gram_size"].to_numpy().tolist()) - {0}, reverse=True)
+        kinds = features["gram_size"]
+        sizes = sorted(set(kinds.to_numpy().tolist()) - {0}, reverse=True)
         self._lexicons = {
-            size: _Lexicon(features.filter(pc.equal(features["gram_size"], size)), self._names, size)
+            size: _Lexicon(features.filter(pc.equal(kinds, size)), self._names, size)
             for size in [0, *sizes]
         }
 

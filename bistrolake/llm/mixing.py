@@ -113,7 +113,8 @@ def _weight(weights: Weights, path: Sequence[str]) -> Column:
         key if isinstance(key, str) else _PATH_SEPARATOR.join(key): round(weight * _WEIGHT_UNITS)
         for key, weight in weights.items()
     }
-    stated = (_look_up(units, key) for key in (F.concat_ws(_PATH_SEPARATOR, *path), F.col(path[-1])))
+    keys = F.concat_ws(_PATH_SEPARATOR, *path), F.col(path[-1])
+    stated = (_look_up(units, key) for key in keys)
     return F.coalesce(*stated, F.lit(_WEIGHT_UNITS)).cast("long")
 
 

@@ -19,7 +19,7 @@ def build_graph(
 ) -> tuple[np.ndarray, np.ndarray]:
     """An order of distinct vectors, and the graph on their numbers in that order.
 
-    The nodes of a batch cannot find each other, so batches grow the graph by just a quarter, and all
+    Nodes of a batch cannot find each other, so batches grow the graph by just a quarter, and all
     nodes are then linked once more. Each also gets an edge to the next, so that none is cut off.
     """
     points = _inverted(vectors)
@@ -113,7 +113,7 @@ def _link(
     beam: int,
     relaxation: float,
 ) -> None:
-    """Give each node of a batch the neighbours that a search for it proposes, and link them back."""
+    """Give each node of a batch the neighbours that a search for it proposes; link them back."""
     (n_nodes, degree), width = graph.shape, points.shape[1]
     half_squares = (points**2).sum(axis=1) / 2
     for nodes in _parts(batch, degree * width):
@@ -147,7 +147,8 @@ def _prune(
     is_shadowed = np.zeros_like(is_out)
     rows, n_candidates = np.arange(len(nodes)), np.int32(candidates.shape[1])
     for slot in range(graph.shape[1]):
-        pick = np.where(is_out, 2 * n_candidates, places + is_shadowed * n_candidates).argmin(axis=1)
+        turns = np.where(is_out, 2 * n_candidates, places + is_shadowed * n_candidates)
+        pick = turns.argmin(axis=1)
         chosen = candidates[rows, pick]
         graph[nodes, slot] = np.where(is_out[rows, pick], -1, chosen)
         products = np.matmul(offsets, offsets[rows, pick, :, None])[:, :, 0]

@@ -109,7 +109,7 @@ class CirculantMinHash:
 class Sketch:
     """A set's `size`, and a bitmap in which each of its shingles has flipped one bit.
 
-    Shared shingles cancel out, so two bitmaps differ in no more bits than their sets do in shingles.
+    Shared shingles cancel out, so bitmaps differ in no more bits than their sets do in shingles.
     """
 
     def __init__(self, size: int, bitmap: bytes) -> None:

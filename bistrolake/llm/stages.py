@@ -27,7 +27,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = language_id.train(docs)
     guessed = language_id.identify(_narrowed(docs, "text"), model)
     is_unjudged = F.col("lang_pred") == language_id.UNDETERMINED
-    kept = guessed.where((F.col("n_words") > 0) & ((F.col("score") > MIN_LANGUAGE_SCORE) | is_unjudged))
+    kept = guessed.where("n_words > 0").where((F.col("score") > MIN_LANGUAGE_SCORE) | is_unjudged)
     return unpacked(kept.withColumnRenamed("lang_pred", "lang"), "text", "lang")
 
 

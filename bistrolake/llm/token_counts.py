@@ -81,7 +81,8 @@ def _find_ends(blocks: DataFrame, separator: int, id_type: np.dtype) -> DataFram
             is_cut_off = block.pop("is_last") and not is_end[-1]
             is_end[-1] |= is_cut_off
             ends = np.flatnonzero(is_end) + 1
-            found = dict(n_docs=len(ends), is_cut_off=is_cut_off, ends=ends, starts=np.roll(ends, 1))
+            starts = np.roll(ends, 1)
+            found = dict(n_docs=len(ends), is_cut_off=is_cut_off, ends=ends, starts=starts)
             yield pa.RecordBatch.from_pylist([block | found])
 
     return blocks.mapInArrow(
@@ -92,8 +93,9 @@ def _find_ends(blocks: DataFrame, separator: int, id_type: np.dtype) -> DataFram
 
 
 def _stitch(scanned: DataFrame) -> DataFrame:
-    """Per block: the ids and documents before it, and where the document open at its start began."""
-    summaries = scanned.selectExpr(*_BLOCK, "n_ids", "n_docs", "try_element_at(ends, -1) AS last_end")
+    """Per block: the ids and documents before it, and where the document it opens with began."""
+    last_end = "try_element_at(ends, -1) AS last_end"
+    summaries = scanned.selectExpr(*_BLOCK, "n_ids", "n_docs", last_end)
     blocks = slice_in_order(summaries, _BLOCK)
     blocks = with_total_before(blocks, "ids_before", F.col("n_ids"))
     blocks = with_total_before(blocks, "docs_before", F.col("n_docs"))

@@ -145,7 +145,8 @@ def _segments(
         doc_ids, sizes, tokens = zip(*pending, strict=True)
         pending.clear()
         ends = offsets_of(np.concatenate(sizes))[1:]
-        return int(ends[-1]), encode_segment(pa.concat_arrays(doc_ids), ends, np.concatenate(tokens))
+        data = encode_segment(pa.concat_arrays(doc_ids), ends, np.concatenate(tokens))
+        return int(ends[-1]), data
 
     for batch in batches:
         for span in text_spans(batch["text"]):

@@ -179,6 +179,7 @@ def _rescored(
     hit = pc.list_parent_indices(ids).to_numpy()
     hits = _hits(query_ids[rows[hit]], ids.flatten().to_numpy(), scores[rows, columns][hit])
     hits = hits.filter(pc.not_equal(hits["query_id"], hits["vec_id"]))
-    hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    best_first = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    hits = hits.sort_by(best_first)
     owners = hits["query_id"].to_numpy()
     return hits.filter(np.arange(len(hits)) - np.searchsorted(owners, owners) < k)

@@ -79,7 +79,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         "Content-Type": F.when(is_text, "text/plain; charset=utf-8").otherwise("application/json"),
     }
     own_id = record_id(F.col("warc_type"), source_id)
-    return derived.withColumns({"record_id": own_id, "block": F.col("content").cast("binary")}).select(
+    derived = derived.withColumns({"record_id": own_id, "block": F.col("content").cast("binary")})
+    return derived.select(
         "warc_type",
         "record_id",
         "refers_to",

@@ -41,7 +41,8 @@ def header(name: str, headers: str = "headers") -> Column:
 def digest(data: Column) -> Column:
     """The SHA-1 of some bytes, as WARC headers state it."""
     groups = F.regexp_extract_all(F.sha1(data), F.lit(".{10}"), F.lit(0))
-    digits = F.array_join(F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0")), "")
+    in_base_32 = F.transform(groups, lambda bits: F.lpad(F.conv(bits, 16, 32), 8, "0"))
+    digits = F.array_join(in_base_32, "")
     return F.concat(F.lit("sha1:"), F.translate(digits, _SPARK_DIGITS, _RFC_DIGITS))
 
 
@@ -164,4 +165,6 @@ def _read_record(stream: BinaryIO) -> dict:
     while missing and (part := stream.read(min(missing, SLICE_BYTES))):
         parts.append(part)
         missing -= len(part)
-    return {"error": "record cut off"} if missing else {"headers": headers, "block": b"".join(parts)}
+    if missing:
+        return {"error": "record cut off"}
+    return {"headers": headers, "block": b"".join(parts)}

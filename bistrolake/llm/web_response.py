@@ -1,4 +1,4 @@
-"""What a captured HTTP response says: its status and headers, and the text and links of its page."""
+"""What a captured HTTP response says: its status and headers, and its page's text and links."""
 
 import html
 import re
@@ -58,7 +58,8 @@ def describe_response(block: bytes | None) -> dict | None:
     if body is None:
         return described
     text = _decode(body, content_type)
-    return described | (_read_page(text) if content_type.startswith(_MARKUP_TYPES) else {"text": text})
+    is_markup = content_type.startswith(_MARKUP_TYPES)
+    return described | (_read_page(text) if is_markup else {"text": text})
 
 
 def _join_chunks(body: bytes) -> bytes:

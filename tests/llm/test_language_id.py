@@ -25,7 +25,9 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     is_held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(30)]
-    given = [(n, "zzz", "hidden") if out else (n, "aaa", "seen") for n, out in enumerate(is_held_out)]
+    given = [
+        (n, "zzz", "hidden") if out else (n, "aaa", "seen") for n, out in enumerate(is_held_out)
+    ]
     documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
     result = records(jobs.language_predictions(spark, str(tmp_path)))
     assert {row["lang_pred"] for row in result} == {"seen"}
@@ -47,10 +49,13 @@ def test_training_counts_words_and_padded_grams(spark):
 
 
 def test_words_come_first_and_then_ever_shorter_grams(spark):
-    features = [("x", 0, "abc", -6.0), ("y", 3, "abc", -5.0), ("x", 2, "bc", -4.0), ("y", 1, "c", -3.0)]
+    schema = "lang string, gram_size int, feature string, log_share double"
+    features = [
+        ("x", 0, "abc", -6.0), ("y", 3, "abc", -5.0), ("x", 2, "bc", -4.0), ("y", 1, "c", -3.0),
+    ]
     model = LanguageModel(
         spark.createDataFrame([("y", 1), ("x", 1)], "lang string, n_docs long"),
-        spark.createDataFrame(features, "lang string, gram_size int, feature string, log_share double"),
+        spark.createDataFrame(features, schema),
     )
     expected = [
         ("ABC!", "x", 10 / 11),

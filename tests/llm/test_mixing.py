@@ -47,7 +47,8 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(shuffling_spark):
 
     expected = []
     for source, quota in rows(plan_quotas(docs, recipe, tokens).select("source", "quota")):
-        reads = docs.where(F.col("source") == source).selectExpr("*", "explode(array(0, 1, 2)) AS e")
+        leaf = docs.where(F.col("source") == source)
+        reads = leaf.selectExpr("*", "explode(array(0, 1, 2)) AS e")
         for row in reads.orderBy("e", F.expr("xxhash64(7L, e, doc_id)")).collect():
             if quota > 0:
                 expected.append((row.doc_id, row.e, min(quota, row.n_chars)))
@@ -75,7 +76,8 @@ def test_odd_rows_under_a_budget_beyond_all_epochs(spark):
     ]
     docs = with_clashes(documents(spark, given), "epoch")
     result = records(mix(docs, Recipe(budget_share=9, max_epochs=2)))
-    assert Counter((row["doc_id"], row["lang"], row["epoch"], row["n_taken"]) for row in result) == {
+    reads = Counter((row["doc_id"], row["lang"], row["epoch"], row["n_taken"]) for row in result)
+    assert reads == {
         (doc_id, lang, epoch, n_taken): n_rows
         for doc_id, lang, n_taken, n_rows in [
             (3, None, 2, 1), (None, "en", 1, 1), (4, "en", 200_000, 1), (5, "en", 1, 2),

@@ -53,7 +53,8 @@ def test_decoding_odd_ids(spark, model_file):
 def test_unigram_model_without_byte_pieces(spark, model_file, tmp_path):
     model, rng = sentencepiece_model_pb2.ModelProto(), random.Random(1)
     model.ParseFromString(Path(model_file).read_bytes())
-    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, False
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.trainer_spec.byte_fallback = False
     del model.pieces[3:259]
     # Made-up scores, in steps that single precision adds up exactly.
     for entry in model.pieces[3:]:

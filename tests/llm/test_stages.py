@@ -9,7 +9,8 @@ from tests.llm.corpus import documents, records, with_clashes, words
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rng, alphabets = random.Random(0), {"en": "abcdefgh", "de": "stuvwxyz"}
-    clean = {n: " ".join(words(rng, 120, alphabets[lang])) for n, lang in enumerate(["en", "de"] * 20)}
+    langs = ["en", "de"] * 20
+    clean = {n: " ".join(words(rng, 120, alphabets[lang])) for n, lang in enumerate(langs)}
     footer = "a faded badge had a chafed edge"
     given = [(n, f"{text}\n{footer}", "de" if n % 2 else "en", "src0") for n, text in clean.items()]
     given += [

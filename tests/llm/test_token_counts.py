@@ -30,7 +30,9 @@ def walk(files: dict[str, list[int]], across_files: bool) -> list[tuple]:
     ("id_type", "block_tokens", "across_files"),
     [("<u2", 1, False), ("<u2", 7, True), (">u4", 64, False), ("<u2", 2**22, True)],
 )
-def test_counts_do_not_depend_on_blocks(shuffling_spark, tmp_path, id_type, block_tokens, across_files):
+def test_counts_do_not_depend_on_blocks(
+    shuffling_spark, tmp_path, id_type, block_tokens, across_files
+):
     files = {
         "a 100%.bin": [END, END, 1, 2, END, 3],
         "b.bin": [4] * 500,

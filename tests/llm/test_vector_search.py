@@ -27,7 +27,8 @@ def test_job_finds_the_true_neighbours_with_exact_scores(spark, sample_dir):
     for query in queries:
         scores = {n: vector @ vectors[query] for n, vector in vectors.items() if n != query}
         found = {row["vec_id"]: row["score"] for row in result if row["query_id"] == query}
-        assert list(found.values()) == pytest.approx(sorted(map(scores.get, found))[::-1], abs=1e-12)
+        exact = sorted(map(scores.get, found), reverse=True)
+        assert list(found.values()) == pytest.approx(exact, abs=1e-12)
         n_found += len(found.keys() & sorted(scores, key=scores.get)[-20:])
     assert n_found / len(result) >= 0.95
 
@@ -57,8 +58,10 @@ def test_pruning_drops_neighbours_that_lie_behind_others():
 
 def test_query_blocks_and_a_saved_index_keep_the_recall(shuffling_spark, tmp_path):
     matrix = np.random.default_rng(1).normal(size=(4000, 16))
-    vectors = shuffling_spark.createDataFrame(pa.table({"vec_id": range(4000), "embedding": [*matrix]}))
-    GraphIndex.build(vectors, shard_rows=500, degree=12, beam=24).nodes.write.parquet(f"{tmp_path}/i")
+    table = pa.table({"vec_id": range(4000), "embedding": [*matrix]})
+    vectors = shuffling_spark.createDataFrame(table)
+    built = GraphIndex.build(vectors, shard_rows=500, degree=12, beam=24)
+    built.nodes.write.parquet(f"{tmp_path}/i")
     index = GraphIndex(shuffling_spark.read.parquet(f"{tmp_path}/i"))
     assert_rows(index.nodes.selectExpr("explode(vec_ids)"), [(n,) for n in range(4000)])
     queries = vectors.where("vec_id % 40 = 0")

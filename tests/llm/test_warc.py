@@ -52,7 +52,8 @@ def test_published_derivatives_are_linked_and_keep_headers_and_digests(spark, tm
     written = publish_derivatives(spark, f"{tmp_path}/*.gz", f"{tmp_path}/out")
     assert [row["n_records"] for row in records(written)] == [1, 1]
 
-    (metadata,), (text,) = (records(read_warc(spark, f"{tmp_path}/out/{k}")) for k in ("wat", "wet"))
+    published = (read_warc(spark, f"{tmp_path}/out/{kind}") for kind in ("wat", "wet"))
+    (metadata,), (text,) = map(records, published)
     for derived, kind in ((metadata, "metadata"), (text, "conversion")):
         assert as_dict(derived["headers"]).items() >= {
             ("WARC-Type", kind),
@@ -95,7 +96,8 @@ def test_odd_responses(spark):
         response("long", http(long.encode()), ("WARC-Payload-Digest", "md5:other")),
         response("altered", http(b"new"), ("WARC-Payload-Digest", sha1(b"old"))),
     ]
-    derived = derive_records(with_clashes(spark.createDataFrame(given, RECORDS), "http", "warc_type"))
+    table = with_clashes(spark.createDataFrame(given, RECORDS), "http", "warc_type")
+    derived = derive_records(table)
     assert_rows(
         derived.where("warc_type = 'metadata'").select("target_uri", "source_intact"),
         [(n, n != "altered") for n in ("not http", "image", "empty", "empty", "long", "altered")],
@@ -104,7 +106,8 @@ def test_odd_responses(spark):
         derived.where("warc_type = 'conversion'").selectExpr("target_uri", "string(block)"),
         [("empty", ""), ("empty", ""), ("long", long.strip()), ("altered", "new")],
     )
-    assert_rows(derived.selectExpr("count(DISTINCT refers_to)", "count(DISTINCT record_id)"), [(5, 8)])
+    n_ids = derived.selectExpr("count(DISTINCT refers_to)", "count(DISTINCT record_id)")
+    assert_rows(n_ids, [(5, 8)])
 
 
 def test_records_survive_a_round_trip(spark, tmp_path):
@@ -124,7 +127,9 @@ def test_damage_is_reported_and_skipped(spark, tmp_path):
     )
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(good) + gzip.compress(good)[:15])
     assert_rows(
-        read_warc(spark, str(tmp_path)).selectExpr("path LIKE '%gz'", "record_no", "block", "error"),
+        read_warc(spark, str(tmp_path)).selectExpr(
+            "path LIKE '%gz'", "record_no", "block", "error"
+        ),
         [
             (False, 0, None, "bytes outside a record"), (False, 1, b"good", None),
             (False, 2, None, "no content length"), (False, 3, b"good", None),
