@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # What a task derives from texts is many times their size, so it takes this many bytes at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
-# Together these keep a `WordMemo` near 100 MB.
-_MEMO_WORDS = 600_000
-_MEMO_WORD_LENGTH = 48
+# Room in a `WordMemo` for some 1.5 million words, and the pieces in which it may lie.
+_MEMO_BYTES = 64 * 2**20
+_MEMO_CHUNKS = 64
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -98,21 +98,22 @@ class WordMemo:
     """The token ids of words met before, which spare a worker most of its encoding."""
 
     def __init__(self) -> None:
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, words: Words, encode: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
-        """The ids of each text. `encode` turns the new words into packed 32-bit ids."""
-        distinct = as_list(words.distinct)
-        found = list(map(self._known.get, distinct))
-        missing = [code for code, ids in enumerate(found) if ids is None]
-        new_words = [distinct[code] for code in missing]
-        for code, word, ids in zip(missing, new_words, encode(new_words), strict=True):
-            found[code] = ids
-            if len(word) <= _MEMO_WORD_LENGTH:
-                self._known[word] = ids
-        if len(self._known) > _MEMO_WORDS:
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    def ids(self, words: Words, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of each text. `encode` turns the new words into binaries of 32-bit ids."""
+        distinct = words.distinct.cast(pa.string())
+        codes = pc.index_in(self._known["word"], value_set=distinct)
+        met, met_ids = codes.drop_null().to_numpy(), self._known["ids"].filter(codes.is_valid())
+        unmet = np.delete(np.arange(len(distinct)), met)
+        new = pa.table({"word": distinct.take(unmet), "ids": encode(distinct.take(unmet))})
+        self._known = pa.concat_tables([self._known, new])
+        while self._known.nbytes > _MEMO_BYTES:
             # Frequent words are met early, so the later half makes room.
-            while len(self._known) > _MEMO_WORDS // 2:
-                self._known.popitem()
-        data, bounds = joined_bytes(pa.array(found, pa.large_binary()).take(words.codes))
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        if self._known["word"].num_chunks > _MEMO_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+        found = pa.concat_arrays([*met_ids.chunks, *new["ids"].chunks])
+        data, bounds = joined_bytes(found.take(np.argsort(np.append(met, unmet))).take(words.codes))
         return pa.ListArray.from_arrays(bounds[words.offsets] // 4, data.view(np.int32))

@@ -106,7 +106,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
-        marked = pa.array(map(self._normalizer.normalize, batches.as_list(texts)), pa.large_string())
+        normalized = map(self._normalizer.normalize, batches.as_list(texts))
+        marked = pa.array(normalized, pa.large_string())
         data, text_bounds = batches.joined_bytes(marked)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
@@ -127,9 +128,10 @@ class PieceModel:
         decoded = [text.decode(errors="replace").removeprefix(self._added_prefix) for text in texts]
         return pa.array(decoded, pa.string())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, new: pa.Array) -> pa.Array:
+        words = batches.as_list(new)
         encoded = {word: self._pack(pieces) for word, pieces in self._lattice.segment(words)}
-        return [encoded[word] for word in words]
+        return pa.array(map(encoded.get, words), pa.binary())
 
     def _pack(self, pieces: list[str]) -> bytes:
         ids = list(map(self._ids.get, pieces))

@@ -1,17 +1,29 @@
 """Token ids from a vocabulary file of the tokenizers library."""
 
+import json
 import os
 from array import array
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-from bistrolake.llm.batches import WordMemo, Words, as_list
+from bistrolake.llm.batches import WordMemo, Words, as_list, cut_bytes
 
 _PROBE = " One\ttwo,\n3\v'd\fé.\r.  ́Σ "
-_TEXTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 256
+_ID_LISTS = pa.list_(pa.int32())
+
+# Byte-level vocabularies spell these bytes as the characters from U+0100 on, and others as Latin-1.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+# Anything but the visible Latin characters, on whose classes all regular expression engines agree.
+_BEYOND_LATIN = "[^!-~¡-ɏ]"
 
 
 class TextEncoder:
@@ -25,21 +37,49 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, literal_specials: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._literal_specials = literal_specials
-        self._memo = WordMemo()
+        self._words, self._pre_tokens = WordMemo(), WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, with no special token added. A null text has none."""
-        if self._ignores_spacing:
-            return self._memo.ids(Words.between_spaces(texts), self._pack)
-        return pa.array(self._ids(as_list(texts.fill_null(""))), pa.list_(pa.int32()))
+        if not self._ignores_spacing:
+            return pa.array(self._ids(as_list(texts.fill_null(""))), _ID_LISTS)
+        pack = self._pack_in_bulk if self._splitter else self._pack
+        return self._words.ids(Words.between_spaces(texts), pack)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        encode, step = self._tokenizer.encode_batch_fast, _TEXTS_AT_ONCE
-        parts = (texts[at : at + step] for at in range(0, len(texts), step))
-        return [found.ids for part in parts for found in encode(part, add_special_tokens=False)]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [found.ids for part in _portions(texts) for found in encode(part)]
+
+    def _pack(self, words: pa.Array) -> pa.Array:
+        return _as_binaries(pa.array(self._ids(as_list(words)), _ID_LISTS))
+
+    def _pack_in_bulk(self, words: pa.Array) -> pa.Array:
+        """`_pack`, calling the library's normaliser and model directly for all usual words.
 
-    def _pack(self, words: list[str]) -> list[bytes]:
-        return [array("i", ids).tobytes() for ids in self._ids(words)]
+        Most of the library's own time goes into tracking offsets, which are of no use here.
+        """
+        is_unusual = pc.match_substring_regex(words, _BEYOND_LATIN)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            spells_it = pc.match_substring(words, token.content, ignore_case=token.normalized)
+            is_unusual = pc.or_(is_unusual, spells_it)
+        usual = as_list(pc.if_else(is_unusual, "a", words))
+        lines = (" ".join(part) + " " for part in _portions(usual))
+        normalized = "".join(map(self._tokenizer.normalizer.normalize_str, lines))
+        parts = pa.array(self._splitter.findall(normalized), pa.large_string())
+        bounds = np.concatenate([[0], np.flatnonzero(pc.equal(parts, " ")) + 1])
+
+        ids = self._pre_tokens.ids(Words.of(parts, bounds), self._pack_pre_tokens)
+        others = self._pack(words.filter(is_unusual))
+        return pc.replace_with_mask(_as_binaries(ids), is_unusual, others)
+
+    def _pack_pre_tokens(self, texts: pa.Array) -> pa.Array:
+        spelt = (
+            text.strip() if text.isascii() else text.encode().decode("latin-1").translate(_SPELLING)
+            for text in as_list(texts)
+        )
+        tokenized = map(self._tokenizer.model.tokenize, spelt)
+        ids = [array("i", [token.id for token in tokens]).tobytes() for tokens in tokenized]
+        return pa.array(ids, pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,3 +98,25 @@ class TextEncoder:
             return False
         spaces, whole, *words = self._ids([" \t\n\v\f\r", _PROBE, *_PROBE.split()])
         return not spaces and whole == [number for ids in words for number in ids]
+
+    @cached_property
+    def _splitter(self) -> "regex.Pattern | None":
+        """Finds pre-tokens and spaces, if the former are a pattern's matches spelt as bytes."""
+        normalizer = self._tokenizer.normalizer
+        if not normalizer or normalizer.normalize_str("a b ") != "a b ":
+            return None
+        match (json.loads(self._definition)["pre_tokenizer"] or {}).get("pretokenizers"):
+            case [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ] if "(" not in pattern:
+                return regex.compile(f" |{pattern}")
+        return None
+
+
+def _as_binaries(ids: pa.ListArray) -> pa.Array:
+    return cut_bytes(ids.values.to_numpy().view("u1"), 4 * ids.offsets.to_numpy())
+
+
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))

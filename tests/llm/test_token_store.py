@@ -62,12 +62,19 @@ def test_empty_table(spark, tmp_path):
 
 @pytest.mark.parametrize("name", [jobs.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_whole_texts_even_with_a_full_memo(name, monkeypatch):
-    monkeypatch.setattr(batches, "_MEMO_WORDS", 6)
+    monkeypatch.setattr(batches, "_MEMO_BYTES", 200)
     encoder = TextEncoder(jobs.vocabulary_file(name))
     for texts in (ODD_TEXTS, ODD_TEXTS[::-1], [None]):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(texts, name)
 
 
+def test_encoder_agrees_with_the_library_on_any_mix_of_characters():
+    rng, characters = random.Random(0), [*map(chr, range(0x400)), "<|endoftext|>", *"' sdt" * 40]
+    texts = ["".join(rng.choices(characters, k=rng.randint(1, 6))) for _ in range(60_000)]
+    encoder = TextEncoder(jobs.vocabulary_file(jobs.WORD_VOCABULARY))
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(texts)
+
+
 @pytest.mark.parametrize("n_distinct", [1, 256, 257, 512, 70_000])
 def test_codes_of_every_depth_are_read_directly(n_distinct):
     rng = np.random.default_rng(n_distinct)
