@@ -1,8 +1,11 @@
 """From raw documents to a tokenised training mixture; see `bistrolake.llm.stages` for each step."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.llm import stages
+from bistrolake.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_identified),
@@ -16,3 +19,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to `documents.parquet` in a folder."""
     return stages.run_stages(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER")
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
