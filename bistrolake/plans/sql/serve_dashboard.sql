@@ -13,7 +13,7 @@ SELECT * FROM (
         count(DISTINCT city) AS n_cities,
         min(id) FILTER (row_pos = 0) AS top_id,
         max(ingestion_timestamp) AS newest_at,
-        count(latitude + longitude) AS n_markers,
+        count(*) FILTER (NOT isnan(latitude) AND NOT isnan(longitude)) AS n_markers,
         min(id) FILTER (row_pos = selected_row) AS selected_id,
         min(latitude) FILTER (row_pos = selected_row) AS latitude,
         min(longitude) FILTER (row_pos = selected_row) AS longitude,
