@@ -55,8 +55,8 @@ def train(
     """Learn from `text` and `lang`. Rows where either is null are ignored.
 
     A language with more than `docs_per_language` rows is learnt from about that many, chosen by a
-    hash of the text. It keeps up to `features_per_kind` of its commonest words, and as many
-    n-grams of each size; fewer if `MAX_FEATURES` demands it.
+    hash of the text; copies of a text count once. It keeps up to `features_per_kind` of its
+    commonest words, and as many n-grams of each size; fewer if `MAX_FEATURES` demands it.
     """
     labelled = docs.select("lang", "text").dropna()
     sizes = labelled.groupBy("lang").agg(F.expr("count(*) AS n_docs"))
@@ -65,7 +65,7 @@ def train(
         raise ValueError(f"Column lang has over {MAX_LANGUAGES} values, so it holds no languages.")
     languages = docs.sparkSession.createDataFrame(sizes, "lang string, n_docs long")
     is_drawn = f"pmod(xxhash64(text), n_docs) < {docs_per_language}"
-    sample = labelled.join(F.broadcast(languages), "lang").where(is_drawn)
+    sample = labelled.join(F.broadcast(languages), "lang").where(is_drawn).distinct()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches):
