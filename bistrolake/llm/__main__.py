@@ -26,7 +26,7 @@ JOBS = (
 
 # The parameters that a job, if it has them, offers as options.
 _OPTIONS = {
-    "target": (str, "absolute, shared folder for the files or index that the job writes"),
+    "target": (str, "shared folder for the files or index that the job writes"),
     "model_file": (str, "SentencePiece model"),
     "tokenizer_file": (str, "vocabulary of the tokenizers library"),
     "end_id": (int, "id to put after each document"),

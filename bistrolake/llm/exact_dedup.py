@@ -48,11 +48,12 @@ class DigestIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, n_buckets: int | None = None) -> "DigestIndex":
-        """Open the index in an absolute `folder`, also from a new session, or start one there.
+        """Open the index in a shared `folder`, also from a new session, or start one there.
 
         `n_buckets` counts only for a new index, and defaults to the number of shuffle partitions.
         Allow one for every few million texts that it will come to hold.
         """
+        folder = files.full_path(spark, folder)
         layout, entries = f"{folder}/layout.json", f"{folder}/entries"
         if files.exists(spark, layout):
             stated = spark.read.schema("n_buckets int").json(files.escape_glob(layout))

@@ -6,7 +6,6 @@ lists the segments of the tasks that succeeded, so files left by lost or repeate
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,12 +29,11 @@ from bistrolake.sources import files
 SEGMENT_TOKENS = 2**21
 
 
-@dataclass(frozen=True)
 class TokenStore:
-    """The documents of a corpus as one stream of token ids, in an absolute, shared `folder`."""
+    """The documents of a corpus as one stream of token ids, in a shared `folder`."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, files.full_path(spark, folder)
 
     def write(
         self,

@@ -85,12 +85,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, suffix: str = "warc", level: int = 6) -> DataFrame:
-    """Write each partition as a file in a new absolute `folder`, and return `(path, n_records)`.
+    """Write each partition as a file in a new shared `folder`, and return `(path, n_records)`.
 
     Every record is a gzip member of its own, at this `level`. Line breaks in a header become
     spaces, and rows that lack headers or a block are left out. `_SUCCESS` marks a finished folder.
     """
     spark = records.sparkSession
+    folder = files.full_path(spark, folder)
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists.")
 
