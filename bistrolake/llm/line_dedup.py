@@ -79,8 +79,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 2
 
     segments = distinct.selectExpr("earlier AS place", "explode(keys) AS key")
     places = store(Groups(segments, ["key"], "place").shared().select("place").distinct())
-    suspects = store(lines.where(is_long).join(places, "place", "left_semi").distinct())
-    return exact.unionByName(_verified(_sharing_a_variant(suspects, max_edits), suspects, max_edits))
+    # A hash join sorts no text, and unlike a broadcast it holds for any number of suspects.
+    fetched = lines.where(is_long).join(places.hint("shuffle_hash"), "place", "left_semi")
+    suspects = store(fetched.distinct())
+    near = _verified(_sharing_a_variant(suspects, max_edits), suspects, max_edits)
+    return exact.unionByName(near)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -114,10 +117,10 @@ def _sharing_a_variant(suspects: DataFrame, max_edits: int) -> DataFrame:
         blocks = _open_gap(blocks)
     # The last gap is one of `width` columns. It is empty if the block is shorter than that.
     blocks = blocks.selectExpr("*", "explode(array(length(block), length(block) + 1)) AS width")
-    coarse = _narrow(blocks.where("width > 0"), "ceil(cbrt(width))")
-    promising = store(Groups(coarse, ["key"], "place").shared())
-    variants = _narrow(_narrow(promising, "ceil(sqrt(width))"), "width").select("place", "key")
-    equal = Groups(variants, ["key"], "place")
+    for n_parts in ("ceil(cbrt(width))", "ceil(sqrt(width))"):
+        parts = _narrow(blocks.where("width > 0"), n_parts)
+        blocks = store(Groups(parts, ["key"], "place").shared().drop("n_rows"))
+    equal = Groups(_narrow(blocks, "width").select("place", "key"), ["key"], "place")
     firsts = equal.summary("min(place) AS earlier", "count(*) AS n_rows").where("n_rows > 1")
     return equal.attach(firsts).where("place > earlier").select("place", "earlier").distinct()
 
