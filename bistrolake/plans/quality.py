@@ -44,9 +44,10 @@ def quarantine_raw_rows(spark: SparkSession, data_dir: str, target: str | None =
     """
     raw = Warehouse.open(spark, target).raw
     raw.import_history(Inputs(spark, data_dir).raw)
-    screened = materialize_as_table(gates.with_faults(spread_small_scan(raw.read(STORED_LISTINGS))))
-    if not screened.where("size(faults) > 0").isEmpty():
-        raw.set_aside(screened)
+    screened = gates.with_faults(spread_small_scan(raw.read(STORED_LISTINGS)))
+    faulty = materialize_as_table(screened.where("size(faults) > 0"))
+    if not faulty.isEmpty():
+        raw.set_aside(screened.where("size(faults) = 0"), faulty)
     copies = raw.quarantined().groupBy("ingest_seq", "id", "faults")
     return copies.agg(F.expr("count(*) AS n_copies"))
 

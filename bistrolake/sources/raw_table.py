@@ -105,13 +105,12 @@ class RawTable:
         if not self._notes(f"batch-{batch_no}"):
             self.append(rows, {f"batch-{batch_no}": "", "first_seq": str(first_seq)})
 
-    def set_aside(self, screened: DataFrame) -> None:
-        """Start afresh from the present rows without `faults`, and quarantine the others.
+    def set_aside(self, sound: DataFrame, faulty: DataFrame) -> None:
+        """Start afresh from the `sound` part of the present rows, and quarantine the `faulty` part.
 
         The notes on where they all came from remain, so later loads do not bring them back.
         """
-        faulty = screened.where("size(faults) > 0")
-        self._commit(screened.where("size(faults) = 0"), {"quarantine": faulty})
+        self._commit(sound, {"quarantine": faulty})
 
     def _unseen(self, history: DataFrame) -> tuple[DataFrame | None, dict[str, str]]:
         """The rows of files not imported yet, if any, and the note that records these files.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bistrolake.functions.dates import utc_date
 from bistrolake.functions.text import clean_city
 from bistrolake.operators import cities, curation, history
+from bistrolake.plans import stages
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.joins import skew_join
 from bistrolake.sources.readers import stream_input
@@ -41,8 +42,9 @@ def stream_unknown_cities(
 
     The stream counts per cleaned city, so the lookups meet one row per city and not per snapshot.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    aliases = curation.least_aliases(inputs.aliases.where("canonical_city IS NOT NULL"))
+    warehouse = Warehouse.open(spark, target)
+    aliases, known_cities = stages.lookups_of(warehouse, Inputs(spark, data_dir))
+    aliases = curation.least_aliases(aliases.where("canonical_city IS NOT NULL"))
     snapshots = stream_input(spark, data_dir, "raw_listings").where("city IS NOT NULL")
     sightings = (
         first_arrivals(snapshots.select("ingest_seq", "city", "ingestion_timestamp"), "ingest_seq")
@@ -60,7 +62,7 @@ def stream_unknown_cities(
 
     def enqueue(changed: DataFrame, _: int) -> None:
         mapped = curation.canonicalize(changed.selectExpr("*", "city AS spelling"), aliases)
-        unknown = cities.keep_unknown_cities(mapped, inputs.known_cities)
+        unknown = cities.keep_unknown_cities(mapped, known_cities)
         spellings.upsert(unknown)
         affected = spellings.read().join(unknown, "city", "left_semi")
         entries = affected.groupBy("city").agg(
@@ -110,7 +112,9 @@ def stream_locate_demand(
     requested listing one row a day. Each batch then totals again only the days that it touched.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.open(spark, target)
-    known = materialize(inputs.restaurants.selectExpr("id AS listing_id", "true AS listed", "city"))
+    raw, (aliases, _) = stages.history_of(warehouse, inputs), stages.lookups_of(warehouse, inputs)
+    restaurants = curation.dimension_from_raw(raw, curation.least_aliases(aliases))
+    known = materialize(restaurants.selectExpr("id AS listing_id", "true AS listed", "city"))
     counts = (
         first_arrivals(stream_input(spark, data_dir, "locate_requests"), "request_id")
         .groupBy(utc_date(F.col("requested_at")).alias("request_date"), "listing_id")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bistrolake.sources import keyed_table, seeds
+from bistrolake.sources import files, keyed_table, seeds
 from bistrolake.sources.keyed_table import KeyedTable
 from bistrolake.sources.readers import read_input
 from bistrolake.sources.schemas import CITY_ALIASES
@@ -99,6 +99,14 @@ def test_hand_written_csv(spark, tmp_path):
     assert_rows(seeds.load_seed(spark, str(tmp_path / "aliases.csv"), CITY_ALIASES), expected * 2)
 
 
+def test_a_small_file_is_replaced_on_a_file_system_that_is_not_local(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    for text in ("first", "zweiter Text, länger", ""):
+        files.write_text(spark, "viewfs://remote/data/a b/note", text)
+        assert files.read_text(spark, "viewfs://remote/data/a b/note") == text
+
+
 def test_scratch_paths_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "table")
 
