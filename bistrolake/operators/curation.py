@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bistrolake.functions.geo import is_located
 from bistrolake.functions.hours import day_name, hour_blocks, period_fields
 from bistrolake.functions.listing import category_titles, default_price, popularity_score
+from bistrolake.functions.reuse import of_column
 from bistrolake.functions.text import clean_city
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ranking import latest_per_key
@@ -30,8 +31,8 @@ def newest_snapshots(raw: DataFrame) -> DataFrame:
 def clean_snapshots(snapshots: DataFrame, state: str = "ca") -> DataFrame:
     """Raw rows in the staged shape: the cleaned `city` beside the untouched `city_raw`."""
     columns: list[Column | str] = [name for name in snapshots.columns if name != "ingest_seq"]
-    at, city = columns.index("city"), F.col("city")
-    columns[at : at + 1] = [city.alias("city_raw"), clean_city(city, state).alias("city")]
+    at, cleaned = columns.index("city"), of_column(clean_city, "city", state)
+    columns[at : at + 1] = [F.expr("city AS city_raw"), cleaned.alias("city")]
     return snapshots.select(*columns)
 
 
@@ -65,7 +66,7 @@ def with_titles_and_score(listings: DataFrame) -> DataFrame:
     """Add `category_titles` and `popularity_score`."""
     return listings.withColumns(
         {
-            "category_titles": category_titles(F.col("categories")),
+            "category_titles": of_column(category_titles, "categories"),
             "popularity_score": popularity_score(F.col("rating"), F.col("review_count")),
         }
     )
@@ -106,16 +107,16 @@ def with_hours(listings: DataFrame) -> DataFrame:
 
 def explode_hour_blocks(listings: DataFrame) -> DataFrame:
     """One row per listing and block of hours, of whatever type, with its `open` array."""
-    return listings.select("id", F.inline(hour_blocks(F.col("business_hours"))))
+    return listings.select("id", F.inline(of_column(hour_blocks, "business_hours")))
 
 
 def explode_periods(listings: DataFrame) -> DataFrame:
     """One row per listing and opening `period`, repeated and unreadable ones included."""
     entries = explode_hour_blocks(with_hours(listings)).selectExpr("id", "explode(open) AS entry")
-    return entries.select("id", period_fields(F.col("entry")).alias("period"))
+    return entries.select("id", of_column(period_fields, "entry").alias("period"))
 
 
 def build_hours(dimension: DataFrame) -> DataFrame:
     """The opening-hours table of a dimension. It needs no shuffle."""
     periods = explode_periods(dimension).selectExpr("id AS restaurant_id", "period.*")
-    return periods.withColumn("day_name", day_name(F.col("day_of_week"))).select(*OPENING_HOURS)
+    return periods.withColumn("day_name", of_column(day_name, "day_of_week")).select(*OPENING_HOURS)

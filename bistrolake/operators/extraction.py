@@ -49,7 +49,7 @@ def raw_rows(pages: DataFrame, cells: DataFrame, runs: DataFrame, first_seq: int
         "ingest_seq": F.expr(f"earlier + page_pos + {first_seq}"),
     }
     snapshots = snapshots_of(parse_bodies(kept, LOADED_PAYLOAD))
-    return snapshots.withColumns(numbers).select(*LOADED_LISTINGS)
+    return snapshots.withColumns(numbers).selectExpr(*LOADED_LISTINGS)
 
 
 def landed_rows(responses: DataFrame, first_seq: int) -> DataFrame:

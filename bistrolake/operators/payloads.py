@@ -1,7 +1,7 @@
 """Reading logged search responses and flattening their listings to the raw schema."""
 
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ TYPED_PAYLOAD = payload_fields(
 )
 
 
+@cache
 def body_listings(element_type: str) -> Column:
     """The `businesses` of the `body` column.
 
@@ -87,13 +88,16 @@ def typed_listings(responses: DataFrame) -> DataFrame:
 
 def flatten_listings(listings: DataFrame) -> DataFrame:
     """Replace a `listing` that was parsed with `LOADED_PAYLOAD` by the raw columns it supplies."""
-    listing = F.col("listing")
-    columns = {name: listing[name] for name in RAW_LISTINGS if name in LOADED_PAYLOAD}
+    return listings.withColumns(_raw_columns()).drop("listing")
+
+
+@cache
+def _raw_columns() -> dict[str, Column]:
+    columns = {name: F.col(f"listing.{name}") for name in RAW_LISTINGS if name in LOADED_PAYLOAD}
     columns |= {name: F.col(f"listing.coordinates.{name}") for name in COORDINATES}
     columns |= {name: F.col(f"listing.location.{name}") for name in ADDRESS}
     columns |= {name: nested_to_json(columns[name]) for name in ("categories", "business_hours")}
-    columns["transactions"] = F.coalesce(columns["transactions"], F.array())
-    return listings.withColumns(columns).drop("listing")
+    return columns | {"transactions": F.coalesce(columns["transactions"], F.array())}
 
 
 def stamp_ingestion(rows: DataFrame, at: Column | datetime | None = None) -> DataFrame:

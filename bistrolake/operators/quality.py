@@ -111,19 +111,18 @@ class TableChecks:
     def report(self) -> DataFrame:
         """One row per check, with what it `observed` and a `status` of pass, warn or fail."""
         measures, results = [], []
-        for check in self.checks:
+        for number, check in enumerate(self.checks):
             observed = check.observed(self.table) if check.prepare else check.observed
-            measures.append(observed.cast("double").alias(f"observed_{len(results)}"))
-            observed = F.col(f"observed_{len(results)}")
-            passes = observed > 0 if check.needs_some else observed == 0
-            otherwise = "warn" if check.severity == "warn" else "fail"
-            status = F.when(passes, "pass").otherwise(otherwise).alias("status")
-            results.append(F.struct(*self._labels(check), observed.alias("observed"), status))
-        return self.table.agg(*measures).select(F.inline(F.array(*results)))
+            measures.append(observed.alias(f"observed_{number}"))
+            passes = f"observed_{number} {'>' if check.needs_some else '='} 0"
+            status = f"IF({passes}, 'pass', '{'warn' if check.severity == 'warn' else 'fail'}')"
+            outcome = f"double(observed_{number}) AS observed, {status} AS status"
+            results.append(f"struct({self._labels(check)}, {outcome})")
+        return self.table.agg(*measures).selectExpr(f"inline(array({', '.join(results)}))")
 
     def offenders(self, key: str) -> DataFrame:
         """Per check and value of `key`, which is returned as `id`, the rows that offend."""
-        broken = [F.when(check.offends, F.struct(*self._labels(check))) for check in self.checks]
+        broken = [F.when(c.offends, F.expr(f"struct({self._labels(c)})")) for c in self.checks]
         return (
             self._prepared()
             .select(F.col(key).alias("id"), F.inline(F.array_compact(F.array(*broken))))
@@ -135,14 +134,14 @@ class TableChecks:
         steps = [check.prepare for check in self.checks if check.prepare]
         return reduce(lambda df, step: step(df), steps, self.table)
 
-    def _labels(self, check: Check) -> list[Column]:
+    def _labels(self, check: Check) -> str:
         labels = {
             "table_name": self.name,
             "check_name": check.name,
             "column_name": check.column,
             "severity": check.severity,
         }
-        return [F.lit(value).alias(name) for name, value in labels.items()]
+        return ", ".join(f"{value!r} AS {name}" for name, value in labels.items())
 
 
 def has_passed(report: DataFrame) -> bool:

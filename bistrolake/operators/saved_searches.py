@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistrolake.functions.hours import covers_moment, day_number, is_usable, usable_periods
+from bistrolake.functions.reuse import of_column
 from bistrolake.operators.search import (
     DEFAULT_TIME,
     average_scores,
@@ -154,7 +155,7 @@ def _profiles(
     dimension: DataFrame, columns: Sequence[str], periods: Column | None = None
 ) -> DataFrame:
     """What searches look at in a dimension row, its `tags` and `periods`, beside `columns`."""
-    periods = usable_periods(F.col("business_hours")) if periods is None else periods
+    periods = of_column(usable_periods, "business_hours") if periods is None else periods
     tags = F.concat(row_tags(), F.expr(_ANY))
     return dimension.select(*columns, tags.alias("tags"), periods.alias("periods"))
 
@@ -170,7 +171,7 @@ def _filters(searches: DataFrame) -> DataFrame:
         "selected_row",
         F.array(*(wanted(facet, choice) for facet, choice in _CHOICES.items())).alias("wanted"),
         F.expr("day_name IS NULL AS any_time"),
-        day_number(F.col("day_name")).alias("day"),
+        of_column(day_number, "day_name").alias("day"),
         F.expr(f"coalesce(at_time, {DEFAULT_TIME}) AS at_time"),
     )
 
@@ -183,11 +184,14 @@ def _match(profiles: DataFrame, filters: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(indexed) AS (position, tag)")
         .selectExpr(*filters.columns, "tag", "slice(indexed, 1, position) AS earlier_tags")
     )
-    is_open = F.exists("periods", lambda p: covers_moment(p, F.col("day"), F.col("at_time")))
     has_each = " AND ".join(f"arrays_overlap(tags, wanted[{i}])" for i in range(len(_CHOICES)))
     return (
         skew_join(profiles.selectExpr("*", "explode_outer(tags) AS tag"), index, ["tag"])
         # A restaurant with several of the indexed tags counts under the first only.
         .where(f"NOT arrays_overlap(tags, earlier_tags) AND {has_each}")
-        .where(F.col("any_time") | is_open)
+        .where(F.col("any_time") | of_column(_cover_the_moment, "periods"))
     )
+
+
+def _cover_the_moment(periods: Column) -> Column:
+    return F.exists(periods, lambda period: covers_moment(period, F.col("day"), F.col("at_time")))

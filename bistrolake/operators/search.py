@@ -1,6 +1,7 @@
 """The search page: filters, the ranked result table, headline figures and filter choices."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,14 +154,15 @@ def facet_tags(facet: str, values: Column) -> Column:
     return F.transform(distinct_values(values), lambda v: F.struct(name, v.alias("facet_value")))
 
 
-def row_tags(facets: Sequence[str] = tuple(FACETS)) -> Column:
+@cache
+def row_tags(facets: tuple[str, ...] = tuple(FACETS)) -> Column:
     """The `facet_tags` of a dimension row."""
     return F.concat(*(facet_tags(facet, F.expr(FACETS[facet])) for facet in facets))
 
 
 def facet_options(dimension: DataFrame, facets: Sequence[str] = tuple(FACETS)) -> DataFrame:
     """The choices of each filter with their labels, numbered in the order of their values."""
-    choices = dimension.select(F.inline(row_tags(facets))).distinct()
+    choices = dimension.select(F.inline(row_tags(tuple(facets)))).distinct()
     value = F.col("facet_value")
     label = F.when(F.col("facet") == "transaction", label_transaction(value)).otherwise(value)
     numbered = number_rows(choices, ["facet_value"], "sort_pos", by=["facet"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from bistrolake.operators import curation, extraction, gates, merging, paging, quality
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.parallel import run_concurrently
+from bistrolake.primitives.parallel import run_concurrently, spread_small_scan
 from bistrolake.sources import files, seeds
 from bistrolake.sources.keyed_table import KeyedTable
 from bistrolake.sources.scratch import materialize, materialize_as_table
@@ -133,7 +133,7 @@ def publish_marts(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the dimension, then the hours table from it, and return both as stored."""
     dimension = publish_dimension(warehouse, raw, aliases)
-    return dimension, publish_hours(warehouse, dimension)
+    return dimension, publish_hours(warehouse, spread_small_scan(curation.with_hours(dimension)))
 
 
 def published_marts(warehouse: Warehouse, inputs: Inputs) -> tuple[DataFrame, DataFrame]:

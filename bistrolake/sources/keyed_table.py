@@ -68,7 +68,7 @@ class KeyedTable:
         """Replace the whole table. `rows` may be computed from its present version."""
         version = self._version() + 1
         folder = self._folder(version)
-        writer = rows.select(*self.fields).write
+        writer = rows.selectExpr(*self.fields).write
         if self.n_buckets:
             divided = rows.select(*self.fields, self._bucket().alias("bucket"))
             writer = divided.hint("rebalance", "bucket").write.partitionBy("bucket")
