@@ -30,8 +30,8 @@ MAX_FEATURES = 2_000_000
 _LOG_UNSEEN = -7.0
 # Longer words are known by their n-grams only.
 _LONGEST_KNOWN_WORD = 40
-# Spark keeps just the top rows of a group before a shuffle if they are no more than this.
-_TOP_BEFORE_SHUFFLE = 1000
+# Features compete in many small lots, so that no task ranks a language's whole vocabulary.
+_KEPT_PER_LOT = 100
 _COUNTS = "lang string, gram_size int, feature string, n long"
 
 
@@ -107,7 +107,7 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
     """Deal each kind of feature into lots by hash, and keep an equal part of `limit` from each."""
-    kind, n_lots = ["lang", "gram_size"], math.ceil(limit / _TOP_BEFORE_SHUFFLE)
+    kind, n_lots = ["lang", "gram_size"], math.ceil(limit / _KEPT_PER_LOT)
     dealt = counts.where(F.length("feature") <= _LONGEST_KNOWN_WORD).withColumn(
         "lot", F.pmod(F.xxhash64("feature"), F.lit(n_lots))
     )

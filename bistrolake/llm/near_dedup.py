@@ -7,11 +7,16 @@ at again. No bucket is expanded into its pairs:
    with one test per member.
 2. Buckets that still span several components are cut into tiles of bounded size, in which the
    members outside the largest component meet the rest. Sketches rule out nearly all of these
-   without ever ruling out a link, and what is left is tested until nothing is.
+   without ever ruling out a link. Of what is left, a few spanning forests are tested, and more
+   only where those fail.
+3. Before a bucket is cut into very many tiles, as pages of one template would need, shingles are
+   counted. Nodes with too many of their own cannot link with each other, so they do not meet.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,15 +25,18 @@ from pyspark.sql import functions as F
 from bistrolake.llm.batches import as_list, text_slices
 from bistrolake.llm.frames import IDENTITY, Groups, identified, store, unpacked
 from bistrolake.llm.shingles import CirculantMinHash, Similarity, Sketch
-from bistrolake.primitives.components import with_component
+from bistrolake.primitives.components import connected_components, with_component
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.parallel import spread
 from bistrolake.primitives.ranking import top_per_group
 
 TILE_SIDE = 256
 
-# How many partners a node tries in a tile at first. Each further pass allows this many times more.
-_PARTNERS_FACTOR = 16
+# How many spanning forests a tile proposes at first. Each further pass allows this many times more.
+_FORESTS_FACTOR = 16
+# Beyond this many tiles, counting the shingles of a bucket is cheaper than comparing its members.
+_MANY_TILES = 32
+_LONERS = -1
 
 
 def near_duplicate_groups(
@@ -123,20 +131,36 @@ def _label(suspects: DataFrame, similarity: Similarity, tile_side: int) -> DataF
     links = _confirmed(_central_pairs(suspects, similarity), suspects, similarity)
     edges = links.selectExpr("node AS a", "partner AS b")
     labels = store(with_component(suspects.drop("text"), "node", edges))
-    n_partners, unfinished = 1, None
+    n_forests, unfinished = 1, None
     while unfinished is None or not unfinished.isEmpty():
-        n_partners *= _PARTNERS_FACTOR
-        members = labels.selectExpr("node", "component", "sketch", "explode(buckets) AS bucket")
+        n_forests *= _FORESTS_FACTOR
+        members = labels.selectExpr(
+            "node", "component", "component AS party", "sketch", "explode(buckets) AS bucket"
+        )
         if unfinished is not None:
             members = skew_join(members, unfinished, ["bucket"], "left_semi")
-        pairs = store(_promising_pairs(_tiles(members, tile_side), similarity, n_partners))
-        unfinished = pairs.where("has_more").select("bucket").distinct()
-        links = _confirmed(pairs.drop("bucket", "has_more").distinct(), suspects, similarity)
-        labels = with_component(labels.withColumnRenamed("component", "former"), "former", links)
-        labels = labels.drop("former")
+        divided = _divided_buckets(members, tile_side)
+        crowded = divided.where(f"n_outer * (n_outer + n_main) > {_MANY_TILES}")
+        if not crowded.isEmpty():
+            members = _set_loners_apart(members, crowded, suspects, similarity)
+            divided = _divided_buckets(members, tile_side)
+        pairs = store(_promising_pairs(_tiles(members, divided), similarity, n_forests))
+        links = _confirmed(pairs.drop("bucket", "is_last").distinct(), suspects, similarity)
+
+        merged = connected_components(links)
+        labels = _relabelled(labels, merged, "component")
+        last_forests = _relabelled(pairs.where("is_last"), merged, "a", "b")
+        unfinished = last_forests.where("a != b").select("bucket").distinct()
     return store(labels.select("node", "head", "component"))
 
 
+def _relabelled(df: DataFrame, merged: DataFrame, *columns: str) -> DataFrame:
+    for column in columns:
+        joined = skew_join(df, merged.toDF(column, "merged"), [column], "left")
+        df = joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    return df
+
+
 def _central_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """At most one `partner` per `node`: the most central one of a bucket that it may link with."""
 
@@ -158,60 +182,107 @@ def _central_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return top_per_group(plausible, ["node"], [F.desc("centrality"), F.desc("partner")], 1)
 
 
-def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """One row of `members` per pair of blocks of a bucket that may hold an unknown link.
+def _set_loners_apart(
+    members: DataFrame, crowded: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Make one party of the loners of crowded buckets, and drop those that nothing can link with.
 
-    A small bucket is one block. In a larger one the biggest component gets blocks of its own, which
-    come last and need not meet each other.
+    The shingles that only a node has limit the size of its partners. A *loner* could link only with
+    a smaller set than its own, so two loners never link.
     """
-    buckets = Groups(members, ["bucket"], "node")
-    divided = (
-        buckets.summary("count(*) AS n_rows", split_by=["component"])
+
+    @F.arrow_udf("array<long>")
+    def hashed_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in text_slices(batches):
+            sets = [found.view(np.int64) for found in similarity.hashed_sets(part)]
+            yield pa.array(sets, pa.list_(pa.int64()))
+
+    crowds, others = (skew_join(members, crowded, ["bucket"], how) for how in ("semi", "anti"))
+    n_own = store(
+        spread(suspects.join(crowds.select("node").distinct(), "node"), "node")
+        .select("node", F.explode(hashed_set.asNondeterministic()("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.expr("min(node) AS node"), F.expr("count(*) AS n_nodes"))
+        .where("n_nodes = 1")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS n_own"))
+    )
+    percent = similarity.percent
+    largest = f"{100 + percent} * (sketch.size - coalesce(n_own, 0)) DIV {percent} - sketch.size"
+    crowds = (
+        crowds.join(n_own, "node", "left")
+        .withColumn("largest_partner", F.expr(largest))
+        .withColumn("party", F.expr(f"IF(largest_partner < sketch.size, {_LONERS}, party)"))
+    )
+    buckets = Groups(crowds, ["bucket"], "node")
+    sizes = buckets.summary(f"min(IF(party = {_LONERS}, NULL, sketch.size)) AS smallest")
+    hopeful = buckets.attach(sizes).where("largest_partner >= smallest")
+    return store(hopeful.select(*members.columns)).unionByName(others)
+
+
+def _divided_buckets(members: DataFrame, side: int) -> DataFrame:
+    """The buckets with more than one `party`, whose members need not meet each other.
+
+    A small bucket is one block. In a larger one the `main` party gets `n_main` blocks of its own,
+    after the `n_outer` blocks of all others.
+    """
+    return store(
+        Groups(members, ["bucket"], "node")
+        .summary("count(*) AS n_rows", split_by=["party"])
         .groupBy("bucket")
         .agg(
             F.expr("bit_or(salts) AS salts"),
-            F.expr("max(struct(n_rows, component)) AS main"),
+            F.expr("max(struct(n_rows, party)) AS main"),
             F.expr("sum(n_rows) AS n_rows"),
         )
         .where("n_rows > main.n_rows")
         .selectExpr(
             "bucket",
             "salts",
-            "main.component AS main",
+            "main.party AS main",
             f"ceil((n_rows - main.n_rows) / {side}) AS n_outer",
             f"IF(n_rows > {side}, ceil(main.n_rows / {side}), 0) AS n_main",
         )
     )
-    block = "IF(component = main AND n_main > 0, n_outer + pmod(lot, n_main), pmod(lot, n_outer))"
+
+
+def _tiles(members: DataFrame, divided: DataFrame) -> DataFrame:
+    """One row of `members` per pair of blocks of a bucket that may hold an unknown link."""
+    block = "IF(party = main AND n_main > 0, n_outer + pmod(lot, n_main), pmod(lot, n_outer))"
     facing = "explode(sequence(0, n_outer - 1 + IF(block < n_outer, n_main, 0)))"
+    member = "struct(node, component, party, block, facing, sketch)"
     return (
-        buckets.attach(divided)
+        Groups(members, ["bucket"], "node")
+        .attach(divided)
         .withColumn("lot", F.hash("node"))
         .withColumn("block", F.expr(block))
         .withColumn("facing", F.expr(facing))
         .withColumn("tile", F.expr("struct(least(block, facing), greatest(block, facing))"))
         .transform(spread, "bucket", "tile")
         .groupBy("bucket", "tile")
-        .agg(F.expr("collect_list(struct(node, component, block, facing, sketch)) AS members"))
+        .agg(F.expr(f"collect_list({member}) AS members"))
         .drop("tile")
     )
 
 
-def _promising_pairs(tiles: DataFrame, similarity: Similarity, n_partners: int) -> DataFrame:
-    """Each node's likeliest partners in each tile, with their components `a` and `b`."""
-    names = ["bucket", "node", "partner", "a", "b", "has_more"]
+def _promising_pairs(tiles: DataFrame, similarity: Similarity, n_forests: int) -> DataFrame:
+    """Each tile's likeliest pairs, as spanning forests over their components `a` and `b`.
+
+    The forest that `is_last` connects the ends of every pair left out. So none of those matters
+    once the ends of its own pairs have come together.
+    """
+    names = ["bucket", "node", "partner", "a", "b", "is_last"]
 
     def pairs_in(bucket: int, members: pa.StructArray) -> Iterator[tuple]:
         *columns, sketches = members.flatten()
-        rows = list(zip(*map(as_list, columns), _sketches(sketches), strict=True))
-        for node, a, _, facing, sketch in rows:
-            found = [
-                (closeness, partner, b)
-                for partner, b, block, _, other in rows
-                if a < b and block == facing and (closeness := similarity.closeness(sketch, other))
-            ]
-            for _, partner, b in sorted(found, reverse=True)[:n_partners]:
-                yield bucket, node, partner, a, b, len(found) > n_partners
+        nodes, components, parties, blocks, facing = (column.to_numpy() for column in columns)
+        wanted = (parties[:, None] < parties) & (facing[:, None] == blocks)
+        forests: list[dict] = []
+        for own, other in similarity.likely_pairs(_sketches(sketches), wanted):
+            a, b = components[own], components[other]
+            number = _plant(forests, n_forests, a, b) if a != b else None
+            if number is not None:
+                yield bucket, nodes[own], nodes[other], a, b, number == n_forests - 1
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,10 +290,28 @@ def _promising_pairs(tiles: DataFrame, similarity: Similarity, n_partners: int)
                 if pairs := list(pairs_in(bucket, members.values)):
                     yield pa.record_batch(list(map(pa.array, zip(*pairs))), names)
 
-    schema = "bucket long, node long, partner long, a long, b long, has_more boolean"
+    schema = "bucket long, node long, partner long, a long, b long, is_last boolean"
     return tiles.mapInArrow(propose, schema)
 
 
+def _plant(forests: list[dict], n_forests: int, a: int, b: int) -> int | None:
+    """Add an edge to the first forest in which it closes no cycle, and give that one's number."""
+
+    def root(parents: dict, node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parents[node]
+        return node
+
+    number = bisect_left(forests, True, key=lambda parents: root(parents, a) != root(parents, b))
+    if number == n_forests:
+        return None
+    if number == len(forests):
+        forests.append({})
+    forests[number][root(forests[number], a)] = root(forests[number], b)
+    return number
+
+
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 

@@ -31,7 +31,7 @@ class PieceLattice:
         at which a piece may still be under way. A word adds only the nodes that are new.
         """
         scores, prefixes, step = self._scores, self._prefixes, self._step
-        path, previous = [(0.0, "", 0)], ""
+        path, previous, has_one_path = [(0.0, "", 0)], "", self._is_bpe
         for word in sorted(words):
             n_shared = 0
             for own, other in zip(word, previous):
@@ -51,6 +51,8 @@ class PieceLattice:
                         forward += step(before, piece)
                         if forward > best:
                             best, last = forward, piece
+                            if has_one_path:
+                                break
                 path.append((best, last, earliest))
 
             pieces, end = [], len(word)

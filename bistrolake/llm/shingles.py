@@ -68,7 +68,19 @@ class Similarity:
         differing = a.least_difference(b)
         return 1 - differing / total if self._allows(total, differing) else 0.0
 
-    def _allows(self, total: int, differing: int) -> bool:
+    def likely_pairs(self, sketches: list["Sketch"], wanted: np.ndarray) -> list[tuple[int, int]]:
+        """Of the pairs that a boolean matrix marks, those with any `closeness`, closest first."""
+        sizes = np.array([sketch.size for sketch in sketches])
+        coarse, found = np.array([sketch.coarse for sketch in sketches]), []
+        for own in np.flatnonzero(wanted.any(axis=1)).tolist():
+            others = np.flatnonzero(wanted[own])
+            differing = np.bitwise_count(coarse[others] ^ coarse[own]).sum(axis=1, dtype=int)
+            for other in others[self._allows(sizes[others] + sizes[own], differing)].tolist():
+                if closeness := self.closeness(sketches[own], sketches[other]):
+                    found.append((-closeness, own, other))
+        return [(own, other) for _, own, other in sorted(found)]
+
+    def _allows(self, total: int | np.ndarray, differing: int | np.ndarray) -> bool | np.ndarray:
         return 100 * (total - differing) >= self.percent * (total + differing)
 
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
@@ -114,6 +126,13 @@ class Sketch:
 
     def __init__(self, size: int, bitmap: bytes) -> None:
         self.size, self._width, self._bits = size, 8 * len(bitmap), int.from_bytes(bitmap, "little")
+        self._bitmap = bitmap
+
+    @property
+    def coarse(self) -> np.ndarray:
+        """The bitmap folded to the least width, as 64-bit words."""
+        words = np.frombuffer(self._bitmap, np.uint64)
+        return np.bitwise_xor.reduce(words.reshape(-1, _MIN_SKETCH_BITS // 64))
 
     @staticmethod
     def bitmap(shingles: np.ndarray) -> bytes:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from bistrolake.llm import jobs, near_dedup
 from bistrolake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -38,6 +39,11 @@ def drifting_copies(seed: int, n_texts: int) -> list[str]:
     return [" ".join(text) for text in texts]
 
 
+def no_central_pairs(suspects: DataFrame, _: Similarity) -> DataFrame:
+    """Leaves all links to be found in tiles."""
+    return suspects.selectExpr("node", "node AS partner").limit(0)
+
+
 def test_job_matches_its_sql(spark, sample_dir):
     expected = run_sql(jobs.defining_sql("near_duplicates"), sample_dir)
     result = jobs.near_duplicates(spark, sample_dir)
@@ -51,17 +57,29 @@ def test_buckets_cut_into_many_tiles_lose_no_link(shuffling_spark):
     assert_rows(result, brute_force(texts, 5, 80))
 
 
-def test_partners_beyond_a_pass_are_tried_in_the_next(spark, monkeypatch):
-    class Undiscerning(Similarity):
-        def closeness(self, a: Sketch, b: Sketch) -> float:
-            return 1.0
-
-    monkeypatch.setattr(near_dedup, "_PARTNERS_FACTOR", 3)
+def test_pairs_beyond_a_pass_are_tried_in_the_next(spark, monkeypatch):
+    # Blank sketches rule nothing out, so most of the pairs that a pass proposes fail.
+    monkeypatch.setattr(Sketch, "bitmap", staticmethod(lambda _: bytes(256)))
+    monkeypatch.setattr(near_dedup, "_FORESTS_FACTOR", 3)
     texts = drifting_copies(seed=2, n_texts=60)
-    result = near_duplicate_groups(documents(spark, enumerate(texts)), Undiscerning(3, 90, 1))
+    result = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 90, 1))
     assert_rows(result, brute_force(texts, 3, 90))
 
 
+def test_pages_of_one_template_do_not_meet_yet_their_links_are_found(spark, monkeypatch):
+    rng, tiles, cut = random.Random(4), [], near_dedup._tiles
+    template = words(rng, 104)
+    pages = [template + words(rng, rng.randint(26, 30)) for _ in range(500)]
+    # A page cut short links with its original, and with nothing else.
+    texts = [" ".join(page) for page in [*pages, *(page[10:-12] for page in pages[:3])]]
+    monkeypatch.setattr(near_dedup, "_central_pairs", no_central_pairs)
+    monkeypatch.setattr(near_dedup, "_tiles", lambda *given: tiles.append(cut(*given)) or tiles[-1])
+    result = near_duplicate_groups(documents(spark, enumerate(texts)), tile_side=8)
+    assert_rows(result, brute_force(texts, 5, 80))
+    assert result.where("NOT kept").count() == 3
+    assert sum(found.count() for found in tiles) < (len(pages) / 8) ** 2 / 2
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rng = random.Random(3)
     long, twenty, others = words(rng, 150_000), words(rng, 22), words(rng, 21)
