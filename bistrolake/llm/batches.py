@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # What a task derives from texts is many times their size, so it takes this many bytes at a time.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Room in a `WordMemo` for some 1.5 million words, and the pieces in which it may lie.
 _MEMO_BYTES = 64 * 2**20
@@ -29,8 +29,12 @@ def text_spans(texts: pa.Array) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts of all batches in order, in the runs of `text_spans`."""
-    return (texts[span] for texts in batches for span in text_spans(texts))
+    """The texts of all batches in order, in the runs of `text_spans`.
+
+    A worker outlives its task, so the buffers that Arrow kept for reuse are given back at the end.
+    """
+    yield from (texts[span] for texts in batches for span in text_spans(texts))
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray | pa.Array) -> np.ndarray:
