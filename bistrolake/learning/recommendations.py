@@ -17,10 +17,11 @@ from bistrolake.functions.arrays import distinct_values
 from bistrolake.functions.hours import period_covers, usable_periods
 from bistrolake.functions.listing import is_finite, price_tier
 from bistrolake.functions.text import fold_name
-from bistrolake.primitives.grid import CellLimits, Grid, GridIndex, place_queries, place_targets
+from bistrolake.primitives.grid import CellLimits
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.ranking import top_per_group
-from bistrolake.sources.scratch import materialize, materialize_as_table
+from bistrolake.primitives.neighbours import nearest_in_groups
+from bistrolake.primitives.parallel import partitions_for
+from bistrolake.sources.scratch import materialize_as_table
 
 STYLE_DIMENSIONS = 4
 
@@ -29,12 +30,12 @@ _USUAL_TIER = 2
 _SCORE_SCALE = 30
 _HOURS_PER_DAY = 24
 _N_MEASURES = 2 + _HOURS_PER_DAY
-_CELL_LIMITS = CellLimits(crowded=150, refined=48)
+_CELL_LIMITS = CellLimits(crowded=16_000, refined=96)
 
 
 def restaurant_profiles(listings: DataFrame) -> DataFrame:
     """Per listing, its `traits` and its `style`. The styles have a total variance of at most 1."""
-    described = materialize(
+    described = materialize_as_table(
         listings.withColumn("periods", usable_periods(F.col("business_hours")))
         .withColumn("titles", F.array_compact("category_titles"))
         .select("id", _traits().alias("traits"), _measures().alias("measures"))
@@ -51,39 +52,37 @@ def most_similar(profiles: DataFrame, k: int = 5, limits: CellLimits = _CELL_LIM
 
     Within a trait only style matters, so the best overall are among the nearest of some trait.
     """
-    profiles = materialize(profiles)
-    n_listings, longest = profiles.selectExpr(
-        "count(*)", "sqrt(max(aggregate(style, 0D, (total, x) -> total + x * x)))"
-    ).first()
+    profiles = materialize_as_table(profiles)
+    n_listings = profiles.count()
     stated = profiles.selectExpr("id", "style", "inline(traits)")
     everyone = profiles.selectExpr("id", "style", "'nothing' AS shared", "0L AS trait")
-    entries = stated.union(everyone)
-    sizes = materialize_as_table(entries.groupBy("trait", "shared").count())
-    well_supplied = skew_join(stated, sizes.where(f"count > {k}"), ["trait"], "left_semi")
-    asking = materialize(stated.union(everyone.join(well_supplied, "id", "left_anti")))
-    # All styles are within reach of each other, and are moved to the middle of one top cell.
-    reach = 2 * (longest or 1.0)
-    grid = Grid(STYLE_DIMENSIONS, side=4 * reach, by=("trait",))
-    axes = [F.col("style")[axis] + grid.side / 2 for axis in range(STYLE_DIMENSIONS)]
-    contenders = top_per_group(entries, ["trait", "style"], ["id"], k + 1)
-    targets = place_targets(contenders.selectExpr("id AS similar_id", "trait", "style"), axes)
-    queries = place_queries(asking, axes, F.lit(reach)).drop("style", "shared")
-    gaps = (
-        GridIndex(targets.drop("style"), grid, limits)
-        .nearest_candidates(queries, ["id", "trait"], k + 1)
-        .where("id != similar_id")
-        .select("id", "similar_id", "trait", grid.gap().alias("gap"))
-    )
-    nearest = top_per_group(gaps, ["id", "trait"], ["gap", "similar_id"], k)
+    sizes = stated.union(everyone).groupBy("trait", "shared").count()
+    sizes = materialize_as_table(sizes.where("count > 1"))
+    in_company = skew_join(stated, sizes.drop("shared"), ["trait"])
+    well_supplied = in_company.where(f"count > {k}").select("id").distinct()
+    lacking = materialize_as_table(profiles.select("id").join(well_supplied, "id", "left_anti"))
+    entries = in_company.drop("count").withColumn("asks", F.lit(True))
+    if not lacking.isEmpty():
+        flagged = everyone.join(lacking.withColumn("asks", F.lit(True)), "id", "left")
+        entries = entries.unionByName(flagged.fillna({"asks": False}))
+    points = entries.selectExpr("id", "trait AS group", "style AS position", "asks")
+    nearest = nearest_in_groups(points, STYLE_DIMENSIONS, k, limits)
 
     commonness = f"ln(count / 2) / {math.log(max(n_listings, 2))}D AS commonness"
-    pairs = (
-        skew_join(nearest, sizes.selectExpr("trait", "shared", commonness), ["trait"])
-        .groupBy("id", "similar_id")
-        .agg(F.expr("min(struct(commonness + gap AS unlikeness, shared)) AS best"))
-    )
-    return top_per_group(pairs, ["id"], ["best.unlikeness", "similar_id"], k).selectExpr(
-        "id", "place", "similar_id", "exp(-best.unlikeness) AS similarity", "best.shared"
+    offer = "struct(commonness + gap AS unlikeness, other AS similar_id, shared)"
+    offers = f"flatten(collect_list(zip_with(neighbours, gaps, (other, gap) -> {offer})))"
+    # A restaurant that is offered through several traits counts with the best of them.
+    is_first = "(offer, n) -> array_position(offers.similar_id, offer.similar_id) = n + 1"
+    return (
+        skew_join(nearest, sizes.selectExpr("trait AS group", "shared", commonness), ["group"])
+        .repartition(partitions_for(profiles.sparkSession, k * n_listings), "id")
+        .groupBy("id")
+        .agg(F.expr(f"sort_array({offers}) AS offers"))
+        .selectExpr("id", f"posexplode(slice(filter(offers, {is_first}), 1, {k})) AS (n, best)")
+        .selectExpr(
+            "id", "n + 1 AS place", "best.similar_id", "exp(-best.unlikeness) AS similarity",
+            "best.shared",
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""The one helper that runs in Python workers, on one batch of rows at a time.
+"""The helpers that run in Python workers, on one batch of rows at a time.
 
 The module is shipped with the tasks, so executors need not have this package installed. It must
 therefore import nothing from the package.
@@ -19,3 +19,75 @@ def first_of_each_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[p
     for batch in batches:
         _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
         yield batch.take(first_rows)
+
+
+def nearest_in_blocks(rows: pa.Table, k: int, part_size: int) -> pa.Table:
+    """For each row with a `radius`, the `k` nearest other members of its `block` within it."""
+    rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
+    positions = rows["position"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    radii, is_member = rows["radius"].to_numpy(), rows["is_member"].to_numpy()
+    asks = ~np.isnan(radii)
+    nearest, gaps = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), np.inf)
+    _, starts = np.unique(rows["block"].to_numpy(), return_index=True)
+    for block in np.split(np.arange(len(rows)), starts[1:]):
+        asking, members = block[asks[block]], block[is_member[block]]
+        for own, others in _meetings(positions, radii, asking, members, k, part_size):
+            distances = _distances(positions, own, others)
+            # `others` are in the order of their ids, and the first of equal distances is taken.
+            for place in range(min(k, len(others))):
+                best = np.arange(len(own)), distances.argmin(axis=1)
+                nearest[own, place], gaps[own, place] = others[best[1]], distances[best]
+                distances[best] = np.inf
+
+    is_found = np.isfinite(gaps) & (gaps <= radii[:, None])
+    offsets = np.append(0, is_found.sum(axis=1)[asks].cumsum())
+    ids = rows["id"].combine_chunks().take(nearest[is_found])
+    return (
+        rows.select(["id", "group", "position", "block"])
+        .filter(asks)
+        .append_column("neighbours", pa.ListArray.from_arrays(offsets, ids))
+        .append_column("gaps", pa.ListArray.from_arrays(offsets, gaps[is_found]))
+    )
+
+
+def _meetings(
+    positions: np.ndarray,
+    radii: np.ndarray,
+    asking: np.ndarray,
+    members: np.ndarray,
+    k: int,
+    part_size: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Parts of the `asking` rows, each with the `members` among which its `k` nearest must be."""
+    if not len(asking) or not len(members):
+        return
+    parts = list(_compact_parts(positions, members, max(part_size, 2 * (k + 1))))
+    if len(parts) == 1:
+        yield asking, members
+        return
+    lows = np.array([positions[part].min(axis=0) for part in parts])
+    highs = np.array([positions[part].max(axis=0) for part in parts])
+    for own in _compact_parts(positions, asking, part_size):
+        at = positions[own, None]
+        to_parts = np.linalg.norm(at - at.clip(lows, highs), axis=2)
+        closest = np.concatenate([parts[n] for n in np.unique(to_parts.argmin(axis=1))])
+        enough = np.partition(_distances(positions, own, closest), k - 1)[:, k - 1]
+        reach = np.minimum(enough, radii[own]) * (1 + 1e-9)
+        if len(reached := np.flatnonzero((to_parts <= reach[:, None]).any(axis=0))):
+            yield own, np.sort(np.concatenate([parts[n] for n in reached]))
+
+
+def _compact_parts(positions: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Halve rows across their longest side until no part has more than `size`."""
+    if len(rows) <= size:
+        yield rows
+        return
+    along = positions[rows, np.ptp(positions[rows], axis=0).argmax()]
+    for half in np.array_split(rows[along.argsort()], 2):
+        yield from _compact_parts(positions, half, size)
+
+
+def _distances(positions: np.ndarray, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each of some rows to each of the `others`; infinite from a row to itself."""
+    squares = sum(np.square(axis[own, None] - axis[others]) for axis in positions.T)
+    return np.where(own[:, None] == others, np.inf, np.sqrt(squares))

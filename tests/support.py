@@ -34,6 +34,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """What each such operator of the `final_plan` measured while the result was computed."""
+    result.collect()
+    values, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == operator:
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(n) for n in range(node.children().size())]
+    return values
+
+
 def read_report(target: Path | str, name: str) -> dict:
     """The figures that a job reported to its warehouse."""
     return json.loads(Path(target, "reports", f"{name}.json").read_text())

@@ -14,7 +14,7 @@ from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives.grid import CellLimits
 from bistrolake.primitives.kmeans import cluster_groups
 from tests.builders import categories, hours, snapshot, write_tables
-from tests.support import assert_rows, assert_same, run_sql
+from tests.support import assert_rows, assert_same, plan_metric, run_sql
 
 
 def assert_settled(points, labels, k, tolerance):
@@ -130,3 +130,29 @@ def test_recommendations_resemble_the_selected_restaurant(spark, sample_dir):
         lambda a, b: score_gap(a, b) < 3,
     ):
         assert mean(is_alike(*p) for p in pairs) > 1.8 * mean(is_alike(*p) for p in at_random)
+
+
+def profiles_of_one_trait(spark, styles):
+    profiles = [(f"{n:04}", [("category", 1)], style) for n, style in enumerate(styles.tolist())]
+    fields = "id string, traits array<struct<shared:string,trait:long>>, style array<double>"
+    return spark.createDataFrame(profiles, fields)
+
+
+def test_a_common_trait_shuffles_neighbours_but_no_candidates(shuffling_spark):
+    styles = np.random.default_rng(1).normal(size=(2000, 4))
+    found = recommendations.most_similar(profiles_of_one_trait(shuffling_spark, styles))
+    assert sum(plan_metric(found, "Exchange", "shuffleRecordsWritten")) < 6 * len(styles)
+    assert found.count() == 5 * len(styles)
+
+
+def test_ties_and_equal_styles_go_to_the_smaller_id_across_blocks(spark):
+    styles = np.random.default_rng(2).integers(0, 3, size=(300, 4)).astype(float)
+    styles[::7], styles[1] = 2.0, 40.0
+    expected = []
+    for own, style in enumerate(styles):
+        ranked = np.argsort(np.square(styles - style).sum(axis=1), kind="stable")
+        best = ranked[ranked != own][:5]
+        expected += [(f"{own:04}", place, f"{n:04}") for place, n in enumerate(best, start=1)]
+    profiles = profiles_of_one_trait(spark, styles)
+    found = recommendations.most_similar(profiles, limits=CellLimits(crowded=60, refined=8))
+    assert_rows(found.select("id", "place", "similar_id"), expected)
