@@ -1,5 +1,7 @@
 """Near-identical restaurant names, wherever the restaurants are."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,57 +10,78 @@ from bistrolake.primitives.joins import salted_join, skew_join
 from bistrolake.primitives.parallel import spread
 from bistrolake.primitives.signatures import (
     explode_prefix_signatures,
-    fingerprint,
+    wide_fingerprint,
     with_rarest_grams,
 )
-from bistrolake.sources.scratch import materialize
+from bistrolake.sources.scratch import materialize, materialize_as_table
 
 _GRAM_LENGTH = 3
 _ROWS_PER_SALT = 2000
+# Fingerprint words by signature width. With fewer bits than trigrams, any two names look alike.
+_FINGERPRINT_WORDS = {3: 2, 2: 4, 1: 32}
 
 
 def similar_names(listings: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     """All pairs of folded names whose sets of trigrams reach `min_jaccard`. None is missed.
 
     Names meet on combinations of their rarest trigrams. Their sizes and fingerprints then rule
-    out nearly every false candidate before any sets are compared.
+    out nearly every false candidate before any sets are compared. Until a pair is confirmed,
+    its names travel as numbers.
     """
-    names = listings.select(fold_name(F.col("name")).alias("name"))
-    gram_sets = materialize(spread(with_rarest_grams(names, "name", _GRAM_LENGTH), "name"))
-    entry = F.struct(F.size("grams").alias("n"), "name", fingerprint("grams").alias("bits"))
-    entries = gram_sets.select("grams", entry.alias("entry"))
+    folded = listings.select(fold_name(F.col("name")).alias("name")).distinct()
+    names = materialize_as_table(folded.withColumn("number", F.monotonically_increasing_id()))
+    gram_sets = with_rarest_grams(names, "number", "name", _GRAM_LENGTH)
+    gram_sets = materialize(spread(gram_sets, "number"))
+    pairs = _candidates(gram_sets, min_jaccard)
+    for side in "ab":
+        grams = gram_sets.selectExpr(f"number AS number_{side}", f"grams AS {side}")
+        pairs = skew_join(pairs, grams, [f"number_{side}"])
+    shared = "size(array_intersect(a, b))"
+    jaccard = f"{shared} / (size(a) + size(b) - {shared}) AS jaccard"
+    pairs = pairs.selectExpr("number_a", "number_b", jaccard).where(f"jaccard >= {min_jaccard}D")
+    for side in "ab":
+        pairs = skew_join(pairs, names.toDF(side, f"number_{side}"), [f"number_{side}"])
+    return pairs.selectExpr("least(a, b) AS name_a", "greatest(a, b) AS name_b", "jaccard")
+
+
+def _candidates(gram_sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The numbers of every two names that may reach `min_jaccard`."""
+    sized = gram_sets.withColumn("n", F.size("grams"))
     # Bounds come from a slightly lower threshold, so that rounding cannot tighten them.
     threshold = min_jaccard - 1e-9
     differing_share = (1 - threshold) / (1 + threshold)
 
+    def signatures(side: str, widths: str, missing_share: float) -> DataFrame:
+        entries = sized.selectExpr("*", f"explode({widths}) AS width")
+        entries = entries.withColumn("bits", wide_fingerprint("grams", F.expr(_by_words(str))))
+        slack = F.expr(f"floor(n * {missing_share}D)")
+        own = (f"{column} AS {column}_{side}" for column in ("number", "n", "bits"))
+        exploded = explode_prefix_signatures(entries, slack, F.col("width"))
+        return exploded.selectExpr("signature", "width", *own)
+
     # The smaller name of a pair sets the width, and shares more of its trigrams than the larger.
-    smaller = explode_prefix_signatures(
-        entries, F.expr(f"floor(entry.n * {differing_share}D)"), F.expr(_width("entry.n"))
-    ).selectExpr("signature", "entry AS small")
-    widths = f"sequence({_width('entry.n')}, {_width(f'ceil(entry.n * {threshold}D)')})"
-    larger = explode_prefix_signatures(
-        entries.selectExpr("*", f"explode({widths}) AS width"),
-        F.expr(f"floor(entry.n * {1 - threshold}D)"),
-        F.col("width"),
-    ).selectExpr("signature", "entry AS large")
-
-    candidates = (
-        salted_join(smaller, larger, ["signature"], ["small.name"], _ROWS_PER_SALT)
+    smaller = signatures("a", f"array({_width('n')})", differing_share)
+    widths = f"sequence({_width('n')}, {_width(f'ceil(n * {threshold}D)')})"
+    larger = signatures("b", widths, 1 - threshold)
+    return (
+        salted_join(smaller, larger, ["signature", "width"], ["number_a"], _ROWS_PER_SALT)
         .where(f"""
-            bit_count(small.bits ^ large.bits) <= (small.n + large.n) * {differing_share}D
-            AND small.n >= large.n * {threshold}D AND small < large
+            (n_a < n_b OR n_a = n_b AND number_a < number_b) AND n_a >= n_b * {threshold}D
+            AND {_by_words(_differing_bits)} <= (n_a + n_b) * {differing_share}D
         """)
-        .selectExpr(
-            "least(small.name, large.name) AS name_a", "greatest(small.name, large.name) AS name_b"
-        )
+        .select("number_a", "number_b")
         .distinct()
     )
-    for side in "ab":
-        grams = gram_sets.selectExpr(f"name AS name_{side}", f"grams AS {side}")
-        candidates = skew_join(candidates, grams, [f"name_{side}"])
-    shared = "size(array_intersect(a, b))"
-    jaccard = f"{shared} / (size(a) + size(b) - {shared}) AS jaccard"
-    return candidates.selectExpr("name_a", "name_b", jaccard).where(f"jaccard >= {min_jaccard}D")
+
+
+def _differing_bits(n_words: int) -> str:
+    return " + ".join(f"bit_count(bits_a[{word}] ^ bits_b[{word}])" for word in range(n_words))
+
+
+def _by_words(expression: Callable[[int], str]) -> str:
+    """The SQL expression for the number of fingerprint words that goes with a row's `width`."""
+    cases = (f"WHEN {width} THEN {expression(n)}" for width, n in _FINGERPRINT_WORDS.items())
+    return f"CASE width {' '.join(cases)} END"
 
 
 def _width(n_grams: str) -> str:

@@ -26,6 +26,20 @@ def fingerprint(grams: str) -> Column:
     return F.expr(f"aggregate({grams}, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))")
 
 
+def wide_fingerprint(grams: str, n_words: Column) -> Column:
+    """A `fingerprint` of several words, as an array, for sets that would saturate a single one."""
+
+    def word(number: Column) -> Column:
+        def flip(bits: Column, gram: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(gram, 64).cast("int"))
+            return bits.bitwiseXOR(bit)
+
+        own = F.filter(grams, lambda gram: F.pmod(F.shiftright(gram, 6), n_words) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), flip)
+
+    return F.transform(F.sequence(F.lit(0), n_words - 1), word)
+
+
 def edit_signatures(text: Column, max_edits: int) -> Column:
     """An array of keys, one of which a text shares with every text within `max_edits`.
 
@@ -45,14 +59,17 @@ def edit_signatures(text: Column, max_edits: int) -> Column:
     return evaluate_once(F.transform(characters, lambda character: F.ascii(character)), keys)
 
 
-def with_rarest_grams(texts: DataFrame, text: str, gram_length: int) -> DataFrame:
-    """Each distinct text that has any, with its `gram_hashes` from rare to common as `grams`."""
+def with_rarest_grams(texts: DataFrame, key: str, text: str, gram_length: int) -> DataFrame:
+    """The `key` of each text that has any `gram_hashes`, with these from rare to common as `grams`.
+
+    The key must be unique. It stands in for the text, which would be repeated for every gram.
+    """
     gram = F.explode(gram_hashes(F.col(text), gram_length)).alias("gram")
-    occurrences = spread(texts.select(text).distinct()).select(text, gram)
+    occurrences = spread(texts, key).select(key, gram)
     frequencies = occurrences.groupBy("gram").count()
     return (
         skew_join(occurrences, frequencies, ["gram"], "left")
-        .groupBy(text)
+        .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
     )
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from bistrolake.operators.similar_names import similar_names
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_metric
 
 
 def trigrams(name):
@@ -34,3 +34,16 @@ def test_no_pair_is_missed_or_invented(spark, threshold):
     assert any(pair[2] == threshold for pair in expected)
     listings = spark.createDataFrame([(name,) for name in [*names, "A-A-A", None]], "name string")
     assert_rows(similar_names(listings, threshold), expected)
+
+
+def test_long_unlike_names_are_not_shuffled_in_pairs(shuffling_spark):
+    draw = random.Random(7)
+
+    def shuffled_bytes(n_names):
+        names = [("".join(draw.choices("abcdefghijkl", k=900)),) for _ in range(n_names)]
+        names.append((names[0][0] + "z",))
+        found = similar_names(shuffling_spark.createDataFrame(names, "name string"))
+        assert [(pair.name_a, pair.name_b) for pair in found.collect()] == [names[0] + names[-1]]
+        return sum(plan_metric(found, "Exchange", "dataSize"))
+
+    assert shuffled_bytes(120) < 4 * shuffled_bytes(40)
