@@ -144,11 +144,16 @@ def selected_listings(dimension: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _ranked_matches(profiles: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The profiles are put in order once; each search then only counts its way through them."""
-    found = _match(slice_in_order(materialize(profiles), result_order()), _filters(searches))
-    found = found.select("search_id", "_slice", "_position", *columns)
+    """The profiles are put in order once; each search then only counts its way through them.
+
+    Matches are numbered as bare positions, so `columns` are shuffled once per restaurant and not
+    once for every search that finds it.
+    """
+    ordered = slice_in_order(materialize(profiles), result_order())
+    found = _match(ordered, _filters(searches)).select("search_id", "_slice", "_position")
     numbered = number_selections(found, "row_pos", ["search_id"])
-    return numbered.select("search_id", "row_pos", *columns)
+    shown = numbered.join(ordered.select("_position", *columns), "_position")
+    return shown.select("search_id", "row_pos", *columns)
 
 
 def _profiles(

@@ -8,7 +8,7 @@ import pytest
 from bistrolake.plans import refresh, search
 from bistrolake.sources.warehouse import Warehouse
 from tests.builders import add_file, at, hours, payload, response, snapshot, write_tables
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan_metric, rows
 
 NEW = payload(
     "new",
@@ -79,3 +79,13 @@ def test_dashboard_follows_refreshes_and_outlasts_a_blocked_one(spark, tmp_path)
     assert_rows(delivered["choices"]["facet_value", "sort_pos"], [("Elm", 0), ("Marlow", 1)])
     assert_rows(delivered["results"]["search_id", "row_pos", "name"], [(1, 0, "Fetched new")])
     assert_rows(delivered["markers"]["search_id", "latitude", "longitude"], [(1, 1.0, 2.0)])
+
+
+def test_a_restaurant_is_shuffled_once_however_many_searches_find_it(shuffling_spark, tmp_path):
+    raw = [snapshot(f"{n:02}", name="x" * 5000) for n in range(20)]
+    searches = [{"search_id": n} for n in range(30)]
+    data_dir = write_tables(tmp_path, raw_listings=raw, saved_searches=searches)
+    found = search.saved_search_results(shuffling_spark, data_dir)
+    assert sum(plan_metric(found, "Exchange", "dataSize")) < 3 * 20 * 5000
+    expected = [(search_id, n, f"{n:02}") for search_id in range(30) for n in range(20)]
+    assert_rows(found["search_id", "row_pos", "id"], expected)
