@@ -39,6 +39,7 @@ def test_outdated_snapshots_are_not_sorted_whole(spark, long_dir, layer):
     [
         "saved_search_results",
         "selected_listings",
+        "predict_price_tier",
     ],
 )
 def test_screening_the_history_changes_no_result(spark, awkward_dir, monkeypatch, name):
