@@ -13,6 +13,7 @@ from bistrolake.operators.curation import SNAPSHOT_ORDER, dimension_from_newest,
 from bistrolake.operators.search import average_scores
 from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.ordered import slice_in_order, with_previous, with_total_before
+from bistrolake.primitives.parallel import partitions_for
 from bistrolake.primitives.ranking import latest_per_key, top_per_group
 
 # A change in any of these starts a new version of a listing.
@@ -43,9 +44,9 @@ def quarters_of_listing() -> WindowSpec:
     return Window.partitionBy("id").orderBy("quarter_start")
 
 
-def in_time_order(snapshots: DataFrame) -> DataFrame:
+def in_time_order(snapshots: DataFrame, n_slices: int | None = None) -> DataFrame:
     """Each listing's snapshots by time, sliced so that a promoted one spreads over many tasks."""
-    return slice_in_order(snapshots, ["id", "ingestion_timestamp"])
+    return slice_in_order(snapshots, ["id", "ingestion_timestamp"], n_slices)
 
 
 def compact_history(raw: DataFrame) -> DataFrame:
@@ -61,7 +62,10 @@ def compact_history(raw: DataFrame) -> DataFrame:
 def listing_versions(raw: DataFrame) -> DataFrame:
     """One row per listing and run of snapshots with equal values, with its validity interval."""
     values = F.struct(*VERSIONED_COLUMNS).alias("values")
-    timeline = in_time_order(_one_per_moment(raw).select("id", "ingestion_timestamp", values))
+    moments = _one_per_moment(raw).select("id", "ingestion_timestamp", values)
+    # A listing's snapshots compress so well that tasks sized by bytes would sort far too many.
+    n_tasks = partitions_for(raw.sparkSession, raw.count())
+    timeline = in_time_order(moments, n_tasks).repartition(n_tasks, "id", "_slice")
     is_start = F.expr("CAST(NOT values <=> previous AS int) AS is_start")
     flagged = with_previous(timeline, "previous", F.col("values"), ["id"]).select("*", is_start)
     counted = with_total_before(flagged.drop("previous"), "n_ended", F.col("is_start"), ["id"])
