@@ -12,7 +12,7 @@ from bistrolake.llm import jobs
 from bistrolake.llm.piece_lattice import PieceLattice
 from bistrolake.llm.sentence_pieces import decode, encode
 from tests.llm.corpus import ODD_TEXTS, documents, records, with_clashes, words
-from tests.support import assert_rows, final_plan, rows
+from tests.support import assert_rows, final_plan, rows, session_with
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,17 @@ def test_lattice_equals_merging_by_rank_for_any_vocabulary(scores, texts):
 
     found = dict(PieceLattice(scores, is_bpe=True).segment(texts))
     assert found == {text: merged(list(text)) for text in texts}
+
+
+def test_workers_get_small_batches_unless_the_session_chose_a_size(spark, model_file):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"n_bytes": [batch.nbytes]})
+
+    def largest_batch(settings):
+        docs = session_with(spark, settings).range(4000, numPartitions=1)
+        encoded = encode(docs.selectExpr("concat(id, repeat(' word', 400)) AS text"), model_file)
+        return max(rows(encoded.select("text", "n_tokens").mapInArrow(sizes, "n_bytes long")))[0]
+
+    assert largest_batch({}) < 2 * 2**20
+    assert largest_batch({"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}) > 5 * 2**20
