@@ -11,7 +11,7 @@ from bistrolake.functions.listing import category_titles, default_price, popular
 from bistrolake.functions.reuse import of_column
 from bistrolake.functions.text import clean_city
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.ranking import drop_most_outdated, latest_per_key
+from bistrolake.primitives.ranking import latest_wide_rows
 from bistrolake.sources.schemas import DIMENSION, OPENING_HOURS, RAW_LISTINGS
 
 # Of two snapshots the later one is newer, and at equal times the one inserted last.
@@ -25,8 +25,7 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def newest_snapshots(raw: DataFrame) -> DataFrame:
     """The newest whole row of each listing. Its nulls are never filled from older rows."""
-    contenders = drop_most_outdated(drop_null_keys(raw, ["id"]), ["id"], SNAPSHOT_ORDER)
-    return latest_per_key(contenders, ["id"], SNAPSHOT_ORDER)
+    return latest_wide_rows(drop_null_keys(raw, ["id"]), ["id"], SNAPSHOT_ORDER)
 
 
 def clean_snapshots(snapshots: DataFrame, state: str = "ca") -> DataFrame:

@@ -3,12 +3,15 @@
 import pytest
 
 from bistrolake import catalog
+from bistrolake.operators import curation, saved_searches
 from bistrolake.plans.inputs import Inputs
-from bistrolake.primitives import ranking
-from tests.builders import write_tables
-from tests.support import assert_rows, plan_metric, rows
+from bistrolake.primitives import parallel, ranking
+from bistrolake.sources.scratch import materialize
+from tests.builders import snapshot, write_tables
+from tests.support import assert_rows, plan_metric, rows, session_with
 
 N_LISTINGS, N_SNAPSHOTS, TEXT_BYTES = 24_000, 240_000, 1000
+N_FRESH, TASK_ROWS = 2000, 200
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,62 @@ def test_screening_the_history_changes_no_result(spark, awkward_dir, monkeypatch
     expected = rows(job(spark, awkward_dir))
     monkeypatch.setattr(ranking, "_FEW_ROWS", 0)
     assert_rows(job(spark, awkward_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def fresh_dir(tmp_path_factory):
+    """One file in which every snapshot is the newest, so that screening can drop none."""
+    snapshots = [snapshot(f"{n:04}", price="$$") for n in range(N_FRESH)]
+    searches = [{"search_id": 1, "selected_row": 1234}]
+    folder = tmp_path_factory.mktemp("fresh")
+    return write_tables(folder, raw_listings=snapshots, saved_searches=searches)
+
+
+@pytest.fixture
+def outgrown_spark(spark, monkeypatch):
+    """A session for which a few thousand rows are far more than its shuffle partitions hold."""
+    monkeypatch.setattr(ranking, "_FEW_ROWS", TASK_ROWS)
+    monkeypatch.setattr(parallel, "_ROWS_PER_PARTITION", TASK_ROWS)
+    return session_with(spark, {parallel.SHUFFLE_PARTITIONS: "2"})
+
+
+def largest_task(df):
+    tasks = df.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(size for _, size in tasks.collect())
+
+
+def watch_checkpoints(monkeypatch, module):
+    """A list that gets the rows of the largest task of each checkpoint that `module` takes."""
+    sizes = []
+
+    def watched(df):
+        kept = materialize(df)
+        sizes.append(largest_task(kept))
+        return kept
+
+    monkeypatch.setattr(module, "materialize", watched)
+    return sizes
+
+
+def test_picking_rows_deals_the_newest_snapshots_out(outgrown_spark, fresh_dir, monkeypatch):
+    sizes = watch_checkpoints(monkeypatch, saved_searches)
+    picked = catalog.jobs()["selected_listings"](outgrown_spark, fresh_dir)
+    assert_rows(picked, [(1, 1234, True, "1234", "Place 1234", None, None)])
+    assert max(sizes) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("layer", ["dimension", "listings"])
+def test_newest_snapshots_are_not_sorted_where_they_are_read(outgrown_spark, fresh_dir, layer):
+    newest = getattr(Inputs(outgrown_spark, fresh_dir), layer)
+    assert len(plan_metric(newest, "Sort", "peakMemory")) == 1
+
+
+def test_copies_of_one_newest_snapshot_do_not_crowd_a_task(outgrown_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_CROWD_ROWS", 2 * TASK_ROWS)
+    older = [snapshot(str(n), None, review_count=1) for n in range(100)]
+    newer = [snapshot(str(n), review_count=2) for n in range(50)]
+    data_dir = write_tables(tmp_path, raw_listings=[*older, *newer, *[newer[0]] * N_FRESH])
+    raw = Inputs(outgrown_spark, data_dir).raw
+    newest = curation.newest_snapshots(raw).select("id", "review_count")
+    assert max(plan_metric(newest, "Exchange", "shuffleRecordsWritten")) < TASK_ROWS
+    assert_rows(newest, [(str(n), 2 if n < 50 else 1) for n in range(100)])
