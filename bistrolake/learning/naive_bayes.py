@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.learning.folds import fold_of_listing
 from bistrolake.primitives.joins import skew_join
-from bistrolake.primitives.parallel import spread
+from bistrolake.primitives.parallel import partitions_for
 from bistrolake.sources.scratch import materialize, materialize_as_table
 
 N_FOLDS = 5
@@ -28,7 +28,10 @@ def predict_out_of_fold(examples: DataFrame) -> DataFrame:
     model = materialize_as_table(_train(occurrences))
     priors = model.where("feature = ''").selectExpr("fold", "evidence AS prior")
     priors = materialize_as_table(priors)
-    features = spread(folded, "id").selectExpr("id", "fold", "explode(features) AS feature")
+    # A task sorts the evidence of every feature of its examples, so features decide its share.
+    (n_features,) = folded.selectExpr("coalesce(sum(size(features)), 0)").first()
+    dealt = folded.repartition(partitions_for(examples.sparkSession, n_features), "id")
+    features = dealt.selectExpr("id", "fold", "explode(features) AS feature")
     evidence = (
         skew_join(features, model, ["fold", "feature"])
         .groupBy("id")
@@ -37,7 +40,7 @@ def predict_out_of_fold(examples: DataFrame) -> DataFrame:
     add = "(a, b) -> map_zip_with(a, b, (label, x, y) -> coalesce(x, 0) + coalesce(y, 0))"
     scores = f"aggregate(coalesce(evidence, array()), prior, {add})"
     ranked = f"transform(map_entries({scores}), entry -> struct(-entry.value, entry.key AS label))"
-    weighed = skew_join(spread(folded, "id").join(evidence, "id", "left"), priors, ["fold"], "left")
+    weighed = skew_join(dealt.join(evidence, "id", "left"), priors, ["fold"], "left")
     predicted = f"array_min({ranked}).label AS predicted"
     return materialize(weighed.selectExpr("id", "labels", predicted))
 

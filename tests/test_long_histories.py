@@ -3,6 +3,7 @@
 import pytest
 
 from bistrolake import catalog
+from bistrolake.learning import naive_bayes
 from bistrolake.operators import curation, saved_searches
 from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives import parallel, ranking
@@ -110,3 +111,13 @@ def test_copies_of_one_newest_snapshot_do_not_crowd_a_task(outgrown_spark, tmp_p
     newest = curation.newest_snapshots(raw).select("id", "review_count")
     assert max(plan_metric(newest, "Exchange", "shuffleRecordsWritten")) < TASK_ROWS
     assert_rows(newest, [(str(n), 2 if n < 50 else 1) for n in range(100)])
+
+
+def test_predicting_prices_deals_the_listings_out(outgrown_spark, fresh_dir, monkeypatch):
+    sizes = watch_checkpoints(monkeypatch, naive_bayes)
+    tiers = catalog.jobs()["predict_price_tier"](outgrown_spark, fresh_dir)
+    assert_rows(tiers, [(f"{n:04}", 2, 2) for n in range(N_FRESH)])
+    newest, scored = sizes
+    assert newest < 2 * TASK_ROWS
+    # Each listing brings two features to its task.
+    assert scored < TASK_ROWS
