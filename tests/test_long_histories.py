@@ -121,3 +121,11 @@ def test_predicting_prices_deals_the_listings_out(outgrown_spark, fresh_dir, mon
     assert newest < 2 * TASK_ROWS
     # Each listing brings two features to its task.
     assert scored < TASK_ROWS
+
+
+def test_headline_figures_deal_the_newest_snapshots_out(outgrown_spark, fresh_dir, monkeypatch):
+    sizes = watch_checkpoints(monkeypatch, saved_searches)
+    figures = catalog.jobs()["saved_search_kpis"](outgrown_spark, fresh_dir)
+    counted = figures.select("search_id", "n_matches", "n_total", "avg_rating", "n_cities")
+    assert_rows(counted, [(1, N_FRESH, N_FRESH, 4.0, 1)])
+    assert max(sizes) < 2 * TASK_ROWS
