@@ -129,3 +129,26 @@ def test_headline_figures_deal_the_newest_snapshots_out(outgrown_spark, fresh_di
     counted = figures.select("search_id", "n_matches", "n_total", "avg_rating", "n_cities")
     assert_rows(counted, [(1, N_FRESH, N_FRESH, 4.0, 1)])
     assert max(sizes) < 2 * TASK_ROWS
+
+
+def test_headline_figures_sort_no_whole_split_of_ids(outgrown_spark, fresh_dir, monkeypatch):
+    sizes, latest_per_key = [], ranking.latest_per_key
+
+    def watched(df, keys, order_by):
+        sizes.append(0 if df.isEmpty() else largest_task(df))
+        return latest_per_key(df, keys, order_by)
+
+    monkeypatch.setattr(ranking, "latest_per_key", watched)
+    figures = catalog.jobs()["saved_search_kpis"](outgrown_spark, fresh_dir)
+    assert_rows(figures.select("n_matches", "n_total"), [(N_FRESH, N_FRESH)])
+    assert max(sizes) < 2 * TASK_ROWS
+
+
+def test_outdated_snapshots_of_one_listing_crowd_no_task(outgrown_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_CROWD_ROWS", N_FRESH)
+    outdated = [snapshot("0", review_count=1) for _ in range(10 * N_FRESH)]
+    fresh = [snapshot(str(n), review_count=2) for n in range(N_FRESH)]
+    raw = Inputs(outgrown_spark, write_tables(tmp_path, raw_listings=[*outdated, *fresh])).raw
+    newest = curation.newest_snapshots(raw).select("id", "review_count")
+    assert sum(plan_metric(newest, "Exchange", "shuffleRecordsWritten")) < N_FRESH + TASK_ROWS
+    assert_rows(newest, [(str(n), 2) for n in range(N_FRESH)])
