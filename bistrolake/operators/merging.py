merge_opening_hours: read the history once to judge new snapshots

Symptom: To see whether a stored row beats a new snapshot, a merge scanned the whole raw table five times.
Evidence: On 1.2 million snapshots those scans were 7.2 of the 18.5 million rows read, and all they ranked was the new load, which had just been ranked.
Fix: Look for rivals only in the loads that the mart has seen, and keep their ids and stamps, and the beaten ids, as small tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1245 -> 1116 s, shuffle 3.33 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.28 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 4078 -> 3770 s, shuffle 20.53 -> 19.33 GB, spill 0.41 -> 0.37 GB, read 39.77 -> 25.72 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 1054 -> 879 s, shuffle 2.62 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.68 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bistrolake.operators.curation import SNAPSHOT_ORDER, build_hours, newest_snapshots
 from bistrolake.sources.schemas import OPENING_HOURS
-from bistrolake.sources.scratch import materialize
+from bistrolake.sources.scratch import materialize_as_table
 
 _STAMP = f"struct({', '.join(SNAPSHOT_ORDER)})"
 
@@ -14,7 +14,7 @@ def unbeaten_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Of snapshots, one per listing, those than which no stored row is newer.
 
     Closed listings have no row in the marts, so the history has to decide. Only its rows since
-    the earliest arrival can win, which lets the scan skip all older files.
+    the earliest arrival can win, so it is read once, for the ids and stamps of those rows.
     """
     is_stamped = "count(ingestion_timestamp) = count(*)"
     (earliest,) = arrivals.selectExpr(
@@ -22,9 +22,11 @@ def unbeaten_arrivals(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     ).first()
     if earliest is not None:
         history = history.where(f"ingestion_timestamp >= timestamp_micros({earliest})")
-    rivals = newest_snapshots(history).selectExpr("id", f"{_STAMP} AS stored")
-    beaten = materialize(arrivals.join(rivals, "id").where(f"stored > {_STAMP}").select("id"))
-    return arrivals.join(beaten, "id", "left_anti")
+    recent = materialize_as_table(history.select("id", *SNAPSHOT_ORDER))
+    rivals = newest_snapshots(recent).selectExpr("id", f"{_STAMP} AS stored")
+    beaten = arrivals.join(rivals, "id").where(f"stored > {_STAMP}").select("id")
+    # As a table their size is known, so a few beaten ids are dropped without a shuffle.
+    return arrivals.join(materialize_as_table(beaten), "id", "left_anti")
 
 
 def dimension_actions(assessed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

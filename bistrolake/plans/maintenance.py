@@ -56,7 +56,9 @@ def merge_opening_hours(spark: SparkSession, data_dir: str, target: str | None =
     newest, replaced = stages.unmerged_changes(warehouse, table)
     key = "restaurant_id"
     before = table.read().join(replaced.toDF(key), key, "left_semi")
-    after = materialize(curation.build_hours(curation.dimension_from_newest(newest, aliases)))
+    # A split of compressed snapshots holds more periods than one task should compare.
+    restaurants = curation.dimension_from_newest(newest.repartition("id"), aliases)
+    after = materialize(curation.build_hours(restaurants))
     changed = materialize(merging.hours_differences(before, after))
     table.upsert(after.join(changed, key, "left_semi"), remove=changed)
     warehouse.mark_merged(table, warehouse.raw.n_loads())

@@ -10,6 +10,7 @@ from bistrolake.primitives.joins import skew_join
 from bistrolake.primitives.parallel import run_concurrently, spread_small_scan
 from bistrolake.sources import files, seeds
 from bistrolake.sources.keyed_table import KeyedTable
+from bistrolake.sources.schemas import RAW_LISTINGS
 from bistrolake.sources.scratch import materialize, materialize_as_table
 from bistrolake.sources.sinks import publish_view
 from bistrolake.sources.warehouse import Warehouse
@@ -161,7 +162,9 @@ def unmerged_changes(
         remaining = skew_join(history, withdrawn.distinct(), ["id"], "left_semi")
         arrivals = arrivals.unionByName(remaining)
     arrivals = materialize_as_table(curation.newest_snapshots(arrivals))
-    newest = merging.unbeaten_arrivals(arrivals, history)
+    # The arrivals have already won against all rows of the unseen loads.
+    seen = warehouse.raw.read({**RAW_LISTINGS, "load": "int"}).where(f"load < {since}")
+    newest = merging.unbeaten_arrivals(arrivals, seen)
     replaced = newest.select("id")
     return newest, replaced if withdrawn is None else replaced.union(withdrawn)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from bistrolake.sources.schemas import INPUT_TABLES
@@ -51,6 +52,18 @@ def plan_metric(result: DataFrame, operator: str, metric: str) -> list[int]:
     return values
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises each time one of them is read."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
 def read_report(target: Path | str, name: str) -> dict:
     """The figures that a job reported to its warehouse."""
     return json.loads(Path(target, "reports", f"{name}.json").read_text())

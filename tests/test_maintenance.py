@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from bistrolake.operators import curation, history
+from bistrolake.operators import curation, history, merging
 from bistrolake.operators.payloads import combine_batches
 from bistrolake.plans import maintenance, refresh
 from bistrolake.plans.inputs import Inputs
@@ -21,7 +21,7 @@ from tests.builders import (
     snapshot,
     write_tables,
 )
-from tests.support import assert_rows, assert_same
+from tests.support import assert_rows, assert_same, counting_reads, final_plan
 
 
 LUNCH = hours((0, "1100", "1400"))
@@ -91,6 +91,49 @@ def test_a_fetched_row_wins_a_tie_but_never_revives_a_listing_that_closed_later(
     assert_rows(actions.select("id", "action", "name"), expected)
 
 
+def test_arrivals_are_judged_in_one_pass_over_the_history(spark, tmp_path):
+    early, copied = snapshot("tie"), snapshot("copied")
+    stored = [
+        snapshot("older", "2024-01-01"),
+        *[snapshot("newer", "2026-01-01")] * 2,
+        snapshot("stamped"),
+        snapshot("unstamped", None),
+        snapshot("tie"),
+        snapshot(None, "2026-01-01"),
+        copied,
+    ]
+    arrived = [early, copied, *map(snapshot, ("older", "newer", "unknown", None))]
+    arrived += [snapshot("stamped", None), snapshot("unstamped", None)]
+    raw, arrivals = (
+        Inputs(spark, write_tables(tmp_path / name, raw_listings=snapshots)).raw
+        for name, snapshots in (("stored", stored), ("arrived", arrived))
+    )
+    raw, n_read = counting_reads(raw)
+    unbeaten = merging.unbeaten_arrivals(arrivals, raw).select("id")
+    assert_rows(unbeaten, [("copied",), ("older",), ("unknown",), ("unstamped",), (None,)])
+    assert n_read.value == len(stored)
+    assert "Exchange hashpartitioning" not in final_plan(unbeaten)
+    assert merging.unbeaten_arrivals(arrivals.limit(0), raw).isEmpty()
+    assert_same(merging.unbeaten_arrivals(arrivals, raw.limit(0)), arrivals)
+
+
+def test_a_merge_does_not_rank_the_new_load_a_second_time(spark, tmp_path, monkeypatch):
+    raw = [snapshot("closed later", "2025-08-01", is_closed=True), snapshot("outdated")]
+    names = ("closed later", "outdated", "new")
+    fetched = [payload(name, business_hours=json.loads(LUNCH)) for name in names]
+    data_dir = write_tables(tmp_path, raw_listings=raw, search_pages=[response(fetched)])
+    rivals = []
+
+    def watched(snapshots):
+        rivals.extend(row.id for row in snapshots.collect())
+        return curation.newest_snapshots(snapshots)
+
+    monkeypatch.setattr(merging, "newest_snapshots", watched)
+    changed = maintenance.merge_opening_hours(spark, data_dir)
+    assert_rows(changed, [("outdated", 0, 1, 1, 0), ("new", 0, 1, 1, 0)])
+    assert rivals == ["closed later"]
+
+
 def test_merging_into_a_refreshed_warehouse_respects_and_extends_its_raw_table(spark, tmp_path):
     closing = response([payload("a", is_closed=True)], fetched_at=at("2025-08-01"))
     logged_late = response([payload("a"), payload("b")], run_id=2, fetched_at=at("2025-07-01"))
