@@ -9,7 +9,7 @@ from bistrolake.plans.inputs import Inputs
 from bistrolake.primitives import parallel, ranking
 from bistrolake.sources.scratch import materialize
 from tests.builders import snapshot, write_tables
-from tests.support import assert_rows, plan_metric, rows, session_with
+from tests.support import assert_rows, assert_same, counting_reads, plan_metric, rows, session_with
 
 N_LISTINGS, N_SNAPSHOTS, TEXT_BYTES = 24_000, 240_000, 1000
 N_FRESH, TASK_ROWS = 2000, 200
@@ -152,3 +152,44 @@ def test_outdated_snapshots_of_one_listing_crowd_no_task(outgrown_spark, tmp_pat
     newest = curation.newest_snapshots(raw).select("id", "review_count")
     assert sum(plan_metric(newest, "Exchange", "shuffleRecordsWritten")) < N_FRESH + TASK_ROWS
     assert_rows(newest, [(str(n), 2) for n in range(N_FRESH)])
+
+
+@pytest.mark.parametrize(("n_outdated", "n_scans"), [(0, 3), (10 * N_FRESH, 4)])
+def test_a_history_is_counted_once(outgrown_spark, tmp_path, monkeypatch, n_outdated, n_scans):
+    monkeypatch.setattr(ranking, "_CROWD_ROWS", N_FRESH)
+    snapshots = [snapshot("0", review_count=1) for _ in range(n_outdated)]
+    snapshots += [snapshot(str(n), review_count=2) for n in range(N_FRESH)]
+    data_dir = write_tables(tmp_path, raw_listings=snapshots)
+    raw, n_read = counting_reads(Inputs(outgrown_spark, data_dir).raw)
+    newest = curation.newest_snapshots(raw).select("id", "review_count")
+    assert_rows(newest, [(str(n), 2) for n in range(N_FRESH)])
+    assert n_read.value == n_scans * len(snapshots)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 5000])
+def test_screening_treats_nulls_and_copies_like_a_plain_sort(outgrown_spark, monkeypatch, n_rows):
+    monkeypatch.setattr(ranking, "_CROWD_ROWS", 2 * TASK_ROWS)
+    once = outgrown_spark.range(n_rows).selectExpr(
+        "IF(id % 5 = 0, NULL, id % 700) AS key",
+        "IF(id % 7 = 0, NULL, id % 3) AS time",
+        "nullif(id, 0) AS number",
+    )
+    ranked = once.union(once), ["key"], ["time", "number"]
+    assert_same(ranking.latest_wide_rows(*ranked), ranking.latest_per_key(*ranked))
+
+
+@pytest.mark.parametrize(("version", "max_words"), [("0", 1000), ("id", 1)])
+def test_tasks_allow_for_copies_and_a_full_filter(outgrown_spark, monkeypatch, version, max_words):
+    monkeypatch.setattr(ranking, "_MAX_WORDS", max_words)
+    versions = outgrown_spark.range(N_FRESH).selectExpr("id % 400 AS key", f"{version} AS version")
+    newest = ranking.latest_wide_rows(versions, ["key"], ["version"])
+    assert newest.rdd.getNumPartitions() == N_FRESH // TASK_ROWS
+
+
+def test_a_crowd_that_leaks_through_the_filter_is_thinned(outgrown_spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_MAX_WORDS", 1)
+    monkeypatch.setattr(ranking, "_BUCKETS", 2)
+    monkeypatch.setattr(ranking, "_CROWD_ROWS", 2 * TASK_ROWS)
+    versions = outgrown_spark.range(N_FRESH).selectExpr("least(id, 400) AS key", "id AS version")
+    newest = ranking.latest_wide_rows(versions, ["key"], ["version"])
+    assert max(plan_metric(newest, "Exchange", "shuffleRecordsWritten")) == 401
