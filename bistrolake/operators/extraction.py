@@ -52,6 +52,11 @@ def raw_rows(pages: DataFrame, cells: DataFrame, runs: DataFrame, first_seq: int
     return snapshots.withColumns(numbers).selectExpr(*LOADED_LISTINGS)
 
 
+def landed_listings(responses: DataFrame) -> DataFrame:
+    """The `landed_rows` without their `ingest_seq`, which takes no shuffle."""
+    return snapshots_of(responses.where("response_id IS NOT NULL")).selectExpr(*LANDED_LISTINGS)
+
+
 def landed_rows(responses: DataFrame, first_seq: int) -> DataFrame:
     """All listings of distinct parsed responses, with `ingest_seq` counting up from `first_seq`."""
     sizes = responses.selectExpr("response_id", "size(listings) AS n").where("n > 0")

@@ -69,7 +69,7 @@ def _land_responses(warehouse: Warehouse, data_dir: str, then: Callable[[], None
         first_seq = warehouse.raw.next_ingest_seq()
         rows = extraction.landed_rows(responses, first_seq)
         diverted = {
-            "landed_quarantine": rows.where(is_faulty).drop("ingest_seq"),
+            "landed_quarantine": extraction.landed_listings(responses).where(is_faulty),
             "landed_unreadable": payloads.unreadable_responses(responses),
         }
         for name, part in diverted.items():

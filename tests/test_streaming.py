@@ -12,7 +12,7 @@ from bistrolake.sources import files
 from bistrolake.sources.warehouse import Warehouse
 from bistrolake.streaming import feeds, marts, responses
 from tests.builders import add_file, at, hours, payload, response, snapshot, write_tables
-from tests.support import assert_matches_sql, assert_rows, rows, session_with
+from tests.support import assert_matches_sql, assert_rows, final_plan, rows, session_with
 
 STREAMED_TABLE = {
     "stream_dimension_upsert": "raw_listings",
@@ -124,3 +124,25 @@ def test_streamed_listings_reach_the_marts_across_stops(session, tmp_path, monke
     assert [row[0] for row in streamed[1]] == ["opens"]
     refresh.rebuild_marts(session, data_dir, warehouse.root)
     assert (rows(warehouse.dimension.read()), rows(warehouse.hours.read())) == streamed
+
+
+def test_faulty_listings_are_diverted_without_being_numbered(session, tmp_path, monkeypatch):
+    mixed = response([payload("bad", rating=9.0), payload("sound"), payload(None), None])
+    unidentified = response([payload("lost"), payload("lost", rating=9.0)], response_id=None)
+    # The cut-off body is made up for this test.
+    unreadable = [response(body=None), response(body='{"businesses": [')]
+    pages = [mixed, mixed, unidentified, response([]), *unreadable]
+    data_dir, target = write_tables(tmp_path, search_pages=pages), tmp_path / "warehouse"
+    plans, commit_folder = [], responses.commit_folder
+
+    def watched(part, folder):
+        plans.append(final_plan(part))
+        commit_folder(part, folder)
+
+    monkeypatch.setattr(responses, "commit_folder", watched)
+    stored = responses.stream_pages_to_marts(session, data_dir, str(target))
+    assert_rows(stored["id", "n_landed", "n_dimension"], [("sound", 1, 1)])
+    diverted = session.read.parquet(str(target / "landed_quarantine"))
+    assert_rows(diverted["page_pos", "id"], [(0, "bad"), (2, None), (3, None)])
+    assert session.read.parquet(str(target / "landed_unreadable")).count() == len(unreadable)
+    assert plans and not any("Join" in plan or "Exchange" in plan for plan in plans)
